@@ -43,10 +43,9 @@ def profile(rows: DataFrame) -> DataFrame:
 
 def approx_source_profile(spark: SparkSession, source: str) -> DataFrame:
     """Profile every column of the six extracts ahead of a load."""
-    sources = Sources.at(spark, source)
-    sources.require(*EXTRACTS)
+    tables = zip(EXTRACTS, Sources.at(spark, source).open(*EXTRACTS), strict=True)
     return union_all(
-        profile(sources[name]).selectExpr(f"'{name}' AS table_name", "*") for name in EXTRACTS
+        profile(rows).selectExpr(f"'{name}' AS table_name", "*") for name, rows in tables
     )
 
 

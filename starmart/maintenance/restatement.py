@@ -29,7 +29,9 @@ from starmart.sources.specs import Layout
 from starmart.sources.tables import Table
 from starmart.sources.warehouse import Warehouse
 
-MONTHLY_BY_MONTH = replace(MONTHLY_SNAPSHOT, layout=Layout("receipt_month", "receipt_month_key"))
+MONTHLY_BY_MONTH = replace(
+    MONTHLY_SNAPSHOT, layout=Layout("receipt_month", "receipt_month_key", clustered=True)
+)
 
 
 @dataclass(frozen=True)

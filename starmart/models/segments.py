@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +31,7 @@ def cluster(rows: DataFrame, measures: Sequence[str], segments: int, seed: int)
         (F.expr(log) - mean) / spread if spread else F.lit(0.0)
         for log, (mean, spread) in zip(logs, moments, strict=True)
     ]
-    points = rows.withColumn("features", F.array(*point))
+    points = rows.withColumn("features", array_to_vector(F.array(*point)))
     model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01).fit(points)
     return model.transform(points).selectExpr(*rows.columns, "prediction + 1 AS segment")
 

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.measures import count_rows
+from starmart.functions.measures import count_rows, totals
 from starmart.operators.changes import greatest_row
 from starmart.operators.frames import join_null_safe, union_all
 from starmart.session import materialize
@@ -21,31 +21,40 @@ def null_counts(rows: DataFrame) -> DataFrame:
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each key that several rows hold, with their `row_count` and how many of them differ."""
+    """Each key that several rows hold, with their `row_count` and how many of them differ.
+
+    A table that keeps its key is read once, and only in the key's columns.
+    """
+    shared = materialize(_shared_keys(rows, key))
     return (
-        _rows_sharing_a_key(rows, _shared_keys(rows, key))
+        _rows_sharing_a_key(rows.limit(0) if shared.isEmpty() else rows, shared)
         .groupBy(*key)
         .agg(F.sum("copies").alias("row_count"), count_rows().alias("distinct_rows"))
     )
 
 
-def missing_keys(rows: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """Each foreign key value that its dimension lacks: `column_name`, `missing_key`, `row_count`.
+def key_usage(
+    rows: DataFrame,
+    dimensions: Mapping[str, DataFrame],
+    by: Sequence[str] = (),
+    measures: Sequence[str] = (),
+) -> DataFrame:
+    """Per foreign key `column_name`, non-null `key` and `by`: `row_count`, sums and `is_member`.
 
     `dimensions` maps columns to the dimensions they refer to. All columns are counted in one
     pass, and only their distinct values meet the dimensions.
     """
-    references = (
-        rows.unpivot([], list(dimensions), "column_name", "missing_key")
-        .filter("missing_key IS NOT NULL")
-        .groupBy("column_name", "missing_key")
-        .agg(count_rows().alias("row_count"))
+    used = (
+        rows.unpivot([*by, *measures], list(dimensions), "column_name", "key")
+        .filter("key IS NOT NULL")
+        .groupBy("column_name", "key", *by)
+        .agg(count_rows().alias("row_count"), *totals(*measures))
     )
     members = union_all(
-        dimension.selectExpr(f"'{column}' AS column_name", "key AS missing_key")
+        dimension.selectExpr(f"'{column}' AS column_name", "key", "true AS is_member")
         for column, dimension in dimensions.items()
     )
-    return references.join(members, ["column_name", "missing_key"], "left_anti")
+    return used.join(members.distinct(), ["column_name", "key"], "left").fillna(False, "is_member")
 
 
 def keep_one_per_key(

@@ -15,13 +15,11 @@ def flatten_hierarchy(
 ) -> DataFrame:
     """Join rows to a chain of ever coarser lookups, each given with its join condition.
 
-    The lookups are joined to each other first, so the large `base` is joined only once. With
-    `how="inner"` a row whose chain breaks is left out; with `"left"` it gets nulls.
+    With `how="inner"` a row whose chain breaks is left out; with `"left"` it gets nulls.
     """
-    (lookup, condition), *coarser = levels
-    if coarser:
-        lookup = flatten_hierarchy(lookup, coarser, how)
-    return base.join(lookup, F.expr(condition), how)
+    for lookup, condition in levels:
+        base = base.join(lookup, F.expr(condition), how)
+    return base
 
 
 def add_unknown_member(members: DataFrame, labels: Mapping[str, str]) -> DataFrame:

@@ -37,7 +37,7 @@ def slice_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def scan(
-    sliced: DataFrame,
+    rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     *,
@@ -47,40 +47,50 @@ def scan(
 ) -> DataFrame:
     """Add columns that look along `order` within each group of non-null `keys`.
 
-    `sliced` comes from `slice_in_order` over the keys and then the order, which together identify
-    a row; it may have been filtered since. Each mapping leads from a new column to an expression:
-    `running` sums it through the row, `previous` and `following` take it from the adjacent row.
+    Keys and order together identify a row. Each mapping leads from a new column to an expression:
+    `running` sums a non-null one through the row, while `previous` and `following` take it from
+    the adjacent row. For large groups, pass the rows through `slice_in_order` first, over the keys
+    and then the order; they may be filtered afterwards. Other rows get plain windows.
     """
-    cell = [SLICE, *keys]
-    position = f"struct({', '.join(order)})"
-    group = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    across = f"{group} ORDER BY {SLICE}"
-    within = f"PARTITION BY {', '.join(cell)} ORDER BY {', '.join(order)}"
-
-    # Per new column: what a slice offers, what it gets from other slices, and each row's value.
-    offered, carried, values = [], [], []
+    is_sliced = SLICE in rows.columns
+    cell = [SLICE, *keys] if is_sliced else list(keys)
+    within = f"{_partition_by(cell)} ORDER BY {', '.join(order)}"
+    across = f"{_partition_by(keys)} ORDER BY {SLICE}"
+
+    # Per new column: its value within a slice, what a slice offers to the others, what it gets
+    # from them, and how that combines with the value within.
+    local, offered, carried, combined = {}, {}, {}, {}
     for name, value in (running or {}).items():
-        earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        so_far = f"sum({value}) OVER ({within} ROWS UNBOUNDED PRECEDING)"
-        offered.append(f"sum({value}) AS _{name}")
-        carried.append(f"sum(_{name}) OVER ({across} {earlier}) AS _{name}")
-        values.append(f"{so_far} + coalesce(_{name}, 0) AS {name}")
+        local[name] = f"sum({value}) OVER ({within} ROWS UNBOUNDED PRECEDING)"
+        offered[name] = f"sum({value})"
+        carried[name] = f"sum(_{name}) OVER ({across} ROWS UNBOUNDED PRECEDING) - _{name}"
+        combined[name] = f"{local[name]} + coalesce(_{name}, 0)"
     for neighbours, shift, edge in ((previous, "lag", "max_by"), (following, "lead", "min_by")):
         for name, value in (neighbours or {}).items():
-            boxed = f"named_struct('value', {value})"
-            offered.append(f"{edge}({boxed}, {position}) AS _{name}")
-            carried.append(f"{shift}(_{name}) OVER ({across}) AS _{name}")
-            values.append(f"coalesce({shift}({boxed}) OVER ({within}), _{name}).value AS {name}")
-
+            local[name] = f"{shift}({value}) OVER ({within})"
+            offered[name] = f"{edge}({value}, struct({', '.join(order)}))"
+            carried[name] = f"{shift}(_{name}) OVER ({across})"
+            combined[name] = f"IF({shift}(true) OVER ({within}), {local[name]}, _{name})"
+
+    columns = [f"`{name}`" for name in rows.columns]
+    if not is_sliced:
+        return rows.selectExpr(*columns, *_named(local))
     # Only a slice's first and last group can go on in another, which bounds the broadcast.
     carries = (
-        sliced.groupBy(*cell)
-        .agg(*map(F.expr, offered))
-        .selectExpr(*cell, *carried, f"count(*) OVER ({group}) AS _slices")
-        .filter("_slices > 1")
+        rows.groupBy(*cell)
+        .agg(*map(F.expr, _named(offered, "_")))
+        .selectExpr(*cell, *_named(carried, "_"), f"count(*) OVER ({_partition_by(keys)}) AS _n")
+        .filter("_n > 1")
     )
-    columns = [f"`{name}`" for name in sliced.columns]
-    return sliced.join(F.broadcast(carries), cell, "left").selectExpr(*columns, *values)
+    return rows.join(F.broadcast(carries), cell, "left").selectExpr(*columns, *_named(combined))
+
+
+def _partition_by(columns: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join(columns)}" if columns else ""
+
+
+def _named(expressions: Mapping[str, str], prefix: str = "") -> list[str]:
+    return [f"{expression} AS {prefix}{name}" for name, expression in expressions.items()]
 
 
 def quantile_scores(rows: DataFrame, merits: Mapping[str, str], levels: int) -> DataFrame:

@@ -12,7 +12,7 @@ from starmart.functions.catalog import register_sql_functions
 from starmart.functions.keys import key_year, known
 from starmart.operators.calendars import Calendar
 from starmart.plans.dimensions import date_members, month_members
-from starmart.plans.facts import daily_rows, fact_rows, monthly_rows
+from starmart.plans.facts import daily_rows, monthly_rows
 from starmart.plans.model import (
     DAILY_SNAPSHOT,
     DATE_DIM,
@@ -55,7 +55,7 @@ def build_facts(warehouse: Warehouse, sources: Sources) -> None:
     Raises `MissingTableError` before writing anything if `date_dim` is not stored.
     """
     date_dim = warehouse.read(DATE_DIM)
-    rows = fact_rows(sources["src_lineitem"], sources["src_orders"])
+    rows = DerivedStar(sources).sales_facts
     _build_snapshots(warehouse, warehouse.table(SALES_FACTS).overwrite(rows), date_dim)
 
 
@@ -69,10 +69,10 @@ def build_warehouse(
 ) -> None:
     """Build or refresh all seven tables in one run; a stage starts once the one before succeeded.
 
-    With `resume`, the stages that the target's previous run finished under the same calendar
-    are skipped.
+    A missing source table or column fails the run before it writes anything. With `resume`, the
+    stages that the target's previous run finished under the same calendar are skipped.
     """
-    sources.require(*EXTRACTS)
+    sources.open(*EXTRACTS)
     stages = {
         "dimensions": partial(build_dimensions, warehouse, sources, calendar),
         "facts": partial(build_facts, warehouse, sources),

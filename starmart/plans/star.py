@@ -30,9 +30,8 @@ class DerivedStar:
 
     @cached_property
     def customers_dim(self) -> DataFrame:
-        return dimensions.customer_members(
-            self.sources["src_customer"], self.sources["src_nation"], self.sources["src_region"]
-        )
+        extracts = self.sources.open("src_customer", "src_nation", "src_region")
+        return dimensions.customer_members(*extracts)
 
     @cached_property
     def parts_dim(self) -> DataFrame:
@@ -48,7 +47,7 @@ class DerivedStar:
 
     @cached_property
     def sales_facts(self) -> DataFrame:
-        return facts.fact_rows(self.sources["src_lineitem"], self.sources["src_orders"])
+        return facts.fact_rows(*self.sources.open("src_lineitem", "src_orders"))
 
     @cached_property
     def daily_sales(self) -> DataFrame:

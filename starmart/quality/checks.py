@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.keys import UNKNOWN_KEY, key_year
 from starmart.functions.measures import total
-from starmart.operators.constraints import missing_keys, null_counts, repeated_keys
+from starmart.operators.constraints import key_usage, null_counts, repeated_keys
 from starmart.operators.frames import union_all
-from starmart.operators.star import Lookup, star_query
-from starmart.plans.model import DATE_ROLES, FACT_TABLES, SALES_FACTS, TABLES
-from starmart.plans.star import StarSource, open_star
+from starmart.plans.model import FACT_TABLES, SALES_FACTS, TABLES
+from starmart.plans.star import Star, StarSource, open_star
+from starmart.session import concurrently
 from starmart.sources.specs import TableSpec
 
 
@@ -36,13 +38,14 @@ def check_primary_keys(spark: SparkSession, source: StarSource) -> DataFrame:
     """List each primary key value that repeats; `distinct_rows` is 1 for exact copies."""
     star = open_star(spark, source)
 
-    def check(spec: TableSpec) -> DataFrame:
+    def check(spec: TableSpec, rows: DataFrame) -> DataFrame:
         key = (f"CAST({name} AS BIGINT) AS key_{n}" for n, name in enumerate(spec.primary_key, 1))
-        return repeated_keys(star[spec.name], spec.primary_key).selectExpr(
+        return repeated_keys(rows, spec.primary_key).selectExpr(
             f"'{spec.name}' AS table_name", *key, "row_count", "distinct_rows"
         )
 
-    repeats = union_all(map(check, TABLES))
+    checks = [partial(check, spec, star[spec.name]) for spec in TABLES]
+    repeats = union_all(concurrently(spark, *checks))
     return repeats.select("table_name", "key_1", "key_2", "key_3", "row_count", "distinct_rows")
 
 
@@ -51,9 +54,10 @@ def check_foreign_keys(spark: SparkSession, source: StarSource) -> DataFrame:
     star = open_star(spark, source)
 
     def check(spec: TableSpec) -> DataFrame:
-        dimensions = {column: star[name] for column, name in spec.foreign_keys.items()}
-        missing = missing_keys(star[spec.name], dimensions)
-        return missing.selectExpr(f"'{spec.name}' AS table_name", "*")
+        missing = key_usage(star[spec.name], _referenced(star, spec)).filter("NOT is_member")
+        return missing.selectExpr(
+            f"'{spec.name}' AS table_name", "column_name", "key AS missing_key", "row_count"
+        )
 
     return union_all(map(check, FACT_TABLES))
 
@@ -61,23 +65,20 @@ def check_foreign_keys(spark: SparkSession, source: StarSource) -> DataFrame:
 def unknown_member_usage(spark: SparkSession, source: StarSource) -> DataFrame:
     """Per foreign key and order year: the facts and revenue on unknown or missing members."""
     star = open_star(spark, source)
-    states = {column: f"{column}_state" for column in SALES_FACTS.foreign_keys}
-    state = f"IF(key = {UNKNOWN_KEY}, 'unknown', 'resolved')"
-    lookups = [
-        Lookup(column, star[name], {states[column]: state}, bounded=column in DATE_ROLES)
-        for column, name in SALES_FACTS.foreign_keys.items()
-    ]
     facts = star.sales_facts.withColumn("order_year", key_year("order_date_key"))
-    mixes = star_query(facts, lookups, ["order_year", *states.values()], ["net_sales"], "facts")
-    pairs = ", ".join(f"'{column}', {name}" for column, name in states.items())
+    resolved = f"is_member AND key <> {UNKNOWN_KEY}"
     return (
-        mixes.selectExpr("*", f"explode(map({pairs})) AS (column_name, state)")
+        key_usage(facts, _referenced(star, SALES_FACTS), ["order_year"], ["net_sales"])
         .groupBy("column_name", "order_year")
         .agg(
-            F.expr("sum(facts) AS fact_count"),
-            F.expr("sum(IF(state = 'resolved', facts, 0)) AS resolved_count"),
-            F.expr("sum(IF(state = 'unknown', facts, 0)) AS unknown_count"),
-            F.expr("sum(IF(state IS NULL, facts, 0)) AS missing_count"),
-            total("net_sales", where="NOT state <=> 'resolved'").alias("unresolved_net_sales"),
+            F.expr("sum(row_count) AS fact_count"),
+            F.expr(f"sum(IF({resolved}, row_count, 0)) AS resolved_count"),
+            F.expr(f"sum(IF(key = {UNKNOWN_KEY}, row_count, 0)) AS unknown_count"),
+            F.expr("sum(IF(is_member, 0, row_count)) AS missing_count"),
+            total("net_sales", where=f"NOT ({resolved})").alias("unresolved_net_sales"),
         )
     )
+
+
+def _referenced(star: Star, spec: TableSpec) -> dict[str, DataFrame]:
+    return {column: star[dimension] for column, dimension in spec.foreign_keys.items()}

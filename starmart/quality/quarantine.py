@@ -121,7 +121,7 @@ def fact_quality_gate(
     spark: SparkSession, source: StarSource, target: str | None = None
 ) -> DataFrame:
     """Publish the plausible facts, quarantine the rest, and total both by the rules they break."""
-    judged = with_broken_rules(materialize(open_star(spark, source).sales_facts))
+    judged = with_broken_rules(open_star(spark, source).sales_facts)
     with Warehouse(spark, target).run() as warehouse:
         clean, suspect = warehouse.overwrite_all(
             (CLEAN_FACTS, judged.filter("broken_rules = 'none'")),

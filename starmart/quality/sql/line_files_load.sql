@@ -16,14 +16,15 @@ WITH split AS (
         *,
         CASE
             WHEN len(f) <> 12 THEN 'field_count'
-            WHEN list_count(f) <> list_count([UNPACK(COLUMNS('^l_')::VARCHAR)])
-                OR list_bool_or([v !~ '-?[0-9]+' FOR v IN f[1:3]])
-                OR list_bool_or([v !~ '-?[0-9]+(\.[0-9][0-9]?)?' FOR v IN f[4:7]])
-                OR list_bool_or([v !~ '[0-9]{4}(-[0-9]{2}){2}' OR v < '0001' FOR v IN f[10:12]])
+            WHEN list_count(f) <> converted
+                OR list_bool_or([v NOT SIMILAR TO '-?\d+' FOR v IN f[1:3]])
+                OR list_bool_or([v NOT SIMILAR TO '-?\d+(\.\d\d?)?' FOR v IN f[4:7]])
+                OR list_bool_or([v NOT SIMILAR TO '\d{4}-\d\d-\d\d' FOR v IN f[10:12]])
+                OR list_min(f[10:12]) < '0001'
                 THEN 'bad_value'
             WHEN l_orderkey IS NULL OR l_linenumber IS NULL THEN 'missing_key'
         END AS reject_reason
-    FROM typed
+    FROM (SELECT *, list_count([UNPACK(COLUMNS('^l_')::VARCHAR)]) AS converted FROM typed)
 )
 SELECT record_id, reject_reason, IF(reject_reason IS NULL, COLUMNS('^l_.*'), NULL) AS "\0"
 FROM judged

@@ -36,7 +36,7 @@ def sales_by_region_as_ordered(spark: SparkSession, source: str) -> DataFrame:
     """Attribute sales to the customer's region at the time of the order, beside today's."""
     sources = Sources.at(spark, source)
     states = all_states(sources, "src_customer")
-    history = customer_versions(states, sources["src_nation"], sources["src_region"])
+    history = customer_versions(states, *sources.open("src_nation", "src_region"))
     regions = history.select("key", "region", "valid_from", "valid_to", "is_current")
     return regions_then_and_now(DerivedStar(sources).sales_facts, materialize(regions))
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.keys import known, or_unknown, parent_period
-from starmart.functions.measures import TOTAL, count_rows, ratio, total, totals
+from starmart.functions.measures import TOTAL, ratio, total, totals
+from starmart.operators.cubes import cube
 from starmart.operators.star import date_role, lookup, resolve, star_query
 from starmart.plans.model import SALES_MEASURES
 from starmart.plans.star import StarSource, open_star
@@ -39,17 +40,10 @@ def sales_cube(spark: SparkSession, source: StarSource) -> DataFrame:
         lookup("customer_key", star.customers_dim, "region"),
         lookup("part_key", star.parts_dim, "manufacturer"),
     )
-    sums = totals("gross_sales", "net_sales")
-    orders = described.groupBy("order_num", *attributes).agg(count_rows().alias("lines"), *sums)
-    cube = orders.cube(*attributes).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.sum("lines").alias("line_count"),
-        F.count_distinct("order_num").alias("order_count"),
-        *sums,
-    )
-    return cube.select(
-        "rolled_up", *attributes, "line_count", "order_count", "gross_sales", "net_sales"
-    )
+    measures = ["gross_sales", "net_sales"]
+    counts = ["row_count AS line_count", "distinct_count AS order_count"]
+    cells = cube(described, attributes, measures, distinct="order_num")
+    return cells.selectExpr("rolled_up", *attributes, *counts, *measures)
 
 
 def sales_by_date_role(spark: SparkSession, source: StarSource) -> DataFrame:

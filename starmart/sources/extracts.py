@@ -118,9 +118,9 @@ class Sources:
             self._opened[name] = conform(self._read(name), SCHEMAS[name])
         return self._opened[name]
 
-    def require(self, *names: str) -> None:
-        """Open these tables now, so that a missing table or column fails before any write."""
-        concurrently(self.spark, *(partial(self.__getitem__, name) for name in names))
+    def open(self, *names: str) -> list[DataFrame]:
+        """Several tables, opened side by side."""
+        return concurrently(self.spark, *(partial(self.__getitem__, name) for name in names))
 
     def replacing(self, **tables: DataFrame) -> Sources:
         """The same sources with some tables exchanged."""

@@ -17,14 +17,17 @@ class Layout(NamedTuple):
     """Splits a table into partitions, which are folders called `<name>=<value>`.
 
     `value` is a SQL expression over the table's columns that gives a whole number; null is -1.
+    Every task writes a file to each partition it has rows for. That is cheapest for a handful of
+    partitions; a layout with many should be `clustered`, which shuffles rows to their partition.
     """
 
     name: str
     value: str
+    clustered: bool = False
 
     @classmethod
     def hashed(cls, key: str, buckets: int) -> Layout:
-        return cls("bucket", f"pmod(xxhash64({key}), {buckets})")
+        return cls("bucket", f"pmod(xxhash64({key}), {buckets})", clustered=True)
 
 
 @dataclass(frozen=True)

@@ -176,14 +176,12 @@ class Table:
             ordered.write.parquet(path)
             return [Segment(folder, 0, number)]
         partition = base.layout.name
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        (
-            rows.withColumn(partition, F.expr(_partition_number(base.layout)))
-            .hint("rebalance", partition)
-            .sortWithinPartitions(partition, *self.spec.sort_by)
-            .write.partitionBy(partition)
-            .parquet(path)
-        )
+        rows = rows.withColumn(partition, F.expr(_partition_number(base.layout)))
+        if base.layout.clustered:
+            # Unlike a repartition, this spreads an outsized partition over many tasks.
+            rows = rows.hint("rebalance", partition)
+        ordered = rows.sortWithinPartitions(partition, *self.spec.sort_by)
+        ordered.write.partitionBy(partition).parquet(path)
         return [
             Segment(f"{folder}/{name}", int(name.partition("=")[2]), number)
             for name in Folder(self.spark, path).names(f"{partition}=*")
