@@ -56,6 +56,8 @@ def append_load(warehouse: Warehouse, number: int, lines: DataFrame, headers: Da
         return
     if number > 1 and not log.has_taken(Batch(batch.writer, number - 1)):
         raise ValueError(f"load {number - 1} must finish before load {number}")
+    if facts.last_commit().segments and not facts.has_taken(Batch(batch.writer, 1)):
+        raise ValueError(f"{facts.path} was not written by these loads")
 
     seen_headers.append(headers.filter("o_orderkey IS NOT NULL"), batch)
     carried = seen_lines.read(WAITING, [number - 1]).select(*LINE)

@@ -8,8 +8,8 @@ from starmart.operators.calendars import Calendar
 from starmart.operators.changes import apply_changes, count_differences, member_outcomes
 from starmart.operators.frames import union_all
 from starmart.plans.model import CUSTOMERS_DIM, DEFAULT_CALENDAR, TABLES
-from starmart.plans.stages import build_warehouse
-from starmart.plans.star import DerivedStar, StoredStar
+from starmart.plans.stages import build_if_absent, build_warehouse
+from starmart.plans.star import DerivedStar
 from starmart.sources.extracts import FEEDS, Sources
 from starmart.sources.warehouse import Warehouse
 
@@ -35,9 +35,7 @@ def warehouse_refresh(
     """Refresh all seven tables from the changed sources, and count each one's altered rows."""
     sources = Sources.at(spark, source)
     warehouse = Warehouse(spark, target)
-    if not all(warehouse.table(spec).exists() for spec in TABLES):
-        build_warehouse(warehouse, sources, calendar)
-    before = StoredStar(warehouse)
+    before = build_if_absent(warehouse, sources, calendar)
     build_warehouse(warehouse, with_changes(sources), calendar)
     return union_all(
         count_differences(before[spec.name], warehouse.read(spec)).selectExpr(

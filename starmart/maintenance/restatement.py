@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +11,7 @@ from starmart.functions.keys import UNKNOWN_KEY, month_key, parent_period
 from starmart.maintenance.refresh import with_changes
 from starmart.operators.calendars import Calendar
 from starmart.operators.changes import apply_changes
+from starmart.plans.dimensions import date_members
 from starmart.plans.facts import (
     FACT_HEADER,
     daily_rows,
@@ -21,7 +21,15 @@ from starmart.plans.facts import (
     snapshot_entries,
     sum_per_day,
 )
-from starmart.plans.model import DAILY_SNAPSHOT, DEFAULT_CALENDAR, MONTHLY_SNAPSHOT, SALES_FACTS
+from starmart.plans.jobs import table_summary
+from starmart.plans.model import (
+    DAILY_SNAPSHOT,
+    DATE_DIM,
+    DEFAULT_CALENDAR,
+    MONTHLY_SNAPSHOT,
+    SALES_FACTS,
+)
+from starmart.plans.stages import build_dimensions, build_if_absent
 from starmart.plans.star import DerivedStar
 from starmart.session import concurrently, materialize
 from starmart.sources.extracts import CHANGE, HEADER_KEY, LINE, LINE_KEY, Sources
@@ -29,9 +37,8 @@ from starmart.sources.specs import Layout
 from starmart.sources.tables import Table
 from starmart.sources.warehouse import Warehouse
 
-MONTHLY_BY_MONTH = replace(
-    MONTHLY_SNAPSHOT, layout=Layout("receipt_month", "receipt_month_key", clustered=True)
-)
+MONTH = "receipt_month_key"
+MONTHLY_BY_MONTH = replace(MONTHLY_SNAPSHOT, layout=Layout("receipt_month", MONTH, clustered=True))
 
 
 @dataclass(frozen=True)
@@ -44,71 +51,82 @@ class Revision:
     @classmethod
     def of(cls, sources: Sources) -> Revision:
         """Derive anew the facts of just those orders that the line and header feeds name."""
-        line_changes = sources["cdc_lineitem"].select(*CHANGE, *LINE)
-        header_changes = sources["cdc_orders"].select(*CHANGE, *FACT_HEADER)
+        lines, headers, line_changes, header_changes = sources.open(
+            "src_lineitem", "src_orders", "cdc_lineitem", "cdc_orders"
+        )
         named = line_changes.select("l_orderkey").union(header_changes.select("o_orderkey"))
         orders = named.toDF("order_num").distinct()
-        lines = sources["src_lineitem"].join(orders, F.expr("l_orderkey = order_num"), "semi")
-        headers = sources["src_orders"].join(orders, F.expr("o_orderkey = order_num"), "semi")
+        lines = lines.join(orders, F.expr("l_orderkey = order_num"), "left_semi")
+        headers = headers.join(orders, F.expr("o_orderkey = order_num"), "left_semi")
         facts = fact_rows(
-            apply_changes(lines.select(*LINE), line_changes, LINE_KEY),
+            apply_changes(lines.select(*LINE), line_changes.select(*CHANGE, *LINE), LINE_KEY),
             apply_changes(headers.select(*FACT_HEADER), header_changes, HEADER_KEY),
         )
         return cls(orders, materialize(facts))
 
     def affected(self, facts: DataFrame) -> DataFrame:
         """The touched orders' facts, both as they are in `facts` and as they become."""
-        return facts.join(self.orders, "order_num", "semi").unionByName(self.facts)
+        return facts.join(self.orders, "order_num", "left_semi").unionByName(self.facts)
 
     def applied_to(self, facts: DataFrame) -> DataFrame:
         """All facts after the revision."""
-        return facts.join(self.orders, "order_num", "anti").unionByName(self.facts)
-
+        return facts.join(self.orders, "order_num", "left_anti").unionByName(self.facts)
 
-def merge_facts(table: Table, revision: Revision) -> None:
-    """Exchange the touched orders' stored facts, rewriting only the partitions that hold any."""
-    partitions = table.partitions_of(revision.affected(table.read()))
-    table.merge(revision.orders, revision.facts, partitions)
 
+def apply_revision(warehouse: Warehouse, revision: Revision, calendar: Calendar) -> None:
+    """Merge a revision into the stored fact, and into whichever snapshots are stored beside it.
 
-def restate_days(daily: Table, facts: DataFrame, revision: Revision, date_dim: DataFrame) -> None:
-    """Derive anew the daily groups that a revision of `facts` takes from or adds to.
-
-    Groups are summed again from the facts rather than adjusted by differences, so repeating this
-    changes nothing. Each touched day's unknown group counts as touched, since it doubles as the
-    day's zero row.
+    Only partitions that hold a touched row are rewritten. The fact goes last: until then, it
+    still shows a repeated run which groups the touched orders have left. A stored `date_dim`
+    takes precedence over `calendar`.
     """
-    grain = list(DAILY_SNAPSHOT.primary_key)
-    moved = revision.affected(facts).selectExpr(
-        "receipt_date_key",
-        f"stack(2, customer_key, part_key, {UNKNOWN_KEY}L, {UNKNOWN_KEY}L)"
-        " AS (customer_key, part_key)",
+    facts, daily, monthly, days = map(
+        warehouse.table, (SALES_FACTS, DAILY_SNAPSHOT, MONTHLY_SNAPSHOT, DATE_DIM)
     )
-    groups = materialize(moved.distinct())
-    entries = on_calendar(snapshot_entries(revision.applied_to(facts)), date_dim)
-    daily.merge(groups, sum_per_day(entries.join(groups, grain, "semi")))
+    groups = _touched_groups(revision.affected(facts.read()))
+    partitions = facts.partitions_of(groups)
+    if daily.exists():
+        date_dim = days.read() if days.exists() else date_members(warehouse.spark, calendar)
+        _restate_days(daily, groups, revision.applied_to(facts.read(partitions)), date_dim)
+        if monthly.exists():
+            _restate_months(monthly, groups, daily.read(daily.partitions_of(groups)))
+    facts.merge(revision.orders, revision.facts, partitions)
 
 
-def restate_months(monthly: Table, daily: DataFrame, months: Collection[int]) -> None:
-    """Replace some months by the roll-up of `daily`, which is the daily snapshot or its entries."""
-    keys = monthly.spark.range(1).select(
-        F.explode(F.lit(list(months)).cast("array<bigint>")).alias("receipt_month_key")
-    )
-    monthly.merge(keys, monthly_rows(daily.filter(parent_period("receipt_date_key").isin(*months))))
+def _touched_groups(affected: DataFrame) -> DataFrame:
+    """The daily groups of some facts, and each of their days' unknown group, its zero row."""
+    members = f"stack(2, customer_key, part_key, {UNKNOWN_KEY}L, {UNKNOWN_KEY}L)"
+    groups = affected.selectExpr("receipt_date_key", f"{members} AS (customer_key, part_key)")
+    return materialize(groups.distinct())
+
+
+def _restate_days(daily: Table, groups: DataFrame, facts: DataFrame, date_dim: DataFrame) -> None:
+    """Sum some groups again from the facts. Unlike adding differences, this can be repeated."""
+    entries = on_calendar(snapshot_entries(facts), date_dim)
+    daily.merge(groups, sum_per_day(entries.join(groups, groups.columns, "left_semi")))
 
 
-def sales_facts_merge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def _restate_months(monthly: Table, day_groups: DataFrame, daily: DataFrame) -> None:
+    month = parent_period("receipt_date_key")
+    groups = day_groups.withColumn(MONTH, month).drop("receipt_date_key").distinct()
+    days = daily.withColumn(MONTH, month).join(groups, groups.columns, "left_semi")
+    monthly.merge(groups, monthly_rows(days))
+
+
+def sales_facts_merge(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    calendar: Calendar = DEFAULT_CALENDAR,
+) -> DataFrame:
     """Merge late lines, corrections, returns and cancellations into the stored sales fact."""
     sources = Sources.at(spark, source)
     with Warehouse(spark, target).run() as warehouse:
-        table = warehouse.table(SALES_FACTS)
         _, revision = concurrently(
-            spark,
-            lambda: table.create_if_absent(lambda: DerivedStar(sources).sales_facts),
-            lambda: Revision.of(sources),
+            spark, lambda: _stored_facts(warehouse, sources), lambda: Revision.of(sources)
         )
-        merge_facts(table, revision)
-    return table.read()
+        apply_revision(warehouse, revision, calendar)
+    return warehouse.read(SALES_FACTS)
 
 
 def daily_snapshot_incremental(
@@ -119,26 +137,46 @@ def daily_snapshot_incremental(
 ) -> DataFrame:
     """Bring the stored daily snapshot, and the fact behind it, up to date with the feeds.
 
-    Returns the snapshot; `is_restated` marks the rows that it did not hold before. The fact is
-    merged last: until then it shows a repeated run which groups the changed orders have left.
+    Returns the snapshot; `is_restated` marks the rows that it did not hold before.
     """
     sources = Sources.at(spark, source)
-    star = DerivedStar(sources, calendar)
     with Warehouse(spark, target).run() as warehouse:
-        facts, daily = warehouse.table(SALES_FACTS), warehouse.table(DAILY_SNAPSHOT)
+        daily = warehouse.table(DAILY_SNAPSHOT)
 
-        def store_if_absent() -> DataFrame:
-            facts.create_if_absent(lambda: star.sales_facts)
-            return daily.create_if_absent(lambda: daily_rows(facts.read(), star.date_dim)).read()
+        def first_rows() -> DataFrame:
+            return daily_rows(_stored_facts(warehouse, sources), date_members(spark, calendar))
 
-        before, revision = concurrently(spark, store_if_absent, lambda: Revision.of(sources))
-        restate_days(daily, facts.read(), revision, star.date_dim)
-        merge_facts(facts, revision)
+        before, revision = concurrently(
+            spark, lambda: daily.create_if_absent(first_rows).read(), lambda: Revision.of(sources)
+        )
+        _stored_facts(warehouse, sources)
+        apply_revision(warehouse, revision, calendar)
     columns = list(DAILY_SNAPSHOT.columns)
     compared = daily.read().join(before.withColumn("was_stored", F.lit(True)), columns, "left")
     return compared.selectExpr(*columns, "was_stored IS NULL AS is_restated")
 
 
+def warehouse_incremental_refresh(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    calendar: Calendar = DEFAULT_CALENDAR,
+) -> DataFrame:
+    """Apply all change feeds to the seven tables without rebuilding the three large ones.
+
+    Returns each table's row count and totals, which equal those of a full refresh.
+    """
+    sources = Sources.at(spark, source)
+    warehouse = Warehouse(spark, target)
+    stored, revision = concurrently(
+        spark, lambda: build_if_absent(warehouse, sources, calendar), lambda: Revision.of(sources)
+    )
+    with warehouse.run():
+        build_dimensions(warehouse, with_changes(sources), stored.calendar)
+        apply_revision(warehouse, revision, stored.calendar)
+    return table_summary(warehouse).drop("written_in_run")
+
+
 def monthly_snapshot_backfill(
     spark: SparkSession,
     source: str,
@@ -149,12 +187,18 @@ def monthly_snapshot_backfill(
 ) -> DataFrame:
     """Restate a range of months from the changed sources, leaving all other months as they are."""
     sources = Sources.at(spark, source)
-    months = [month for month in calendar.month_keys() if first_month <= month <= last_month]
     changed = with_changes(sources)
-    in_range = changed["src_lineitem"].filter(month_key("l_receiptdate").isin(months))
-    daily = DerivedStar(changed.replacing(src_lineitem=in_range), calendar).daily_sales
+    in_range = month_key("l_receiptdate").between(first_month, last_month)
+    facts = fact_rows(changed["src_lineitem"].filter(in_range), changed["src_orders"])
+    days = date_members(spark, calendar).filter(month_key("date").between(first_month, last_month))
+    restated = monthly_rows(on_calendar(snapshot_entries(facts), days))
     with Warehouse(spark, target).run() as warehouse:
         monthly = warehouse.table(MONTHLY_BY_MONTH)
         monthly.create_if_absent(lambda: DerivedStar(sources, calendar).monthly_sales_snapshot)
-        restate_months(monthly, daily, months)
+        monthly.merge(days.select(month_key("date").alias(MONTH)).distinct(), restated)
     return monthly.read()
+
+
+def _stored_facts(warehouse: Warehouse, sources: Sources) -> DataFrame:
+    table = warehouse.table(SALES_FACTS)
+    return table.create_if_absent(lambda: DerivedStar(sources).sales_facts).read()

@@ -23,6 +23,9 @@ class Calendar:
         if self.start > self.end:
             raise ValueError(f"the calendar starts on {self.start}, after its end {self.end}")
 
+    def __str__(self) -> str:
+        return f"{self.start}..{self.end}"
+
     @classmethod
     def of_years(cls, first: int, last: int) -> Calendar:
         return cls(date(first, 1, 1), date(last, 12, 31))

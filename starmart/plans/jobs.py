@@ -76,13 +76,16 @@ def table_summary(warehouse: Warehouse) -> DataFrame:
 def warehouse_setup(
     spark: SparkSession, source: str, target: str | None = None, namespace: str | None = None
 ) -> DataFrame:
-    """Create the namespace and its SQL functions, and use them to total all lines per receipt day."""
+    """Create the namespace and its SQL functions, and total all lines per day with them."""
     with Warehouse(spark, target).run() as warehouse:
         namespace = set_up(warehouse, namespace)
-    priced = Sources.at(spark, source)["src_lineitem"].selectExpr(
-        f"{namespace}.date_key(l_receiptdate) AS receipt_date_key",
-        f"{namespace}.net_sales(l_extendedprice, l_discount, l_tax,"
-        f" IF(l_returnflag = '{RETURNED}', 1, 0)) AS net_sales",
+    priced = spark.sql(
+        f"""SELECT {namespace}.date_key(l_receiptdate) AS receipt_date_key,
+                   {namespace}.net_sales(
+                       l_extendedprice, l_discount, l_tax, IF(l_returnflag = '{RETURNED}', 1, 0)
+                   ) AS net_sales
+            FROM {{lines}}""",
+        lines=Sources.at(spark, source)["src_lineitem"],
     )
     return priced.groupBy("receipt_date_key").agg(
         count_rows().alias("line_count"),

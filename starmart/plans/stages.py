@@ -23,7 +23,7 @@ from starmart.plans.model import (
     SALES_FACTS,
     TABLES,
 )
-from starmart.plans.star import DerivedStar
+from starmart.plans.star import DerivedStar, StoredStar
 from starmart.sources.extracts import EXTRACTS, Sources
 from starmart.sources.specs import Layout, TableSpec
 from starmart.sources.warehouse import Warehouse
@@ -77,7 +77,7 @@ def build_warehouse(
         "dimensions": partial(build_dimensions, warehouse, sources, calendar),
         "facts": partial(build_facts, warehouse, sources),
     }
-    settings = f"calendar from {calendar.start} to {calendar.end}"
+    settings = f"calendar {calendar}"
     with warehouse.run():
         if not (resume and warehouse.is_attached()):
             set_up(warehouse, namespace)
@@ -88,6 +88,13 @@ def build_warehouse(
             warehouse.record_stage(stage, settings)
 
 
+def build_if_absent(warehouse: Warehouse, sources: Sources, calendar: Calendar) -> StoredStar:
+    """The warehouse's tables as they are now, after a build if it lacks any of them."""
+    if not all(warehouse.table(spec).exists() for spec in TABLES):
+        build_warehouse(warehouse, sources, calendar)
+    return StoredStar(warehouse)
+
+
 def extend_calendar(warehouse: Warehouse, calendar: Calendar) -> Calendar:
     """Widen both calendars, by whole years, to all stored receipts, and rebuild the snapshots.
 

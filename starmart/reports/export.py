@@ -39,5 +39,5 @@ def sales_wide_export(
         lookup("part_key", star.parts_dim, "brand", part_name="name"),
         *(date_role(f"{role}_key", star.date_dim, **{role: "date"}) for role in DATES),
     )
-    folder, year = SALES_WIDE.layout
-    return store(wide, SALES_WIDE, target).selectExpr("*", f"{year} AS {folder}")
+    by_year = SALES_WIDE.layout
+    return store(wide, SALES_WIDE, target).selectExpr("*", f"{by_year.value} AS {by_year.name}")

@@ -19,7 +19,11 @@ from starmart.sources.extracts import Sources
 from starmart.sources.specs import TableSpec
 from starmart.sources.warehouse import Warehouse
 
-CALENDARS = {spec.name: spec for spec in (DATE_DIM, MONTH_DIM)}
+# What each calendar can say about a day. A month's own key and date say nothing about its days.
+DAY_ATTRIBUTES = {
+    DATE_DIM.name: set(DATE_DIM.columns),
+    MONTH_DIM.name: set(MONTH_DIM.columns) - {"key", "date"},
+}
 
 
 class Request(NamedTuple):
@@ -37,11 +41,10 @@ STANDARD_REQUESTS = (
 )
 
 
-def calendar_key(spec: TableSpec, role: str, attribute: str = "key") -> str | None:
+def calendar_key(spec: TableSpec, role: str, attribute: str) -> str | None:
     """The column through which a fact table reaches a calendar attribute in a role, if any."""
     for column, dimension in spec.foreign_keys.items():
-        offered = CALENDARS[dimension].columns if dimension in CALENDARS else ()
-        if column.startswith(f"{role}_") and attribute in offered:
+        if column.startswith(f"{role}_") and attribute in DAY_ATTRIBUTES.get(dimension, ()):
             return column
     return None
 
@@ -60,7 +63,7 @@ def answer(request: Request, tables: Mapping[str, DataFrame]) -> DataFrame:
     All three fact tables hold those sales in full, so the figures do not depend on the choice.
     """
     spec = coarsest_table(request)
-    received = calendar_key(spec, "receipt")
+    received = calendar_key(spec, "receipt", "year")
     periods = tables[spec.foreign_keys[received]].filter(known("key"))
     key = calendar_key(spec, request.role, request.attribute)
     sums = star_query(

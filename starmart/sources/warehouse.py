@@ -45,6 +45,11 @@ class Warehouse:
         writes = [partial(self.table(spec).overwrite, rows) for spec, rows in tables]
         return concurrently(self.spark, *writes)
 
+    def unused_folders(self) -> list[str]:
+        """The folders of failed or superseded writes, which may be deleted while no job runs."""
+        tables = (self.table(TableSpec(name, {})) for name in self._root.names("[^_]*"))
+        return [folder for table in tables for folder in table.unused_folders()]
+
     @contextmanager
     def run(self) -> Iterator[Warehouse]:
         """Hold the target for one numbered run; raises `TargetBusyError` while another holds it."""

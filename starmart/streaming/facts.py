@@ -36,7 +36,9 @@ DAY = "receipt_date_key"
 DAYS_WITH_SALES = TableSpec("days_with_sales", {DAY: "bigint"})
 
 
-def sales_facts_writer(warehouse: Warehouse, lines: DataFrame, headers: DataFrame) -> DataStreamWriter:
+def sales_facts_writer(
+    warehouse: Warehouse, lines: DataFrame, headers: DataFrame
+) -> DataStreamWriter:
     """Appends the facts of streamed `lines` and `headers` at rest to the stored fact."""
     facts = warehouse.table(SALES_FACTS).create_if_absent()
 
@@ -89,6 +91,7 @@ def stream_sales_facts(
     sources = Sources.at(spark, source)
     with Warehouse(spark, target).run() as warehouse:
         replay = Replay(warehouse, FACTS_JOB, sources, ["src_lineitem"])
+        replay.require_new(warehouse.table(SALES_FACTS))
         lines = replay.stream("src_lineitem")
         replay.through(sales_facts_writer(warehouse, lines, sources["src_orders"]), deliveries)
     return warehouse.read(SALES_FACTS)
@@ -105,6 +108,7 @@ def stream_daily_snapshot(
     sources = Sources.at(spark, source)
     with Warehouse(spark, target).run() as warehouse:
         replay = Replay(warehouse, SNAPSHOT_JOB, sources, ["src_lineitem"])
+        replay.require_new(warehouse.table(DAILY_SNAPSHOT))
         lines, headers = replay.stream("src_lineitem"), sources["src_orders"]
         writer = daily_snapshot_writer(warehouse, lines, headers, date_members(spark, calendar))
         replay.through(writer, deliveries)

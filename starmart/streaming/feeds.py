@@ -15,6 +15,7 @@ from starmart.session import concurrently
 from starmart.sources.extracts import SCHEMAS, Sources
 from starmart.sources.files import Folder
 from starmart.sources.specs import ddl
+from starmart.sources.tables import Table
 from starmart.sources.warehouse import Warehouse
 
 DEFAULT_DELIVERIES = 3
@@ -74,6 +75,11 @@ class Replay:
         self._folder = Folder(self._spark, f"{warehouse.location}/_replays/{job}")
         self.inboxes = {name: f"{self._folder.path}/{name}" for name in names}
 
+    def require_new(self, table: Table) -> None:
+        """Refuse to start on a table that has rows already, since the replay would double them."""
+        if table.exists() and not self._folder.names():
+            raise ValueError(f"{table.path} was not written by this replay")
+
     def stream(self, name: str) -> DataFrame:
         return read_arrivals(self._spark, self.inboxes[name], name)
 

@@ -1,4 +1,4 @@
-"""Comparing DataFrames with expected rows and with their SQL definitions."""
+"""Comparing DataFrames with expected rows and SQL definitions, and staging failures."""
 
 from __future__ import annotations
 
@@ -6,12 +6,16 @@ import math
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.definitions import sql_definition
+from starmart.sources.files import Folder
+from starmart.sources.specs import TableSpec
 
 
 def data_folder(scale: str) -> str:
@@ -34,6 +38,30 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+class Outage(Exception):
+    """A failure that a test brings about on purpose."""
+
+
+@contextmanager
+def failing_commit(spec: TableSpec, number: int = 1, when: str = "before") -> Iterator[None]:
+    """Raise `Outage` just before or just after one of a table's commits is published."""
+    create_json = Folder.create_json
+
+    def interrupted(folder: Folder, name: str, value: object) -> None:
+        is_chosen = f"{folder.path}/{name}".endswith(f"/{spec.name}/_commits/{number}.json")
+        if not is_chosen or when == "after":
+            create_json(folder, name, value)
+        if is_chosen:
+            raise Outage(f"{when} commit {number} of {spec.name}")
+
+    with mock.patch.object(Folder, "create_json", interrupted):
+        yield
+
+
+def money(amounts: str) -> list[Decimal]:
+    return [Decimal(amount) for amount in amounts.split()]
+
+
 def connect(source: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of every table in a folder."""
     database = duckdb.connect()
