@@ -11,7 +11,7 @@ from starmart.operators.frames import union_all
 from starmart.operators.star import lookup, resolve
 from starmart.plans.star import StarSource, open_star
 from starmart.reports.customers import attributable_facts
-from starmart.sources.extracts import EXTRACTS, Sources
+from starmart.sources.extracts import EXTRACTS, Extracts, Sources
 from starmart.sources.specs import TableSpec
 from starmart.sources.warehouse import store
 
@@ -41,7 +41,7 @@ def profile(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(f"array({columns}) AS columns").selectExpr("inline(columns)")
 
 
-def approx_source_profile(spark: SparkSession, source: str) -> DataFrame:
+def approx_source_profile(spark: SparkSession, source: Extracts) -> DataFrame:
     """Profile every column of the six extracts ahead of a load."""
     tables = zip(EXTRACTS, Sources.at(spark, source).open(*EXTRACTS), strict=True)
     return union_all(

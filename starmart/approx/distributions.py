@@ -57,7 +57,9 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], min_share: float) -> D
     )
 
 
-def approx_heavy_keys(spark: SparkSession, source: StarSource, min_share: float = 0.01) -> DataFrame:
+def approx_heavy_keys(
+    spark: SparkSession, source: StarSource, min_share: float = 0.01
+) -> DataFrame:
     """The customers, parts and receipt days that each hold a large share of all facts."""
     facts = open_star(spark, source).sales_facts
     heavy = heavy_values(facts, ["customer_key", "part_key", "receipt_date_key"], min_share)

@@ -57,7 +57,7 @@ def approx_sales_from_sample(
         )
     )
     population = (
-        resolve(star.sales_facts, region)
+        resolve(star.sales_facts.select("order_num", "customer_key").distinct(), region)
         .groupBy("region")
         .agg(F.count_distinct("order_num").alias("order_count"))
     )

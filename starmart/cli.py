@@ -8,11 +8,13 @@ import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.calendars import Calendar
 from starmart.session import get_session
+from starmart.sources.extracts import Extracts, Sources, read_parquet, read_table
 from starmart.sources.warehouse import Warehouse
 
 JOB_PACKAGES = ("plans", "maintenance", "streaming", "quality", "reports", "approx", "models")
@@ -30,6 +32,7 @@ def calendar_span(text: str) -> Calendar:
 OPTIONS = {
     "str": {},
     "str | None": {},
+    "Extracts": {},
     "StarSource": {},
     "int": {"type": int},
     "float": {"type": float},
@@ -77,6 +80,8 @@ def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
                     help=None if is_required else f"default: {parameter.default}",
                     **OPTIONS[parameter.annotation],
                 )
+        command.add_argument("--catalog", action="store_true", help="the source is a namespace")
+        command.add_argument("--tpch", action="store_true", help="the source has TPC-H's names")
         command.add_argument("--output", help="write the result to this new Parquet folder")
     for name, method in (("release", Warehouse.release), ("unused", Warehouse.unused_folders)):
         command = commands.add_parser(name, help=inspect.getdoc(method))
@@ -87,14 +92,31 @@ def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     jobs = find_jobs()
     options = vars(build_parser(jobs).parse_args(arguments))
-    command, output = options.pop("command"), options.pop("output", None)
+    command = options.pop("command")
     spark = get_session(f"starmart {command}")
     if command == "release":
         Warehouse(spark, **options).release()
     elif command == "unused":
         for folder in Warehouse(spark, **options).unused_folders():
             print(folder)
-    elif output:
-        jobs[command](spark, **options).write.parquet(output)
     else:
-        jobs[command](spark, **options).show(truncate=40)
+        _run(spark, jobs[command], **options)
+
+
+def _run(
+    spark: SparkSession,
+    job: Job,
+    source: Extracts,
+    catalog: bool,
+    tpch: bool,
+    output: str | None,
+    **parameters: object,
+) -> None:
+    if catalog or tpch:
+        read = partial(read_table if catalog else read_parquet, spark, source)
+        source = Sources.from_tpch(spark, read) if tpch else Sources(spark, read)
+    result = job(spark, source, **parameters)
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=40)

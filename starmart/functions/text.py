@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 MIN_PHONE_DIGITS = 7
 # In shorter text, one differing character more likely means another word than a typo.
 MIN_TYPO_LENGTH = 8
+COMBINING_ACCENTS = "[\u0300-\u036f]"
 
 
 def phone_digits(phone: str) -> Column:
     """A phone's ASCII digits; null if they are too few, or all the same as in a filler."""
     digits = f"regexp_replace({phone}, '[^0-9]', '')"
-    is_real = f"length({digits}) >= {MIN_PHONE_DIGITS} AND replace({digits}, left({digits}, 1)) <> ''"
-    return F.expr(f"IF({is_real}, {digits}, NULL)")
+    varied = f"replace({digits}, left({digits}, 1)) <> ''"
+    return F.expr(f"IF(length({digits}) >= {MIN_PHONE_DIGITS} AND {varied}, {digits}, NULL)")
 
 
 def plain_text(text: str) -> Column:
@@ -31,7 +32,7 @@ def folded_text(text: str) -> Column:
     @F.pandas_udf("string")
     def fold(values: pd.Series) -> pd.Series:
         decomposed = values.astype("string").str.normalize("NFKD").str.casefold()
-        bare = decomposed.str.replace("[̀-ͯ]", "", regex=True)
+        bare = decomposed.str.replace(COMBINING_ACCENTS, "", regex=True)
         return bare.str.replace(r"\s+", " ", regex=True).str.strip().replace("", pd.NA)
 
     return fold(text)

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from starmart.functions.measures import TOTAL, count_rows, total
 from starmart.operators.changes import split_by_arrival
-from starmart.operators.frames import union_all
+from starmart.operators.frames import splittable, union_all
 from starmart.plans.facts import FACT_HEADER, HAS_LINE_KEY, fact_rows
 from starmart.plans.model import SALES_FACTS
 from starmart.session import concurrently
-from starmart.sources.extracts import LINE, Sources
+from starmart.sources.extracts import LINE, Extracts, Sources
 from starmart.sources.specs import Layout, TableSpec
 from starmart.sources.tables import Batch
 from starmart.sources.warehouse import Warehouse
@@ -62,7 +62,7 @@ def append_load(warehouse: Warehouse, number: int, lines: DataFrame, headers: Da
     seen_headers.append(headers.filter("o_orderkey IS NOT NULL"), batch)
     carried = seen_lines.read(WAITING, [number - 1]).select(*LINE)
     unmatched = lines.filter(HAS_LINE_KEY).select(*LINE).unionByName(carried)
-    orders = seen_headers.read().select("o_orderkey").distinct()
+    orders = splittable(seen_headers.read().select("o_orderkey").distinct())
     sorted_out = unmatched.join(orders, F.expr("l_orderkey = o_orderkey"), "left").selectExpr(
         *LINE, "o_orderkey IS NULL AS is_waiting"
     )
@@ -92,7 +92,7 @@ def append_load(warehouse: Warehouse, number: int, lines: DataFrame, headers: Da
 
 def sales_facts_append_loads(
     spark: SparkSession,
-    source: str,
+    source: Extracts,
     target: str | None = None,
     cutoffs: Sequence[date] = (date(1996, 1, 1), date(1998, 1, 1)),
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from starmart.plans.dimensions import describe_customers, describe_parts
 from starmart.plans.model import CUSTOMERS_DIM, PARTS_DIM
 from starmart.plans.star import DerivedStar
 from starmart.session import concurrently, materialize
-from starmart.sources.extracts import Sources
+from starmart.sources.extracts import Extracts, Sources
 from starmart.sources.specs import Layout, TableSpec
 from starmart.sources.tables import Table
 from starmart.sources.warehouse import Warehouse
@@ -87,7 +87,7 @@ class MergedDimension:
 
 def parts_dim_upsert(
     spark: SparkSession,
-    source: str,
+    source: Extracts,
     target: str | None = None,
     cutoffs: Sequence[date] = (date(1995, 1, 1), date(1997, 1, 1)),
     buckets: int = DEFAULT_BUCKETS,
@@ -124,7 +124,7 @@ def completed_members(
 
 
 def customers_dim_pending_members(
-    spark: SparkSession, source: str, target: str | None = None
+    spark: SparkSession, source: Extracts, target: str | None = None
 ) -> DataFrame:
     """Give every fact's customer a member: add placeholders, then complete them from the feed.
 
@@ -162,7 +162,7 @@ def assign_surrogate_keys(key_map: Table, source_keys: DataFrame, load: int) ->
 
 
 def customer_surrogate_keys(
-    spark: SparkSession, source: str, target: str | None = None
+    spark: SparkSession, source: Extracts, target: str | None = None
 ) -> DataFrame:
     """Give stable warehouse-owned keys to the extract's customers, then to the feed's new ones."""
     sources = Sources.at(spark, source)

@@ -10,7 +10,7 @@ from starmart.operators.frames import union_all
 from starmart.plans.model import CUSTOMERS_DIM, DEFAULT_CALENDAR, TABLES
 from starmart.plans.stages import build_if_absent, build_warehouse
 from starmart.plans.star import DerivedStar
-from starmart.sources.extracts import FEEDS, Sources
+from starmart.sources.extracts import FEEDS, Extracts, Sources
 from starmart.sources.warehouse import Warehouse
 
 
@@ -28,7 +28,7 @@ def with_changes(sources: Sources) -> Sources:
 
 def warehouse_refresh(
     spark: SparkSession,
-    source: str,
+    source: Extracts,
     target: str | None = None,
     calendar: Calendar = DEFAULT_CALENDAR,
 ) -> DataFrame:
@@ -36,7 +36,7 @@ def warehouse_refresh(
     sources = Sources.at(spark, source)
     warehouse = Warehouse(spark, target)
     before = build_if_absent(warehouse, sources, calendar)
-    build_warehouse(warehouse, with_changes(sources), calendar)
+    build_warehouse(warehouse, with_changes(sources), before.calendar)
     return union_all(
         count_differences(before[spec.name], warehouse.read(spec)).selectExpr(
             f"'{spec.name}' AS table_name", "*"
@@ -45,7 +45,9 @@ def warehouse_refresh(
     )
 
 
-def customers_dim_refresh(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def customers_dim_refresh(
+    spark: SparkSession, source: Extracts, target: str | None = None
+) -> DataFrame:
     """Refresh the customer dimension, and say of each key if it was added, removed or changed."""
     sources = Sources.at(spark, source)
     with Warehouse(spark, target).run() as warehouse:

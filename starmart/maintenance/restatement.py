@@ -11,6 +11,7 @@ from starmart.functions.keys import UNKNOWN_KEY, month_key, parent_period
 from starmart.maintenance.refresh import with_changes
 from starmart.operators.calendars import Calendar
 from starmart.operators.changes import apply_changes
+from starmart.operators.frames import splittable
 from starmart.plans.dimensions import date_members
 from starmart.plans.facts import (
     FACT_HEADER,
@@ -28,17 +29,17 @@ from starmart.plans.model import (
     DEFAULT_CALENDAR,
     MONTHLY_SNAPSHOT,
     SALES_FACTS,
+    receipt_layout,
 )
 from starmart.plans.stages import build_dimensions, build_if_absent
 from starmart.plans.star import DerivedStar
 from starmart.session import concurrently, materialize
-from starmart.sources.extracts import CHANGE, HEADER_KEY, LINE, LINE_KEY, Sources
-from starmart.sources.specs import Layout
+from starmart.sources.extracts import CHANGE, HEADER_KEY, LINE, LINE_KEY, Extracts, Sources
 from starmart.sources.tables import Table
 from starmart.sources.warehouse import Warehouse
 
 MONTH = "receipt_month_key"
-MONTHLY_BY_MONTH = replace(MONTHLY_SNAPSHOT, layout=Layout("receipt_month", MONTH, clustered=True))
+MONTHLY_BY_MONTH = replace(MONTHLY_SNAPSHOT, layout=receipt_layout(MONTH, "month"))
 
 
 @dataclass(frozen=True)
@@ -55,7 +56,7 @@ class Revision:
             "src_lineitem", "src_orders", "cdc_lineitem", "cdc_orders"
         )
         named = line_changes.select("l_orderkey").union(header_changes.select("o_orderkey"))
-        orders = named.toDF("order_num").distinct()
+        orders = splittable(named.toDF("order_num").distinct())
         lines = lines.join(orders, F.expr("l_orderkey = order_num"), "left_semi")
         headers = headers.join(orders, F.expr("o_orderkey = order_num"), "left_semi")
         facts = fact_rows(
@@ -115,7 +116,7 @@ def _restate_months(monthly: Table, day_groups: DataFrame, daily: DataFrame) ->
 
 def sales_facts_merge(
     spark: SparkSession,
-    source: str,
+    source: Extracts,
     target: str | None = None,
     calendar: Calendar = DEFAULT_CALENDAR,
 ) -> DataFrame:
@@ -131,7 +132,7 @@ def sales_facts_merge(
 
 def daily_snapshot_incremental(
     spark: SparkSession,
-    source: str,
+    source: Extracts,
     target: str | None = None,
     calendar: Calendar = DEFAULT_CALENDAR,
 ) -> DataFrame:
@@ -158,7 +159,7 @@ def daily_snapshot_incremental(
 
 def warehouse_incremental_refresh(
     spark: SparkSession,
-    source: str,
+    source: Extracts,
     target: str | None = None,
     calendar: Calendar = DEFAULT_CALENDAR,
 ) -> DataFrame:
@@ -179,7 +180,7 @@ def warehouse_incremental_refresh(
 
 def monthly_snapshot_backfill(
     spark: SparkSession,
-    source: str,
+    source: Extracts,
     target: str | None = None,
     first_month: int = 199701,
     last_month: int = 199706,

@@ -14,7 +14,7 @@ from starmart.operators.star import lookup, resolve
 from starmart.plans.facts import fact_rows
 from starmart.plans.model import DEFAULT_CALENDAR
 from starmart.plans.star import DerivedStar
-from starmart.sources.extracts import Sources
+from starmart.sources.extracts import Extracts, Sources
 from starmart.sources.warehouse import Warehouse
 
 MODEL_NAME = "delivery_days_model"
@@ -31,7 +31,8 @@ def train_delivery_model(facts: DataFrame, customers_dim: DataFrame) -> Pipeline
     It is fitted on a logarithmic scale, where the rare very late line has little pull.
     """
     examples = _with_features(facts, customers_dim).withColumn("label", F.log1p("actual_days"))
-    return fit(examples, FEATURES, LinearRegression(weightCol="weight", regParam=1e-4))
+    estimator = LinearRegression(weightCol="weight", regParam=1e-4, solver="normal")
+    return fit(examples, FEATURES, estimator, slots=2**10)
 
 
 def predict_delivery(model: PipelineModel, facts: DataFrame, customers_dim: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def predict_delivery(model: PipelineModel, facts: DataFrame, customers_dim: Data
 
 def delivery_days_model(
     spark: SparkSession,
-    source: str,
+    source: Extracts,
     target: str | None = None,
     year: int = 1998,
     calendar: Calendar = DEFAULT_CALENDAR,

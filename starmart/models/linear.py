@@ -14,24 +14,22 @@ from starmart.session import materialize
 from starmart.sources.files import Folder
 from starmart.sources.warehouse import Warehouse
 
-HASHED_FEATURES = 1024
 
-
-def fit(examples: DataFrame, features: Sequence[str], estimator: Estimator) -> PipelineModel:
+def fit(
+    examples: DataFrame, features: Sequence[str], estimator: Estimator, slots: int
+) -> PipelineModel:
     """Fit an estimator that reads `features`, `label` and `weight` to labelled examples.
 
     Equal examples become one weighted row, so the iterations run over far fewer rows than there
-    are facts. Features are hashed, which lets null and unseen values through without a lookup.
-    Without any example, the model predicts 0.
+    are facts. Features are hashed into `slots`, which lets null and unseen values through without
+    a lookup. Without any example, the model predicts 0.
     """
     weighted = examples.groupBy(*features, "label").agg(count_rows().alias("weight"))
     weighted = materialize(weighted)
     if weighted.isEmpty():
         prior = examples.sparkSession.range(1).selectExpr("0 AS label", "1 AS weight")
         weighted = weighted.unionByName(prior, allowMissingColumns=True)
-    hasher = FeatureHasher(
-        numFeatures=HASHED_FEATURES, inputCols=list(features), outputCol="features"
-    )
+    hasher = FeatureHasher(numFeatures=slots, inputCols=list(features), outputCol="features")
     return PipelineModel([hasher, estimator.fit(hasher.transform(weighted))])
 
 

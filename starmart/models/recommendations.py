@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.keys import key_year, known
 from starmart.functions.measures import count_rows
+from starmart.operators.frames import splittable
 from starmart.operators.ordered import scan, slice_in_order, top_per_group
 from starmart.plans.star import StarSource, open_star
 from starmart.reports.customers import attributable_facts
@@ -82,7 +83,7 @@ def _associated_parts(
         signatures.groupBy("signature").agg(count_rows().alias("followers")), "signature"
     )
     return (
-        signatures.join(associations, "signature")
+        signatures.join(splittable(associations), "signature")
         .groupBy(*PURCHASE)
         .agg(F.expr(f"round(sum(`both` / (followers + {SHRINKAGE})), 9) AS score"))
     )

@@ -24,7 +24,7 @@ def train_return_model(facts: DataFrame, parts_dim: DataFrame) -> PipelineModel:
     """A logistic regression of `is_returned` on part type, discount and late delivery."""
     examples = _with_features(facts, parts_dim).withColumnRenamed("is_returned", "label")
     estimator = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4, maxIter=50)
-    return fit(examples, FEATURES, estimator)
+    return fit(examples, FEATURES, estimator, slots=2**14)
 
 
 def score_returns(model: PipelineModel, facts: DataFrame, parts_dim: DataFrame) -> DataFrame:

@@ -30,6 +30,11 @@ class Calendar:
     def of_years(cls, first: int, last: int) -> Calendar:
         return cls(date(first, 1, 1), date(last, 12, 31))
 
+    @classmethod
+    def spanning(cls, days: DataFrame) -> Calendar:
+        """The calendar from the least to the greatest `date` of some rows."""
+        return cls(*days.selectExpr("min(date)", "max(date)").first())
+
     @property
     def first_key(self) -> int:
         return self.start.year * 10000 + self.start.month * 100 + self.start.day
@@ -39,13 +44,12 @@ class Calendar:
         return self.end.year * 10000 + self.end.month * 100 + self.end.day
 
     @property
-    def last_month_key(self) -> int:
-        return self.last_key // 100
+    def first_month(self) -> int:
+        return self.first_key // 100
 
-    def month_keys(self) -> list[int]:
-        """The yyyyMM key of every month that the calendar touches."""
-        keys = range(self.first_key // 100, self.last_month_key + 1)
-        return [key for key in keys if 1 <= key % 100 <= 12]
+    @property
+    def last_month(self) -> int:
+        return self.last_key // 100
 
     def holds(self, *date_keys: str) -> Column:
         """True where all these yyyyMMdd keys are days of the calendar."""
@@ -59,7 +63,7 @@ class Calendar:
     def each_month(self) -> Column:
         """Repeats a row for the first day of every month that the calendar touches."""
         first = self.start.replace(day=1)
-        offsets = f"sequence(0, {len(self.month_keys()) - 1})"
+        offsets = f"sequence(0, {(self.end.year - first.year) * 12 + self.end.month - first.month})"
         return F.expr(f"explode(transform({offsets}, n -> add_months(DATE'{first}', n)))")
 
     def days(self, spark: SparkSession) -> DataFrame:

@@ -12,6 +12,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.frames import splittable
+
 CHANGE_ORDER = ("changed_at", "change_id")
 IS_PRESENT = "op <> 'D'"
 
@@ -33,7 +35,7 @@ def last_changes(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def apply_changes(rows: DataFrame, feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows after a feed: a changed key has one row or none, and all other rows stay."""
-    untouched = rows.join(feed.select(*keys).distinct(), list(keys), "left_anti")
+    untouched = rows.join(splittable(feed.select(*keys).distinct()), list(keys), "left_anti")
     return untouched.unionByName(last_changes(feed, keys).filter(IS_PRESENT).select(rows.columns))
 
 

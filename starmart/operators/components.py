@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.frames import union_all
+from starmart.operators.frames import splittable, union_all
 from starmart.session import materialize
 
 BATCHES_PER_CONTRACTION = 200
@@ -29,7 +29,8 @@ def links_by_shared_key(rows: DataFrame, node: str, key: Sequence[str]) -> DataF
         .agg(F.min(node).alias("root"), F.max(node).alias("greatest"))
         .filter("root < greatest")
     )
-    return rows.join(least, list(key)).selectExpr(f"{node} AS node", "root").filter("node > root")
+    linked = rows.join(splittable(least), list(key))
+    return linked.selectExpr(f"{node} AS node", "root").filter("node > root")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -73,19 +74,21 @@ def _unsettled_roots(edges: DataFrame) -> DataFrame:
     """The lesser ends of all edges whose component is not yet one star."""
     ends = edges.selectExpr("stack(2, node, true, root, false) AS (node, is_leaf)")
     inner = ends.groupBy("node").agg(F.expr("any(is_leaf) AND count(*) > 1 AS is_inner"))
-    touching = edges.join(inner.filter("is_inner"), "node", "left_semi")
+    touching = edges.join(splittable(inner.filter("is_inner")), "node", "left_semi")
     return touching.selectExpr("explode(array(node, root)) AS root").distinct()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least node around it."""
     least = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    return edges.join(least, "root", "left").selectExpr("node", "coalesce(least, root) AS root")
+    return edges.join(splittable(least), "root", "left").selectExpr(
+        "node", "coalesce(least, root) AS root"
+    )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     least = edges.groupBy("node").agg(F.min("root").alias("least"))
-    return edges.join(least, "node").selectExpr(
+    return edges.join(splittable(least), "node").selectExpr(
         "IF(root = least, node, root) AS node", "least AS root"
     )

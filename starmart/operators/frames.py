@@ -8,12 +8,24 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MORE_THAN_ALL_PARTITIONS = 2**24
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matching columns by name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def splittable(per_key: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join on its key with rows in which that key may be hot.
+
+    Spark spreads a hot key over several tasks only if both sides come straight from a shuffle,
+    and an aggregate on the join key needs none. Coalescing to more partitions than there are moves
+    no row, but makes Spark forget how they are partitioned.
+    """
+    return per_key.coalesce(MORE_THAN_ALL_PARTITIONS)
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.keys import UNKNOWN_KEY, key_year, parent_period
-from starmart.functions.measures import TOTAL, count_rows, total, totals
+from starmart.functions.measures import count_rows, total, totals
 from starmart.operators.calendars import Calendar
 from starmart.operators.frames import union_all
 from starmart.plans.dimensions import date_members
@@ -37,23 +37,26 @@ from starmart.plans.stages import (
     set_up,
 )
 from starmart.plans.star import DerivedStar, StarSource, open_star
-from starmart.sources.extracts import Sources, read_parquet
+from starmart.sources.extracts import Extracts, Sources, read_parquet
 from starmart.sources.specs import TableSpec
 from starmart.sources.warehouse import Warehouse, store
 
 
 def warehouse_build(
     spark: SparkSession,
-    source: str,
+    source: Extracts,
     target: str | None = None,
     calendar: Calendar = DEFAULT_CALENDAR,
     namespace: str | None = None,
+    partition_by: str | None = None,
     resume: bool = False,
 ) -> DataFrame:
     """Build the whole star schema, and return each table's row count and totals."""
     warehouse = Warehouse(spark, target)
     sources = Sources.at(spark, source)
-    build_warehouse(warehouse, sources, calendar, namespace=namespace, resume=resume)
+    build_warehouse(
+        warehouse, sources, calendar, namespace=namespace, partition_by=partition_by, resume=resume
+    )
     return table_summary(warehouse).drop("written_in_run")
 
 
@@ -74,7 +77,7 @@ def table_summary(warehouse: Warehouse) -> DataFrame:
 
 
 def warehouse_setup(
-    spark: SparkSession, source: str, target: str | None = None, namespace: str | None = None
+    spark: SparkSession, source: Extracts, target: str | None = None, namespace: str | None = None
 ) -> DataFrame:
     """Create the namespace and its SQL functions, and total all lines per day with them."""
     with Warehouse(spark, target).run() as warehouse:
@@ -96,7 +99,7 @@ def warehouse_setup(
 
 def dimensions_build(
     spark: SparkSession,
-    source: str,
+    source: Extracts,
     target: str | None = None,
     calendar: Calendar = DEFAULT_CALENDAR,
 ) -> DataFrame:
@@ -116,7 +119,7 @@ def dimensions_build(
     return members.selectExpr("*", f"key = {UNKNOWN_KEY} AS is_unknown")
 
 
-def facts_build(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def facts_build(spark: SparkSession, source: Extracts, target: str | None = None) -> DataFrame:
     """Run the fact stage alone, and total its three tables per receipt year.
 
     A given target must hold `date_dim`; a scratch target gets the default calendar first.
@@ -140,7 +143,7 @@ def facts_build(spark: SparkSession, source: str, target: str | None = None) ->
 
 def calendar_extension(
     spark: SparkSession,
-    source: str,
+    source: Extracts,
     target: str | None = None,
     calendar: Calendar = DEFAULT_CALENDAR,
 ) -> DataFrame:
@@ -155,7 +158,7 @@ def calendar_extension(
     months = warehouse.read(MONTHLY_SNAPSHOT).selectExpr(
         "receipt_month_key AS month_key", "'month' AS grain", "net_sales"
     )
-    before = f"BETWEEN {calendar.first_key // 100} AND {calendar.last_month_key}"
+    before = f"BETWEEN {calendar.first_month} AND {calendar.last_month}"
     return (
         union_all([days, months])
         .groupBy("month_key")
@@ -168,24 +171,24 @@ def calendar_extension(
     )
 
 
-def customers_dim(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def customers_dim(spark: SparkSession, source: Extracts, target: str | None = None) -> DataFrame:
     """Store the customer dimension, with nation and region flattened in."""
     return _store_derived(spark, source, target, CUSTOMERS_DIM)
 
 
-def parts_dim(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def parts_dim(spark: SparkSession, source: Extracts, target: str | None = None) -> DataFrame:
     """Store the part dimension."""
     return _store_derived(spark, source, target, PARTS_DIM)
 
 
-def sales_facts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def sales_facts(spark: SparkSession, source: Extracts, target: str | None = None) -> DataFrame:
     """Store the sales fact, at the grain of the order line."""
     return _store_derived(spark, source, target, SALES_FACTS)
 
 
 def daily_sales_snapshot(
     spark: SparkSession,
-    source: str,
+    source: Extracts,
     target: str | None = None,
     calendar: Calendar = DEFAULT_CALENDAR,
 ) -> DataFrame:
@@ -195,7 +198,7 @@ def daily_sales_snapshot(
 
 def monthly_sales_snapshot(
     spark: SparkSession,
-    source: str,
+    source: Extracts,
     target: str | None = None,
     calendar: Calendar = DEFAULT_CALENDAR,
 ) -> DataFrame:
@@ -210,7 +213,7 @@ def yearly_sales_snapshot(
     return store(yearly_rows(open_star(spark, source).monthly_sales), YEARLY_SNAPSHOT, target)
 
 
-def sales_facts_conformed(spark: SparkSession, source: str) -> DataFrame:
+def sales_facts_conformed(spark: SparkSession, source: Extracts) -> DataFrame:
     """The sales fact from loosely typed `lineitem` and `orders` tables, in its declared schema."""
     lines, headers = (read_parquet(spark, source, name) for name in ("lineitem", "orders"))
     return conformed_fact_rows(lines, headers)
@@ -218,7 +221,7 @@ def sales_facts_conformed(spark: SparkSession, source: str) -> DataFrame:
 
 def _store_derived(
     spark: SparkSession,
-    source: str,
+    source: Extracts,
     target: str | None,
     spec: TableSpec,
     calendar: Calendar = DEFAULT_CALENDAR,

@@ -117,6 +117,18 @@ SNAPSHOT_MEASURES = (
     "net_sales",
 )
 
+PERIOD_DIGITS = {"year": 4, "month": 6}
+KEY_DIGITS = {"receipt_year_key": 4, "receipt_month_key": 6, "receipt_date_key": 8}
+
+
+def receipt_layout(key: str, period: str) -> Layout:
+    """One partition per receipt `year` or `month`, taken from the leading digits of `key`."""
+    if period not in PERIOD_DIGITS:
+        raise ValueError(f"facts are partitioned by year or by month, not by {period}")
+    divisor = 10 ** (KEY_DIGITS[key] - PERIOD_DIGITS[period])
+    return Layout(f"receipt_{period}", f"{key} div {divisor}", clustered=period == "month")
+
+
 SALES_FACTS = TableSpec(
     name="sales_facts",
     description="One row per order line and matching header; a returned line has net sales of 0",
@@ -137,7 +149,7 @@ SALES_FACTS = TableSpec(
     required=("order_num", "line_item_num"),
     primary_key=("order_num", "line_item_num"),
     foreign_keys=MEMBER_KEYS | dict.fromkeys(DATE_ROLES, DATE_DIM.name),
-    layout=Layout("receipt_year", "receipt_date_key div 10000"),
+    layout=receipt_layout("receipt_date_key", "year"),
 )
 
 
@@ -145,7 +157,6 @@ def _snapshot(
     name: str,
     description: str,
     period: str,
-    layout: Layout,
     calendar_dim: TableSpec | None,
     sum_type: str = TOTAL,
 ) -> TableSpec:
@@ -161,7 +172,7 @@ def _snapshot(
         required=tuple(columns),
         primary_key=(period, *MEMBERS),
         foreign_keys=MEMBER_KEYS | ({period: calendar_dim.name} if calendar_dim else {}),
-        layout=layout,
+        layout=receipt_layout(period, "year"),
         sort_by=(period, *MEMBERS),
     )
 
@@ -170,7 +181,6 @@ DAILY_SNAPSHOT = _snapshot(
     "daily_sales_snapshot",
     "Sales per receipt day, customer and part, with one zero row for each day without any",
     period="receipt_date_key",
-    layout=Layout("receipt_year", "receipt_date_key div 10000"),
     calendar_dim=DATE_DIM,
     sum_type="decimal(28,2)",
 )
@@ -179,7 +189,6 @@ MONTHLY_SNAPSHOT = _snapshot(
     "monthly_sales_snapshot",
     "The daily snapshot summed per receipt month, customer and part",
     period="receipt_month_key",
-    layout=Layout("receipt_year", "receipt_month_key div 100"),
     calendar_dim=MONTH_DIM,
 )
 
@@ -187,7 +196,6 @@ YEARLY_SNAPSHOT = _snapshot(
     "yearly_sales_snapshot",
     "The monthly snapshot summed per receipt year, customer and part",
     period="receipt_year_key",
-    layout=Layout("receipt_year", "receipt_year_key"),
     calendar_dim=None,
 )
 

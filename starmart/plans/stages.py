@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -22,10 +21,11 @@ from starmart.plans.model import (
     MONTHLY_SNAPSHOT,
     SALES_FACTS,
     TABLES,
+    receipt_layout,
 )
 from starmart.plans.star import DerivedStar, StoredStar
 from starmart.sources.extracts import EXTRACTS, Sources
-from starmart.sources.specs import Layout, TableSpec
+from starmart.sources.specs import TableSpec
 from starmart.sources.warehouse import Warehouse
 
 
@@ -49,14 +49,22 @@ def build_dimensions(warehouse: Warehouse, sources: Sources, calendar: Calendar)
     warehouse.overwrite_all(*((spec, star[spec.name]) for spec in DIMENSIONS))
 
 
-def build_facts(warehouse: Warehouse, sources: Sources) -> None:
+def build_facts(warehouse: Warehouse, sources: Sources, partition_by: str | None = None) -> None:
     """Replace the fact, then each snapshot from its stored upstream table.
 
+    `partition_by` is `year` or `month`; by default the tables stay as they are, and new ones go
+    by year. Months cost a shuffle per table here, and make later merges rewrite far less.
     Raises `MissingTableError` before writing anything if `date_dim` is not stored.
     """
+
+    def write(spec: TableSpec, key: str, rows: DataFrame) -> DataFrame:
+        layout = receipt_layout(key, partition_by) if partition_by else None
+        return warehouse.table(spec).overwrite(rows, layout)
+
     date_dim = warehouse.read(DATE_DIM)
-    rows = DerivedStar(sources).sales_facts
-    _build_snapshots(warehouse, warehouse.table(SALES_FACTS).overwrite(rows), date_dim)
+    facts = write(SALES_FACTS, "receipt_date_key", DerivedStar(sources).sales_facts)
+    daily = write(DAILY_SNAPSHOT, "receipt_date_key", daily_rows(facts, date_dim))
+    write(MONTHLY_SNAPSHOT, "receipt_month_key", monthly_rows(daily))
 
 
 def build_warehouse(
@@ -65,6 +73,7 @@ def build_warehouse(
     calendar: Calendar = DEFAULT_CALENDAR,
     *,
     namespace: str | None = None,
+    partition_by: str | None = None,
     resume: bool = False,
 ) -> None:
     """Build or refresh all seven tables in one run; a stage starts once the one before succeeded.
@@ -75,7 +84,7 @@ def build_warehouse(
     sources.open(*EXTRACTS)
     stages = {
         "dimensions": partial(build_dimensions, warehouse, sources, calendar),
-        "facts": partial(build_facts, warehouse, sources),
+        "facts": partial(build_facts, warehouse, sources, partition_by),
     }
     settings = f"calendar {calendar}"
     with warehouse.run():
@@ -98,35 +107,29 @@ def build_if_absent(warehouse: Warehouse, sources: Sources, calendar: Calendar)
 def extend_calendar(warehouse: Warehouse, calendar: Calendar) -> Calendar:
     """Widen both calendars, by whole years, to all stored receipts, and rebuild the snapshots.
 
-    Returns the new calendar. A filler date can add a century of nearly empty years, so the years
-    added on either side share one partition.
+    Returns the new calendar. A filler date can add a century of nearly empty years, so all added
+    years share one partition.
     """
     spark = warehouse.spark
     facts = warehouse.read(SALES_FACTS)
     year = key_year("receipt_date_key")
     received = facts.filter(known("receipt_date_key")).agg(F.min(year), F.max(year)).first()
     years = [calendar.start.year, calendar.end.year, *filter(None, received)]
+    if warehouse.table(DATE_DIM).exists():
+        stored = Calendar.spanning(warehouse.read(DATE_DIM))
+        years += [stored.start.year, stored.end.year]
     widened = Calendar.of_years(min(years), max(years))
     date_dim, _ = warehouse.overwrite_all(
         (DATE_DIM, date_members(spark, widened)), (MONTH_DIM, month_members(spark, widened))
     )
 
-    def with_shared_edges(spec: TableSpec) -> TableSpec:
-        before, after = calendar.start.year - 1, calendar.end.year + 1
-        clamped = f"least(greatest({spec.layout.value}, {before}), {after})"
-        return replace(spec, layout=Layout("receipt_period", clamped))
+    def write(spec: TableSpec, old_periods: str, rows: DataFrame) -> DataFrame:
+        table = warehouse.table(spec)
+        layout = table.last_commit().layout
+        return table.overwrite(rows, layout._replace(value=f"IF({old_periods}, {layout.value}, 0)"))
 
-    daily, monthly = map(with_shared_edges, (DAILY_SNAPSHOT, MONTHLY_SNAPSHOT))
-    _build_snapshots(warehouse, facts, date_dim, daily, monthly)
+    old_days = f"receipt_date_key BETWEEN {calendar.first_key} AND {calendar.last_key}"
+    old_months = f"receipt_month_key BETWEEN {calendar.first_month} AND {calendar.last_month}"
+    daily = write(DAILY_SNAPSHOT, old_days, daily_rows(facts, date_dim))
+    write(MONTHLY_SNAPSHOT, old_months, monthly_rows(daily))
     return widened
-
-
-def _build_snapshots(
-    warehouse: Warehouse,
-    facts: DataFrame,
-    date_dim: DataFrame,
-    daily: TableSpec = DAILY_SNAPSHOT,
-    monthly: TableSpec = MONTHLY_SNAPSHOT,
-) -> None:
-    days = warehouse.table(daily).overwrite(daily_rows(facts, date_dim))
-    warehouse.table(monthly).overwrite(monthly_rows(days))

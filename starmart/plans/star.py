@@ -10,7 +10,7 @@ from starmart.functions.keys import parent_period
 from starmart.operators.calendars import Calendar
 from starmart.plans import dimensions, facts
 from starmart.plans.model import DATE_DIM, DEFAULT_CALENDAR, TABLES
-from starmart.sources.extracts import Sources
+from starmart.sources.extracts import Extracts, Sources
 from starmart.sources.warehouse import Warehouse
 
 
@@ -85,18 +85,19 @@ class StoredStar:
 
     @cached_property
     def calendar(self) -> Calendar:
-        return Calendar(*self.date_dim.selectExpr("min(date)", "max(date)").first())
+        return Calendar.spanning(self.date_dim)
 
 
 Star = DerivedStar | StoredStar
-StarSource = Star | str
+StarSource = Star | Extracts
 
 
 def open_star(spark: SparkSession, source: StarSource) -> Star:
-    """The star schema of a folder that holds a built warehouse or the extracts; or a given one."""
+    """The star stored in a warehouse folder, or else the one that the extracts give."""
     if isinstance(source, Star):
         return source
-    warehouse = Warehouse(spark, source)
-    if warehouse.table(DATE_DIM).exists():
-        return StoredStar(warehouse)
+    if isinstance(source, str):
+        warehouse = Warehouse(spark, source)
+        if warehouse.table(DATE_DIM).exists():
+            return StoredStar(warehouse)
     return DerivedStar(Sources.at(spark, source))

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from starmart.functions.measures import count_rows
 from starmart.functions.text import folded_text, phone_digits, plain_text, typo_keys
 from starmart.operators.components import connected_components, links_by_shared_key
+from starmart.operators.frames import splittable
 from starmart.plans.dimensions import describe_customers
 from starmart.plans.model import CUSTOMERS_DIM
 from starmart.session import materialize
-from starmart.sources.extracts import Sources
+from starmart.sources.extracts import Extracts, Sources
 from starmart.sources.specs import TableSpec
 from starmart.sources.warehouse import Warehouse
 
@@ -36,7 +37,7 @@ ACCOUNT_CROSSWALK = TableSpec(
 )
 
 
-def customer_duplicate_clusters(spark: SparkSession, source: str) -> DataFrame:
+def customer_duplicate_clusters(spark: SparkSession, source: Extracts) -> DataFrame:
     """Group the accounts that a phone, or a name with an address, links directly or in a chain."""
     accounts = Sources.at(spark, source)["src_customer"].select(
         F.col("c_custkey").alias("node"),
@@ -50,7 +51,7 @@ def customer_duplicate_clusters(spark: SparkSession, source: str) -> DataFrame:
     roots = connected_components(links_by_shared_key(keys, "node", ["match"]))
     members = _with_master(accounts.select("node"), roots)
     followers = roots.groupBy(F.col("root").alias("master_key")).count()
-    return members.join(followers, "master_key", "left").selectExpr(
+    return members.join(splittable(followers), "master_key", "left").selectExpr(
         "node AS customer_key", "master_key", "coalesce(count, 0) + 1 AS cluster_size"
     )
 
@@ -76,9 +77,10 @@ def match_with_typos(accounts: DataFrame) -> DataFrame:
         F.explode(typo_keys("name_form")).alias("name_key"),
     )
     # Most names resemble no other, and equal names need only their first key to meet.
-    useful = "min(node) < max(node) AND (min(whole_name) < max(whole_name) OR name_key = min(whole_name))"
+    useful = """min(whole_name) < max(whole_name)
+                OR min(node) < max(node) AND name_key = min(whole_name)"""
     shared = named.groupBy("name_key").agg(F.expr(useful).alias("is_useful")).filter("is_useful")
-    namesakes = named.join(shared, "name_key", "left_semi").select("node", "name_key")
+    namesakes = named.join(splittable(shared), "name_key", "left_semi").select("node", "name_key")
     evidence = F.concat(
         F.when(F.isnotnull("address_form"), typo_keys("address_form")).otherwise(F.array()),
         F.expr("IF(phone_form IS NULL, array(), array(xxhash64('phone', phone_form)))"),
@@ -124,11 +126,11 @@ def best_records(matched: DataFrame) -> DataFrame:
 
 
 def customer_golden_records(
-    spark: SparkSession, source: str, target: str | None = None
+    spark: SparkSession, source: Extracts, target: str | None = None
 ) -> DataFrame:
-    """Store one best record per group of accounts that differ by typos, and a crosswalk to them.
+    """Store and return one best record per group of accounts that differ only by typos.
 
-    Returns every account as `customer_key`, beside the golden record that stands for it.
+    The table `account_crosswalk` beside it leads from every account to its record.
     """
     sources = Sources.at(spark, source)
     accounts = describe_customers(
@@ -137,10 +139,10 @@ def customer_golden_records(
     matched = match_with_typos(accounts.select(*CUSTOMERS_DIM.columns))
     crosswalk = matched.selectExpr("key AS customer_key", "master_key AS golden_key")
     with Warehouse(spark, target).run() as warehouse:
-        golden, crosswalk = warehouse.overwrite_all(
+        golden, _ = warehouse.overwrite_all(
             (GOLDEN_CUSTOMERS, best_records(matched)), (ACCOUNT_CROSSWALK, crosswalk)
         )
-    return crosswalk.join(golden, F.expr("golden_key = key")).drop("key")
+    return golden
 
 
 def _with_master(accounts: DataFrame, roots: DataFrame) -> DataFrame:

@@ -11,14 +11,14 @@ from starmart.functions.keys import UNKNOWN_KEY
 from starmart.functions.measures import count_rows, totals
 from starmart.operators.calendars import Calendar
 from starmart.operators.constraints import keep_one_per_key
-from starmart.operators.frames import union_all
+from starmart.operators.frames import splittable, union_all
 from starmart.plans.dimensions import locate_customers
 from starmart.plans.facts import HAS_LINE_KEY, fact_rows
 from starmart.plans.model import DEFAULT_CALENDAR, SALES_FACTS
 from starmart.plans.star import DerivedStar, StarSource, open_star
 from starmart.session import concurrently, materialize
 from starmart.sources.delimited import parse_records
-from starmart.sources.extracts import HEADER_KEY, LINE, LINE_KEY, SCHEMAS, Sources
+from starmart.sources.extracts import HEADER_KEY, LINE, LINE_KEY, SCHEMAS, Extracts, Sources
 from starmart.sources.specs import TableSpec
 from starmart.sources.warehouse import Warehouse
 
@@ -70,9 +70,8 @@ def dropped_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     keyless = lines.filter(f"NOT ({HAS_LINE_KEY})").selectExpr(
         "*", "IF(l_orderkey IS NULL, 'null_order_key', 'null_line_number') AS reason"
     )
-    orphans = lines.filter(HAS_LINE_KEY).join(
-        headers, F.expr("l_orderkey = o_orderkey"), "left_anti"
-    )
+    orders = splittable(headers.selectExpr("o_orderkey AS l_orderkey").distinct())
+    orphans = lines.filter(HAS_LINE_KEY).join(orders, "l_orderkey", "left_anti")
     return keyless.unionByName(orphans.withColumn("reason", F.lit("no_order")))
 
 
@@ -84,7 +83,7 @@ def facts_outside_calendar(facts: DataFrame, date_dim: DataFrame) -> DataFrame:
 
 def dropped_rows_quarantine(
     spark: SparkSession,
-    source: str,
+    source: Extracts,
     target: str | None = None,
     calendar: Calendar = DEFAULT_CALENDAR,
 ) -> DataFrame:
@@ -143,7 +142,7 @@ def latest_deliveries(rows: DataFrame, key: tuple[str, ...]) -> tuple[DataFrame,
 
 
 def sales_facts_deduplicated(
-    spark: SparkSession, source: str, target: str | None = None
+    spark: SparkSession, source: Extracts, target: str | None = None
 ) -> DataFrame:
     """Store a sales fact that keeps its primary key, and the superseded source rows beside it."""
     sources = Sources.at(spark, source)
@@ -161,7 +160,7 @@ def sales_facts_deduplicated(
     return facts
 
 
-def line_files_load(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def line_files_load(spark: SparkSession, source: Extracts, target: str | None = None) -> DataFrame:
     """Load the depots' delimited line records, and return every record with its outcome.
 
     Good records go to a typed table and malformed ones to a quarantine. Each table skips the

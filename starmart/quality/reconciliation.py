@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from starmart.functions.keys import known, month_key, or_unknown, parent_period
 from starmart.functions.measures import TOTAL, count_rows, net_sales, total, totals
-from starmart.operators.frames import union_all
+from starmart.operators.frames import splittable, union_all
 from starmart.plans.star import DerivedStar, Star, open_star
-from starmart.sources.extracts import Sources
+from starmart.sources.extracts import Extracts, Sources
 
 LAYER_FIGURES = (
     "source_gross",
@@ -31,7 +31,7 @@ def reconcile_layers(lines: DataFrame, headers: DataFrame, star: Star) -> DataFr
     month = "receipt_month_key"
     header_counts = headers.groupBy(F.col("o_orderkey").alias("l_orderkey")).count()
     in_source = (
-        lines.join(header_counts, "l_orderkey", "left")
+        lines.join(splittable(header_counts), "l_orderkey", "left")
         .withColumn("facts", F.expr("IF(l_linenumber IS NULL, 0, coalesce(count, 0))"))
         .groupBy(or_unknown(month_key("l_receiptdate")).alias(month))
         .agg(
@@ -57,7 +57,9 @@ def reconcile_layers(lines: DataFrame, headers: DataFrame, star: Star) -> DataFr
     return layers.groupBy(month).agg(*totals(*LAYER_FIGURES))
 
 
-def layer_reconciliation(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def layer_reconciliation(
+    spark: SparkSession, source: Extracts, target: str | None = None
+) -> DataFrame:
     """Reconcile the extracts with the warehouse at `target`, or with the one they would give."""
     sources = Sources.at(spark, source)
     star = open_star(spark, target) if target else DerivedStar(sources)
@@ -100,7 +102,7 @@ def reconcile_orders(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def order_total_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+def order_total_reconciliation(spark: SparkSession, source: Extracts) -> DataFrame:
     """Compare each order's billed total with its lines, and find those that lack either."""
     sources = Sources.at(spark, source)
     return reconcile_orders(sources["src_lineitem"], sources["src_orders"])

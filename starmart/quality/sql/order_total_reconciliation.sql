@@ -5,9 +5,11 @@ WITH headers AS (
     FROM src_orders
     GROUP BY ALL
 ), lines AS (
-    SELECT l_orderkey AS order_num, count(*) AS lines, count(amount) AS priced, sum(amount) AS billed
+    SELECT
+        l_orderkey AS order_num, count(*) AS lines, count(amount) AS priced, sum(amount) AS billed
     FROM (
-        SELECT *, round(l_extendedprice::DECIMAL(38, 2) * (1 - l_discount) * (1 + l_tax), 2) AS amount
+        SELECT
+            *, round(l_extendedprice::DECIMAL(38, 2) * (1 - l_discount) * (1 + l_tax), 2) AS amount
         FROM src_lineitem
     )
     GROUP BY ALL

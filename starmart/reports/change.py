@@ -120,7 +120,7 @@ def _most_telling(
     )
     if best is None:
         return None
-    return {name: best[name] for name, out in zip(attributes, best.left_out, strict=True) if not out}
+    return {name: best[name] for at, name in enumerate(attributes) if not best.left_out[at]}
 
 
 def _matches(segment: Segment) -> Column:

@@ -49,7 +49,7 @@ def customer_month_status(spark: SparkSession, source: StarSource) -> DataFrame:
     star = open_star(spark, source)
     grain = ["customer_key", "receipt_month_key"]
     timeline = Window.partitionBy("customer_key").orderBy("active")
-    last_month = month_index(str(star.calendar.last_month_key))
+    last_month = month_index(str(star.calendar.last_month))
     active_months = (
         sum_by_grain(star.monthly_sales.filter(known(*grain)), grain, ["net_sales"])
         .withColumn("active", month_index("receipt_month_key"))
@@ -138,7 +138,7 @@ def customer_cohort_retention(spark: SparkSession, source: StarSource) -> DataFr
         .groupBy("cohort", "month")
         .agg(count_rows().alias("customers"), *totals("net_sales"))
     )
-    later_months = F.explode(F.sequence("cohort", month_index(str(star.calendar.last_month_key))))
+    later_months = F.explode(F.sequence("cohort", month_index(str(star.calendar.last_month))))
     since_start = Window.partitionBy("cohort").orderBy("month")
     return (
         add_empty_periods(activity, "cohort", "month", later_months)

@@ -13,7 +13,7 @@ from starmart.operators.star import lookup, resolve
 from starmart.plans.model import CUSTOMERS_DIM, UNKNOWN_LABELS
 from starmart.plans.star import DerivedStar
 from starmart.session import materialize
-from starmart.sources.extracts import Sources
+from starmart.sources.extracts import Extracts, Sources
 
 
 def regions_then_and_now(facts: DataFrame, customer_history: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def regions_then_and_now(facts: DataFrame, customer_history: DataFrame) -> DataF
     )
 
 
-def sales_by_region_as_ordered(spark: SparkSession, source: str) -> DataFrame:
+def sales_by_region_as_ordered(spark: SparkSession, source: Extracts) -> DataFrame:
     """Attribute sales to the customer's region at the time of the order, beside today's."""
     sources = Sources.at(spark, source)
     states = all_states(sources, "src_customer")
@@ -59,7 +59,7 @@ def realized_prices(facts: DataFrame, price_history: DataFrame) -> DataFrame:
     )
 
 
-def list_price_realization(spark: SparkSession, source: str) -> DataFrame:
+def list_price_realization(spark: SparkSession, source: Extracts) -> DataFrame:
     """Compare what each part sold for with the list price that was valid on each order day."""
     sources = Sources.at(spark, source)
     history = price_periods(all_states(sources, "src_part"))

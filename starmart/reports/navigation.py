@@ -15,7 +15,7 @@ from starmart.operators.star import date_role, lookup, star_query
 from starmart.plans.model import DATE_DIM, DEFAULT_CALENDAR, FACT_TABLES, MONTH_DIM, PARTS_DIM
 from starmart.plans.stages import build_facts
 from starmart.plans.star import DerivedStar
-from starmart.sources.extracts import Sources
+from starmart.sources.extracts import Extracts, Sources
 from starmart.sources.specs import TableSpec
 from starmart.sources.warehouse import Warehouse
 
@@ -82,7 +82,7 @@ def answer(request: Request, tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def aggregate_navigation(
     spark: SparkSession,
-    source: str,
+    source: Extracts,
     target: str | None = None,
     requests: Sequence[Request] = STANDARD_REQUESTS,
     calendar: Calendar = DEFAULT_CALENDAR,

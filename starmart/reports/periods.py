@@ -13,7 +13,7 @@ from starmart.operators.star import lookup, star_query
 from starmart.plans.facts import fact_rows
 from starmart.plans.model import DEFAULT_CALENDAR
 from starmart.plans.star import StarSource, open_star
-from starmart.sources.extracts import Sources
+from starmart.sources.extracts import Extracts, Sources
 
 
 def weekly_sales(spark: SparkSession, source: StarSource) -> DataFrame:
@@ -75,7 +75,10 @@ def sales_year_over_year(spark: SparkSession, source: StarSource) -> DataFrame:
 
 
 def late_rows_restatement(
-    spark: SparkSession, source: str, closing_day: int = 6, calendar: Calendar = DEFAULT_CALENDAR
+    spark: SparkSession,
+    source: Extracts,
+    closing_day: int = 6,
+    calendar: Calendar = DEFAULT_CALENDAR,
 ) -> DataFrame:
     """How far each receipt month was restated by facts that arrived after its close.
 

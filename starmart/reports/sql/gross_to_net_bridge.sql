@@ -10,7 +10,8 @@ WITH steps AS (
         net_sales - (kept - discounts + taxes) AS rounding,
         net_sales
     FROM (
-        SELECT *, IF(net_sales IS NULL OR is_returned = 1, NULL, gross_sales::DECIMAL(38, 2)) AS kept
+        SELECT
+            *, IF(net_sales IS NULL OR is_returned = 1, NULL, gross_sales::DECIMAL(38, 2)) AS kept
         FROM sales_facts
     )
 )

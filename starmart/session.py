@@ -18,6 +18,9 @@ SQL_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Refreshes and micro-batches repeat more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.functions.measures import MONEY
 from starmart.session import apply_defaults, concurrently
@@ -91,8 +92,13 @@ def read_parquet(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{location.rstrip('/')}/{name}.parquet")
 
 
+def read_table(spark: SparkSession, namespace: str, name: str) -> DataFrame:
+    """The catalog's table or view `<namespace>.<name>`, as it is."""
+    return spark.table(f"{namespace}.{name}")
+
+
 class Sources:
-    """The source tables by name, each opened on first use.
+    """The source tables by name, each opened through `read` on first use.
 
     Opening a table fails if it lacks a declared column.
     """
@@ -104,14 +110,20 @@ class Sources:
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
-    def at(cls, spark: SparkSession, location: str) -> Sources:
-        """Sources stored as `<name>.parquet` in one folder."""
-        return cls(spark, lambda name: read_parquet(spark, location, name))
+    def at(cls, spark: SparkSession, source: Extracts) -> Sources:
+        """Sources stored as `<name>.parquet` in one folder; given sources are passed through."""
+        if isinstance(source, Sources):
+            return source
+        return cls(spark, partial(read_parquet, spark, source))
 
     @classmethod
-    def in_catalog(cls, spark: SparkSession, namespace: str) -> Sources:
-        """Sources that are tables or views of one catalog namespace."""
-        return cls(spark, lambda name: spark.table(f"{namespace}.{name}"))
+    def from_tpch(cls, spark: SparkSession, read: Callable[[str], DataFrame]) -> Sources:
+        """The six extracts from standard TPC-H tables, which have no prefix and no load times."""
+
+        def read_extract(name: str) -> DataFrame:
+            return read(name.removeprefix("src_")).withColumn("loaded_at", F.lit(None))
+
+        return cls(spark, read_extract)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
@@ -125,3 +137,7 @@ class Sources:
     def replacing(self, **tables: DataFrame) -> Sources:
         """The same sources with some tables exchanged."""
         return Sources(self.spark, lambda name: tables[name] if name in tables else self[name])
+
+
+# Where a job finds the source tables: in a folder, or through sources that are set up already.
+Extracts = Sources | str

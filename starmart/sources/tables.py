@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.frames import splittable
 from starmart.sources.files import Folder
 from starmart.sources.specs import Layout, TableSpec, conform, ddl, enforce_required
 
@@ -53,7 +54,10 @@ class Commit:
 
 
 class Table:
-    """A table stored at `path`. Commits note the writing `run` and end by calling `on_commit`."""
+    """A table stored at `path`. Commits note the writing `run` and end by calling `on_commit`.
+
+    A new table gets its spec's layout. A stored layout stays until `overwrite` is given another.
+    """
 
     def __init__(
         self,
@@ -127,9 +131,10 @@ class Table:
             self._commit(base, self._write(first_rows(), base, None) if first_rows else [], None)
         return self
 
-    def overwrite(self, rows: DataFrame) -> DataFrame:
-        """Replace all contents, in the spec's layout, and return them as read back."""
-        base = Commit(self.last_commit().number, layout=self.spec.layout)
+    def overwrite(self, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
+        """Replace all contents, and the layout if one is given; returns the rows as read back."""
+        last = self.last_commit()
+        base = Commit(last.number, layout=layout or last.layout)
         self._commit(base, self._write(rows, base, None), None)
         return self.read()
 
@@ -145,6 +150,8 @@ class Table:
             return
         base = self.last_commit()
         kept = [segment for segment in base.segments if segment.partition not in partitions]
+        if not kept:
+            base = replace(base, layout=base.layout or self.spec.layout)
         self._commit(base, kept + self._write(rows, base, batch), batch)
 
     def merge(
@@ -162,7 +169,7 @@ class Table:
         if partitions is None:
             partitions = self.partitions_of(keys)
         if partitions:
-            untouched = self.read(partitions).join(keys, keys.columns, "left_anti")
+            untouched = self.read(partitions).join(splittable(keys), keys.columns, "left_anti")
             merged = untouched.unionByName(conform(rows, self.spec.columns))
             self.overwrite_partitions(merged, partitions, batch)
 

@@ -14,12 +14,13 @@ from starmart.maintenance.history import (
     customer_versions,
 )
 from starmart.maintenance.members import DEFAULT_BUCKETS, MergedDimension
+from starmart.operators.frames import splittable
 from starmart.operators.history import as_first_states
 from starmart.plans.dimensions import describe_customers
 from starmart.plans.model import CUSTOMERS_DIM
 from starmart.plans.star import DerivedStar
 from starmart.session import concurrently
-from starmart.sources.extracts import SCHEMAS, Sources
+from starmart.sources.extracts import SCHEMAS, Extracts, Sources
 from starmart.sources.specs import Layout, TableSpec
 from starmart.sources.tables import Batch
 from starmart.sources.warehouse import Warehouse
@@ -67,7 +68,7 @@ def customers_history_writer(
     )
 
     def splice(batch: DataFrame, number: int) -> None:
-        customers = batch.select("c_custkey").distinct()
+        customers = splittable(batch.select("c_custkey").distinct())
         earlier = states.read(states.partitions_of(batch)).join(customers, "c_custkey", "left_semi")
         revised = customer_versions(earlier.unionByName(batch), *geography)
         concurrently(
@@ -82,7 +83,7 @@ def customers_history_writer(
 
 def stream_customers_dim(
     spark: SparkSession,
-    source: str,
+    source: Extracts,
     target: str | None = None,
     deliveries: int = DEFAULT_DELIVERIES,
 ) -> DataFrame:
@@ -97,7 +98,7 @@ def stream_customers_dim(
 
 def stream_customers_history(
     spark: SparkSession,
-    source: str,
+    source: Extracts,
     target: str | None = None,
     deliveries: int = DEFAULT_DELIVERIES,
 ) -> DataFrame:

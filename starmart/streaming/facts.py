@@ -22,7 +22,7 @@ from starmart.plans.model import (
     SNAPSHOT_MEASURES,
 )
 from starmart.session import concurrently, materialize
-from starmart.sources.extracts import Sources
+from starmart.sources.extracts import Extracts, Sources
 from starmart.sources.specs import TableSpec
 from starmart.sources.tables import Batch
 from starmart.sources.warehouse import Warehouse
@@ -83,7 +83,7 @@ def daily_snapshot_writer(
 
 def stream_sales_facts(
     spark: SparkSession,
-    source: str,
+    source: Extracts,
     target: str | None = None,
     deliveries: int = DEFAULT_DELIVERIES,
 ) -> DataFrame:
@@ -99,7 +99,7 @@ def stream_sales_facts(
 
 def stream_daily_snapshot(
     spark: SparkSession,
-    source: str,
+    source: Extracts,
     target: str | None = None,
     deliveries: int = DEFAULT_DELIVERIES,
     calendar: Calendar = DEFAULT_CALENDAR,

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from starmart.functions.measures import TOTAL, count_rows, total
 from starmart.operators.frames import join_null_safe
 from starmart.plans.facts import HAS_LINE_KEY, RETURNED
-from starmart.sources.extracts import LINE, Sources
+from starmart.sources.extracts import LINE, Extracts, Sources
 from starmart.sources.specs import Layout, TableSpec
 from starmart.sources.tables import Batch
 from starmart.sources.warehouse import Warehouse
@@ -84,7 +84,7 @@ def load_monitor_writer(
 
 def stream_line_dedup(
     spark: SparkSession,
-    source: str,
+    source: Extracts,
     target: str | None = None,
     deliveries: int = DEFAULT_DELIVERIES,
 ) -> DataFrame:
@@ -97,7 +97,7 @@ def stream_line_dedup(
 
 def stream_load_monitor(
     spark: SparkSession,
-    source: str,
+    source: Extracts,
     target: str | None = None,
     deliveries: int = DEFAULT_DELIVERIES,
 ) -> DataFrame:

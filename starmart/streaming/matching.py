@@ -12,7 +12,7 @@ from starmart.approx.distributions import heavy_values
 from starmart.functions.keys import or_unknown
 from starmart.functions.measures import MONEY
 from starmart.plans.facts import HAS_LINE_KEY
-from starmart.sources.extracts import Sources
+from starmart.sources.extracts import Extracts, Sources
 from starmart.sources.files import Folder
 from starmart.sources.specs import TableSpec
 from starmart.sources.tables import Batch
@@ -120,7 +120,7 @@ def close_feeds(spark: SparkSession, line_inbox: str, header_inbox: str) -> None
 
 def stream_order_line_match(
     spark: SparkSession,
-    source: str,
+    source: Extracts,
     target: str | None = None,
     deliveries: int = DEFAULT_DELIVERIES,
 ) -> DataFrame:

@@ -62,7 +62,9 @@ def line(order: int | None, number: int | None, part: int | None = 10, price=10,
     return {**row, **usual, **days, "loaded_at": "1996-03-01T12:00", **others}
 
 
-def change(change_id: int, op: str, changed_at: str, row: dict, loaded_at: str | None = None) -> dict:
+def change(
+    change_id: int, op: str, changed_at: str, row: dict, loaded_at: str | None = None
+) -> dict:
     stamps = {"changed_at": changed_at, "loaded_at": loaded_at or changed_at}
     return {**row, "change_id": change_id, "op": op, **stamps}
 
@@ -208,7 +210,9 @@ class _MessyRows:
                 "src_customer", 120, lambda: self.customer(self.key(self.CUSTOMERS))
             ),
             "cdc_part": self.feed("src_part", 90, lambda: self.part(self.key(self.PARTS))),
-            "cdc_orders": self.feed("src_orders", 30, lambda: self.header(draw.choice(self.ORDERS))),
+            "cdc_orders": self.feed(
+                "src_orders", 30, lambda: self.header(draw.choice(self.ORDERS))
+            ),
             "cdc_lineitem": self.feed(
                 "src_lineitem", 60, lambda: self.line(self.key(self.ORDERS), draw.randint(5, 9))
             ),

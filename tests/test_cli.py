@@ -5,7 +5,9 @@ from pathlib import Path
 import pytest
 
 from starmart.cli import main
+from starmart.sources.extracts import EXTRACTS, read_parquet
 from starmart.sources.warehouse import TargetBusyError
+from tests.support import assert_matches_definition
 
 
 def test_help_lists_the_jobs(capsys):
@@ -21,6 +23,16 @@ def test_a_job_takes_its_parameters_as_options(spark, example, target, tmp_path)
     assert spark.read.parquet(output).filter("table_name = 'date_dim'").count() == 29 + 31 + 1
 
 
+def test_sources_may_be_tpch_tables_in_a_catalog(spark, example, tmp_path):
+    spark.sql("CREATE SCHEMA tpch")
+    for name in EXTRACTS:
+        rows = read_parquet(spark, example, name).drop("loaded_at")
+        rows.write.saveAsTable(f"tpch.{name.removeprefix('src_')}")
+    output = str(tmp_path / "result")
+    main(["sales_by_region", "--source", "tpch", "--catalog", "--tpch", "--output", output])
+    assert_matches_definition(spark.read.parquet(output), "sales_by_region", example)
+
+
 def test_housekeeping_after_a_killed_run(spark, example, target, capsys):
     job = ["parts_dim", "--source", example, "--target", target]
     main(job)

@@ -7,15 +7,16 @@ from itertools import product
 
 import pytest
 
-from starmart.quality.duplicates import customer_golden_records
+from starmart.quality.duplicates import ACCOUNT_CROSSWALK, customer_golden_records
 from starmart.reports.change import explain_change, sales_change_drivers
 from starmart.reports.navigation import Request, coarsest_table
 from starmart.sources.extracts import CUSTOMER
+from starmart.sources.warehouse import Warehouse
 from tests.samples import example_tables, named, write_sources
 from tests.support import assert_rows, query
 
 
-def test_golden_records(spark, tmp_path):
+def test_golden_records(spark, tmp_path, target):
     # These firms, their typos and their phone numbers are made up for the test.
     accounts = named(
         CUSTOMER,
@@ -33,11 +34,11 @@ def test_golden_records(spark, tmp_path):
         (12, None, " ", None, "n/a"),
     )
     source = write_sources(tmp_path, **example_tables() | {"src_customer": accounts})
-    found = customer_golden_records(spark, source)
+    found = customer_golden_records(spark, source, target)
     masters = [1, 1, 1, 1, 5, 6, 7, 7, 9, 10, 11, 12]
-    assert_rows(found.select("customer_key", "golden_key"), enumerate(masters, 1))
+    assert_rows(Warehouse(spark, target).read(ACCOUNT_CROSSWALK), enumerate(masters, 1))
     assert_rows(
-        found.filter("customer_key IN (4, 6, 11)").drop("customer_key"),
+        found.filter("key IN (1, 2, 6, 11)"),
         [
             (1, "Harbour Supply", "12 Rope Walk, Eastby", "FRANCE", "EUROPE", "+99 555 0101", 4),
             (6, "Quayside Tools", "12 Rope Walk, Eastby", "NOWHERE", None, "+99 555 0101", 1),
@@ -52,8 +53,9 @@ def test_planted_changes_are_found_and_nothing_else(spark):
             return Decimal(3)
         return Decimal("0.8") if kind == "z" else Decimal("1.1")
 
+    combinations = product(["N", "S", None], "abc", "xyz")
     cells = spark.createDataFrame(
-        [(*cell, Decimal(100), 100 * growth(*cell)) for cell in product(["N", "S", None], "abc", "xyz")],
+        [(*cell, Decimal(100), 100 * growth(*cell)) for cell in combinations],
         "region string, brand string, kind string, base_net_sales decimal, net_sales decimal",
     )
     explained = explain_change(cells, ["region", "brand", "kind"], segments=5, max_attributes=3)

@@ -76,7 +76,10 @@ def test_a_merge_leaves_untouched_years_unwritten(spark, tmp_path, target):
         tmp_path / "source",
         src_orders=[header(1), header(2)],
         src_lineitem=[line(1, 1, l_receiptdate="1993-05-05"), line(2, 1), line(3, 1)],
-        cdc_orders=[change(1, "D", "1997-01-01", header(2)), change(2, "I", "1997-01-01", header(3))],
+        cdc_orders=[
+            change(1, "D", "1997-01-01", header(2)),
+            change(2, "I", "1997-01-01", header(3)),
+        ],
     )
     sales_facts(spark, source, target)
     table = Warehouse(spark, target).table(SALES_FACTS)

@@ -70,7 +70,7 @@ def test_versions_equal_a_replay_of_the_changes(spark, busy_above):
         )
         for change_id in range(300)
     ]
-    states = {(key, at): None if op == "D" else [v] for key, at, _, op, v in sorted(changes, key=lambda c: c[:3])}
+    states = {(key, at): None if op == "D" else [v] for key, at, _, op, v in sorted(changes)}
     histories, current = {}, {}
     for (key, at), state in states.items():
         history = histories.setdefault(key, [])

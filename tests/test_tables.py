@@ -16,7 +16,10 @@ from starmart.sources.tables import Batch, MissingTableError, Table
 from tests.support import assert_rows
 
 SPEC = TableSpec(
-    "stock", {"key": "bigint", "label": "string"}, required=("key",), layout=Layout("tens", "key div 10")
+    name="stock",
+    columns={"key": "bigint", "label": "string"},
+    required=("key",),
+    layout=Layout("tens", "key div 10"),
 )
 
 

@@ -28,7 +28,6 @@ from starmart.plans.model import (
     TABLES,
 )
 from starmart.plans.stages import build_warehouse, set_up
-from starmart.plans.star import DerivedStar
 from starmart.quality.checks import check_foreign_keys
 from starmart.sources.extracts import Sources
 from starmart.sources.specs import MissingColumnsError
@@ -228,11 +227,13 @@ def test_one_run_per_target_at_a_time(spark, example, target):
     assert jobs.parts_dim(spark, example, target).count() == 3
 
 
-def test_sources_may_be_catalog_tables(spark, example, warehouse):
-    spark.sql("CREATE SCHEMA extracts")
-    spark.sql(f"CREATE VIEW extracts.src_part AS FROM parquet.`{example}/src_part.parquet`")
-    star = DerivedStar(Sources.in_catalog(spark, "extracts"))
-    assert_rows(star.parts_dim, warehouse.read(PARTS_DIM))
+def test_a_target_keeps_its_partitioning_by_month(spark, example, target):
+    spring = Calendar(date(1996, 2, 1), date(1996, 3, 31))
+    jobs.warehouse_build(spark, example, target, spring, partition_by="month")
+    jobs.facts_build(spark, example, target)
+    for spec in FACT_TABLES:
+        march = Warehouse(spark, target).table(spec).read([199603])
+        assert_rows(march.selectExpr("sum(net_sales)"), [(Decimal("10.80"),)])
 
 
 def test_conforming_floats_and_timestamps(spark):
