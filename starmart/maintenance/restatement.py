@@ -33,7 +33,7 @@ from starmart.plans.model import (
 )
 from starmart.plans.stages import build_dimensions, build_if_absent
 from starmart.plans.star import DerivedStar
-from starmart.session import concurrently, materialize
+from starmart.session import concurrently, materialize, scratch_table
 from starmart.sources.extracts import CHANGE, HEADER_KEY, LINE, LINE_KEY, Extracts, Sources
 from starmart.sources.tables import Table
 from starmart.sources.warehouse import Warehouse
@@ -98,7 +98,7 @@ def _touched_groups(affected: DataFrame) -> DataFrame:
     """The daily groups of some facts, and each of their days' unknown group, its zero row."""
     members = f"stack(2, customer_key, part_key, {UNKNOWN_KEY}L, {UNKNOWN_KEY}L)"
     groups = affected.selectExpr("receipt_date_key", f"{members} AS (customer_key, part_key)")
-    return materialize(groups.distinct())
+    return scratch_table(groups.distinct())
 
 
 def _restate_days(daily: Table, groups: DataFrame, facts: DataFrame, date_dim: DataFrame) -> None:

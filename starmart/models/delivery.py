@@ -21,8 +21,8 @@ MODEL_NAME = "delivery_days_model"
 
 # Only what is known when the order is placed.
 FEATURES = ("log_promised_days", "ship_mode", "priority", "region")
-# A promise further ahead than this is taken for a filler date.
-LONGEST_PROMISE_DAYS = 365
+# A promise further ahead than this is taken for a filler date, and no prediction goes further.
+HORIZON_DAYS = 365
 
 
 def train_delivery_model(facts: DataFrame, customers_dim: DataFrame) -> PipelineModel:
@@ -38,7 +38,8 @@ def train_delivery_model(facts: DataFrame, customers_dim: DataFrame) -> Pipeline
 def predict_delivery(model: PipelineModel, facts: DataFrame, customers_dim: DataFrame) -> DataFrame:
     """The facts with their `predicted_days`, which are never negative."""
     predicted = model.transform(_with_features(facts, customers_dim))
-    return predicted.selectExpr(*facts.columns, "greatest(expm1(prediction), 0) AS predicted_days")
+    days = f"least(greatest(expm1(prediction), 0), {HORIZON_DAYS})"
+    return predicted.selectExpr(*facts.columns, f"{days} AS predicted_days")
 
 
 def delivery_days_model(
@@ -68,7 +69,7 @@ def delivery_days_model(
 
 def _with_features(facts: DataFrame, customers_dim: DataFrame) -> DataFrame:
     # A promise already reflects ship mode and priority, so they get other weights without one.
-    promise = f"promised_days BETWEEN 0 AND {LONGEST_PROMISE_DAYS}"
+    promise = f"promised_days BETWEEN 0 AND {HORIZON_DAYS}"
     basis = f"IF({promise}, 'promised', 'open')"
     return (
         resolve(facts, lookup("customer_key", customers_dim, "region"))

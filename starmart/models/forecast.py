@@ -16,7 +16,7 @@ SHARE_MEMORY = 0.5
 
 
 def forecast_year(series: DataFrame, year: int) -> DataFrame:
-    """Forecast the months of `year` in gap-free series of `region`, `month` and `net_sales`.
+    """The months of `year` in gap-free series of `region`, `month` and `net_sales`, forecast.
 
     One region's months are too noisy to show a pattern, so trend and season are learned from the
     sum of all regions, and each region gets its recent share of that. Months from `year` on have
@@ -33,7 +33,7 @@ def forecast_year(series: DataFrame, year: int) -> DataFrame:
         rows.selectExpr("*", f"{share} AS share")
         .filter(f"year(month) = {year}")
         .join(F.broadcast(overall), "month")
-        .selectExpr(*series.columns, "coalesce(share * expected, 0) AS forecast_net_sales")
+        .selectExpr(*series.columns, "coalesce(round(share * expected, 2), 0) AS forecast")
     )
 
 
@@ -78,5 +78,5 @@ def monthly_sales_forecast(spark: SparkSession, source: StarSource, year: int =
         "region",
         month_key("month").alias("month_key"),
         F.col("net_sales").alias("actual_net_sales"),
-        "forecast_net_sales",
+        F.col("forecast").alias("forecast_net_sales"),
     )

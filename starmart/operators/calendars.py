@@ -56,20 +56,20 @@ class Calendar:
         bounds = f"BETWEEN {self.first_key} AND {self.last_key}"
         return F.expr(" AND ".join(f"{key} {bounds}" for key in date_keys))
 
-    def each_day(self) -> Column:
-        """Repeats a row for every day."""
-        return F.expr(f"explode(sequence(DATE'{self.start}', DATE'{self.end}'))")
+    def all_days(self) -> Column:
+        """An array of every day."""
+        return F.expr(f"sequence(DATE'{self.start}', DATE'{self.end}')")
 
-    def each_month(self) -> Column:
-        """Repeats a row for the first day of every month that the calendar touches."""
-        first = self.start.replace(day=1)
-        offsets = f"sequence(0, {(self.end.year - first.year) * 12 + self.end.month - first.month})"
-        return F.expr(f"explode(transform({offsets}, n -> add_months(DATE'{first}', n)))")
+    def all_months(self) -> Column:
+        """An array of the first day of every month that the calendar touches."""
+        later_months = (self.end.year - self.start.year) * 12 + self.end.month - self.start.month
+        first = f"DATE'{self.start.replace(day=1)}'"
+        return F.expr(f"transform(sequence(0, {later_months}), n -> add_months({first}, n))")
 
     def days(self, spark: SparkSession) -> DataFrame:
         """One row per day, in the column `date`."""
-        return spark.range(1, numPartitions=1).select(self.each_day().alias("date"))
+        return spark.range(1, numPartitions=1).select(F.explode(self.all_days()).alias("date"))
 
     def months(self, spark: SparkSession) -> DataFrame:
         """One row per month, with its first day in the column `date`."""
-        return spark.range(1, numPartitions=1).select(self.each_month().alias("date"))
+        return spark.range(1, numPartitions=1).select(F.explode(self.all_months()).alias("date"))

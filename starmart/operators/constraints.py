@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmart.functions.measures import count_rows, totals
 from starmart.operators.changes import greatest_row
 from starmart.operators.frames import join_null_safe, union_all
-from starmart.session import materialize
+from starmart.session import materialize, scratch_table
 
 
 def null_counts(rows: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
     A table that keeps its key is read once, and only in the key's columns.
     """
-    shared = materialize(_shared_keys(rows, key))
+    shared = scratch_table(_shared_keys(rows, key))
     return (
         _rows_sharing_a_key(rows.limit(0) if shared.isEmpty() else rows, shared)
         .groupBy(*key)
@@ -65,7 +65,7 @@ def keep_one_per_key(
     `order` lists all other columns. Identical superseded rows appear once, with their number in
     `copies`. Only the few rows that share a key are sorted.
     """
-    shared = materialize(_shared_keys(rows, key))
+    shared = scratch_table(_shared_keys(rows, key))
     contested = materialize(_rows_sharing_a_key(rows, shared))
     winners = greatest_row(contested.drop("copies"), key, order)
     kept = join_null_safe(rows, shared, key, "left_anti").unionByName(winners)

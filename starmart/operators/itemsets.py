@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from starmart.functions.measures import count_rows
 from starmart.operators.frames import union_all
 from starmart.operators.ordered import top_per_group
-from starmart.session import concurrently, materialize
+from starmart.session import concurrently, materialize, scratch_table
 
-SMALL_BASKET = 16
+SMALL_BASKET = 100
 ITEMS_PER_TILE = 128
+# Spark cuts top lists up to this length ahead of a shuffle.
+MOST_SKIPPED_BASKETS = 1000
 
 
 @dataclass(frozen=True)
@@ -29,11 +31,14 @@ class Baskets:
     count: int
 
     @classmethod
-    def of(cls, rows: DataFrame, basket: str, item: str) -> Baskets:
+    def of(cls, rows: DataFrame, basket: str, item: str, small: int = SMALL_BASKET) -> Baskets:
+        """The baskets in some rows; one with more than `small` distinct items is large."""
         members = materialize(rows.selectExpr(f"{basket} AS basket", f"{item} AS item").distinct())
-        sizes = materialize(members.groupBy("basket").agg(count_rows().alias("size")))
-        large = sizes.filter(f"size > {SMALL_BASKET}")
-        return cls(members.join(large, "basket", "left"), sizes.count())
+        sizes = members.groupBy("basket").agg(count_rows().alias("size"))
+        large, count = concurrently(
+            rows.sparkSession, lambda: scratch_table(sizes.filter(f"size > {small}")), sizes.count
+        )
+        return cls(members.join(large, "basket", "left"), count)
 
 
 def frequent_items(baskets: Baskets, min_support: int) -> DataFrame:
@@ -41,7 +46,7 @@ def frequent_items(baskets: Baskets, min_support: int) -> DataFrame:
     counted = baskets.members.groupBy("item").agg(
         count_rows().alias("support"), F.count("size").alias("reach")
     )
-    return materialize(counted.filter(f"support >= {min_support}"))
+    return scratch_table(counted.filter(f"support >= {min_support}"))
 
 
 def frequent_sets(baskets: Baskets, items: DataFrame, min_support: int, max_size: int) -> DataFrame:
@@ -61,7 +66,7 @@ def frequent_sets(baskets: Baskets, items: DataFrame, min_support: int, max_size
     small, large = concurrently(
         members.sparkSession,
         lambda: materialize(listed.filter("size(rest) > 1")),
-        lambda: materialize(members.filter("size IS NOT NULL")),
+        lambda: scratch_table(members.filter("size IS NOT NULL")),
     )
 
     levels: list[DataFrame] = []
@@ -73,8 +78,8 @@ def frequent_sets(baskets: Baskets, items: DataFrame, min_support: int, max_size
             unlisted = _chained(levels[-1], levels[0], names, min_support)
         else:
             unlisted = _pairs_of_large_baskets(large, min_support)
-        levels.append(materialize(_count(partial, unlisted, large, names, min_support)))
-        partial = partial.filter("size(rest) > 0").join(levels[-1], names, "left_semi")
+        levels.append(scratch_table(_count(partial, unlisted, large, names, min_support)))
+        partial = partial.join(levels[-1], names, "left_semi")
     return union_all(
         level.select(F.sort_array(F.array(*_item_columns(size))).alias("items"), "support")
         for size, level in enumerate(levels, 2)
@@ -102,7 +107,8 @@ def _pairs_of_large_baskets(large: DataFrame, min_support: int) -> DataFrame:
     either item, so each item can skip those. What remains is paired in tiles, across tasks.
     """
     eligible = large.filter(f"reach >= {min_support}")
-    largest = top_per_group(eligible, ["item"], [F.desc("size"), "basket"], min_support - 1)
+    skipped = min(min_support - 1, MOST_SKIPPED_BASKETS)
+    largest = top_per_group(eligible, ["item"], [F.desc("size"), "basket"], skipped)
     seeds = eligible.join(largest, ["basket", "item"], "left_anti")
     last_tile = f"(size - 1) div {ITEMS_PER_TILE}"
     rarer = seeds.selectExpr(

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.keys import UNKNOWN_KEY, parent_period
 from starmart.functions.measures import totals
-from starmart.session import materialize
 
 
 def sum_by_grain(rows: DataFrame, grain: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -58,11 +57,16 @@ def roll_up(
 
 
 def add_empty_periods(sums: DataFrame, series: str, period: str, periods: Column) -> DataFrame:
-    """Add a row of nulls for every value of `series` and each of the generated `periods`.
+    """Add a row of nulls for every value of `series` and each element of the array `periods`.
 
-    Grouping the result by both gives series without gaps. `sums` is read twice, so it is
-    materialized first.
+    `sums` has one row per series and period. Grouping the result by both again gives series
+    without gaps.
     """
-    sums = materialize(sums)
-    empty = sums.select(series).distinct().withColumn(period, periods)
-    return sums.unionByName(empty, allowMissingColumns=True)
+    is_first = F.row_number().over(Window.partitionBy(series).orderBy(period)) == 1
+    own_and_added = F.concat(F.array(period), F.when(F.col("_first"), periods).otherwise(F.array()))
+    values = [name for name in sums.columns if name not in (series, period)]
+    return (
+        sums.withColumn("_first", is_first)
+        .select(series, F.posexplode(own_and_added).alias("_added", period), *values)
+        .selectExpr(series, period, *(f"IF(_added = 0, {name}, NULL) AS {name}" for name in values))
+    )

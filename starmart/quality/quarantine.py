@@ -121,10 +121,10 @@ def fact_quality_gate(
 ) -> DataFrame:
     """Publish the plausible facts, quarantine the rest, and total both by the rules they break."""
     judged = with_broken_rules(open_star(spark, source).sales_facts)
+    is_suspect = F.expr(" OR ".join(FACT_RULES.values())).eqNullSafe(True)
     with Warehouse(spark, target).run() as warehouse:
         clean, suspect = warehouse.overwrite_all(
-            (CLEAN_FACTS, judged.filter("broken_rules = 'none'")),
-            (SUSPECT_FACTS, judged.filter("broken_rules <> 'none'")),
+            (CLEAN_FACTS, judged.filter(~is_suspect)), (SUSPECT_FACTS, judged.filter(is_suspect))
         )
     stored = suspect.unionByName(clean.withColumn("broken_rules", F.lit("none")))
     return stored.groupBy("broken_rules").agg(

@@ -13,6 +13,7 @@ from starmart.plans.star import StarSource, open_star
 
 
 def order_baskets(facts: DataFrame) -> Baskets:
+    """One basket per order that has a known part, returned or not."""
     return Baskets.of(facts.filter(known("part_key")), "order_num", "part_key")
 
 
@@ -33,7 +34,7 @@ def part_pair_affinity(spark: SparkSession, source: StarSource, min_orders: int
             "orders_b",
             "pair_orders / orders_a AS confidence_a_to_b",
             "pair_orders / orders_b AS confidence_b_to_a",
-            f"pair_orders / orders_a * {baskets.count} / orders_b AS lift",
+            f"pair_orders * {baskets.count}D / (double(orders_a) * orders_b) AS lift",
         )
     )
 

@@ -138,7 +138,7 @@ def customer_cohort_retention(spark: SparkSession, source: StarSource) -> DataFr
         .groupBy("cohort", "month")
         .agg(count_rows().alias("customers"), *totals("net_sales"))
     )
-    later_months = F.explode(F.sequence("cohort", month_index(str(star.calendar.last_month))))
+    later_months = F.sequence("cohort", month_index(str(star.calendar.last_month)))
     since_start = Window.partitionBy("cohort").orderBy("month")
     return (
         add_empty_periods(activity, "cohort", "month", later_months)

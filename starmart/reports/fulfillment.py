@@ -54,30 +54,30 @@ def open_backlog_daily(spark: SparkSession, source: StarSource) -> DataFrame:
     """Per day and customer region, the lines that are ordered and not yet shipped.
 
     A line enters the balance on its order day and leaves it on its ship day, so the work is two
-    movements per line however long it stays open.
+    movements per line however long it stays open. One shipped no later than it was ordered
+    enters and leaves on the same day.
     """
     star = open_star(spark, source)
-    ever_open = star.sales_facts.filter(known("order_date_key")).filter(
-        f"ship_date_key = {UNKNOWN_KEY} OR ship_date_key > order_date_key"
+    ordered = star.sales_facts.filter(known("order_date_key")).withColumn(
+        "left_on", F.when(known("ship_date_key"), F.greatest("ship_date_key", "order_date_key"))
     )
     measures = ("open_lines", "open_parts", "open_gross_sales")
     sums = [F.expr("coalesce(sum(open_lines), 0) AS open_lines"), *totals(*measures[1:])]
     movements = (
-        resolve(ever_open, lookup("customer_key", star.customers_dim, "region"))
+        resolve(ordered, lookup("customer_key", star.customers_dim, "region"))
         .selectExpr(
             "region",
             f"""stack(2, order_date_key, 1, num_parts, gross_sales,
-                         ship_date_key, -1, -num_parts, -gross_sales)
-                AS (day, {", ".join(measures)})""",
+                         left_on, -1, -num_parts, -gross_sales) AS (day, {", ".join(measures)})""",
         )
-        .filter(known("day"))
+        .filter("day IS NOT NULL")
         .groupBy("region", F.expr(f"greatest(day, {star.calendar.first_key}) AS day"))
         .agg(*sums)
         .withColumn("day", key_date("day"))
     )
     so_far = Window.partitionBy("region").orderBy("date_key")
     return (
-        add_empty_periods(movements, "region", "day", star.calendar.each_day())
+        add_empty_periods(movements, "region", "day", star.calendar.all_days())
         .groupBy("region", date_key("day").alias("date_key"))
         .agg(*sums)
         .filter(star.calendar.holds("date_key"))

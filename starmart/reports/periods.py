@@ -22,11 +22,11 @@ def weekly_sales(spark: SparkSession, source: StarSource) -> DataFrame:
     A week belongs to the year of its Thursday, so none is split at New Year.
     """
     star = open_star(spark, source)
-    per_day = star.daily_sales.groupBy(F.col("receipt_date_key").alias("key")).agg(
-        *totals("net_sales")
-    )
+    sold = star.daily_sales.filter("net_sales <> 0")
+    per_day = sold.groupBy(F.col("receipt_date_key").alias("key")).agg(*totals("net_sales"))
     weeks = (
-        per_day.join(F.broadcast(star.date_dim.filter(known("key"))), "key")
+        star.date_dim.filter(known("key"))
+        .join(F.broadcast(per_day), "key", "left")
         .groupBy(F.expr("date_sub(date, weekday(date)) AS week_start"))
         .agg(
             count_rows().cast("int").alias("calendar_days"),
@@ -51,7 +51,7 @@ def monthly_series(monthly: DataFrame, customers_dim: DataFrame, calendar: Calen
         ["region", "receipt_month_key"],
         ["net_sales"],
     ).selectExpr("*", "make_date(receipt_month_key div 100, receipt_month_key % 100, 1) AS month")
-    dense = add_empty_periods(sums, "region", "month", calendar.each_month())
+    dense = add_empty_periods(sums, "region", "month", calendar.all_months())
     return dense.groupBy("region", "month").agg(
         *totals("net_sales"), F.expr("count(net_sales) > 0 AS has_rows")
     )

@@ -97,7 +97,7 @@ def test_the_forecast_follows_trend_and_season_and_ignores_its_own_year(spark):
     forecast = forecast_year(series, 1998)
     rows = forecast.collect()
     assert len(rows) == 24
-    assert all(row.forecast_net_sales == pytest.approx(row.net_sales, rel=0.02) for row in rows)
+    assert all(row.forecast == pytest.approx(row.net_sales, rel=0.02) for row in rows)
     altered = series.withColumn("net_sales", F.expr("IF(year(month) = 1998, -1, net_sales)"))
     assert_rows(forecast_year(altered, 1998).drop("net_sales"), forecast.drop("net_sales"))
 

@@ -12,7 +12,7 @@ import pytest
 from starmart.operators.components import connected_components, links_by_shared_key
 from starmart.operators.constraints import keep_one_per_key, repeated_keys
 from starmart.operators.history import value_as_of, versions
-from starmart.operators.itemsets import SMALL_BASKET, Baskets, frequent_items, frequent_sets
+from starmart.operators.itemsets import Baskets, frequent_items, frequent_sets
 from starmart.operators.ordered import SLICE, quantile_scores, scan, slice_in_order
 from starmart.operators.star import date_role, lookup, star_query
 from starmart.plans.star import open_star
@@ -128,10 +128,10 @@ def test_a_shared_key_gives_one_link_per_node(spark):
 def test_frequent_sets_count_large_baskets_in_full(spark, min_support, max_size):
     draw = random.Random(4)
     baskets = [draw.sample(range(14), draw.randint(1, 5)) for _ in range(80)]
-    baskets += [draw.sample(range(30), SMALL_BASKET + extra) for extra in (0, 1, 1, 2, 4)]
+    baskets += [draw.sample(range(30), size) for size in (16, 17, 17, 18, 20)]
     baskets.append(list(range(30)))
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
-    counted = Baskets.of(spark.createDataFrame(rows * 2, "b bigint, i bigint"), "b", "i")
+    counted = Baskets.of(spark.createDataFrame(rows * 2, "b bigint, i bigint"), "b", "i", small=16)
     found = frequent_sets(counted, frequent_items(counted, min_support), min_support, max_size)
 
     supports = Counter(
@@ -144,6 +144,14 @@ def test_frequent_sets_count_large_baskets_in_full(spark, min_support, max_size)
     assert_rows(found, [(list(items), n) for items, n in supports.items() if n >= min_support])
 
 
+def test_pairs_that_only_large_baskets_share_are_found_across_tiles(spark):
+    own = spark.range(100, 1300).selectExpr("id % 3 AS b", "id AS i")
+    common = spark.range(30).selectExpr("explode(array(0L, 1L, 2L)) AS b", "id AS i")
+    baskets = Baskets.of(own.union(common), "b", "i")
+    found = frequent_sets(baskets, frequent_items(baskets, 3), 3, 2)
+    assert_rows(found, [(list(pair), 3) for pair in combinations(range(30), 2)])
+
+
 def test_two_huge_baskets_are_not_expanded_into_pairs(spark):
     huge = spark.range(50_000).selectExpr("explode(array(-1L, -2L)) AS b", "id AS i")
     couples = spark.range(50_000).selectExpr("id div 2 AS b", "id AS i")
