@@ -113,7 +113,8 @@ def with_broken_rules(facts: DataFrame) -> DataFrame:
     """Add `broken_rules`: the names of the rules that a fact breaks, or `none`."""
     names = ", ".join(f"IF({breach}, '{name}', NULL)" for name, breach in FACT_RULES.items())
     listed = f"coalesce(nullif(concat_ws(',', {names}), ''), 'none')"
-    return facts.withColumn("broken_rules", F.expr(listed))
+    # Behind a generator, a filter on the column cannot repeat the arithmetic that it rests on.
+    return facts.withColumn("broken_rules", F.expr(f"explode(array({listed}))"))
 
 
 def fact_quality_gate(
@@ -121,10 +122,10 @@ def fact_quality_gate(
 ) -> DataFrame:
     """Publish the plausible facts, quarantine the rest, and total both by the rules they break."""
     judged = with_broken_rules(open_star(spark, source).sales_facts)
-    is_suspect = F.expr(" OR ".join(FACT_RULES.values())).eqNullSafe(True)
     with Warehouse(spark, target).run() as warehouse:
         clean, suspect = warehouse.overwrite_all(
-            (CLEAN_FACTS, judged.filter(~is_suspect)), (SUSPECT_FACTS, judged.filter(is_suspect))
+            (CLEAN_FACTS, judged.filter("broken_rules = 'none'")),
+            (SUSPECT_FACTS, judged.filter("broken_rules <> 'none'")),
         )
     stored = suspect.unionByName(clean.withColumn("broken_rules", F.lit("none")))
     return stored.groupBy("broken_rules").agg(
