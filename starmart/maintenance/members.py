@@ -15,7 +15,7 @@ from starmart.operators.ordered import scan, slice_in_order
 from starmart.plans.dimensions import describe_customers, describe_parts
 from starmart.plans.model import CUSTOMERS_DIM, PARTS_DIM
 from starmart.plans.star import DerivedStar
-from starmart.session import concurrently, materialize
+from starmart.session import concurrently, scratch_table
 from starmart.sources.extracts import Extracts, Sources
 from starmart.sources.specs import Layout, TableSpec
 from starmart.sources.tables import Table
@@ -70,10 +70,11 @@ class MergedDimension:
     def merge(self, changes: DataFrame, source_key: str) -> None:
         """Apply a batch. A change that equals the ledger's applies again, so repeats are safe."""
         order = f"struct({', '.join(CHANGE_ORDER)})"
-        decided = self.ledger.read().selectExpr(f"key AS {source_key}", f"{order} AS decided")
-        deciding = materialize(
+        buckets = self.ledger.partitions_of(changes.withColumnRenamed(source_key, "key"))
+        decided = self.ledger.read(buckets).selectExpr("key", f"{order} AS decided")
+        deciding = scratch_table(
             last_changes(changes, [source_key])
-            .join(decided, source_key, "left")
+            .join(decided.withColumnRenamed("key", source_key), source_key, "left")
             .filter(f"decided IS NULL OR {order} >= decided")
         )
         entries = deciding.withColumnRenamed(source_key, "key")
@@ -81,7 +82,7 @@ class MergedDimension:
         concurrently(
             changes.sparkSession,
             lambda: self.members.merge(keys, self._describe(deciding.filter(IS_PRESENT))),
-            lambda: self.ledger.merge(keys, entries),
+            lambda: self.ledger.merge(keys, entries, buckets),
         )
 
 

@@ -2,6 +2,7 @@
 
 Each reads the extracts in the folder `source`, writes under `target`, and returns rows or a
 summary read back from storage. Without a target, a new folder in the shared scratch space is used.
+The snapshot jobs also take a built warehouse as their source.
 """
 
 from __future__ import annotations
@@ -14,7 +15,13 @@ from starmart.functions.measures import count_rows, total, totals
 from starmart.operators.calendars import Calendar
 from starmart.operators.frames import union_all
 from starmart.plans.dimensions import date_members
-from starmart.plans.facts import RETURNED, conformed_fact_rows, yearly_rows
+from starmart.plans.facts import (
+    RETURNED,
+    conformed_fact_rows,
+    daily_rows,
+    monthly_rows,
+    yearly_rows,
+)
 from starmart.plans.model import (
     CUSTOMERS_DIM,
     DAILY_SNAPSHOT,
@@ -173,57 +180,49 @@ def calendar_extension(
 
 def customers_dim(spark: SparkSession, source: Extracts, target: str | None = None) -> DataFrame:
     """Store the customer dimension, with nation and region flattened in."""
-    return _store_derived(spark, source, target, CUSTOMERS_DIM)
+    return store(DerivedStar(Sources.at(spark, source)).customers_dim, CUSTOMERS_DIM, target)
 
 
 def parts_dim(spark: SparkSession, source: Extracts, target: str | None = None) -> DataFrame:
     """Store the part dimension."""
-    return _store_derived(spark, source, target, PARTS_DIM)
+    return store(DerivedStar(Sources.at(spark, source)).parts_dim, PARTS_DIM, target)
 
 
 def sales_facts(spark: SparkSession, source: Extracts, target: str | None = None) -> DataFrame:
     """Store the sales fact, at the grain of the order line."""
-    return _store_derived(spark, source, target, SALES_FACTS)
+    return store(DerivedStar(Sources.at(spark, source)).sales_facts, SALES_FACTS, target)
 
 
 def daily_sales_snapshot(
     spark: SparkSession,
-    source: Extracts,
+    source: StarSource,
     target: str | None = None,
     calendar: Calendar = DEFAULT_CALENDAR,
 ) -> DataFrame:
     """Store sales per receipt day, customer and part, with a zero row for each empty day."""
-    return _store_derived(spark, source, target, DAILY_SNAPSHOT, calendar)
+    star = open_star(spark, source, calendar)
+    return store(daily_rows(star.sales_facts, star.date_dim), DAILY_SNAPSHOT, target)
 
 
 def monthly_sales_snapshot(
     spark: SparkSession,
-    source: Extracts,
+    source: StarSource,
     target: str | None = None,
     calendar: Calendar = DEFAULT_CALENDAR,
 ) -> DataFrame:
-    """Store sales per receipt month, customer and part."""
-    return _store_derived(spark, source, target, MONTHLY_SNAPSHOT, calendar)
+    """Store sales per receipt month, customer and part, rolled up from the days."""
+    star = open_star(spark, source, calendar)
+    return store(monthly_rows(star.daily_sales), MONTHLY_SNAPSHOT, target)
 
 
 def yearly_sales_snapshot(
     spark: SparkSession, source: StarSource, target: str | None = None
 ) -> DataFrame:
-    """Store sales per receipt year, customer and part; `source` may be a built warehouse."""
+    """Store sales per receipt year, customer and part, rolled up from the months."""
     return store(yearly_rows(open_star(spark, source).monthly_sales), YEARLY_SNAPSHOT, target)
 
 
-def sales_facts_conformed(spark: SparkSession, source: Extracts) -> DataFrame:
+def sales_facts_conformed(spark: SparkSession, source: str) -> DataFrame:
     """The sales fact from loosely typed `lineitem` and `orders` tables, in its declared schema."""
     lines, headers = (read_parquet(spark, source, name) for name in ("lineitem", "orders"))
     return conformed_fact_rows(lines, headers)
-
-
-def _store_derived(
-    spark: SparkSession,
-    source: Extracts,
-    target: str | None,
-    spec: TableSpec,
-    calendar: Calendar = DEFAULT_CALENDAR,
-) -> DataFrame:
-    return store(DerivedStar(Sources.at(spark, source), calendar)[spec.name], spec, target)

@@ -92,12 +92,14 @@ Star = DerivedStar | StoredStar
 StarSource = Star | Extracts
 
 
-def open_star(spark: SparkSession, source: StarSource) -> Star:
-    """The star stored in a warehouse folder, or else the one that the extracts give."""
+def open_star(
+    spark: SparkSession, source: StarSource, calendar: Calendar = DEFAULT_CALENDAR
+) -> Star:
+    """The star stored in a warehouse folder, or else the one that extracts and `calendar` give."""
     if isinstance(source, Star):
         return source
     if isinstance(source, str):
         warehouse = Warehouse(spark, source)
         if warehouse.table(DATE_DIM).exists():
             return StoredStar(warehouse)
-    return DerivedStar(Sources.at(spark, source))
+    return DerivedStar(Sources.at(spark, source), calendar)

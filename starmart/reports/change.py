@@ -18,6 +18,10 @@ CUSTOMER_ATTRIBUTES = ("region", "nation")
 PART_ATTRIBUTES = ("manufacturer", "brand", "type")
 FIGURES = ("base_net_sales", "net_sales")
 
+# The power of its size that a segment's unexplained change is divided by. Near 0, broad segments
+# win by mere size; near 0.5, tiny volatile ones win without mattering.
+SIZE_DISCOUNT = 0.25
+
 Segment = dict[str, str | None]
 
 
@@ -50,9 +54,8 @@ def sales_change_drivers(
     ]
     attributes = CUSTOMER_ATTRIBUTES + PART_ATTRIBUTES
     cells = star_query(facts, lookups, attributes, FIGURES)
-    return explain_change(cells, attributes, segments, max_attributes).selectExpr(
-        f"{base_year} AS base_year", f"{year} AS year", "*"
-    )
+    explained = explain_change(cells, attributes, segments, max_attributes).orderBy("position")
+    return explained.selectExpr(f"{base_year} AS base_year", f"{year} AS year", "*")
 
 
 def explain_change(
@@ -92,7 +95,7 @@ def explain_change(
 def _most_telling(
     cells: DataFrame, attributes: Sequence[str], max_attributes: int
 ) -> Segment | None:
-    """The segment whose own growth rate most reduces the squared error of one rate for all."""
+    """The segment with the most change that one growth rate for all leaves unexplained."""
     weighted = cells.selectExpr(
         *attributes,
         "CAST(net_sales - base_net_sales AS DOUBLE) AS change",
@@ -106,7 +109,7 @@ def _most_telling(
     ]
     left_out = F.array(*(F.grouping(name) for name in attributes)).alias("left_out")
     # Single precision lets equal segments tie, so that the one with the shortest description wins.
-    gain = "CAST(excess * excess / (weight * (1 - weight / whole.weight)) AS FLOAT)"
+    gain = f"float(abs(excess) / pow(weight * (1 - weight / whole.weight), {SIZE_DISCOUNT}))"
     best = (
         weighted.groupingSets(subsets, *attributes)
         .agg(left_out, *sums)

@@ -9,6 +9,7 @@ readers still at work; `Table.unused_folders` names them.
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
@@ -120,9 +121,13 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders of failed or superseded writes, safe to delete once nobody reads or writes."""
-        used = {segment.folder.partition("/")[0] for segment in self.last_commit().segments}
-        written = Folder(self.spark, self.path).names("data-*")
-        return [f"{self.path}/{folder}" for folder in written if folder not in used]
+        used = {segment.folder for segment in self.last_commit().segments}
+        partly_used = {folder.partition("/")[0] for folder in used} - used
+        written = set(Folder(self.spark, self.path).names("data-*")) - partly_used
+        for folder in partly_used:
+            partitions = Folder(self.spark, f"{self.path}/{folder}").names("*=*")
+            written.update(f"{folder}/{name}" for name in partitions)
+        return [f"{self.path}/{folder}" for folder in sorted(written - used)]
 
     def create_if_absent(self, first_rows: Callable[[], DataFrame] | None = None) -> Table:
         """Unless the table is stored already, start it with `first_rows`, or else empty."""
@@ -173,6 +178,13 @@ class Table:
             merged = untouched.unionByName(conform(rows, self.spec.columns))
             self.overwrite_partitions(merged, partitions, batch)
 
+    def compact(self, most_folders: int = 32) -> None:
+        """Rewrite each partition that appends have scattered over more than `most_folders`."""
+        folders = Counter(segment.partition for segment in self.last_commit().segments)
+        scattered = [partition for partition, count in folders.items() if count > most_folders]
+        if scattered:
+            self.overwrite_partitions(self.read(scattered), scattered)
+
     def _write(self, rows: DataFrame, base: Commit, batch: Batch | None) -> list[Segment]:
         folder = f"data-{base.number + 1}-{uuid.uuid4().hex[:8]}"
         path = f"{self.path}/{folder}"

@@ -21,7 +21,7 @@ from starmart.plans.model import (
     SALES_FACTS,
     SNAPSHOT_MEASURES,
 )
-from starmart.session import concurrently, materialize
+from starmart.session import concurrently, scratch_table
 from starmart.sources.extracts import Extracts, Sources
 from starmart.sources.specs import TableSpec
 from starmart.sources.tables import Batch
@@ -61,7 +61,7 @@ def daily_snapshot_writer(
     def upsert(rows: DataFrame, number: int) -> None:
         batch = Batch(SNAPSHOT_JOB, number)
         entries = snapshot_entries(fact_rows(rows, headers))
-        added = materialize(entries.join(F.broadcast(calendar_days), DAY, "left_semi"))
+        added = scratch_table(entries.join(F.broadcast(calendar_days), DAY, "left_semi"))
         groups = added.select(*grain).distinct()
         days = added.select(DAY).distinct()
         opened = days.join(days_with_sales.read(batches=range(number)), DAY, "left_anti")

@@ -9,8 +9,18 @@ from starmart.session import get_session
 from tests import samples
 from tests.support import settings
 
-# Short jobs end before the optimizing compiler pays off.
-QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Tiny jobs spend most of their time on compiling, checksum files and plan descriptions.
+FOR_TINY_JOBS = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+    "spark.buffer.pageSize": "1m",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.shuffle.sort.bypassMergeThreshold": "0",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
 
 
 @pytest.fixture(scope="session")
@@ -19,9 +29,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return get_session(
         "starmart-tests",
         {
+            **FOR_TINY_JOBS,
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": QUICK_START_JVM,
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving exposes any job that depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",

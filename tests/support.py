@@ -78,6 +78,12 @@ def query(source: str, sql: str, *uses: str) -> list[tuple]:
         return database.execute(f"WITH {tables} FROM ({sql})" if uses else sql).fetchall()
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """A frame's plan; once it has run, as adaptive execution left it."""
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    return plan.partition("\n+- == Initial Plan ==")[0]
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns), strict=True))
 

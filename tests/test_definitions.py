@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import inspect
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -11,7 +13,7 @@ import starmart
 from starmart.cli import find_jobs
 from starmart.definitions import sql_definition
 from starmart.plans.jobs import sales_facts_conformed, warehouse_build
-from tests.support import assert_matches_definition, data_folder
+from tests.support import assert_matches_definition, data_folder, physical_plan
 
 JOBS = find_jobs()
 STATED = {path.stem for path in Path(starmart.__file__).parent.glob("*/sql/*.sql")}
@@ -21,38 +23,15 @@ DEFINITIONS = {name: name for name in JOBS if name in STATED} | {
     "stream_customers_history": "customers_history_dim",
     "warehouse_incremental_refresh": "warehouse_build_after_changes",
 }
-ON_EXTRACTS = [name for name in DEFINITIONS if JOBS[name] is not sales_facts_conformed]
-ON_A_STAR = [
-    name
-    for name in DEFINITIONS
-    if inspect.signature(JOBS[name]).parameters["source"].annotation == "StarSource"
-]
 
-
-@pytest.fixture(scope="module")
-def built(spark, tmp_path_factory) -> str:
-    target = str(tmp_path_factory.mktemp("built"))
-    warehouse_build(spark, data_folder("sf0.01"), target)
-    return target
-
-
-@pytest.mark.parametrize("name", ON_EXTRACTS)
-def test_job_on_messy_extracts(spark, messy, name):
-    assert_matches_definition(JOBS[name](spark, messy), DEFINITIONS[name], messy)
-
-
-@pytest.mark.parametrize("name", ON_A_STAR)
-def test_job_on_a_built_warehouse(spark, built, name, capsys):
-    result = JOBS[name](spark, built)
-    assert_matches_definition(result, DEFINITIONS[name], data_folder("sf0.01"))
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [node for node in ("Cartesian", "NestedLoop", "EvalPython") if node in plan]
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
+JOBS_BY_INPUT = {
+    "messy extracts": [name for name in DEFINITIONS if JOBS[name] is not sales_facts_conformed],
+    "built warehouse": [
+        name
+        for name in DEFINITIONS
+        if inspect.signature(JOBS[name]).parameters["source"].annotation == "StarSource"
+    ],
+    "empty extracts": [
         "warehouse_build",
         "check_not_null",
         "sales_facts_append_loads",
@@ -62,9 +41,39 @@ def test_job_on_a_built_warehouse(spark, built, name, capsys):
         "frequent_part_sets",
         "stream_daily_snapshot",
     ],
-)
-def test_job_on_empty_extracts(spark, empty, name):
-    assert_matches_definition(JOBS[name](spark, empty), DEFINITIONS[name], empty)
+}
+CASES = [(name, kind) for kind, names in JOBS_BY_INPUT.items() for name in names]
+UNSCALABLE_NODES = ("Cartesian", "NestedLoop", "BatchEvalPython")
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, messy, empty, tmp_path_factory) -> Iterator[dict[tuple, Future]]:
+    """The selected cases, run several at a time, as one small job leaves most cores idle."""
+    sample, built = data_folder("sf0.01"), str(tmp_path_factory.mktemp("built"))
+    warehouse_build(spark, sample, built)
+    folders = {
+        "messy extracts": (messy, messy),
+        "built warehouse": (built, sample),
+        "empty extracts": (empty, empty),
+    }
+
+    def compare(name: str, kind: str) -> None:
+        source, extracts = folders[kind]
+        result = JOBS[name](spark, source)
+        assert_matches_definition(result, DEFINITIONS[name], extracts)
+        plan = physical_plan(result)
+        assert not [node for node in UNSCALABLE_NODES if node in plan]
+
+    tests = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    selected = [test.callspec.params["case"] for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids=" on ".join)
+def test_job_equals_its_definition(comparisons, case):
+    comparisons[case].result()
 
 
 def test_loosely_typed_source(spark):

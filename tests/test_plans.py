@@ -16,17 +16,16 @@ from starmart.reports.fulfillment import order_fulfillment_snapshot
 from starmart.reports.sales import sales_by_region
 from starmart.session import materialize, scratch_folder
 from starmart.sources.extracts import Sources
-from tests.support import data_folder, settings
+from tests.support import data_folder, physical_plan, settings
 
 
 @pytest.fixture
-def final_plan(spark, like_a_cluster, capsys):
+def final_plan(spark, like_a_cluster):
     """Runs a frame, with Spark's idea of a hot key scaled down, and gives the plan it ended on."""
 
     def run(frame: DataFrame) -> str:
         frame.collect()
-        frame.explain()
-        return capsys.readouterr().out.partition("== Initial Plan ==")[0]
+        return physical_plan(frame)
 
     scaled_down = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",

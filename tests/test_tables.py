@@ -73,6 +73,16 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(table, stock):
     table.merge(changed.union(stock((21, None))).select("key"), changed)
     assert_rows(table.read(), [(1, "a"), (11, "B"), (12, "c"), (31, "E")])
     assert table.read([0]).inputFiles() == untouched
+    assert [folder.rpartition("/")[2] for folder in table.unused_folders()] == ["tens=1", "tens=2"]
+
+
+def test_compaction_keeps_the_rows_and_remembers_the_batches(table, stock):
+    for number in range(3):
+        table.append(stock((number, "a")), Batch("east", number))
+    table.compact(most_folders=2)
+    table.append(stock((2, "a")), Batch("east", 2))
+    assert len(table.last_commit().segments) == 1
+    assert_rows(table.read(), [(0, "a"), (1, "a"), (2, "a")])
 
 
 def test_a_merge_keeps_the_layout_that_the_table_was_written_in(spark, table, stock):
