@@ -39,8 +39,10 @@ def fill_calendar(
     """
     periods = calendar_dim.selectExpr(f"key AS {period}")
     inside = rows.join(F.broadcast(periods), period, "left_semi")
-    empty = periods.join(F.broadcast(inside.select(period).distinct()), period, "left_anti")
-    zeros = zero_rows(empty, members, measures)
+    # An anti join would be pushed into each branch of a calendar that is a union, and run twice.
+    filled = inside.select(period).distinct().withColumn("is_filled", F.lit(True))
+    empty = periods.join(F.broadcast(filled), period, "left").filter("is_filled IS NULL")
+    zeros = zero_rows(empty.select(period), members, measures)
     return inside.select(period, *members, *measures).unionByName(zeros)
 
 

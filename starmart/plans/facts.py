@@ -93,7 +93,8 @@ def sum_per_day(entries: DataFrame) -> DataFrame:
 
 def daily_rows(facts: DataFrame, date_dim: DataFrame) -> DataFrame:
     """The daily snapshot. Facts received on a day that `date_dim` lacks are left out."""
-    return sum_per_day(on_calendar(snapshot_entries(facts), date_dim))
+    days = on_calendar(sum_per_day(snapshot_entries(facts)), date_dim)
+    return days.select(*DAILY_SNAPSHOT.columns)
 
 
 def monthly_rows(daily: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ class DerivedStar:
 
     @cached_property
     def daily_sales_snapshot(self) -> DataFrame:
-        return facts.sum_per_day(self.daily_sales)
+        return facts.daily_rows(self.sales_facts, self.date_dim)
 
     @cached_property
     def monthly_sales_snapshot(self) -> DataFrame:

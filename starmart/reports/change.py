@@ -95,7 +95,10 @@ def explain_change(
 def _most_telling(
     cells: DataFrame, attributes: Sequence[str], max_attributes: int
 ) -> Segment | None:
-    """The segment with the most change that one growth rate for all leaves unexplained."""
+    """The segment with the most change that one growth rate for all leaves unexplained.
+
+    Only real change counts: a segment that stands still while the rest grows drives nothing.
+    """
     weighted = cells.selectExpr(
         *attributes,
         "CAST(net_sales - base_net_sales AS DOUBLE) AS change",
@@ -108,14 +111,15 @@ def _most_telling(
         for subset in combinations(attributes, size)
     ]
     left_out = F.array(*(F.grouping(name) for name in attributes)).alias("left_out")
+    excess = "change - try_divide(whole.change * weight, whole.weight)"
     # Single precision lets equal segments tie, so that the one with the shortest description wins.
-    gain = f"float(abs(excess) / pow(weight * (1 - weight / whole.weight), {SIZE_DISCOUNT}))"
+    gain = f"float(effect / pow(weight * (1 - weight / whole.weight), {SIZE_DISCOUNT}))"
     best = (
         weighted.groupingSets(subsets, *attributes)
         .agg(left_out, *sums)
         .withColumn("whole", weighted.select(F.struct(*sums)).scalar())
-        .withColumn("excess", F.expr("change - try_divide(whole.change * weight, whole.weight)"))
-        .filter("abs(excess) >= 0.01 AND weight < whole.weight")
+        .withColumn("effect", F.expr(f"least(sign(change) * ({excess}), abs(change))"))
+        .filter("effect >= 0.01 AND weight < whole.weight")
         .orderBy(
             F.expr(gain).desc(), F.expr("size(array_remove(left_out, 1))"), "left_out", *attributes
         )

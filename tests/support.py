@@ -79,9 +79,8 @@ def query(source: str, sql: str, *uses: str) -> list[tuple]:
 
 
 def physical_plan(frame: DataFrame) -> str:
-    """A frame's plan; once it has run, as adaptive execution left it."""
-    plan = frame._jdf.queryExecution().executedPlan().toString()
-    return plan.partition("\n+- == Initial Plan ==")[0]
+    """A frame's first plan and, once it has run, the one that adaptive execution ended on."""
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:

@@ -20,8 +20,8 @@ from tests.support import data_folder, physical_plan, settings
 
 
 @pytest.fixture
-def final_plan(spark, like_a_cluster):
-    """Runs a frame, with Spark's idea of a hot key scaled down, and gives the plan it ended on."""
+def run_plan(spark, like_a_cluster):
+    """Runs a frame, with Spark's idea of a hot key scaled down, and gives its plans."""
 
     def run(frame: DataFrame) -> str:
         frame.collect()
@@ -57,29 +57,29 @@ def skewed(spark) -> Sources:
     ],
     ids=["facts", "per order", "dropped lines", "changes", "links"],
 )
-def test_a_hot_join_key_is_split_over_tasks(skewed, final_plan, build):
-    assert "skew=true" in final_plan(build(skewed))
+def test_a_hot_join_key_is_split_over_tasks(skewed, run_plan, build):
+    assert "skew=true" in run_plan(build(skewed))
 
 
-def test_scans_read_only_the_needed_columns_and_rows(spark, final_plan):
-    plan = final_plan(sales_by_region(spark, data_folder("sf0.001")))
+def test_scans_read_only_the_needed_columns_and_rows(spark, run_plan):
+    plan = run_plan(sales_by_region(spark, data_folder("sf0.001")))
     assert "ReadSchema: struct<o_orderkey:bigint,o_custkey:bigint>" in plan
     assert "IsNotNull(l_linenumber)" in plan
     assert "l_comment" not in plan and "l_shipdate" not in plan
 
 
-def test_the_calendar_is_joined_without_a_shuffle(spark, final_plan):
+def test_the_calendar_is_joined_without_a_shuffle(spark, run_plan):
     star = DerivedStar(Sources.at(spark, data_folder("sf0.001")))
-    shuffled_joins = re.findall(r"SortMergeJoin\S* \[(\w+)", final_plan(star.daily_sales_snapshot))
+    shuffled_joins = re.findall(r"SortMergeJoin\S* \[(\w+)", run_plan(star.daily_sales_snapshot))
     assert set(shuffled_joins) == {"l_orderkey"}
 
 
-def test_growing_dimensions_are_not_broadcast_unchecked(spark, final_plan):
-    assert "Broadcast" not in final_plan(sales_by_region(spark, data_folder("sf0.001")))
+def test_growing_dimensions_are_not_broadcast_unchecked(spark, run_plan):
+    assert "Broadcast" not in run_plan(sales_by_region(spark, data_folder("sf0.001")))
 
 
-def test_top_lists_are_cut_ahead_of_the_shuffle(spark, final_plan):
-    plan = final_plan(top_customers_per_nation(spark, data_folder("sf0.001")))
+def test_top_lists_are_cut_ahead_of_the_shuffle(spark, run_plan):
+    plan = run_plan(top_customers_per_nation(spark, data_folder("sf0.001")))
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
 
 
