@@ -9,8 +9,7 @@ from starmart.functions.keys import parent_period
 from starmart.functions.measures import count_rows
 from starmart.operators.frames import union_all
 from starmart.operators.star import lookup, resolve
-from starmart.plans.star import StarSource, open_star
-from starmart.reports.customers import attributable_facts
+from starmart.plans.star import StarSource, attributable_facts, open_star
 from starmart.sources.extracts import EXTRACTS, Extracts, Sources
 from starmart.sources.specs import TableSpec
 from starmart.sources.warehouse import store

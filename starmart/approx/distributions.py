@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import count_rows, totals
+from starmart.operators.frequencies import heavy_values
 from starmart.operators.star import lookup, resolve
 from starmart.plans.star import StarSource, open_star
 
@@ -35,32 +36,10 @@ def approx_order_value_quantiles(
     )
 
 
-def heavy_values(rows: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
-    """The values that hold at least `min_share` of the rows, in each of some bigint columns.
-
-    A first pass finds a few candidates per column with a frequent-items summary, which misses no
-    heavy value. A second pass counts only those, so neither shuffles the other values.
-    """
-    candidates = rows.freqItems(list(columns), min_share).first()
-    screened = rows.select(
-        *(
-            F.when(F.col(name).isin(values), F.col(name)).alias(name)
-            for name, values in zip(columns, candidates, strict=True)
-        )
-    )
-    return (
-        screened.unpivot([], list(columns), "column_name", "key_value")
-        .groupBy("column_name", "key_value")
-        .agg(count_rows().alias("count_estimate"))
-        .selectExpr("*", "sum(count_estimate) OVER (PARTITION BY column_name) AS total_rows")
-        .filter(f"key_value IS NOT NULL AND count_estimate >= total_rows * {min_share}")
-    )
-
-
 def approx_heavy_keys(
     spark: SparkSession, source: StarSource, min_share: float = 0.01
 ) -> DataFrame:
     """The customers, parts and receipt days that each hold a large share of all facts."""
     facts = open_star(spark, source).sales_facts
     heavy = heavy_values(facts, ["customer_key", "part_key", "receipt_date_key"], min_share)
-    return heavy.withColumnRenamed("total_rows", "total_facts")
+    return heavy.withColumnsRenamed({"row_count": "count_estimate", "total_rows": "total_facts"})

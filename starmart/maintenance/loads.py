@@ -62,32 +62,42 @@ def append_load(warehouse: Warehouse, number: int, lines: DataFrame, headers: Da
     seen_headers.append(headers.filter("o_orderkey IS NOT NULL"), batch)
     carried = seen_lines.read(WAITING, [number - 1]).select(*LINE)
     unmatched = lines.filter(HAS_LINE_KEY).select(*LINE).unionByName(carried)
-    orders = splittable(seen_headers.read().select("o_orderkey").distinct())
-    sorted_out = unmatched.join(orders, F.expr("l_orderkey = o_orderkey"), "left").selectExpr(
-        *LINE, "o_orderkey IS NULL AS is_waiting"
-    )
-    new_facts = fact_rows(unmatched, seen_headers.read()).unionByName(
-        fact_rows(seen_lines.read(MATCHED, range(number)), seen_headers.read(batches=[number]))
-    )
-    concurrently(
-        warehouse.spark,
-        lambda: seen_lines.append(sorted_out, batch),
-        lambda: facts.append(new_facts, batch),
+
+    def append_facts() -> None:
+        new_facts = fact_rows(unmatched, seen_headers.read())
+        if number > 1:
+            earlier = _order_keys(seen_headers.read(batches=range(number)))
+            resent = seen_headers.read(batches=[number]).join(earlier, "o_orderkey", "left_semi")
+            matched = seen_lines.read(MATCHED, range(number))
+            new_facts = new_facts.unionByName(fact_rows(matched, scratch_table(resent)))
+        facts.append(new_facts, batch)
+
+    def append_lines() -> None:
+        orders = _order_keys(seen_headers.read())
+        found = unmatched.join(orders, F.expr("l_orderkey = o_orderkey"), "left")
+        seen_lines.append(found.selectExpr("*", "o_orderkey IS NULL AS is_waiting"), batch)
+
+    concurrently(warehouse.spark, append_facts, append_lines)
+    figures = _count_each(
+        lines_read=lines.select(),
+        headers_read=headers.select(),
+        facts_appended=facts.read(batches=[number]).select("net_sales"),
+        lines_waiting=seen_lines.read(WAITING, [number]).select(),
     )
+    log.append(figures.withColumn("load_number", F.lit(number)), batch)
+
+
+def _order_keys(headers: DataFrame) -> DataFrame:
+    return splittable(headers.select("o_orderkey").distinct())
+
 
-    counted = {
-        "lines_read": lines.select(),
-        "headers_read": headers.select(),
-        "facts_appended": facts.read(batches=[number]).select("net_sales"),
-        "lines_waiting": seen_lines.read(WAITING, [number]).select(),
-    }
-    tagged = union_all(rows.withColumn("kind", F.lit(kind)) for kind, rows in counted.items())
-    entry = tagged.select(
-        F.lit(number).alias("load_number"),
+def _count_each(**frames: DataFrame) -> DataFrame:
+    """One row with each frame's row count under its name, and the net sales among them."""
+    tagged = union_all(rows.withColumn("kind", F.lit(kind)) for kind, rows in frames.items())
+    return tagged.select(
         total("net_sales").alias("net_sales_appended"),
-        *(count_rows(f"kind = '{kind}'").alias(kind) for kind in counted),
+        *(count_rows(f"kind = '{kind}'").alias(kind) for kind in frames),
     )
-    log.append(entry, batch)
 
 
 def sales_facts_append_loads(

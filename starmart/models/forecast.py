@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,11 +12,20 @@ from starmart.functions.keys import known, month_key
 from starmart.operators.snapshots import sum_by_grain
 from starmart.plans.star import StarSource, open_star
 from starmart.reports.periods import monthly_series
+from starmart.session import materialize
 
 # The weight that a month keeps per year of age, in the trend and in a region's share.
 TREND_MEMORY = 0.8
 SHARE_MEMORY = 0.5
 
+# Receipts trail orders, so the first months of a business fall short of its real level. They are
+# left out of a history that is long enough to spare them.
+RAMP_UP_YEARS = 0.2
+LONG_HISTORY_YEARS = 2
+
+# A history whose times vary less than this, in squared years, gets a damped slope.
+MIN_TIME_VARIANCE = 0.25
+
 
 def forecast_year(series: DataFrame, year: int) -> DataFrame:
     """The months of `year` in gap-free series of `region`, `month` and `net_sales`, forecast.
@@ -22,12 +34,13 @@ def forecast_year(series: DataFrame, year: int) -> DataFrame:
     sum of all regions, and each region gets its recent share of that. Months from `year` on have
     no influence. The series are as small as calendar times regions, whatever the number of facts.
     """
-    past = f"IF(year(month) < {year}, CAST(net_sales AS DOUBLE), NULL)"
-    rows = series.selectExpr(
-        "*", f"{past} AS sales", f"months_between(month, DATE'{year}-01-01') / 12 AS t"
+    rows = materialize(series).selectExpr(
+        "*",
+        f"IF(year(month) < {year}, CAST(net_sales AS DOUBLE), NULL) AS sales",
+        f"months_between(DATE'{year}-01-01', month) / 12 AS age",
     )
-    overall = _trend_and_season(rows.groupBy("month", "t").agg(F.sum("sales").alias("sales")))
-    recent = f"sales * pow({SHARE_MEMORY}, -t)"
+    overall = _trend_and_season(rows.groupBy("month", "age").agg(F.sum("sales").alias("sales")))
+    recent = f"sales * pow({SHARE_MEMORY}, age)"
     share = f"try_divide(sum({recent}) OVER (PARTITION BY region), sum({recent}) OVER ())"
     return (
         rows.selectExpr("*", f"{share} AS share")
@@ -37,30 +50,6 @@ def forecast_year(series: DataFrame, year: int) -> DataFrame:
     )
 
 
-def _trend_and_season(months: DataFrame) -> DataFrame:
-    """Per month, the `expected` sales of a weighted linear trend times a month-of-year factor."""
-    # Receipts trail orders, so the first months of a business fall short of its real level.
-    first = "min(IF(sales <> 0, t, NULL)) OVER ()"
-    settled = f"t >= {first} + IF({first} <= -2, 0.2, 0) AND sales IS NOT NULL"
-    months = months.selectExpr("*", f"IF({settled}, pow({TREND_MEMORY}, -t), NULL) AS weight")
-
-    def mean(value: str) -> str:
-        return f"try_divide(sum(weight * {value}) OVER (), sum(weight) OVER ())"
-
-    def with_trend(rows: DataFrame, level: str) -> DataFrame:
-        centred = rows.withColumns(
-            {"dt": F.expr(f"t - {mean('t')}"), "level": F.expr(f"coalesce({level}, sales)")}
-        )
-        slope = f"{mean('dt * level')} / greatest({mean('dt * dt')}, 0.25)"
-        return centred.withColumn("trend", F.expr(f"{mean('level')} + {slope} * dt"))
-
-    same_month = "OVER (PARTITION BY month(month))"
-    season = f"try_divide(sum(weight * sales) {same_month}, sum(weight * trend) {same_month})"
-    seasonal = with_trend(months, "sales").withColumn("season", F.expr(f"coalesce({season}, 1)"))
-    adjusted = with_trend(seasonal, "coalesce(try_divide(sales, season), trend)")
-    return adjusted.selectExpr("month", "trend * season AS expected")
-
-
 def monthly_sales_forecast(spark: SparkSession, source: StarSource, year: int = 1998) -> DataFrame:
     """Forecast each region's monthly net sales in `year`, beside what it really sold."""
     star = open_star(spark, source)
@@ -72,7 +61,7 @@ def monthly_sales_forecast(spark: SparkSession, source: StarSource, year: int =
     )
     sales = per_customer.join(members, F.expr("customer_key = key"), "left_semi")
     has_history = f"any(has_rows AND year(month) < {year}) OVER (PARTITION BY region)"
-    series = monthly_series(sales, members, star.calendar)
+    series = monthly_series(sales, members, replace(star.calendar, end=date(year, 12, 31)))
     established = series.withColumn("has_history", F.expr(has_history)).filter("has_history")
     return forecast_year(established, year).select(
         "region",
@@ -80,3 +69,30 @@ def monthly_sales_forecast(spark: SparkSession, source: StarSource, year: int =
         F.col("net_sales").alias("actual_net_sales"),
         F.col("forecast").alias("forecast_net_sales"),
     )
+
+
+def _trend_and_season(months: DataFrame) -> DataFrame:
+    """Per month, the `expected` sales: a linear trend times a factor for the month of the year.
+
+    A first trend gives the factors, and the final one is fitted to the sales without them.
+    """
+    oldest = "max(IF(sales <> 0, age, NULL)) OVER ()"
+    ramp_up = f"IF({oldest} >= {LONG_HISTORY_YEARS}, {RAMP_UP_YEARS}, 0)"
+    counts = f"sales IS NOT NULL AND age <= {oldest} - {ramp_up}"
+    weighted = months.selectExpr("*", f"IF({counts}, pow({TREND_MEMORY}, age), NULL) AS weight")
+    same_month = "OVER (PARTITION BY month(month))"
+    season = f"try_divide(sum(weight * sales) {same_month}, sum(weight * trend) {same_month})"
+    seasonal = _with_trend(weighted, "sales").withColumn("season", F.expr(f"coalesce({season}, 1)"))
+    adjusted = _with_trend(seasonal, "coalesce(try_divide(sales, season), trend)")
+    return adjusted.selectExpr("month", "trend * season AS expected")
+
+
+def _with_trend(months: DataFrame, level: str) -> DataFrame:
+    """Set `trend` to the weighted least-squares line of `level` over `age`."""
+
+    def mean(value: str) -> str:
+        return f"try_divide(sum(weight * {value}) OVER (), sum(weight) OVER ())"
+
+    centred = months.withColumns({"time": F.expr(f"{mean('age')} - age"), "level": F.expr(level)})
+    slope = f"{mean('time * level')} / greatest({mean('time * time')}, {MIN_TIME_VARIANCE})"
+    return centred.withColumn("trend", F.expr(f"{mean('level')} + {slope} * time"))

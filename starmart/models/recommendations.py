@@ -15,8 +15,7 @@ from starmart.functions.keys import key_year, known
 from starmart.functions.measures import count_rows
 from starmart.operators.frames import splittable
 from starmart.operators.ordered import scan, slice_in_order, top_per_group
-from starmart.plans.star import StarSource, open_star
-from starmart.reports.customers import attributable_facts
+from starmart.plans.star import StarSource, attributable_facts, open_star
 from starmart.session import concurrently, materialize
 
 SIGNATURE_PARTS = 5

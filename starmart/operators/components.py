@@ -1,9 +1,9 @@
 """Connected components, for chains of any length and hubs of any size.
 
-Each pass contracts the edges that happen to share a task, retires the components that have
-become stars, and shortens the others with the large-star and small-star steps of Kiveris et al.,
+Each pass contracts the edges that happen to share a task, sets aside the nodes that hang on a
+single edge, and shortens what remains with the large-star and small-star steps of Kiveris et al.,
 "Connected Components in MapReduce and Beyond" (2014). Both steps are a minimum per node and a
-join, so a hub's edges never have to meet in one task.
+join, so a hub's edges never have to meet in one task. The graph shrinks from pass to pass.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.frames import splittable, union_all
+from starmart.operators.frames import splittable
 from starmart.session import materialize
 
 BATCHES_PER_CONTRACTION = 200
@@ -38,15 +38,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     `edges` has two bigint columns, in either direction.
     """
-    edges = edges.toDF("node", "root")
-    finished = []
-    while True:
-        edges = materialize(_contract(edges.distinct()))
-        unsettled = materialize(_unsettled_roots(edges))
-        if unsettled.isEmpty():
-            return union_all([*finished, edges])
-        finished.append(edges.join(unsettled, "root", "left_anti").select("node", "root"))
-        edges = _small_star(materialize(_large_star(edges.join(unsettled, "root", "left_semi"))))
+    stars = materialize(_contract(edges.distinct()))
+    ends = stars.selectExpr("explode(array(node, root)) AS node")
+    junctions = splittable(ends.groupBy("node").count().filter("count > 1"))
+    core = materialize(stars.join(junctions, "node", "left_semi"))
+    if core.isEmpty():
+        return stars
+    settled = materialize(connected_components(_small_star(materialize(_large_star(core)))))
+    leaves = (
+        stars.join(junctions, "node", "left_anti")
+        .join(settled.toDF("root", "least"), "root", "left")
+        .selectExpr("node", "coalesce(least, root) AS root")
+    )
+    return settled.unionByName(leaves)
 
 
 def _contract(edges: DataFrame) -> DataFrame:
@@ -70,14 +74,6 @@ def _contract(edges: DataFrame) -> DataFrame:
     return edges.mapInArrow(to_stars, "node bigint, root bigint")
 
 
-def _unsettled_roots(edges: DataFrame) -> DataFrame:
-    """The lesser ends of all edges whose component is not yet one star."""
-    ends = edges.selectExpr("stack(2, node, true, root, false) AS (node, is_leaf)")
-    inner = ends.groupBy("node").agg(F.expr("any(is_leaf) AND count(*) > 1 AS is_inner"))
-    touching = edges.join(splittable(inner.filter("is_inner")), "node", "left_semi")
-    return touching.selectExpr("explode(array(node, root)) AS root").distinct()
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least node around it."""
     least = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))

@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.functions.keys import parent_period
+from starmart.functions.keys import known, parent_period
 from starmart.operators.calendars import Calendar
 from starmart.plans import dimensions, facts
 from starmart.plans.model import DATE_DIM, DEFAULT_CALENDAR, TABLES
@@ -103,3 +103,8 @@ def open_star(
         if warehouse.table(DATE_DIM).exists():
             return StoredStar(warehouse)
     return DerivedStar(Sources.at(spark, source), calendar)
+
+
+def attributable_facts(star: Star) -> DataFrame:
+    """The facts that name a customer and were ordered on a day of the calendar."""
+    return star.sales_facts.filter(known("customer_key") & star.calendar.holds("order_date_key"))

@@ -17,15 +17,10 @@ from starmart.operators.frames import join_null_safe, union_all
 from starmart.operators.ordered import quantile_scores, top_per_group
 from starmart.operators.snapshots import add_empty_periods, sum_by_grain
 from starmart.plans.model import SALES_MEASURES
-from starmart.plans.star import Star, StarSource, open_star
+from starmart.plans.star import Star, StarSource, attributable_facts, open_star
 from starmart.session import materialize
 
 
-def attributable_facts(star: Star) -> DataFrame:
-    """The facts that name a customer and were ordered on a day of the calendar."""
-    return star.sales_facts.filter(known("customer_key") & star.calendar.holds("order_date_key"))
-
-
 def customer_daily_sales(spark: SparkSession, source: StarSource) -> DataFrame:
     """Sales per customer and receipt day, with trailing sums and the days since the last one."""
     grain = ["customer_key", "receipt_date_key"]

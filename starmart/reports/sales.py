@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.keys import known, or_unknown, parent_period
 from starmart.functions.measures import TOTAL, ratio, total, totals
 from starmart.operators.cubes import cube
-from starmart.operators.star import date_role, lookup, resolve, star_query
-from starmart.plans.model import SALES_MEASURES
+from starmart.operators.star import Lookup, date_role, lookup, resolve, star_query
+from starmart.plans.model import DATE_ROLES, SALES_FACTS, SALES_MEASURES
 from starmart.plans.star import StarSource, open_star
 
 ROLE_FIGURES = {
@@ -20,11 +23,35 @@ ROLE_FIGURES = {
 }
 
 
+def sales_by_attributes(
+    spark: SparkSession,
+    source: StarSource,
+    by: Sequence[str] = ("customer.nation", "part.manufacturer", "ship_date.year"),
+    measures: Sequence[str] = SALES_MEASURES,
+) -> DataFrame:
+    """Count the facts and sum their measures by any attributes of any dimensions or date roles.
+
+    Each of `by` is a column of the fact, or `<role>.<attribute>`, where a role is one of the
+    fact's foreign keys without `_key`. Its column in the result is `<role>_<attribute>`.
+    """
+    star = open_star(spark, source)
+    wanted = defaultdict(dict)
+    for role, attribute in (name.split(".") for name in by if "." in name):
+        if f"{role}_key" not in SALES_FACTS.foreign_keys:
+            raise ValueError(f"the sales fact has no {role}_key")
+        wanted[f"{role}_key"][f"{role}_{attribute}"] = attribute
+    lookups = [
+        Lookup(key, star[SALES_FACTS.foreign_keys[key]], attributes, bounded=key in DATE_ROLES)
+        for key, attributes in wanted.items()
+    ]
+    columns = [name.replace(".", "_") for name in by]
+    return star_query(star.sales_facts, lookups, columns, measures, count_as="line_count")
+
+
 def sales_by_region(spark: SparkSession, source: StarSource) -> DataFrame:
     """Lines, units, gross and net sales per customer region."""
-    star = open_star(spark, source)
-    region = lookup("customer_key", star.customers_dim, "region")
-    return star_query(star.sales_facts, [region], ["region"], SALES_MEASURES, "line_count")
+    by_region = sales_by_attributes(spark, source, by=["customer.region"])
+    return by_region.withColumnRenamed("customer_region", "region")
 
 
 def sales_cube(spark: SparkSession, source: StarSource) -> DataFrame:

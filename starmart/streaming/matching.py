@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starmart.approx.distributions import heavy_values
 from starmart.functions.keys import or_unknown
 from starmart.functions.measures import MONEY
+from starmart.operators.frequencies import heavy_values
 from starmart.plans.facts import HAS_LINE_KEY
 from starmart.sources.extracts import Extracts, Sources
 from starmart.sources.files import Folder
@@ -33,6 +33,7 @@ MATCHED_LINES = TableSpec(
     required=("order_num", "line_item_num"),
 )
 
+# An order is hot from this share of all lines, so there are at most a hundred such orders.
 HOT_ORDER_SHARE = 0.01
 HOT_ORDER_SALTS = 64
 
