@@ -36,7 +36,8 @@ def last_changes(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
 def apply_changes(rows: DataFrame, feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows after a feed: a changed key has one row or none, and all other rows stay."""
     untouched = rows.join(splittable(feed.select(*keys).distinct()), list(keys), "left_anti")
-    return untouched.unionByName(last_changes(feed, keys).filter(IS_PRESENT).select(rows.columns))
+    changed = last_changes(feed, keys).filter(IS_PRESENT).select(rows.columns)
+    return splittable(untouched.unionByName(changed))
 
 
 def split_by_arrival(rows: DataFrame, cutoffs: Sequence[date]) -> list[DataFrame]:

@@ -16,14 +16,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def splittable(per_key: DataFrame) -> DataFrame:
-    """Prepare an aggregate for a join on its key with rows in which that key may be hot.
+def splittable(side: DataFrame) -> DataFrame:
+    """Prepare rows that are already grouped by a key for a join in which that key may be hot.
 
     Spark spreads a hot key over several tasks only if both sides come straight from a shuffle,
     and an aggregate on the join key needs none. Coalescing to more partitions than there are moves
     no row, but makes Spark forget how they are partitioned.
     """
-    return per_key.coalesce(MORE_THAN_ALL_PARTITIONS)
+    return side.coalesce(MORE_THAN_ALL_PARTITIONS)
 
 
 def join_null_safe(
