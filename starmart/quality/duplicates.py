@@ -6,7 +6,7 @@ key are linked to the least of them, and the links are followed to their end.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import count_rows
@@ -71,21 +71,11 @@ def match_with_typos(accounts: DataFrame) -> DataFrame:
             }
         )
     )
-    named = forms.filter("name_form IS NOT NULL").select(
-        "node",
-        F.xxhash64("name_form").alias("whole_name"),
-        F.explode(typo_keys("name_form")).alias("name_key"),
-    )
-    # Most names resemble no other, and equal names need only their first key to meet.
-    useful = """min(whole_name) < max(whole_name)
-                OR min(node) < max(node) AND name_key = min(whole_name)"""
-    shared = named.groupBy("name_key").agg(F.expr(useful).alias("is_useful")).filter("is_useful")
-    namesakes = named.join(splittable(shared), "name_key", "left_semi").select("node", "name_key")
     evidence = F.concat(
         F.when(F.isnotnull("address_form"), typo_keys("address_form")).otherwise(F.array()),
         F.expr("IF(phone_form IS NULL, array(), array(xxhash64('phone', phone_form)))"),
     )
-    keys = materialize(namesakes.join(forms, "node")).select(
+    keys = materialize(_namesakes(forms).join(forms, "node")).select(
         "node", "name_key", F.explode(evidence).alias("evidence")
     )
     links = links_by_shared_key(keys, "node", ["name_key", "evidence"])
@@ -113,14 +103,19 @@ def best_records(matched: DataFrame) -> DataFrame:
         F.min_by("value", "key").alias("value"),
     )
 
-    def winner(attribute: str, eligible: str = "form IS NOT NULL") -> str:
+    def winner(ballot: str) -> Column:
         standing = "struct(form IS NOT NULL, votes, -first_key)"
-        return f"max_by(value, {standing}) FILTER (WHERE attribute = '{attribute}' AND {eligible})"
+        return F.expr(f"max_by(value, {standing}) FILTER (WHERE {ballot})")
 
+    # A nation without a region has no form, but is still better than no nation.
+    place = winner("attribute = 'place'")
     return tallies.groupBy(F.col("master_key").alias("key")).agg(
-        *(F.expr(f"({winner(name)})[0] AS {name}") for name in ("name", "address", "phone")),
-        F.expr(f"({winner('place', 'true')})[0] AS nation"),
-        F.expr(f"({winner('place', 'true')})[1] AS region"),
+        *(
+            winner(f"attribute = '{name}' AND form IS NOT NULL")[0].alias(name)
+            for name in ("name", "address", "phone")
+        ),
+        place[0].alias("nation"),
+        place[1].alias("region"),
         F.expr("sum(votes) FILTER (WHERE attribute = 'name') AS account_count"),
     )
 
@@ -145,6 +140,21 @@ def customer_golden_records(
     return golden
 
 
+def _namesakes(forms: DataFrame) -> DataFrame:
+    """Each account with every `name_key` that leads to another account's equal or similar name."""
+    named = forms.filter("name_form IS NOT NULL").select(
+        "node",
+        F.xxhash64("name_form").alias("whole_name"),
+        F.explode(typo_keys("name_form")).alias("name_key"),
+    )
+    # Most names resemble no other, and equal names need only their first key to meet.
+    joins_variants = "min(whole_name) < max(whole_name)"
+    joins_equals = "min(node) < max(node) AND name_key = min(whole_name)"
+    keys = named.groupBy("name_key").agg(F.expr(f"{joins_variants} OR {joins_equals} AS is_shared"))
+    shared = splittable(keys.filter("is_shared"))
+    return named.join(shared, "name_key", "left_semi").select("node", "name_key")
+
+
 def _with_master(accounts: DataFrame, roots: DataFrame) -> DataFrame:
     joined = accounts.join(roots, "node", "left")
     return joined.withColumn("master_key", F.coalesce("root", "node")).drop("root")

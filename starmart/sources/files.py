@@ -10,12 +10,13 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on a Hadoop-compatible file system; it need not exist yet."""
+    """A folder on a Hadoop-compatible file system, under its full `path`; it need not exist."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = path.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        given = self._hadoop_path(path)
+        self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path: str = self._fs.makeQualified(given).toString()
 
     def _entry(self, name: str) -> Any:
         return self._hadoop_path(f"{self.path}/{name}")

@@ -40,6 +40,11 @@ class Segment(NamedTuple):
     partition: int
     batch: int | None
 
+    @property
+    def write(self) -> str:
+        """The folder of the whole write that it is part of."""
+        return self.folder.partition("/")[0]
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -121,8 +126,9 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders of failed or superseded writes, safe to delete once nobody reads or writes."""
-        used = {segment.folder for segment in self.last_commit().segments}
-        partly_used = {folder.partition("/")[0] for folder in used} - used
+        segments = self.last_commit().segments
+        used = {segment.folder for segment in segments}
+        partly_used = {segment.write for segment in segments} - used
         written = set(Folder(self.spark, self.path).names("data-*")) - partly_used
         for folder in partly_used:
             partitions = Folder(self.spark, f"{self.path}/{folder}").names("*=*")

@@ -29,8 +29,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, target: str | None = None) -> None:
         apply_defaults(spark)
         self.spark = spark
-        self.location = (target or scratch_folder(spark, "warehouse")).rstrip("/")
-        self._root = Folder(spark, self.location)
+        self._root = Folder(spark, target or scratch_folder(spark, "warehouse"))
+        self.location = self._root.path
         self._runs = Folder(spark, f"{self.location}/_runs")
         self._run: int | None = None
 
@@ -116,13 +116,7 @@ class Warehouse:
         """If attached, point the catalog's view of a table at its present contents."""
         if not self.is_attached():
             return
-        namespace, spec = self.namespace, table.spec
-        folders = ",".join(segment.folder for segment in table.last_commit().segments)
-        if folders:
-            query = f"SELECT * FROM parquet.`{table.path}/{{{folders}}}`"
-        else:
-            nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in spec.columns.items())
-            query = f"SELECT {', '.join(nulls)} WHERE false"
+        namespace, spec, query = self.namespace, table.spec, _contents_as_sql(table)
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {namespace}.{spec.name} COMMENT {_sql_text(spec.description)}"
             f" TBLPROPERTIES (primary_key = {_sql_text(json.dumps(spec.primary_key))},"
@@ -136,6 +130,23 @@ def store(rows: DataFrame, spec: TableSpec, target: str | None = None) -> DataFr
         return warehouse.table(spec).overwrite(rows)
 
 
+def _contents_as_sql(table: Table) -> str:
+    commit, columns = table.last_commit(), table.spec.columns
+    if not commit.segments:
+        nulls = (f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in columns.items())
+        return f"SELECT {', '.join(nulls)} WHERE false"
+    writes = {segment.write for segment in commit.segments}
+    if len(writes) > 1:
+        folders = ",".join(segment.folder for segment in commit.segments)
+        return f"SELECT * FROM parquet.`{table.path}/{{{folders}}}`"
+    files = f"parquet.`{table.path}/{writes.pop()}`"
+    if commit.layout is None:
+        return f"SELECT * FROM {files}"
+    partition = commit.layout.name
+    live = ", ".join(str(segment.partition) for segment in commit.segments)
+    return f"SELECT * EXCEPT ({partition}) FROM {files} WHERE {partition} IN ({live})"
+
+
 def _sql_text(text: str) -> str:
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"

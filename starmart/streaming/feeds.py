@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starmart.session import concurrently
+from starmart.session import concurrently, is_local
 from starmart.sources.extracts import SCHEMAS, Sources
 from starmart.sources.files import Folder
 from starmart.sources.specs import ddl
@@ -36,7 +36,7 @@ def saving_progress(rows: DataFrame, warehouse: Warehouse, job: str) -> DataStre
 
 def drain(spark: SparkSession, writer: DataStreamWriter) -> None:
     """Process everything that has arrived, then stop."""
-    with _state_sized_to_cluster(spark):
+    with _state_sized_to_machine(spark):
         query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -45,12 +45,12 @@ def drain(spark: SparkSession, writer: DataStreamWriter) -> None:
 
 
 @contextmanager
-def _state_sized_to_cluster(spark: SparkSession) -> Iterator[None]:
-    """Unless the session says otherwise, give a new stream one state partition per core.
+def _state_sized_to_machine(spark: SparkSession) -> Iterator[None]:
+    """Unless a local session says otherwise, give a new stream one state partition per core.
 
     Spark cannot coalesce state partitions, and each costs several files in every batch.
     """
-    if spark.conf.get(SHUFFLE_PARTITIONS, None) is not None:
+    if not is_local(spark) or spark.conf.get(SHUFFLE_PARTITIONS, None) is not None:
         yield
         return
     spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)

@@ -50,13 +50,16 @@ def order_match_writer(
     days_after: int = 7,
     disorder: str = "1 day",
     hot_orders: Collection[int] = (),
+    spread_by: str = "_metadata.row_index",
 ) -> DataStreamWriter:
     """Pairs each line with the headers loaded from `days_before` to `days_after` it.
 
     A line without any is written once both streams have moved past its waiting period, when
-    Spark also forgets it. Rows may trail their stream by up to `disorder`. The lines of
-    `hot_orders` are spread over many state partitions; as saved state depends on that list, the
-    one given at the first start holds for good.
+    Spark also forgets it. Rows may trail their stream by up to `disorder`.
+
+    The lines of `hot_orders` go to many state partitions, chosen by `spread_by`. That expression
+    must repeat on a retry; the default, a line's place in its file, also parts exact copies. As
+    saved state depends on the hot orders, those given at the first start hold for good.
     """
     table = warehouse.table(MATCHED_LINES).create_if_absent()
     settings = Folder(warehouse.spark, table.path)
@@ -73,7 +76,7 @@ def order_match_writer(
         "l_extendedprice AS gross_sales",
         "loaded_at AS line_loaded_at",
         f"{EVENT_TIME} AS line_time",
-        f"pmod(xxhash64(l_linenumber, l_extendedprice, loaded_at), {salts('l_orderkey')}) AS salt",
+        f"pmod(xxhash64({spread_by}), {salts('l_orderkey')}) AS salt",
     )
     waiting_headers = headers.filter("o_orderkey IS NOT NULL").selectExpr(
         "o_orderkey",

@@ -45,4 +45,4 @@ def test_housekeeping_after_a_killed_run(spark, example, target, capsys):
 
     main(["unused", "--target", target])
     [superseded] = capsys.readouterr().out.splitlines()
-    assert superseded.startswith(f"{target}/parts_dim/data-1-")
+    assert superseded.startswith(f"file:{target}/parts_dim/data-1-")

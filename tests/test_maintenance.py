@@ -97,7 +97,9 @@ def test_a_stopped_incremental_refresh_is_finished_by_repeating_it(spark, messy,
     warehouse_incremental_refresh(spark, messy, target)
     sales_facts_merge(spark, messy, target)
     for spec in TABLES:
-        assert_matches_definition(warehouse.read(spec), f"{spec.name}_after_changes", messy)
+        view = spark.table(f"{warehouse.namespace}.{spec.name}")
+        assert_matches_definition(view, f"{spec.name}_after_changes", messy)
+        assert_rows(warehouse.read(spec), view)
 
 
 def test_a_backfill_rewrites_only_its_months(spark, messy, target):
