@@ -66,29 +66,32 @@ def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starmart", description="Run a warehouse job.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, job in jobs.items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(
-            name, help=description.splitlines()[0], description=description
-        )
-        for parameter in inspect.signature(job).parameters.values():
-            if parameter.annotation in OPTIONS:
-                is_required = parameter.default is parameter.empty
-                command.add_argument(
-                    f"--{parameter.name.replace('_', '-')}",
-                    required=is_required,
-                    default=argparse.SUPPRESS,
-                    help=None if is_required else f"default: {parameter.default}",
-                    **OPTIONS[parameter.annotation],
-                )
-        command.add_argument("--catalog", action="store_true", help="the source is a namespace")
-        command.add_argument("--tpch", action="store_true", help="the source has TPC-H's names")
-        command.add_argument("--output", help="write the result to this new Parquet folder")
+        text = inspect.getdoc(job)
+        _add_options(commands.add_parser(name, help=text.splitlines()[0], description=text), job)
     for name, method in (("release", Warehouse.release), ("unused", Warehouse.unused_folders)):
         command = commands.add_parser(name, help=inspect.getdoc(method))
         command.add_argument("--target", required=True)
     return parser
 
 
+def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
+    parameters = inspect.signature(job).parameters
+    for name, parameter in parameters.items():
+        if parameter.annotation in OPTIONS:
+            is_required = parameter.default is parameter.empty
+            command.add_argument(
+                f"--{name.replace('_', '-')}",
+                required=is_required,
+                default=argparse.SUPPRESS,
+                help=None if is_required else f"default: {parameter.default}",
+                **OPTIONS[parameter.annotation],
+            )
+    if parameters["source"].annotation != "str":
+        command.add_argument("--catalog", action="store_true", help="the source is a namespace")
+        command.add_argument("--tpch", action="store_true", help="the source has TPC-H's names")
+    command.add_argument("--output", help="write the result to this new Parquet folder")
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     jobs = find_jobs()
     options = vars(build_parser(jobs).parse_args(arguments))
@@ -107,9 +110,9 @@ def _run(
     spark: SparkSession,
     job: Job,
     source: Extracts,
-    catalog: bool,
-    tpch: bool,
     output: str | None,
+    catalog: bool = False,
+    tpch: bool = False,
     **parameters: object,
 ) -> None:
     if catalog or tpch:
