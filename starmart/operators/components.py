@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import splittable
-from starmart.session import materialize
+from starmart.session import materialize, ship_library
 
 BATCHES_PER_CONTRACTION = 200
 
@@ -53,24 +53,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return settled.unionByName(leaves)
 
 
+def star_edges(ends: np.ndarray) -> np.ndarray:
+    """For edges held as two rows of nodes, one edge from each node to the least it can reach."""
+    nodes, positions = np.unique(ends.ravel(), return_inverse=True)
+    left, right = positions.reshape(2, -1)
+    roots = np.arange(len(nodes))
+    while (left != right).any():
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        left, right = roots[left], roots[right]
+    return np.stack([nodes, nodes[roots]])[:, nodes[roots] != nodes]
+
+
 def _contract(edges: DataFrame) -> DataFrame:
     """Replace each bounded run of a task's edges by stars that connect the same nodes."""
 
     def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while run := list(islice(batches, BATCHES_PER_CONTRACTION)):
-            table = pa.Table.from_batches(run)
-            ends = np.concatenate([column.to_numpy() for column in table.columns])
-            nodes, positions = np.unique(ends, return_inverse=True)
-            left, right = positions.reshape(2, -1)
-            roots = np.arange(len(nodes))
-            while (left != right).any():
-                np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-                while (roots[roots] != roots).any():
-                    roots = roots[roots]
-                left, right = roots[left], roots[right]
-            moved = nodes[roots] != nodes
-            yield pa.record_batch([nodes[moved], nodes[roots][moved]], names=["node", "root"])
+            ends = np.stack([column.to_numpy() for column in pa.Table.from_batches(run).columns])
+            yield pa.record_batch(list(star_edges(ends)), names=["node", "root"])
 
+    ship_library(edges.sparkSession)
     return edges.mapInArrow(to_stars, "node bigint, root bigint")
 
 

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+import zipfile
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.sources.files import Folder
+
 T = TypeVar("T")
 
+LIBRARY_ARCHIVE = "starmart-library.zip"
+
 # Without this, Spark leaves a skewed join unsplit whenever the next step groups by the join key.
 SQL_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
@@ -27,11 +35,11 @@ STARTUP_SETTINGS = {
 
 
 def get_session(
-    app_name: str = "starmart", settings: Mapping[str, str] | None = None
+    app_name: str = "starmart", overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. Master and sizing come from `settings` or from spark-submit."""
+    """Start or join a session. Master and sizing come from `overrides` or from spark-submit."""
     builder = SparkSession.builder.appName(app_name)
-    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(overrides or {})}).getOrCreate()
     apply_defaults(spark)
     return spark
 
@@ -43,6 +51,22 @@ def apply_defaults(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change some of the session's settings for a while."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all executors are threads of this machine."""
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -67,6 +91,21 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let Python tasks import this package, also on executors where it is not installed."""
+    context = spark.sparkContext
+    if any(path.endswith(LIBRARY_ARCHIVE) for path in context.listFiles):
+        return
+    package = Path(__file__).parent
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.write(module, module.relative_to(package.parent))
+    folder = Folder(spark, scratch_folder(spark, "library"))
+    folder.create_file(LIBRARY_ARCHIVE, content.getvalue())
+    context.addPyFile(f"{folder.path}/{LIBRARY_ARCHIVE}")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

@@ -46,11 +46,14 @@ class Folder:
             stream.close()
 
     def create_json(self, name: str, value: Any) -> None:
+        self.create_file(name, json.dumps(value).encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Publish a new file whole, or raise `FileExistsError` if its name is taken."""
         draft = self._entry(f".{name}.{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(json.dumps(value).encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.holds(name) or not self._fs.rename(draft, self._entry(name)):

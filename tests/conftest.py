@@ -5,9 +5,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from starmart.session import get_session
+from starmart.session import get_session, settings
 from tests import samples
-from tests.support import settings
 
 # Tiny jobs spend most of their time on compiling, checksum files and plan descriptions.
 FOR_TINY_JOBS = {

@@ -14,9 +14,9 @@ from starmart.quality.quarantine import dropped_lines
 from starmart.reports.customers import top_customers_per_nation
 from starmart.reports.fulfillment import order_fulfillment_snapshot
 from starmart.reports.sales import sales_by_region
-from starmart.session import materialize, scratch_folder
+from starmart.session import materialize, scratch_folder, settings
 from starmart.sources.extracts import Sources
-from tests.support import data_folder, physical_plan, settings
+from tests.support import data_folder, physical_plan
 
 
 @pytest.fixture
