@@ -156,14 +156,18 @@ def _class_densities(
 ) -> Iterator[ClassDensity]:
     counts = moments[:, 0, 0]
     overall = _mean_and_covariance(moments.sum(axis=0))
-    fitted = [_mean_and_covariance(own) if own[0, 0] else overall for own in moments]
     priors = (counts + 1) / (counts.sum() + 2)
+    if not counts.all():
+        moments = np.stack([moments.sum(axis=0)] * 2)
+    fitted = list(map(_mean_and_covariance, moments))
     pooled = np.average([covariance for _, covariance in fitted], axis=0, weights=priors)
     diagonal = np.diag(overall[1].diagonal())
     floor = LEAST_VARIANCE * np.eye(len(STATISTICS))
-    for (mean, covariance), prior in zip(fitted, priors, strict=True):
+    for (mean, covariance), prior, count in zip(fitted, priors, moments[:, 0, 0], strict=True):
         blended = (1 - pooling) * covariance + pooling * pooled
-        yield ClassDensity.of(mean, (1 - shrinkage) * blended + shrinkage * diagonal + floor, prior)
+        # A class with few examples for its dimensions would be too sure of its own shape.
+        share = max(shrinkage, len(STATISTICS) / (count + len(STATISTICS)))
+        yield ClassDensity.of(mean, (1 - share) * blended + share * diagonal + floor, prior)
 
 
 def _mean_and_covariance(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -49,8 +49,9 @@ def score_documents(
     text that a task holds at once, and changes no result.
     """
     corpus = Corpus(docs, is_training=F.coalesce(is_training, F.lit(False)))
+    texts = corpus.rows.select(*KEY, "is_training", corpus.text.cast("binary").alias("text"))
     blocks = settle(
-        corpus.rows.select(*KEY, "is_training", corpus.text.cast("binary").alias("text")).mapInArrow(
+        texts.mapInArrow(
             partial(_normalized_blocks, block_bytes=block_bytes),
             "id bigint, tie bigint, is_training boolean, text binary, block bigint",
         )
@@ -62,15 +63,16 @@ def score_documents(
         )
     )
     used_words, used_grams = (usage.filter(F.col(name).isNotNull()) for name in ("word", "gram"))
-    words = settle(used_words.groupBy("word").agg(F.sum("count").alias("count")).filter("count > 0"))
-    grams = settle(used_grams.groupBy("gram").agg(F.sum("count").alias("count")))
+    summed = F.sum("count").alias("count")
+    words = settle(used_words.groupBy("word").agg(summed).filter("count > 0"))
+    grams = settle(used_grams.groupBy("gram").agg(summed))
     answers = settle(used_words.select("block", "word").join(words, "word")).unionByName(
         settle(used_grams.select("block", "gram").join(code_lengths(grams, depth), "gram")),
         allowMissingColumns=True,
     )
 
-    def score_block(texts: pa.Table, known: pa.Table) -> pa.Table:
-        return _score_block(texts, known, depth)
+    def score_block(block: pa.Table, known: pa.Table) -> pa.Table:
+        return _score_block(block, known, depth)
 
     scores = settle(
         blocks.groupBy("block")

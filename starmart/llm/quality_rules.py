@@ -43,6 +43,7 @@ VERDICT = pa.struct(
         "n_repeat_words": pa.int64(),
         "base_failed": pa.bool_(),
         "kept": pa.bool_(),
+        "band_failed": pa.bool_(),
         "reason": pa.string(),
         "compression_ratio": pa.float64(),
         "n_chunks": pa.int64(),
@@ -77,9 +78,9 @@ DEFAULT_RULES = QualityRules()
 def judge_quality(docs: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
     """Add the columns of `VERDICT`: the measures, `kept`, and the `reason` for a rejection.
 
-    `base_failed` marks too few words or too many in repeated windows; the compression bands judge
-    the rest. Null and empty texts have no words and fail. Each row is judged alone, without a
-    shuffle, so null ids and repeated rows make no difference.
+    `base_failed` marks too few words or too many in repeated windows, and `band_failed` a ratio
+    outside its band. Null and empty texts have no words and fail. Each row is judged alone,
+    without a shuffle, so null ids and repeated rows make no difference.
     """
     corpus = Corpus(docs)
     return corpus.restore_fields(corpus.rows, _verdict(corpus.text, rules))
@@ -130,6 +131,7 @@ def verdicts(texts: pa.Array, rules: QualityRules) -> pa.Array:
             repeated,
             any(base_faults.values()),
             reason is None,
+            any(band_faults.values()),
             reason,
             ratio,
             len(chunks),
