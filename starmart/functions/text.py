@@ -7,8 +7,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MIN_PHONE_DIGITS = 7
-# In shorter text, one differing character more likely means another word than a typo.
-MIN_TYPO_LENGTH = 8
 COMBINING_ACCENTS = "[\u0300-\u036f]"
 
 
@@ -46,7 +44,4 @@ def typo_keys(text: str) -> Column:
     """
     without = f"xxhash64(overlay({text} PLACING '' FROM at FOR 1))"
     variants = f"transform(sequence(1, length({text})), at -> {without})"
-    return F.expr(
-        f"array_union(array(xxhash64({text})),"
-        f" IF(length({text}) >= {MIN_TYPO_LENGTH}, {variants}, array()))"
-    )
+    return F.expr(f"array_union(array(xxhash64({text})), {variants})")

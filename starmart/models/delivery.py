@@ -20,9 +20,10 @@ from starmart.sources.warehouse import Warehouse
 MODEL_NAME = "delivery_days_model"
 
 # Only what is known when the order is placed.
-FEATURES = ("log_promised_days", "ship_mode", "priority", "region")
-# A promise further ahead than this is taken for a filler date, and no prediction goes further.
-HORIZON_DAYS = 365
+FEATURES = ("promise", "ship_mode", "priority", "region")
+# Promised durations are classed on a logarithmic scale, and each class learns its own effect. So
+# a filler date a century ahead is just one more class, and no prediction needs a limit.
+CLASSES_PER_DOUBLING = 6
 
 
 def train_delivery_model(facts: DataFrame, customers_dim: DataFrame) -> PipelineModel:
@@ -31,15 +32,14 @@ def train_delivery_model(facts: DataFrame, customers_dim: DataFrame) -> Pipeline
     It is fitted on a logarithmic scale, where the rare very late line has little pull.
     """
     examples = _with_features(facts, customers_dim).withColumn("label", F.log1p("actual_days"))
-    estimator = LinearRegression(weightCol="weight", regParam=1e-4, solver="normal")
-    return fit(examples, FEATURES, estimator, slots=2**10)
+    estimator = LinearRegression(weightCol="weight", regParam=1e-3, maxIter=40)
+    return fit(examples, FEATURES, estimator, slots=2**16)
 
 
 def predict_delivery(model: PipelineModel, facts: DataFrame, customers_dim: DataFrame) -> DataFrame:
     """The facts with their `predicted_days`, which are never negative."""
     predicted = model.transform(_with_features(facts, customers_dim))
-    days = f"least(greatest(expm1(prediction), 0), {HORIZON_DAYS})"
-    return predicted.selectExpr(*facts.columns, f"{days} AS predicted_days")
+    return predicted.selectExpr(*facts.columns, "greatest(expm1(prediction), 0) AS predicted_days")
 
 
 def delivery_days_model(
@@ -69,14 +69,14 @@ def delivery_days_model(
 
 def _with_features(facts: DataFrame, customers_dim: DataFrame) -> DataFrame:
     # A promise already reflects ship mode and priority, so they get other weights without one.
-    promise = f"promised_days BETWEEN 0 AND {HORIZON_DAYS}"
-    basis = f"IF({promise}, 'promised', 'open')"
+    basis = "IF(promised_days >= 0, 'promised', 'open')"
+    duration = f"round({CLASSES_PER_DOUBLING} * log2(1 + promised_days))"
     return (
         resolve(facts, lookup("customer_key", customers_dim, "region"))
         .withColumn("promised_days", days_between("order_date_key", "commit_date_key"))
         .selectExpr(
             "*",
-            f"IF({promise}, log1p(promised_days), 0) AS log_promised_days",
+            f"concat_ws(' ', {basis}, {duration}) AS promise",
             f"concat_ws(' ', {basis}, l_shipmode) AS ship_mode",
             f"concat_ws(' ', {basis}, o_orderpriority) AS priority",
         )

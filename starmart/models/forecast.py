@@ -18,11 +18,6 @@ from starmart.session import materialize
 TREND_MEMORY = 0.8
 SHARE_MEMORY = 0.5
 
-# Receipts trail orders, so the first months of a business fall short of its real level. They are
-# left out of a history that is long enough to spare them.
-RAMP_UP_YEARS = 0.2
-LONG_HISTORY_YEARS = 2
-
 # A history whose times vary less than this, in squared years, gets a damped slope.
 MIN_TIME_VARIANCE = 0.25
 
@@ -76,10 +71,9 @@ def _trend_and_season(months: DataFrame) -> DataFrame:
 
     A first trend gives the factors, and the final one is fitted to the sales without them.
     """
-    oldest = "max(IF(sales <> 0, age, NULL)) OVER ()"
-    ramp_up = f"IF({oldest} >= {LONG_HISTORY_YEARS}, {RAMP_UP_YEARS}, 0)"
-    counts = f"sales IS NOT NULL AND age <= {oldest} - {ramp_up}"
-    weighted = months.selectExpr("*", f"IF({counts}, pow({TREND_MEMORY}, age), NULL) AS weight")
+    in_business = "sales IS NOT NULL AND age <= max(IF(sales <> 0, age, NULL)) OVER ()"
+    weight = f"IF({in_business}, pow({TREND_MEMORY}, age), NULL)"
+    weighted = months.selectExpr("*", f"{weight} AS weight")
     same_month = "OVER (PARTITION BY month(month))"
     season = f"try_divide(sum(weight * sales) {same_month}, sum(weight * trend) {same_month})"
     seasonal = _with_trend(weighted, "sales").withColumn("season", F.expr(f"coalesce({season}, 1)"))

@@ -1,9 +1,8 @@
-"""Recommending parts from what similar customers ordered.
+"""Recommending parts from what customers of the same taste ordered.
 
-A customer's taste is summed up by their signature: the few parts that they order most, relative
-to how common those parts are. A part scores by the share of customers with the same signature
-parts who ordered it. Every purchase takes part, yet the work grows with the purchases rather
-than with pairs of customers or of parts.
+Customers are clustered on their whole purchase histories, and each cluster ranks all parts that
+its members bought. A customer's list is the top of that ranking without the parts they own. Every
+purchase takes part, yet the work grows with the purchases, not with pairs of customers or parts.
 """
 
 from __future__ import annotations
@@ -16,93 +15,106 @@ from starmart.functions.measures import count_rows
 from starmart.operators.frames import splittable
 from starmart.operators.ordered import scan, slice_in_order, top_per_group
 from starmart.plans.star import StarSource, attributable_facts, open_star
-from starmart.session import concurrently, materialize
+from starmart.session import materialize
 
-SIGNATURE_PARTS = 5
-# The model keeps this many associated parts per signature part and recommendation.
-ASSOCIATIONS_PER_SLOT = 4
-# Shares among few customers are pulled towards 0 as if this many more had not ordered the part.
+# The taste that all customers have as well, whose ranking fills lists that their own leaves short.
+EVERYONE = -1
+# A cluster's shares are pulled towards those of everyone, as if it had this many more members.
 SHRINKAGE = 10
 RANKS_PER_BLOCK = 1000
 
 PURCHASE = ["customer_key", "part_key"]
 
 
-def recommend(facts: DataFrame, top: int) -> DataFrame:
+def recommend(facts: DataFrame, top: int, sweeps: int = 2) -> DataFrame:
     """For each customer in `facts`, the `top` best parts among those that only others ordered.
 
-    Where associations do not fill the list, the most widely bought parts do, with a score of 0.
+    The score is the share of the customer's cluster that bought the part. Where those parts do
+    not fill the list, the most widely bought ones do, with a score of 0.
     """
     purchases = materialize(facts.groupBy(*PURCHASE).agg(count_rows().alias("lines")))
-    parts, customers = concurrently(
-        facts.sparkSession,
-        lambda: _by_popularity(purchases),
-        lambda: materialize(purchases.groupBy("customer_key").agg(count_rows().alias("owned"))),
-    )
-    scored = _associated_parts(purchases, parts, customers.count(), top * ASSOCIATIONS_PER_SLOT)
-    best = materialize(_best_unowned(scored.withColumn("rank", F.lit(0)), purchases, top))
+    everyone = purchases.select("customer_key").distinct().count()
+    parts = materialize(purchases.groupBy("part_key").agg((count_rows() / everyone).alias("reach")))
+    customers = _with_taste(purchases.join(parts, "part_key"), sweeps)
+    rankings = _rankings(purchases, customers, parts)
+
+    best = materialize(_best_unowned(_leading_parts(customers, rankings, top), purchases, top))
     short = customers.join(best.filter(f"position = {top}"), "customer_key", "left_anti")
-    spare = _popular_parts(short, parts, top).join(best, PURCHASE, "left_anti")
-    ranked = _best_unowned(best.drop("position").unionByName(spare), purchases, top)
+    spare = _leading_parts(short.withColumn("taste", F.lit(EVERYONE)), rankings, top)
+    candidates = best.drop("position").unionByName(spare.join(best, PURCHASE, "left_anti"))
+    ranked = _best_unowned(candidates, purchases, top)
     return ranked.select("customer_key", "position", "part_key", "score")
 
 
 def part_recommendations(
-    spark: SparkSession, source: StarSource, year: int = 1998, top: int = 10
+    spark: SparkSession, source: StarSource, year: int = 1998, top: int = 10, sweeps: int = 2
 ) -> DataFrame:
     """Recommend to each customer parts that they had not ordered before `year`."""
     facts = attributable_facts(open_star(spark, source))
-    return recommend(facts.filter(known("part_key") & (key_year("order_date_key") < year)), top)
+    earlier = facts.filter(known("part_key") & (key_year("order_date_key") < year))
+    return recommend(earlier, top, sweeps)
 
 
-def _by_popularity(purchases: DataFrame) -> DataFrame:
-    """Each part with its `buyers` and its `rank` by them."""
-    parts = purchases.groupBy("part_key").agg(count_rows().alias("buyers"))
-    order = ["descending", "part_key"]
-    sliced = slice_in_order(parts.selectExpr("*", "-buyers AS descending"), order)
-    return scan(sliced, [], order, running={"rank": "1"})
+def _with_taste(purchases: DataFrame, sweeps: int) -> DataFrame:
+    """Each customer's `taste`, a cluster label, and their number of `owned` parts.
 
-
-def _associated_parts(
-    purchases: DataFrame, parts: DataFrame, customer_count: int, kept: int
-) -> DataFrame:
-    """Each customer's `score` for the parts that go with their signature."""
-    telling = F.expr(f"lines * log1p({customer_count} / buyers)").desc()
-    signatures = top_per_group(
-        purchases.join(parts, "part_key"), ["customer_key"], [telling, "part_key"], SIGNATURE_PARTS
-    )
-    signatures = materialize(signatures.selectExpr("customer_key", "part_key AS signature"))
-    together = (
-        signatures.join(purchases, "customer_key")
-        .filter("part_key <> signature")
-        .groupBy("signature", "part_key")
-        .agg(count_rows().alias("both"))
-    )
-    associations = top_per_group(together, ["signature"], [F.desc("both"), "part_key"], kept).join(
-        signatures.groupBy("signature").agg(count_rows().alias("followers")), "signature"
-    )
-    return (
-        signatures.join(splittable(associations), "signature")
-        .groupBy(*PURCHASE)
-        .agg(F.expr(f"round(sum(`both` / (followers + {SHRINKAGE})), 9) AS score"))
+    Labels spread over the graph of purchases (Barber and Clark, 2009). Every part starts with its
+    own, and in each sweep parts and then customers take the label that their side favours. A
+    purchase weighs more the more often it was made, and the fewer others made it.
+    """
+    weight = "CAST(log1p(lines) * log1p(1 / reach) AS decimal(12,6)) AS weight"
+    edges = materialize(purchases.selectExpr(*PURCHASE, weight))
+    customers = _favoured(edges.withColumn("taste", F.col("part_key")), "customer_key")
+    for _ in range(sweeps):
+        parts = _favoured(edges.join(customers, "customer_key"), "part_key")
+        customers = _favoured(edges.join(parts, "part_key"), "customer_key")
+    owned = edges.groupBy("customer_key").agg(count_rows().alias("owned"))
+    return materialize(customers.join(owned, "customer_key"))
+
+
+def _favoured(edges: DataFrame, node: str) -> DataFrame:
+    """Per node, the `taste` whose weight on its edges most exceeds what chance would give it."""
+    votes = materialize(edges.groupBy(node, "taste").agg(F.sum("weight").alias("weight")))
+    sizes = votes.groupBy("taste").agg(F.sum("weight").cast("double").alias("size"))
+    degrees = votes.groupBy(node).agg(F.sum("weight").cast("double").alias("degree"))
+    by_chance = F.col("size") * F.col("degree") / votes.agg(F.sum("weight")).first()[0]
+    scored = votes.join(splittable(sizes), "taste").join(splittable(degrees), node)
+    best = F.max_by("taste", F.struct(F.col("weight") - by_chance, -F.col("taste")))
+    return materialize(scored.groupBy(node).agg(best.alias("taste")))
+
+
+def _rankings(purchases: DataFrame, customers: DataFrame, parts: DataFrame) -> DataFrame:
+    """Per `taste`, every part that was bought in it, with its `score` and `rank`."""
+    members = customers.groupBy("taste").agg(count_rows().alias("members"))
+    bought = purchases.join(customers, "customer_key").groupBy("taste", "part_key").count()
+    share = f"(count + {SHRINKAGE} * reach) / (members + {SHRINKAGE})"
+    scored = (
+        bought.join(parts, "part_key")
+        .join(splittable(members), "taste")
+        .selectExpr("taste", "part_key", f"{share} AS score", f"-{share} AS descending")
+        .union(parts.selectExpr(str(EVERYONE), "part_key", "0D", "-reach"))
     )
+    order = ["descending", "part_key"]
+    return scan(slice_in_order(scored, ["taste", *order]), ["taste"], order, running={"rank": "1"})
 
 
-def _popular_parts(customers: DataFrame, parts: DataFrame, top: int) -> DataFrame:
-    """For each customer, `top` more of the most popular parts than they own, so enough are new.
+def _leading_parts(customers: DataFrame, rankings: DataFrame, top: int) -> DataFrame:
+    """For each customer, `top` more parts of their ranking than they own, so enough are new.
 
     The ranks are listed in blocks, to spread a customer who owns most of the catalog over tasks.
     """
     blocks = customers.selectExpr(
         "customer_key",
+        "taste",
         f"owned + {top} AS last",
         f"explode(sequence(1, owned + {top}, {RANKS_PER_BLOCK})) AS first",
     )
     ranks = blocks.repartition("customer_key", "first").selectExpr(
         "customer_key",
+        "taste",
         f"explode(sequence(first, least(first + {RANKS_PER_BLOCK - 1}, last))) AS rank",
     )
-    return ranks.join(parts, "rank").selectExpr(*PURCHASE, "0D AS score", "rank")
+    return ranks.join(splittable(rankings), ["taste", "rank"]).select(*PURCHASE, "score", "rank")
 
 
 def _best_unowned(candidates: DataFrame, purchases: DataFrame, top: int) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starmart.models import delivery, returns
 from starmart.models.forecast import forecast_year, monthly_sales_forecast
 from starmart.models.linear import load_model
-from starmart.models.recommendations import part_recommendations
+from starmart.models.recommendations import part_recommendations, recommend
 from starmart.models.segments import cluster, customer_segments
 from starmart.plans.star import open_star
 from starmart.sources.warehouse import Warehouse
@@ -169,3 +169,13 @@ def test_recommendations_beat_the_most_popular_parts(spark):
 def test_lists_are_full_even_for_customers_who_own_most_parts(spark, messy, like_a_cluster):
     lengths = set(map(len, checked_recommendations(spark, messy).values()))
     assert 10 in lengths and min(lengths) < 10
+
+
+def test_a_customers_sixth_and_later_parts_shape_their_list(spark):
+    staples, garden, kitchen = [1, 2, 3, 4, 5] * 4, range(100, 110), range(200, 210)
+    baskets = {buyer: [*staples, *(kitchen if buyer % 2 else garden)] for buyer in range(20)}
+    baskets |= {50: [*staples, *garden[1:]], 51: [*staples, *kitchen[1:]]}
+    bought = [(buyer, part) for buyer, parts in baskets.items() for part in parts]
+    facts = spark.createDataFrame(bought, "customer_key bigint, part_key bigint")
+    lists = recommend(facts, top=1, tastes=2).filter("customer_key >= 50")
+    assert_rows(lists.select("customer_key", "part_key"), [(50, 100), (51, 200)])
