@@ -9,20 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import TOTAL, count_rows, total
-from starmart.operators.changes import split_by_arrival
 from starmart.operators.frames import splittable, union_all
 from starmart.plans.facts import FACT_HEADER, HAS_LINE_KEY, fact_rows
 from starmart.plans.model import SALES_FACTS
-from starmart.session import concurrently, scratch_table
+from starmart.session import concurrently, temporary_table
+from starmart.sources.arrivals import ArrivalLog
 from starmart.sources.extracts import LINE, Extracts, Sources
 from starmart.sources.specs import Layout, TableSpec
 from starmart.sources.tables import Batch
 from starmart.sources.warehouse import Warehouse
 
-LOADED_HEADERS = TableSpec("loaded_headers", FACT_HEADER)
+LOAD = {"load_number": "int"}
+LOADED_HEADERS = TableSpec("loaded_headers", FACT_HEADER | LOAD)
 # Each load adds the lines that found their first header in it, and all lines still waiting.
 LOADED_LINES = TableSpec(
-    "loaded_lines", LINE | {"is_waiting": "boolean"}, layout=Layout("waiting", "is_waiting")
+    "loaded_lines", LINE | LOAD | {"is_waiting": "boolean"}, layout=Layout("waiting", "is_waiting")
 )
 MATCHED, WAITING = [0], [1]
 
@@ -56,35 +57,37 @@ def append_load(warehouse: Warehouse, number: int, lines: DataFrame, headers: Da
         return
     if number > 1 and not log.has_taken(Batch(batch.writer, number - 1)):
         raise ValueError(f"load {number - 1} must finish before load {number}")
-    if facts.last_commit().segments and not facts.has_taken(Batch(batch.writer, 1)):
+    if facts.last_commit().folders and not facts.has_taken(Batch(batch.writer, 1)):
         raise ValueError(f"{facts.path} was not written by these loads")
 
-    seen_headers.append(headers.filter("o_orderkey IS NOT NULL"), batch)
-    carried = seen_lines.read(WAITING, [number - 1]).select(*LINE)
-    unmatched = lines.filter(HAS_LINE_KEY).select(*LINE).unionByName(carried)
+    def numbered(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("load_number", F.lit(number))
 
-    def append_facts() -> None:
-        new_facts = fact_rows(unmatched, seen_headers.read())
-        if number > 1:
-            earlier = _order_keys(seen_headers.read(batches=range(number)))
-            resent = seen_headers.read(batches=[number]).join(earlier, "o_orderkey", "left_semi")
-            matched = seen_lines.read(MATCHED, range(number))
-            new_facts = new_facts.unionByName(fact_rows(matched, scratch_table(resent)))
-        facts.append(new_facts, batch)
-
-    def append_lines() -> None:
-        orders = _order_keys(seen_headers.read())
-        found = unmatched.join(orders, F.expr("l_orderkey = o_orderkey"), "left")
-        seen_lines.append(found.selectExpr("*", "o_orderkey IS NULL AS is_waiting"), batch)
-
-    concurrently(warehouse.spark, append_facts, append_lines)
-    figures = _count_each(
-        lines_read=lines.select(),
-        headers_read=headers.select(),
-        facts_appended=facts.read(batches=[number]).select("net_sales"),
-        lines_waiting=seen_lines.read(WAITING, [number]).select(),
-    )
-    log.append(figures.withColumn("load_number", F.lit(number)), batch)
+    seen_headers.append(numbered(headers.filter("o_orderkey IS NOT NULL")), batch)
+    known_headers = seen_headers.read()
+    is_earlier = F.col("load_number") < number
+    carried = seen_lines.read(WAITING).filter(f"load_number = {number - 1}").select(*LINE)
+    unmatched = lines.filter(HAS_LINE_KEY).select(*LINE).unionByName(carried)
+    found = unmatched.join(_order_keys(known_headers), F.expr("l_orderkey = o_orderkey"), "left")
+    sorted_lines = numbered(found.selectExpr("*", "o_orderkey IS NULL AS is_waiting"))
+    earlier_orders = _order_keys(known_headers.filter(is_earlier))
+    resent = known_headers.filter(~is_earlier).join(earlier_orders, "o_orderkey", "left_semi")
+
+    with temporary_table(resent) as resent:
+        multiplied = fact_rows(seen_lines.read(MATCHED).filter(is_earlier), resent)
+        with temporary_table(fact_rows(unmatched, known_headers).union(multiplied)) as new_facts:
+            concurrently(
+                warehouse.spark,
+                lambda: facts.append(new_facts, batch),
+                lambda: seen_lines.append(sorted_lines, batch),
+            )
+            figures = _count_each(
+                lines_read=lines.select(),
+                headers_read=headers.select(),
+                facts_appended=new_facts.select("net_sales"),
+                lines_waiting=seen_lines.read(WAITING).filter(~is_earlier).select(),
+            )
+            log.append(numbered(figures), batch)
 
 
 def _order_keys(headers: DataFrame) -> DataFrame:
@@ -106,14 +109,14 @@ def sales_facts_append_loads(
     target: str | None = None,
     cutoffs: Sequence[date] = (date(1996, 1, 1), date(1998, 1, 1)),
 ) -> DataFrame:
-    """Fill the sales fact in loads cut by arrival time, and return the log of those loads."""
-    sources = Sources.at(spark, source)
-    loads = zip(
-        split_by_arrival(sources["src_lineitem"], cutoffs),
-        split_by_arrival(sources["src_orders"], cutoffs),
-        strict=True,
-    )
+    """Fill the sales fact in loads cut by arrival time, and return the log of those loads.
+
+    A later run adds loads for the rows that have arrived since. It refuses a new cutoff or new
+    rows inside the loads that are already recorded.
+    """
+    arrivals = Sources.at(spark, source).open("src_lineitem", "src_orders")
     with Warehouse(spark, target).run() as warehouse:
+        loads = ArrivalLog(warehouse, LOAD_LOG.name, arrivals).loads(cutoffs)
         for number, (lines, headers) in enumerate(loads, 1):
             append_load(warehouse, number, lines, headers)
     return warehouse.read(LOAD_LOG)

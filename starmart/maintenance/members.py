@@ -15,7 +15,7 @@ from starmart.operators.ordered import scan, slice_in_order
 from starmart.plans.dimensions import describe_customers, describe_parts
 from starmart.plans.model import CUSTOMERS_DIM, PARTS_DIM
 from starmart.plans.star import DerivedStar
-from starmart.session import concurrently, scratch_table
+from starmart.session import concurrently, temporary_table
 from starmart.sources.extracts import Extracts, Sources
 from starmart.sources.specs import Layout, TableSpec
 from starmart.sources.tables import Table
@@ -72,18 +72,18 @@ class MergedDimension:
         order = f"struct({', '.join(CHANGE_ORDER)})"
         buckets = self.ledger.partitions_of(changes.withColumnRenamed(source_key, "key"))
         decided = self.ledger.read(buckets).selectExpr("key", f"{order} AS decided")
-        deciding = scratch_table(
+        with temporary_table(
             last_changes(changes, [source_key])
             .join(decided.withColumnRenamed("key", source_key), source_key, "left")
             .filter(f"decided IS NULL OR {order} >= decided")
-        )
-        entries = deciding.withColumnRenamed(source_key, "key")
-        keys = entries.select("key")
-        concurrently(
-            changes.sparkSession,
-            lambda: self.members.merge(keys, self._describe(deciding.filter(IS_PRESENT))),
-            lambda: self.ledger.merge(keys, entries, buckets),
-        )
+        ) as deciding:
+            entries = deciding.withColumnRenamed(source_key, "key")
+            keys = entries.select("key")
+            concurrently(
+                changes.sparkSession,
+                lambda: self.members.merge(keys, self._describe(deciding.filter(IS_PRESENT))),
+                lambda: self.ledger.merge(keys, entries, buckets),
+            )
 
 
 def parts_dim_upsert(
@@ -149,10 +149,12 @@ def customers_dim_pending_members(
 
 
 def assign_surrogate_keys(key_map: Table, source_keys: DataFrame, load: int) -> None:
-    """Append the next free numbers, without gaps, for the source keys that the map lacks."""
-    stored = key_map.read()
-    unseen = source_keys.toDF("source_key").distinct().join(stored, "source_key", "left_anti")
-    order = ["source_key"]
+    """Append the next free numbers, without gaps, for the source keys that the map lacks.
+
+    `source_keys` has the non-null columns of the map's primary key, in that order.
+    """
+    stored, order = key_map.read(), list(key_map.spec.primary_key)
+    unseen = source_keys.toDF(*order).distinct().join(stored, order, "left_anti")
     numbered = scan(slice_in_order(unseen, order), [], order, running={"position": "1"})
     last_given = stored.selectExpr("coalesce(max(surrogate_key), 0)").scalar()
     key_map.append(

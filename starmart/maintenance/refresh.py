@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.maintenance.merged_changes import FACT_SOURCES, MergedChanges
 from starmart.operators.calendars import Calendar
 from starmart.operators.changes import apply_changes, count_differences, member_outcomes
 from starmart.operators.frames import union_all
@@ -37,6 +38,10 @@ def warehouse_refresh(
     warehouse = Warehouse(spark, target)
     before = build_if_absent(warehouse, sources, calendar)
     build_warehouse(warehouse, with_changes(sources), before.calendar)
+    with warehouse.run():
+        for extract in FACT_SOURCES:
+            merged = MergedChanges(warehouse, extract)
+            merged.record(merged.news(sources))
     return union_all(
         count_differences(before[spec.name], warehouse.read(spec)).selectExpr(
             f"'{spec.name}' AS table_name", "*"

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.keys import UNKNOWN_KEY, month_key, parent_period
+from starmart.maintenance.members import DEFAULT_BUCKETS
+from starmart.maintenance.merged_changes import FACT_SOURCES, MergedChanges
 from starmart.maintenance.refresh import with_changes
 from starmart.operators.calendars import Calendar
 from starmart.operators.changes import apply_changes
-from starmart.operators.frames import splittable
+from starmart.operators.frames import splittable, union_all
 from starmart.plans.dimensions import date_members
 from starmart.plans.facts import (
-    FACT_HEADER,
     daily_rows,
     fact_rows,
     monthly_rows,
@@ -29,41 +31,42 @@ from starmart.plans.model import (
     DEFAULT_CALENDAR,
     MONTHLY_SNAPSHOT,
     SALES_FACTS,
-    receipt_layout,
 )
 from starmart.plans.stages import build_dimensions, build_if_absent
 from starmart.plans.star import DerivedStar
 from starmart.session import concurrently, materialize, scratch_table
-from starmart.sources.extracts import CHANGE, HEADER_KEY, LINE, LINE_KEY, Extracts, Sources
+from starmart.sources.extracts import Extracts, Sources
 from starmart.sources.tables import Table
 from starmart.sources.warehouse import Warehouse
 
 MONTH = "receipt_month_key"
-MONTHLY_BY_MONTH = replace(MONTHLY_SNAPSHOT, layout=receipt_layout(MONTH, "month"))
 
 
 @dataclass(frozen=True)
 class Revision:
-    """The orders that some changes touch, and all facts that those orders have afterwards."""
+    """Changes that the fact does not show yet, their orders, and those orders' facts afterwards."""
 
+    news: dict[MergedChanges, DataFrame]
     orders: DataFrame
     facts: DataFrame
 
     @classmethod
-    def of(cls, sources: Sources) -> Revision:
-        """Derive anew the facts of just those orders that the line and header feeds name."""
-        lines, headers, line_changes, header_changes = sources.open(
-            "src_lineitem", "src_orders", "cdc_lineitem", "cdc_orders"
-        )
-        named = line_changes.select("l_orderkey").union(header_changes.select("o_orderkey"))
-        orders = splittable(named.toDF("order_num").distinct())
-        lines = lines.join(orders, F.expr("l_orderkey = order_num"), "left_semi")
-        headers = headers.join(orders, F.expr("o_orderkey = order_num"), "left_semi")
-        facts = fact_rows(
-            apply_changes(lines.select(*LINE), line_changes.select(*CHANGE, *LINE), LINE_KEY),
-            apply_changes(headers.select(*FACT_HEADER), header_changes, HEADER_KEY),
-        )
-        return cls(orders, materialize(facts))
+    def of(cls, warehouse: Warehouse, sources: Sources, buckets: int) -> Revision:
+        """Derive anew the orders with new changes, from the extracts and all changes so far."""
+        records = [MergedChanges(warehouse, extract, buckets) for extract in FACT_SOURCES]
+        found = concurrently(warehouse.spark, *(partial(one.news, sources) for one in records))
+        news = dict(zip(records, found, strict=True))
+        named = (rows.selectExpr(f"{one.key[0]} AS order_num") for one, rows in news.items())
+        orders = splittable(union_all(named).distinct())
+
+        def current(extract: str, record: MergedChanges) -> DataFrame:
+            is_touched = F.col(record.key[0]) == F.col("order_num")
+            rows = sources[extract].join(orders, is_touched, "left_semi")
+            changes = record.stored(orders).join(orders, is_touched, "left_semi")
+            columns = FACT_SOURCES[extract]
+            return apply_changes(rows.select(*columns), changes.union(news[record]), record.key)
+
+        return cls(news, orders, materialize(fact_rows(*map(current, FACT_SOURCES, records))))
 
     def affected(self, facts: DataFrame) -> DataFrame:
         """The touched orders' facts, both as they are in `facts` and as they become."""
@@ -74,31 +77,35 @@ class Revision:
         return facts.join(self.orders, "order_num", "left_anti").unionByName(self.facts)
 
 
-def apply_revision(warehouse: Warehouse, revision: Revision, calendar: Calendar) -> None:
+def apply_revision(warehouse: Warehouse, revision: Revision, calendar: Calendar) -> DataFrame:
     """Merge a revision into the stored fact, and into whichever snapshots are stored beside it.
 
-    Only partitions that hold a touched row are rewritten. The fact goes last: until then, it
-    still shows a repeated run which groups the touched orders have left. A stored `date_dim`
-    takes precedence over `calendar`.
+    Only partitions that hold a touched row are rewritten. The fact goes after the snapshots: until
+    then, it still shows a repeated run which groups the touched orders have left. A stored
+    `date_dim` takes precedence over `calendar`. Returns the touched daily groups.
     """
     facts, daily, monthly, days = map(
         warehouse.table, (SALES_FACTS, DAILY_SNAPSHOT, MONTHLY_SNAPSHOT, DATE_DIM)
     )
-    groups = _touched_groups(revision.affected(facts.read()))
+    groups = scratch_table(touched_groups(revision.affected(facts.read())))
     partitions = facts.partitions_of(groups)
     if daily.exists():
         date_dim = days.read() if days.exists() else date_members(warehouse.spark, calendar)
         _restate_days(daily, groups, revision.applied_to(facts.read(partitions)), date_dim)
         if monthly.exists():
-            _restate_months(monthly, groups, daily.read(daily.partitions_of(groups)))
+            restate_months(monthly, groups, daily)
     facts.merge(revision.orders, revision.facts, partitions)
+    concurrently(
+        warehouse.spark, *(partial(merged.record, rows) for merged, rows in revision.news.items())
+    )
+    return groups
 
 
-def _touched_groups(affected: DataFrame) -> DataFrame:
+def touched_groups(affected: DataFrame) -> DataFrame:
     """The daily groups of some facts, and each of their days' unknown group, its zero row."""
     members = f"stack(2, customer_key, part_key, {UNKNOWN_KEY}L, {UNKNOWN_KEY}L)"
     groups = affected.selectExpr("receipt_date_key", f"{members} AS (customer_key, part_key)")
-    return scratch_table(groups.distinct())
+    return groups.distinct()
 
 
 def _restate_days(daily: Table, groups: DataFrame, facts: DataFrame, date_dim: DataFrame) -> None:
@@ -107,11 +114,14 @@ def _restate_days(daily: Table, groups: DataFrame, facts: DataFrame, date_dim: D
     daily.merge(groups, sum_per_day(entries.join(groups, groups.columns, "left_semi")))
 
 
-def _restate_months(monthly: Table, day_groups: DataFrame, daily: DataFrame) -> None:
+def restate_months(monthly: Table, day_groups: DataFrame, daily: Table) -> None:
+    """Sum the monthly groups above some daily groups again from the daily snapshot."""
     month = parent_period("receipt_date_key")
     groups = day_groups.withColumn(MONTH, month).drop("receipt_date_key").distinct()
-    days = daily.withColumn(MONTH, month).join(groups, groups.columns, "left_semi")
-    monthly.merge(groups, monthly_rows(days))
+    days = f"IF({MONTH} < 0, array({MONTH}), sequence({MONTH} * 100 + 1, {MONTH} * 100 + 31))"
+    all_days = groups.select(MONTH).distinct().selectExpr(f"explode({days}) AS receipt_date_key")
+    stored = daily.read(daily.partitions_of(all_days)).withColumn(MONTH, month)
+    monthly.merge(groups, monthly_rows(stored.join(groups, groups.columns, "left_semi")))
 
 
 def sales_facts_merge(
@@ -119,12 +129,19 @@ def sales_facts_merge(
     source: Extracts,
     target: str | None = None,
     calendar: Calendar = DEFAULT_CALENDAR,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """Merge late lines, corrections, returns and cancellations into the stored sales fact."""
+    """Merge late lines, corrections, returns and cancellations into the stored sales fact.
+
+    The feeds may hold only what is new since the last merge. Merged changes are remembered, in
+    `buckets` rewritable parts, so a repeated or outdated change does nothing.
+    """
     sources = Sources.at(spark, source)
     with Warehouse(spark, target).run() as warehouse:
         _, revision = concurrently(
-            spark, lambda: _stored_facts(warehouse, sources), lambda: Revision.of(sources)
+            spark,
+            lambda: _stored_facts(warehouse, sources),
+            lambda: Revision.of(warehouse, sources, buckets),
         )
         apply_revision(warehouse, revision, calendar)
     return warehouse.read(SALES_FACTS)
@@ -135,6 +152,7 @@ def daily_snapshot_incremental(
     source: Extracts,
     target: str | None = None,
     calendar: Calendar = DEFAULT_CALENDAR,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Bring the stored daily snapshot, and the fact behind it, up to date with the feeds.
 
@@ -148,13 +166,17 @@ def daily_snapshot_incremental(
             return daily_rows(_stored_facts(warehouse, sources), date_members(spark, calendar))
 
         before, revision = concurrently(
-            spark, lambda: daily.create_if_absent(first_rows).read(), lambda: Revision.of(sources)
+            spark,
+            lambda: daily.create_if_absent(first_rows).read(),
+            lambda: Revision.of(warehouse, sources, buckets),
         )
         _stored_facts(warehouse, sources)
-        apply_revision(warehouse, revision, calendar)
-    columns = list(DAILY_SNAPSHOT.columns)
-    compared = daily.read().join(before.withColumn("was_stored", F.lit(True)), columns, "left")
-    return compared.selectExpr(*columns, "was_stored IS NULL AS is_restated")
+        groups = apply_revision(warehouse, revision, calendar)
+    after, grain = daily.read(), groups.columns
+    old, new = (rows.join(groups, grain, "left_semi") for rows in (before, after))
+    restated = new.join(old, new.columns, "left_anti").selectExpr(*grain, "true AS is_restated")
+    flagged = after.join(restated, grain, "left").fillna(False, "is_restated")
+    return flagged.select(*after.columns, "is_restated")
 
 
 def warehouse_incremental_refresh(
@@ -162,6 +184,7 @@ def warehouse_incremental_refresh(
     source: Extracts,
     target: str | None = None,
     calendar: Calendar = DEFAULT_CALENDAR,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Apply all change feeds to the seven tables without rebuilding the three large ones.
 
@@ -169,11 +192,13 @@ def warehouse_incremental_refresh(
     """
     sources = Sources.at(spark, source)
     warehouse = Warehouse(spark, target)
-    stored, revision = concurrently(
-        spark, lambda: build_if_absent(warehouse, sources, calendar), lambda: Revision.of(sources)
-    )
+    stored = build_if_absent(warehouse, sources, calendar)
     with warehouse.run():
-        build_dimensions(warehouse, with_changes(sources), stored.calendar)
+        _, revision = concurrently(
+            spark,
+            lambda: build_dimensions(warehouse, with_changes(sources), stored.calendar),
+            lambda: Revision.of(warehouse, sources, buckets),
+        )
         apply_revision(warehouse, revision, stored.calendar)
     return table_summary(warehouse).drop("written_in_run")
 
@@ -194,7 +219,7 @@ def monthly_snapshot_backfill(
     days = date_members(spark, calendar).filter(month_key("date").between(first_month, last_month))
     restated = monthly_rows(on_calendar(snapshot_entries(facts), days))
     with Warehouse(spark, target).run() as warehouse:
-        monthly = warehouse.table(MONTHLY_BY_MONTH)
+        monthly = warehouse.table(MONTHLY_SNAPSHOT)
         monthly.create_if_absent(lambda: DerivedStar(sources, calendar).monthly_sales_snapshot)
         monthly.merge(days.select(month_key("date").alias(MONTH)).distinct(), restated)
     return monthly.read()

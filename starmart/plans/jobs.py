@@ -201,6 +201,8 @@ def daily_sales_snapshot(
 ) -> DataFrame:
     """Store sales per receipt day, customer and part, with a zero row for each empty day."""
     star = open_star(spark, source, calendar)
+    if isinstance(star, DerivedStar):
+        return store(star.daily_sales_snapshot, DAILY_SNAPSHOT, target)
     return store(daily_rows(star.sales_facts, star.date_dim), DAILY_SNAPSHOT, target)
 
 
@@ -212,14 +214,15 @@ def monthly_sales_snapshot(
 ) -> DataFrame:
     """Store sales per receipt month, customer and part, rolled up from the days."""
     star = open_star(spark, source, calendar)
-    return store(monthly_rows(star.daily_sales), MONTHLY_SNAPSHOT, target)
+    return store(monthly_rows(star.daily_sales_snapshot), MONTHLY_SNAPSHOT, target)
 
 
 def yearly_sales_snapshot(
     spark: SparkSession, source: StarSource, target: str | None = None
 ) -> DataFrame:
     """Store sales per receipt year, customer and part, rolled up from the months."""
-    return store(yearly_rows(open_star(spark, source).monthly_sales), YEARLY_SNAPSHOT, target)
+    months = open_star(spark, source).monthly_sales_snapshot
+    return store(yearly_rows(months), YEARLY_SNAPSHOT, target)
 
 
 def sales_facts_conformed(spark: SparkSession, source: str) -> DataFrame:

@@ -117,16 +117,18 @@ SNAPSHOT_MEASURES = (
     "net_sales",
 )
 
-PERIOD_DIGITS = {"year": 4, "month": 6}
+PERIOD_DIGITS = {"year": 4, "month": 6, "day": 8}
 KEY_DIGITS = {"receipt_year_key": 4, "receipt_month_key": 6, "receipt_date_key": 8}
 
 
 def receipt_layout(key: str, period: str) -> Layout:
-    """One partition per receipt `year` or `month`, taken from the leading digits of `key`."""
+    """One partition per receipt `year`, `month` or `day`, but none finer than `key` itself."""
     if period not in PERIOD_DIGITS:
-        raise ValueError(f"facts are partitioned by year or by month, not by {period}")
-    divisor = 10 ** (KEY_DIGITS[key] - PERIOD_DIGITS[period])
-    return Layout(f"receipt_{period}", f"{key} div {divisor}", clustered=period == "month")
+        raise ValueError(f"facts are partitioned by year, month or day, not by {period}")
+    digits = min(PERIOD_DIGITS[period], KEY_DIGITS[key])
+    name = next(name for name, own in PERIOD_DIGITS.items() if own == digits)
+    divisor = 10 ** (KEY_DIGITS[key] - digits)
+    return Layout(f"receipt_{name}", f"{key} div {divisor}", clustered=name != "year")
 
 
 SALES_FACTS = TableSpec(
@@ -149,7 +151,7 @@ SALES_FACTS = TableSpec(
     required=("order_num", "line_item_num"),
     primary_key=("order_num", "line_item_num"),
     foreign_keys=MEMBER_KEYS | dict.fromkeys(DATE_ROLES, DATE_DIM.name),
-    layout=receipt_layout("receipt_date_key", "year"),
+    layout=receipt_layout("receipt_date_key", "month"),
 )
 
 
@@ -172,7 +174,7 @@ def _snapshot(
         required=tuple(columns),
         primary_key=(period, *MEMBERS),
         foreign_keys=MEMBER_KEYS | ({period: calendar_dim.name} if calendar_dim else {}),
-        layout=receipt_layout(period, "year"),
+        layout=receipt_layout(period, "month"),
         sort_by=(period, *MEMBERS),
     )
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starmart.functions.catalog import register_sql_functions
 from starmart.functions.keys import key_year, known
@@ -52,8 +51,8 @@ def build_dimensions(warehouse: Warehouse, sources: Sources, calendar: Calendar)
 def build_facts(warehouse: Warehouse, sources: Sources, partition_by: str | None = None) -> None:
     """Replace the fact, then each snapshot from its stored upstream table.
 
-    `partition_by` is `year` or `month`; by default the tables stay as they are, and new ones go
-    by year. Months cost a shuffle per table here, and make later merges rewrite far less.
+    `partition_by` is `year`, `month` or `day`; by default the tables stay as they are, and new ones
+    go by month. Years save a shuffle per table here, but make later merges rewrite far more.
     Raises `MissingTableError` before writing anything if `date_dim` is not stored.
     """
 
@@ -107,14 +106,15 @@ def build_if_absent(warehouse: Warehouse, sources: Sources, calendar: Calendar)
 def extend_calendar(warehouse: Warehouse, calendar: Calendar) -> Calendar:
     """Widen both calendars, by whole years, to all stored receipts, and rebuild the snapshots.
 
-    Returns the new calendar. A filler date can add a century of nearly empty years, so all added
-    years share one partition.
+    Returns the new calendar. A filler date can add a century of empty years. These share one
+    partition until an extension finds sales in them; all other years are partitioned as usual.
     """
     spark = warehouse.spark
     facts = warehouse.read(SALES_FACTS)
-    year = key_year("receipt_date_key")
-    received = facts.filter(known("receipt_date_key")).agg(F.min(year), F.max(year)).first()
-    years = [calendar.start.year, calendar.end.year, *filter(None, received)]
+    received = facts.filter(known("receipt_date_key")).select(key_year("receipt_date_key"))
+    years = [*range(calendar.start.year, calendar.end.year + 1)]
+    years += [year for (year,) in received.distinct().collect()]
+    busy_years = ", ".join(map(str, sorted(set(years))))
     if warehouse.table(DATE_DIM).exists():
         stored = Calendar.spanning(warehouse.read(DATE_DIM))
         years += [stored.start.year, stored.end.year]
@@ -123,13 +123,12 @@ def extend_calendar(warehouse: Warehouse, calendar: Calendar) -> Calendar:
         (DATE_DIM, date_members(spark, widened)), (MONTH_DIM, month_members(spark, widened))
     )
 
-    def write(spec: TableSpec, old_periods: str, rows: DataFrame) -> DataFrame:
-        table = warehouse.table(spec)
-        layout = table.last_commit().layout
-        return table.overwrite(rows, layout._replace(value=f"IF({old_periods}, {layout.value}, 0)"))
+    def write(spec: TableSpec, rows: DataFrame) -> DataFrame:
+        table, key = warehouse.table(spec), spec.primary_key[0]
+        usual = receipt_layout(key, table.last_commit().layout.name.removeprefix("receipt_"))
+        is_busy = f"{receipt_layout(key, 'year').value} IN ({busy_years})"
+        return table.overwrite(rows, usual._replace(value=f"IF({is_busy}, {usual.value}, 0)"))
 
-    old_days = f"receipt_date_key BETWEEN {calendar.first_key} AND {calendar.last_key}"
-    old_months = f"receipt_month_key BETWEEN {calendar.first_month} AND {calendar.last_month}"
-    daily = write(DAILY_SNAPSHOT, old_days, daily_rows(facts, date_dim))
-    write(MONTHLY_SNAPSHOT, old_months, monthly_rows(daily))
+    daily = write(DAILY_SNAPSHOT, daily_rows(facts, date_dim))
+    write(MONTHLY_SNAPSHOT, monthly_rows(daily))
     return widened

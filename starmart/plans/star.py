@@ -10,15 +10,17 @@ from starmart.functions.keys import known, parent_period
 from starmart.operators.calendars import Calendar
 from starmart.plans import dimensions, facts
 from starmart.plans.model import DATE_DIM, DEFAULT_CALENDAR, TABLES
+from starmart.session import scratch_table
 from starmart.sources.extracts import Extracts, Sources
 from starmart.sources.warehouse import Warehouse
 
 
 class DerivedStar:
-    """The seven tables as queries over the source extracts; nothing is stored.
+    """The seven tables as queries over the source extracts, which join lines and orders once.
 
-    `daily_sales` and `monthly_sales` have the columns and the sums of the two snapshots but may
-    hold several rows per key. A report that sums them anyway saves a shuffle of all facts.
+    `daily_sales` and `monthly_sales` have the columns and the sums of the two snapshots, but may
+    hold several rows per key and lack the zero rows. A report that sums them anyway saves a
+    shuffle of all facts.
     """
 
     def __init__(self, sources: Sources, calendar: Calendar = DEFAULT_CALENDAR) -> None:
@@ -51,7 +53,8 @@ class DerivedStar:
 
     @cached_property
     def daily_sales(self) -> DataFrame:
-        return facts.on_calendar(facts.snapshot_entries(self.sales_facts), self.date_dim)
+        is_covered = self.calendar.holds("receipt_date_key") | ~known("receipt_date_key")
+        return facts.snapshot_entries(self.sales_facts).filter(is_covered)
 
     @cached_property
     def monthly_sales(self) -> DataFrame:
@@ -60,11 +63,21 @@ class DerivedStar:
 
     @cached_property
     def daily_sales_snapshot(self) -> DataFrame:
-        return facts.daily_rows(self.sales_facts, self.date_dim)
+        # Filling the calendar reads the sums twice.
+        sums = scratch_table(facts.sum_per_day(self.daily_sales))
+        return facts.on_calendar(sums, self.date_dim).select(sums.columns)
 
     @cached_property
     def monthly_sales_snapshot(self) -> DataFrame:
-        return facts.monthly_rows(self.daily_sales)
+        return facts.monthly_rows(self.daily_sales_snapshot)
+
+
+class StagedStar(DerivedStar):
+    """A derived star for jobs that read the fact as well as its snapshots: it is stored first."""
+
+    @cached_property
+    def sales_facts(self) -> DataFrame:
+        return scratch_table(DerivedStar(self.sources).sales_facts)
 
 
 class StoredStar:
@@ -93,7 +106,10 @@ StarSource = Star | Extracts
 
 
 def open_star(
-    spark: SparkSession, source: StarSource, calendar: Calendar = DEFAULT_CALENDAR
+    spark: SparkSession,
+    source: StarSource,
+    calendar: Calendar = DEFAULT_CALENDAR,
+    derive: type[DerivedStar] = DerivedStar,
 ) -> Star:
     """The star stored in a warehouse folder, or else the one that extracts and `calendar` give."""
     if isinstance(source, Star):
@@ -102,7 +118,7 @@ def open_star(
         warehouse = Warehouse(spark, source)
         if warehouse.table(DATE_DIM).exists():
             return StoredStar(warehouse)
-    return DerivedStar(Sources.at(spark, source), calendar)
+    return derive(Sources.at(spark, source), calendar)
 
 
 def attributable_facts(star: Star) -> DataFrame:

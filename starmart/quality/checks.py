@@ -12,14 +12,14 @@ from starmart.functions.measures import total
 from starmart.operators.constraints import key_usage, null_counts, repeated_keys
 from starmart.operators.frames import union_all
 from starmart.plans.model import FACT_TABLES, SALES_FACTS, TABLES
-from starmart.plans.star import Star, StarSource, open_star
+from starmart.plans.star import StagedStar, Star, StarSource, open_star
 from starmart.session import concurrently
 from starmart.sources.specs import TableSpec
 
 
 def check_not_null(spark: SparkSession, source: StarSource) -> DataFrame:
     """Count the nulls in every column of the seven tables; a required column passes with none."""
-    star = open_star(spark, source)
+    star = open_star(spark, source, derive=StagedStar)
 
     def check(spec: TableSpec) -> DataFrame:
         return null_counts(star[spec.name]).select(
@@ -36,7 +36,7 @@ def check_not_null(spark: SparkSession, source: StarSource) -> DataFrame:
 
 def check_primary_keys(spark: SparkSession, source: StarSource) -> DataFrame:
     """List each primary key value that repeats; `distinct_rows` is 1 for exact copies."""
-    star = open_star(spark, source)
+    star = open_star(spark, source, derive=StagedStar)
 
     def check(spec: TableSpec, rows: DataFrame) -> DataFrame:
         key = (f"CAST({name} AS BIGINT) AS key_{n}" for n, name in enumerate(spec.primary_key, 1))
@@ -51,7 +51,7 @@ def check_primary_keys(spark: SparkSession, source: StarSource) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, source: StarSource) -> DataFrame:
     """List each key in the fact and its snapshots that the referenced dimension lacks."""
-    star = open_star(spark, source)
+    star = open_star(spark, source, derive=StagedStar)
 
     def check(spec: TableSpec) -> DataFrame:
         missing = key_usage(star[spec.name], _referenced(star, spec)).filter("NOT is_member")

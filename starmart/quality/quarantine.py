@@ -30,6 +30,9 @@ DROPPED_FACTS = TableSpec("facts_outside_calendar", {**SALES_FACTS.columns, **RE
 CLEAN_FACTS = replace(SALES_FACTS, name="clean_sales_facts")
 SUSPECT_FACTS = TableSpec("suspect_sales_facts", {**SALES_FACTS.columns, "broken_rules": "string"})
 
+DEDUPLICATED_FACTS = replace(
+    SALES_FACTS, name="deduplicated_sales_facts", description="One row per order and line number"
+)
 COPIES = {"copies": "bigint"}
 SUPERSEDED_HEADERS = TableSpec("superseded_headers", SCHEMAS["src_orders"] | COPIES)
 SUPERSEDED_LINES = TableSpec("superseded_lines", SCHEMAS["src_lineitem"] | COPIES)
@@ -154,7 +157,7 @@ def sales_facts_deduplicated(
     )
     with Warehouse(spark, target).run() as warehouse:
         facts, _, _ = warehouse.overwrite_all(
-            (SALES_FACTS, fact_rows(lines, headers)),
+            (DEDUPLICATED_FACTS, fact_rows(lines, headers)),
             (SUPERSEDED_LINES, old_lines),
             (SUPERSEDED_HEADERS, old_headers),
         )

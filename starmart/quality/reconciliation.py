@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.keys import known, month_key, or_unknown, parent_period
 from starmart.functions.measures import TOTAL, count_rows, net_sales, total, totals
 from starmart.operators.frames import splittable, union_all
-from starmart.plans.star import DerivedStar, Star, open_star
+from starmart.plans.star import StagedStar, Star, open_star
 from starmart.sources.extracts import Extracts, Sources
 
 LAYER_FIGURES = (
@@ -49,10 +49,12 @@ def reconcile_layers(lines: DataFrame, headers: DataFrame, star: Star) -> DataFr
             total("gross_sales", where="is_outside").alias("outside_calendar_gross"),
         )
     )
-    in_daily = star.daily_sales.groupBy(parent_period("receipt_date_key").alias(month)).agg(
-        total("gross_sales").alias("daily_gross")
+    in_daily = star.daily_sales_snapshot.groupBy(
+        parent_period("receipt_date_key").alias(month)
+    ).agg(total("gross_sales").alias("daily_gross"))
+    in_monthly = star.monthly_sales_snapshot.groupBy(month).agg(
+        total("gross_sales").alias("monthly_gross")
     )
-    in_monthly = star.monthly_sales.groupBy(month).agg(total("gross_sales").alias("monthly_gross"))
     layers = union_all([in_source, in_fact, in_daily, in_monthly])
     return layers.groupBy(month).agg(*totals(*LAYER_FIGURES))
 
@@ -62,7 +64,7 @@ def layer_reconciliation(
 ) -> DataFrame:
     """Reconcile the extracts with the warehouse at `target`, or with the one they would give."""
     sources = Sources.at(spark, source)
-    star = open_star(spark, target) if target else DerivedStar(sources)
+    star = open_star(spark, target) if target else StagedStar(sources)
     return reconcile_layers(sources["src_lineitem"], sources["src_orders"], star)
 
 

@@ -3,35 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmart.functions.keys import UNKNOWN_KEY
-from starmart.functions.measures import MONEY
+from starmart.functions.keys import or_unknown
 from starmart.operators.star import date_role, lookup, resolve
 from starmart.plans.model import SALES_MEASURES
 from starmart.plans.star import StarSource, open_star
-from starmart.sources.specs import Layout, TableSpec
-from starmart.sources.warehouse import store
+from starmart.sources.warehouse import Warehouse
 
+EXPORT_NAME = "sales_wide"
+LABELS = ("customer_name", "nation", "region", "part_name", "brand")
 DATES = ("order_date", "commit_date", "ship_date", "receipt_date")
 
-SALES_WIDE = TableSpec(
-    name="sales_wide",
-    description="Each sales fact with its customer, part and dates spelled out",
-    columns={
-        "order_num": "bigint",
-        "line_item_num": "int",
-        **dict.fromkeys(["customer_name", "nation", "region", "part_name", "brand"], "string"),
-        **dict.fromkeys(DATES, "date"),
-        **dict.fromkeys(SALES_MEASURES, MONEY),
-    },
-    layout=Layout("receipt_year", f"coalesce(year(receipt_date), {UNKNOWN_KEY})"),
-)
-
 
 def sales_wide_export(
     spark: SparkSession, source: StarSource, target: str | None = None
 ) -> DataFrame:
-    """Export every fact with its dimensions resolved, in one folder per receipt year."""
+    """Export every fact with its dimensions resolved, in one folder per receipt year.
+
+    `<target>/sales_wide` is a plain Parquet folder that holds the latest export and nothing else.
+    """
     star = open_star(spark, source)
     wide = resolve(
         star.sales_facts,
@@ -39,5 +30,7 @@ def sales_wide_export(
         lookup("part_key", star.parts_dim, "brand", part_name="name"),
         *(date_role(f"{role}_key", star.date_dim, **{role: "date"}) for role in DATES),
     )
-    by_year = SALES_WIDE.layout
-    return store(wide, SALES_WIDE, target).selectExpr("*", f"{by_year.value} AS {by_year.name}")
+    year = or_unknown(F.year("receipt_date")).alias("receipt_year")
+    rows = wide.select("order_num", "line_item_num", *LABELS, *DATES, *SALES_MEASURES, year)
+    with Warehouse(spark, target).run() as warehouse:
+        return warehouse.export(rows, EXPORT_NAME, "receipt_year")

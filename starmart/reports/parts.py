@@ -40,7 +40,7 @@ def return_rates(spark: SparkSession, source: StarSource) -> DataFrame:
     """The share of units and of gross sales that came back, per part type and receipt quarter."""
     star = open_star(spark, source)
     quarters = star_query(
-        star.monthly_sales.filter(known("receipt_month_key")),
+        star.monthly_sales_snapshot.filter(known("receipt_month_key")),
         [
             date_role("receipt_month_key", star.month_dim, year="year", quarter="quarter"),
             lookup("part_key", star.parts_dim, "type"),

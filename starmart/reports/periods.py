@@ -62,7 +62,7 @@ def sales_year_over_year(spark: SparkSession, source: StarSource) -> DataFrame:
     star = open_star(spark, source)
     this_year = Window.partitionBy("region", F.year("month")).orderBy("month")
     all_years = Window.partitionBy("region").orderBy("month")
-    months = monthly_series(star.monthly_sales, star.customers_dim, star.calendar).select(
+    months = monthly_series(star.monthly_sales_snapshot, star.customers_dim, star.calendar).select(
         "region",
         month_key("month").alias("month_key"),
         "net_sales",

@@ -113,9 +113,7 @@ def sales_by_calendar_month(spark: SparkSession, source: StarSource) -> DataFram
 
 def _beside_calendar(calendar_dim: DataFrame, snapshot: DataFrame, period: str) -> DataFrame:
     sums = snapshot.groupBy(F.col(period).alias("key")).agg(*totals(*SALES_MEASURES))
-    return sums.join(F.broadcast(calendar_dim), "key").select(
-        *calendar_dim.columns, *SALES_MEASURES
-    )
+    return calendar_dim.join(F.broadcast(sums), "key", "left").fillna(0, list(SALES_MEASURES))
 
 
 def gross_to_net_bridge(spark: SparkSession, source: StarSource) -> DataFrame:

@@ -21,8 +21,12 @@ T = TypeVar("T")
 
 LIBRARY_ARCHIVE = "starmart-library.zip"
 
-# Without this, Spark leaves a skewed join unsplit whenever the next step groups by the join key.
-SQL_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+SQL_DEFAULTS = {
+    # Without this, Spark leaves a skewed join unsplit if the next step groups by the join key.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Listing ten years of monthly folders directly is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+}
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -118,7 +122,21 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     Spark knows the size of a Parquet table ahead of a join. If that is small, it broadcasts the
     table and never shuffles the other side.
     """
-    path = scratch_folder(rows.sparkSession, "table")
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """A `scratch_table` that is deleted again on leaving, for steps that repeat without end."""
+    folder = Folder(rows.sparkSession, shared_folder(rows.sparkSession))
+    name = f"temporary-{uuid.uuid4().hex}"
+    try:
+        yield _write_and_read(rows, f"{folder.path}/{name}")
+    finally:
+        folder.delete(name)
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

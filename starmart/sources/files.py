@@ -32,6 +32,11 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._entry(""))
 
+    def delete(self, name: str) -> None:
+        """Delete one entry with all that it holds. Only for entries that the caller has made."""
+        if not self._fs.delete(self._entry(name), True) and self.holds(name):
+            raise OSError(f"cannot delete {self.path}/{name}")
+
     def move(self, name: str, destination: Folder) -> None:
         """Move one entry, under the same name, into another folder of the same file system."""
         destination.create()

@@ -1,9 +1,8 @@
-"""Parquet tables that readers see either before or after a write, never during it.
+"""Parquet tables that switch to new contents in one step and take each batch once.
 
 Overwriting a Parquet folder deletes the old rows first, so a failed job would leave nothing to
 read. Here Spark writes to a new folder instead, and a numbered commit file then lists the
-folders that make up the table. Folders that drop out of that list stay where they are, for
-readers still at work; `Table.unused_folders` names them.
+folders that make up the table.
 """
 
 from __future__ import annotations
@@ -33,34 +32,26 @@ class Batch(NamedTuple):
     number: int
 
 
-class Segment(NamedTuple):
-    """A folder of Parquet files, with the partition it belongs to and the batch that wrote it."""
-
-    folder: str
-    partition: int
-    batch: int | None
-
-    @property
-    def write(self) -> str:
-        """The folder of the whole write that it is part of."""
-        return self.folder.partition("/")[0]
-
-
 @dataclass(frozen=True)
 class Commit:
-    """One finished state of a table."""
+    """One finished state of a table.
+
+    `folders` maps each folder of Parquet files to its partition, and `origin` is the number of
+    the commit that last replaced all rows.
+    """
 
     number: int = 0
+    origin: int = 1
     run: int | None = None
     layout: Layout | None = None
-    segments: list[Segment] = field(default_factory=list)
+    folders: dict[str, int] = field(default_factory=dict)
     last_batches: dict[str, int] = field(default_factory=dict)
     primary_key: list[str] = field(default_factory=list)
     foreign_keys: dict[str, str] = field(default_factory=dict)
 
 
 class Table:
-    """A table stored at `path`. Commits note the writing `run` and end by calling `on_commit`.
+    """A table stored at `path`. Commits note the writing `run`, then report their new folders.
 
     A new table gets its spec's layout. A stored layout stays until `overwrite` is given another.
     """
@@ -71,7 +62,7 @@ class Table:
         path: str,
         spec: TableSpec,
         run: int | None = None,
-        on_commit: Callable[[Table], None] | None = None,
+        on_commit: Callable[[Table, Collection[str]], None] | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
@@ -83,17 +74,13 @@ class Table:
     def exists(self) -> bool:
         return self._commits.holds("1.json")
 
-    def last_commit(self) -> Commit:
-        """The table's present state; number 0 stands for a table never written."""
-        number = self._commits.last_number(".json")
-        if not number:
+    def last_commit(self, back: int = 0) -> Commit:
+        """The present state, or the one `back` commits ago; number 0 is a table never written."""
+        number = self._commits.last_number(".json") - back
+        if number < 1:
             return Commit(layout=self.spec.layout)
         commit = Commit(**self._commits.read_json(f"{number}.json"))
-        return replace(
-            commit,
-            layout=commit.layout and Layout(*commit.layout),
-            segments=[Segment(*segment) for segment in commit.segments],
-        )
+        return replace(commit, layout=commit.layout and Layout(*commit.layout))
 
     def has_taken(self, batch: Batch | None) -> bool:
         """Whether this batch, or a later one of its writer, is already in the table."""
@@ -101,21 +88,15 @@ class Table:
             return False
         return batch.number <= self.last_commit().last_batches.get(batch.writer, -1)
 
-    def read(
-        self, partitions: Collection[int] | None = None, batches: Collection[int] | None = None
-    ) -> DataFrame:
-        """The present rows, or only those of some partitions or appended batches.
-
-        Later writes do not change what the returned frame holds.
-        """
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The present rows, or those of some partitions; later writes do not change the frame."""
         commit = self.last_commit()
         if not commit.number:
             raise MissingTableError(f"{self.spec.name} is not stored at {self.path}")
         folders = [
-            f"{self.path}/{segment.folder}"
-            for segment in commit.segments
-            if (partitions is None or segment.partition in partitions)
-            and (batches is None or segment.batch in batches)
+            f"{self.path}/{folder}"
+            for folder, partition in commit.folders.items()
+            if partitions is None or partition in partitions
         ]
         return self.spark.read.schema(ddl(self.spec.columns)).parquet(*folders)
 
@@ -124,29 +105,16 @@ class Table:
         partition = _partition_number(self.last_commit().layout)
         return [row[0] for row in rows.selectExpr(partition).distinct().collect()]
 
-    def unused_folders(self) -> list[str]:
-        """Folders of failed or superseded writes, safe to delete once nobody reads or writes."""
-        segments = self.last_commit().segments
-        used = {segment.folder for segment in segments}
-        partly_used = {segment.write for segment in segments} - used
-        written = set(Folder(self.spark, self.path).names("data-*")) - partly_used
-        for folder in partly_used:
-            partitions = Folder(self.spark, f"{self.path}/{folder}").names("*=*")
-            written.update(f"{folder}/{name}" for name in partitions)
-        return [f"{self.path}/{folder}" for folder in sorted(written - used)]
-
     def create_if_absent(self, first_rows: Callable[[], DataFrame] | None = None) -> Table:
         """Unless the table is stored already, start it with `first_rows`, or else empty."""
         if not self.exists():
-            base = self.last_commit()
-            self._commit(base, self._write(first_rows(), base, None) if first_rows else [], None)
+            self._commit(self.last_commit(), first_rows() if first_rows else None)
         return self
 
     def overwrite(self, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
         """Replace all contents, and the layout if one is given; returns the rows as read back."""
         last = self.last_commit()
-        base = Commit(last.number, layout=layout or last.layout)
-        self._commit(base, self._write(rows, base, None), None)
+        self._commit(Commit(last.number, last.number + 1, layout=layout or last.layout), rows)
         return self.read()
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
@@ -159,11 +127,11 @@ class Table:
         """Drop some partitions and add `rows`, in one step. Other partitions are not rewritten."""
         if self.has_taken(batch):
             return
-        base = self.last_commit()
-        kept = [segment for segment in base.segments if segment.partition not in partitions]
-        if not kept:
-            base = replace(base, layout=base.layout or self.spec.layout)
-        self._commit(base, kept + self._write(rows, base, batch), batch)
+        last = self.last_commit()
+        kept = {folder: at for folder, at in last.folders.items() if at not in partitions}
+        layout = last.layout if kept else last.layout or self.spec.layout
+        taken = last.last_batches | dict([batch] if batch else [])
+        self._commit(replace(last, folders=kept, layout=layout, last_batches=taken), rows)
 
     def merge(
         self,
@@ -186,20 +154,19 @@ class Table:
 
     def compact(self, most_folders: int = 32) -> None:
         """Rewrite each partition that appends have scattered over more than `most_folders`."""
-        folders = Counter(segment.partition for segment in self.last_commit().segments)
+        folders = Counter(self.last_commit().folders.values())
         scattered = [partition for partition, count in folders.items() if count > most_folders]
         if scattered:
             self.overwrite_partitions(self.read(scattered), scattered)
 
-    def _write(self, rows: DataFrame, base: Commit, batch: Batch | None) -> list[Segment]:
+    def _write(self, rows: DataFrame, base: Commit) -> dict[str, int]:
         folder = f"data-{base.number + 1}-{uuid.uuid4().hex[:8]}"
         path = f"{self.path}/{folder}"
-        number = batch.number if batch else None
         rows = enforce_required(conform(rows, self.spec.columns), self.spec)
         if base.layout is None:
             ordered = rows.sortWithinPartitions(*self.spec.sort_by) if self.spec.sort_by else rows
             ordered.write.parquet(path)
-            return [Segment(folder, 0, number)]
+            return {folder: 0}
         partition = base.layout.name
         rows = rows.withColumn(partition, F.expr(_partition_number(base.layout)))
         if base.layout.clustered:
@@ -207,24 +174,23 @@ class Table:
             rows = rows.hint("rebalance", partition)
         ordered = rows.sortWithinPartitions(partition, *self.spec.sort_by)
         ordered.write.partitionBy(partition).parquet(path)
-        return [
-            Segment(f"{folder}/{name}", int(name.partition("=")[2]), number)
-            for name in Folder(self.spark, path).names(f"{partition}=*")
-        ]
-
-    def _commit(self, base: Commit, segments: list[Segment], batch: Batch | None) -> None:
-        commit = Commit(
+        names = Folder(self.spark, path).names(f"{partition}=*")
+        return {f"{folder}/{name}": int(name.partition("=")[2]) for name in names}
+
+    def _commit(self, base: Commit, rows: DataFrame | None) -> None:
+        """Publish the state `base` with `rows` added to it."""
+        written = {} if rows is None else self._write(rows, base)
+        commit = replace(
+            base,
             number=base.number + 1,
             run=self._run,
-            layout=base.layout,
-            segments=segments,
-            last_batches=base.last_batches | dict([batch] if batch else []),
+            folders=base.folders | written,
             primary_key=list(self.spec.primary_key),
             foreign_keys=dict(self.spec.foreign_keys),
         )
         self._commits.create_json(f"{commit.number}.json", asdict(commit))
         if self._on_commit:
-            self._on_commit(self)
+            self._on_commit(self, written)
 
 
 def _partition_number(layout: Layout | None) -> str:

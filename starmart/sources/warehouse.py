@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-from collections.abc import Iterator
+import uuid
+from collections import defaultdict
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from functools import partial
 
@@ -14,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.session import apply_defaults, concurrently, scratch_folder
 from starmart.sources.files import Folder
 from starmart.sources.specs import TableSpec
-from starmart.sources.tables import Table
+from starmart.sources.tables import MissingTableError, Table
 
 NAMESPACE_FILE = "_namespace.json"
+SPARE_EXPORTS = "_exports"
 
 
 class TargetBusyError(RuntimeError):
@@ -33,9 +36,18 @@ class Warehouse:
         self.location = self._root.path
         self._runs = Folder(spark, f"{self.location}/_runs")
         self._run: int | None = None
+        self._written: dict[str, set[str]] = defaultdict(set)
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, f"{self.location}/{spec.name}", spec, self._run, self.expose)
+        return Table(self.spark, f"{self.location}/{spec.name}", spec, self._run, self._committed)
+
+    def _committed(self, table: Table, folders: Collection[str]) -> None:
+        self._written[table.spec.name].update(folders)
+        self.expose(table)
+
+    def names(self) -> list[str]:
+        """The names of the tables, exports and models in the target."""
+        return self._root.names("[^_]*")
 
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
@@ -45,10 +57,52 @@ class Warehouse:
         writes = [partial(self.table(spec).overwrite, rows) for spec, rows in tables]
         return concurrently(self.spark, *writes)
 
+    def export(self, rows: DataFrame, name: str, partition: str) -> DataFrame:
+        """Publish rows as a plain partitioned Parquet folder for other tools, and read them back.
+
+        The folder appears whole. An earlier export is moved aside, not deleted.
+        """
+        spare = f"{self.location}/{SPARE_EXPORTS}/{name}-{uuid.uuid4().hex[:8]}"
+        draft = Folder(self.spark, f"{spare}/draft")
+        rows.write.partitionBy(partition).parquet(f"{draft.path}/{name}")
+        if self._root.holds(name):
+            self._root.move(name, Folder(self.spark, f"{spare}/replaced"))
+        draft.move(name, self._root)
+        return self.spark.read.schema(rows.schema).parquet(f"{self.location}/{name}")
+
     def unused_folders(self) -> list[str]:
         """The folders of failed or superseded writes, which may be deleted while no job runs."""
-        tables = (self.table(TableSpec(name, {})) for name in self._root.names("[^_]*"))
-        return [folder for table in tables for folder in table.unused_folders()]
+        exports = Folder(self.spark, f"{self.location}/{SPARE_EXPORTS}")
+        filled = (name for name in exports.names() if exports.names(f"{name}/*/*"))
+        unused = [f"{exports.path}/{name}" for name in filled]
+        for table in (self.table(TableSpec(name, {})) for name in self.names()):
+            used = set(table.last_commit().folders)
+            partly_used = {_write_of(folder) for folder in used} - used
+            written = set(Folder(self.spark, table.path).names("data-*")) - partly_used
+            for write in partly_used:
+                partitions = Folder(self.spark, f"{table.path}/{write}").names("*=*")
+                written.update(f"{write}/{name}" for name in partitions)
+            unused += [f"{table.path}/{folder}" for folder in sorted(written - used)]
+        return unused
+
+    def discard_superseded(self, earlier_states: int = 2) -> None:
+        """Delete the folders that this object wrote and that their tables have since dropped.
+
+        Those of the last `earlier_states` stay for readers still at work. Folders that other jobs
+        wrote are never deleted; `unused_folders` lists them.
+        """
+        for name, written in self._written.items():
+            table = self.table(TableSpec(name, {}))
+            states = map(table.last_commit, range(earlier_states + 1))
+            needed = {folder for state in states for folder in state.folders}
+            needed_writes = set(map(_write_of, needed))
+            dropped = {
+                folder if _write_of(folder) in needed_writes else _write_of(folder)
+                for folder in written - needed
+            }
+            for folder in dropped:
+                self._root.delete(f"{name}/{folder}")
+            written &= needed
 
     @contextmanager
     def run(self) -> Iterator[Warehouse]:
@@ -113,15 +167,29 @@ class Warehouse:
         return name
 
     def expose(self, table: Table) -> None:
-        """If attached, point the catalog's view of a table at its present contents."""
+        """If attached, point the catalog's views of a table at its present contents.
+
+        A partitioned table has a second view, `<name>_partitioned`, like `read_partitioned`.
+        """
         if not self.is_attached():
             return
-        namespace, spec, query = self.namespace, table.spec, _contents_as_sql(table)
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {namespace}.{spec.name} COMMENT {_sql_text(spec.description)}"
-            f" TBLPROPERTIES (primary_key = {_sql_text(json.dumps(spec.primary_key))},"
-            f" foreign_keys = {_sql_text(json.dumps(dict(spec.foreign_keys)))}) AS {query}"
-        )
+        namespace, spec = self.namespace, table.spec
+        views = {spec.name: _contents_as_sql(table, with_partition=False)}
+        if table.last_commit().layout:
+            views[f"{spec.name}_partitioned"] = _contents_as_sql(table, with_partition=True)
+        for name, query in views.items():
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW {namespace}.{name} COMMENT {_sql_text(spec.description)}"
+                f" TBLPROPERTIES (primary_key = {_sql_text(json.dumps(spec.primary_key))},"
+                f" foreign_keys = {_sql_text(json.dumps(dict(spec.foreign_keys)))}) AS {query}"
+            )
+
+    def read_partitioned(self, spec: TableSpec) -> DataFrame:
+        """A table with its partition column, on which a filter skips whole folders."""
+        table = self.table(spec)
+        if not table.exists():
+            raise MissingTableError(f"{spec.name} is not stored at {table.path}")
+        return self.spark.sql(_contents_as_sql(table, with_partition=True))
 
 
 def store(rows: DataFrame, spec: TableSpec, target: str | None = None) -> DataFrame:
@@ -130,21 +198,27 @@ def store(rows: DataFrame, spec: TableSpec, target: str | None = None) -> DataFr
         return warehouse.table(spec).overwrite(rows)
 
 
-def _contents_as_sql(table: Table) -> str:
+def _write_of(folder: str) -> str:
+    """The folder of the whole write that a partition's folder is part of."""
+    return folder.partition("/")[0]
+
+
+def _contents_as_sql(table: Table, with_partition: bool) -> str:
     commit, columns = table.last_commit(), table.spec.columns
-    if not commit.segments:
-        nulls = (f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in columns.items())
+    partition = commit.layout.name if with_partition and commit.layout else None
+    if not commit.folders:
+        typed = {**columns, partition: "int"} if partition else columns
+        nulls = (f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in typed.items())
         return f"SELECT {', '.join(nulls)} WHERE false"
-    writes = {segment.write for segment in commit.segments}
-    if len(writes) > 1:
-        folders = ",".join(segment.folder for segment in commit.segments)
-        return f"SELECT * FROM parquet.`{table.path}/{{{folders}}}`"
-    files = f"parquet.`{table.path}/{writes.pop()}`"
-    if commit.layout is None:
-        return f"SELECT * FROM {files}"
-    partition = commit.layout.name
-    live = ", ".join(str(segment.partition) for segment in commit.segments)
-    return f"SELECT * EXCEPT ({partition}) FROM {files} WHERE {partition} IN ({live})"
+    if partition is None:
+        return f"SELECT * FROM parquet.`{table.path}/{{{','.join(commit.folders)}}}`"
+    live = defaultdict(list)
+    for folder, number in commit.folders.items():
+        live[_write_of(folder)].append(str(number))
+    return " UNION ALL ".join(
+        f"SELECT * FROM parquet.`{table.path}/{write}` WHERE {partition} IN ({', '.join(numbers)})"
+        for write, numbers in live.items()
+    )
 
 
 def _sql_text(text: str) -> str:

@@ -1,6 +1,7 @@
 """Keeping tables current with Structured Streaming.
 
 Each `..._writer` function takes streams and returns a `DataStreamWriter` that saves its progress
-in the target; the caller chooses the trigger and starts it. Each `stream_...` job replays a
-stored extract through such a writer.
+in the target; the caller chooses the trigger and starts it. Each `stream_...` job runs such a
+writer until it has caught up. With an `inbox`, it takes the files that have arrived under
+`<inbox>/<source table>`. Without one, it backfills the extract's rows that it has not yet seen.
 """

@@ -8,11 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from starmart.maintenance.history import (
-    CUSTOMERS_HISTORY,
-    TRACKED_CUSTOMER_COLUMNS,
-    customer_versions,
-)
+from starmart.maintenance.history import CUSTOMER_STATES, CUSTOMERS_HISTORY, customer_versions
 from starmart.maintenance.members import DEFAULT_BUCKETS, MergedDimension
 from starmart.operators.frames import splittable
 from starmart.operators.history import as_first_states
@@ -20,21 +16,11 @@ from starmart.plans.dimensions import describe_customers
 from starmart.plans.model import CUSTOMERS_DIM
 from starmart.plans.star import DerivedStar
 from starmart.session import concurrently
-from starmart.sources.extracts import SCHEMAS, Extracts, Sources
-from starmart.sources.specs import Layout, TableSpec
+from starmart.sources.extracts import Extracts, Sources
+from starmart.sources.specs import Layout
 from starmart.sources.tables import Batch
 from starmart.sources.warehouse import Warehouse
-from starmart.streaming.feeds import DEFAULT_DELIVERIES, Replay, saving_progress
-
-# A change that altered nothing leaves no trace in the history, yet matters once an earlier one
-# arrives. So every state is kept.
-CUSTOMER_STATES = TableSpec(
-    "customer_states",
-    {
-        name: SCHEMAS["cdc_customer"][name]
-        for name in ("c_custkey", "op", "changed_at", "change_id", *TRACKED_CUSTOMER_COLUMNS)
-    },
-)
+from starmart.streaming.feeds import DEFAULT_SLICES, Feeds, saving_progress
 
 
 def customers_dim_writer(
@@ -46,8 +32,12 @@ def customers_dim_writer(
     )
     dimension = MergedDimension(warehouse, CUSTOMERS_DIM, describe, buckets)
     dimension.members.create_if_absent(lambda: DerivedStar(sources).customers_dim)
-    writer = saving_progress(changes, warehouse, CUSTOMERS_DIM.name)
-    return writer.foreachBatch(lambda batch, _number: dimension.merge(batch, "c_custkey"))
+
+    def merge(batch: DataFrame, _number: int) -> None:
+        dimension.merge(batch, "c_custkey")
+        warehouse.discard_superseded()
+
+    return saving_progress(changes, warehouse, CUSTOMERS_DIM.name).foreachBatch(merge)
 
 
 def customers_history_writer(
@@ -76,6 +66,7 @@ def customers_history_writer(
             lambda: states.append(batch, Batch(CUSTOMERS_HISTORY.name, number)),
             lambda: history.merge(customers.toDF("key"), revised),
         )
+        warehouse.discard_superseded()
 
     tracked = changes.select(*CUSTOMER_STATES.columns)
     return saving_progress(tracked, warehouse, CUSTOMERS_HISTORY.name).foreachBatch(splice)
@@ -85,14 +76,15 @@ def stream_customers_dim(
     spark: SparkSession,
     source: Extracts,
     target: str | None = None,
-    deliveries: int = DEFAULT_DELIVERIES,
+    inbox: str | None = None,
+    slices: int = DEFAULT_SLICES,
 ) -> DataFrame:
-    """Replay the customer feed as a stream into the type 1 dimension, and return it."""
+    """Stream the customer feed into the type 1 dimension, and return it."""
     sources = Sources.at(spark, source)
     with Warehouse(spark, target).run() as warehouse:
-        replay = Replay(warehouse, CUSTOMERS_DIM.name, sources, ["cdc_customer"])
-        changes = replay.stream("cdc_customer")
-        replay.through(customers_dim_writer(warehouse, changes, sources), deliveries)
+        feeds = Feeds(warehouse, CUSTOMERS_DIM.name, inbox, "cdc_customer")
+        writer = customers_dim_writer(warehouse, *feeds.streams(), sources)
+        feeds.catch_up(writer, sources, slices)
     return warehouse.read(CUSTOMERS_DIM)
 
 
@@ -100,12 +92,13 @@ def stream_customers_history(
     spark: SparkSession,
     source: Extracts,
     target: str | None = None,
-    deliveries: int = DEFAULT_DELIVERIES,
+    inbox: str | None = None,
+    slices: int = DEFAULT_SLICES,
 ) -> DataFrame:
-    """Replay the customer feed as a stream into the type 2 dimension, and return it."""
+    """Stream the customer feed into the type 2 dimension, and return it."""
     sources = Sources.at(spark, source)
     with Warehouse(spark, target).run() as warehouse:
-        replay = Replay(warehouse, CUSTOMERS_HISTORY.name, sources, ["cdc_customer"])
-        changes = replay.stream("cdc_customer")
-        replay.through(customers_history_writer(warehouse, changes, sources), deliveries)
+        feeds = Feeds(warehouse, CUSTOMERS_HISTORY.name, inbox, "cdc_customer")
+        writer = customers_history_writer(warehouse, *feeds.streams(), sources)
+        feeds.catch_up(writer, sources, slices)
     return warehouse.read(CUSTOMERS_HISTORY)

@@ -1,4 +1,4 @@
-"""The sales fact and the daily snapshot, fed by a stream of order lines.
+"""The sales fact and its snapshots, fed by a stream of order lines.
 
 There is no watermark: a line counts on its own days however late it arrives. Tables take each
 batch number once, so a batch that Spark repeats after a failure adds nothing.
@@ -10,30 +10,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from starmart.functions.keys import UNKNOWN_KEY
+from starmart.maintenance.restatement import restate_months, touched_groups
 from starmart.operators.calendars import Calendar
 from starmart.operators.snapshots import zero_rows
 from starmart.plans.dimensions import date_members
-from starmart.plans.facts import fact_rows, snapshot_entries, sum_per_day
+from starmart.plans.facts import fact_rows, monthly_rows, snapshot_entries, sum_per_day
 from starmart.plans.model import (
     DAILY_SNAPSHOT,
     DEFAULT_CALENDAR,
     MEMBERS,
+    MONTHLY_SNAPSHOT,
     SALES_FACTS,
     SNAPSHOT_MEASURES,
+    receipt_layout,
 )
-from starmart.session import concurrently, scratch_table
+from starmart.session import temporary_table
 from starmart.sources.extracts import Extracts, Sources
 from starmart.sources.specs import TableSpec
 from starmart.sources.tables import Batch
 from starmart.sources.warehouse import Warehouse
-from starmart.streaming.feeds import DEFAULT_DELIVERIES, Replay, saving_progress
+from starmart.streaming.feeds import DEFAULT_SLICES, Feeds, saving_progress
 
 FACTS_JOB = "sales_facts"
 SNAPSHOT_JOB = "daily_snapshot"
 DAY = "receipt_date_key"
 
-# Real sales can sum to a row that looks like a zero row, so the days that have any are recorded.
-DAYS_WITH_SALES = TableSpec("days_with_sales", {DAY: "bigint"})
+LOOKS_EMPTY = " AND ".join(
+    [*(f"{key} = {UNKNOWN_KEY}" for key in MEMBERS), *(f"{name} = 0" for name in SNAPSHOT_MEASURES)]
+)
+# Sales without customer and part can sum to what looks like a zero row, so their days are recorded.
+DAYS_WITH_UNKNOWN_SALES = TableSpec("days_with_unknown_sales", {DAY: "bigint"})
 
 
 def sales_facts_writer(
@@ -48,35 +55,54 @@ def sales_facts_writer(
     return saving_progress(lines, warehouse, FACTS_JOB).foreachBatch(append)
 
 
-def daily_snapshot_writer(
-    warehouse: Warehouse, lines: DataFrame, headers: DataFrame, date_dim: DataFrame
+def snapshots_writer(
+    warehouse: Warehouse,
+    lines: DataFrame,
+    headers: DataFrame,
+    date_dim: DataFrame,
+    with_monthly: bool = False,
+    partition_by: str = "month",
 ) -> DataStreamWriter:
-    """Adds streamed `lines` to their groups in the stored daily snapshot."""
+    """Adds streamed `lines` to their groups in the daily snapshot, and in the monthly one.
+
+    The monthly snapshot is kept in step if it is stored, and `with_monthly` starts it. A batch
+    rewrites the partitions that it touches, so a large new snapshot should be `partition_by` day.
+    """
     grain = list(DAILY_SNAPSHOT.primary_key)
     calendar_days = date_dim.selectExpr(f"key AS {DAY}")
-    snapshot = warehouse.table(DAILY_SNAPSHOT)
-    snapshot.create_if_absent(lambda: zero_rows(calendar_days, MEMBERS, SNAPSHOT_MEASURES))
-    days_with_sales = warehouse.table(DAYS_WITH_SALES).create_if_absent()
+    daily, monthly = map(warehouse.table, (DAILY_SNAPSHOT, MONTHLY_SNAPSHOT))
+    if not daily.exists():
+        empty = zero_rows(calendar_days, MEMBERS, SNAPSHOT_MEASURES)
+        daily.overwrite(empty, receipt_layout(DAY, partition_by))
+    if with_monthly:
+        monthly.create_if_absent(lambda: monthly_rows(daily.read()))
+    unknown_days = warehouse.table(DAYS_WITH_UNKNOWN_SALES).create_if_absent()
+
+    def add(entries: DataFrame, groups: DataFrame, batch: Batch) -> None:
+        unknown = entries.filter(" AND ".join(f"{key} = {UNKNOWN_KEY}" for key in MEMBERS))
+        new_days = unknown.select(DAY).distinct().join(unknown_days.read(), DAY, "left_anti")
+        if not new_days.isEmpty():
+            unknown_days.append(new_days)
+        partitions = daily.partitions_of(groups)
+        sold_before = (
+            daily.read(partitions)
+            .join(groups, grain, "left_semi")
+            .join(F.broadcast(unknown_days.read().withColumn("is_sale", F.lit(True))), DAY, "left")
+            .filter(f"is_sale OR NOT ({LOOKS_EMPTY})")
+            .drop("is_sale")
+        )
+        daily.merge(groups, sum_per_day(sold_before.unionByName(entries)), partitions, batch)
 
     def upsert(rows: DataFrame, number: int) -> None:
-        batch = Batch(SNAPSHOT_JOB, number)
         entries = snapshot_entries(fact_rows(rows, headers))
-        added = scratch_table(entries.join(F.broadcast(calendar_days), DAY, "left_semi"))
-        groups = added.select(*grain).distinct()
-        days = added.select(DAY).distinct()
-        opened = days.join(days_with_sales.read(batches=range(number)), DAY, "left_anti")
-        partitions = snapshot.partitions_of(days)
-        stored = snapshot.read(partitions).join(groups, grain, "left_semi")
-        concurrently(
-            rows.sparkSession,
-            lambda: days_with_sales.append(opened, batch),
-            lambda: snapshot.merge(
-                groups.unionByName(zero_rows(opened, MEMBERS, [])),
-                sum_per_day(stored.unionByName(added)),
-                partitions,
-                batch,
-            ),
-        )
+        with (
+            temporary_table(entries.join(F.broadcast(calendar_days), DAY, "left_semi")) as added,
+            temporary_table(touched_groups(added)) as groups,
+        ):
+            add(added, groups, Batch(SNAPSHOT_JOB, number))
+            if monthly.exists():
+                restate_months(monthly, groups, daily)
+        warehouse.discard_superseded()
 
     return saving_progress(lines, warehouse, SNAPSHOT_JOB).foreachBatch(upsert)
 
@@ -85,15 +111,16 @@ def stream_sales_facts(
     spark: SparkSession,
     source: Extracts,
     target: str | None = None,
-    deliveries: int = DEFAULT_DELIVERIES,
+    inbox: str | None = None,
+    slices: int = DEFAULT_SLICES,
 ) -> DataFrame:
-    """Replay the order lines as a stream into the sales fact, and return that fact."""
+    """Stream the order lines into the sales fact, and return that fact."""
     sources = Sources.at(spark, source)
     with Warehouse(spark, target).run() as warehouse:
-        replay = Replay(warehouse, FACTS_JOB, sources, ["src_lineitem"])
-        replay.require_new(warehouse.table(SALES_FACTS))
-        lines = replay.stream("src_lineitem")
-        replay.through(sales_facts_writer(warehouse, lines, sources["src_orders"]), deliveries)
+        feeds = Feeds(warehouse, FACTS_JOB, inbox, "src_lineitem")
+        feeds.require_new(warehouse.table(SALES_FACTS))
+        writer = sales_facts_writer(warehouse, *feeds.streams(), sources["src_orders"])
+        feeds.catch_up(writer, sources, slices)
     return warehouse.read(SALES_FACTS)
 
 
@@ -101,15 +128,37 @@ def stream_daily_snapshot(
     spark: SparkSession,
     source: Extracts,
     target: str | None = None,
-    deliveries: int = DEFAULT_DELIVERIES,
+    inbox: str | None = None,
+    slices: int = DEFAULT_SLICES,
     calendar: Calendar = DEFAULT_CALENDAR,
+    partition_by: str = "month",
+    with_monthly: bool = False,
 ) -> DataFrame:
-    """Replay the order lines as a stream into the daily snapshot, and return that snapshot."""
+    """Stream the order lines into the daily snapshot, and return that snapshot."""
     sources = Sources.at(spark, source)
+    headers, days = sources["src_orders"], date_members(spark, calendar)
     with Warehouse(spark, target).run() as warehouse:
-        replay = Replay(warehouse, SNAPSHOT_JOB, sources, ["src_lineitem"])
-        replay.require_new(warehouse.table(DAILY_SNAPSHOT))
-        lines, headers = replay.stream("src_lineitem"), sources["src_orders"]
-        writer = daily_snapshot_writer(warehouse, lines, headers, date_members(spark, calendar))
-        replay.through(writer, deliveries)
+        feeds = Feeds(warehouse, SNAPSHOT_JOB, inbox, "src_lineitem")
+        for spec in (DAILY_SNAPSHOT, MONTHLY_SNAPSHOT):
+            feeds.require_new(warehouse.table(spec))
+        [lines] = feeds.streams()
+        writer = snapshots_writer(warehouse, lines, headers, days, with_monthly, partition_by)
+        feeds.catch_up(writer, sources, slices)
     return warehouse.read(DAILY_SNAPSHOT)
+
+
+def stream_monthly_snapshot(
+    spark: SparkSession,
+    source: Extracts,
+    target: str | None = None,
+    inbox: str | None = None,
+    slices: int = DEFAULT_SLICES,
+    calendar: Calendar = DEFAULT_CALENDAR,
+    partition_by: str = "month",
+) -> DataFrame:
+    """Stream the order lines into both snapshots, and return the monthly one."""
+    warehouse = Warehouse(spark, target)
+    stream_daily_snapshot(
+        spark, source, warehouse.location, inbox, slices, calendar, partition_by, with_monthly=True
+    )
+    return warehouse.read(MONTHLY_SNAPSHOT)

@@ -1,24 +1,23 @@
-"""Folders of arriving files as streams, and replaying stored extracts into them."""
+"""Folders of arriving files as streams, and backfilling such a stream from a stored extract."""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starmart.session import concurrently, is_local
+from starmart.session import is_local
+from starmart.sources.arrivals import ArrivalLog
 from starmart.sources.extracts import SCHEMAS, Sources
 from starmart.sources.files import Folder
 from starmart.sources.specs import ddl
 from starmart.sources.tables import Table
 from starmart.sources.warehouse import Warehouse
 
-DEFAULT_DELIVERIES = 3
+DEFAULT_SLICES = 3
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -60,60 +59,55 @@ def _state_sized_to_machine(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(SHUFFLE_PARTITIONS)
 
 
-class Replay:
-    """Delivers stored extracts to a streaming job in the order in which they were loaded.
+class Feeds:
+    """A streaming job's input: a live `inbox`, or else a backfill from the extracts.
 
-    The rows are cut by `loaded_at` into deliveries of about equal size. The job is started anew
-    for each, as a scheduler would, and a replay that was stopped goes on where it was.
+    Both have a folder per source table and share the job's saved progress, so a job can be
+    backfilled first and fed live afterwards.
     """
 
-    def __init__(
-        self, warehouse: Warehouse, job: str, sources: Sources, names: Sequence[str]
-    ) -> None:
-        self._spark = warehouse.spark
-        self._sources = sources
-        self._folder = Folder(self._spark, f"{warehouse.location}/_replays/{job}")
-        self.inboxes = {name: f"{self._folder.path}/{name}" for name in names}
+    def __init__(self, warehouse: Warehouse, job: str, inbox: str | None, *names: str) -> None:
+        self._warehouse = warehouse
+        self._job = job
+        self._backfill = Folder(warehouse.spark, f"{warehouse.location}/_backfills/{job}")
+        self.is_live = inbox is not None
+        self.folders = {name: f"{inbox or self._backfill.path}/{name}" for name in names}
 
     def require_new(self, table: Table) -> None:
-        """Refuse to start on a table that has rows already, since the replay would double them."""
-        if table.exists() and not self._folder.names():
-            raise ValueError(f"{table.path} was not written by this replay")
-
-    def stream(self, name: str) -> DataFrame:
-        return read_arrivals(self._spark, self.inboxes[name], name)
-
-    def through(
-        self,
-        writer: DataStreamWriter,
-        deliveries: int = DEFAULT_DELIVERIES,
-        on_last_delivery: Callable[[], None] | None = None,
-    ) -> None:
-        """Run `writer` over all deliveries that it has not yet processed."""
-        if not self._folder.holds("staged.json"):
-            self._folder.create_json("staged.json", [self._stage(deliveries), deliveries])
-        staged, deliveries = self._folder.read_json("staged.json")
-        for number in range(deliveries):
-            for name, inbox in self.inboxes.items():
-                waiting = Folder(self._spark, f"{self._folder.path}/{staged}/{name}")
-                if waiting.holds(f"delivery={number}"):
-                    waiting.move(f"delivery={number}", Folder(self._spark, inbox))
-            if on_last_delivery and number == deliveries - 1:
-                on_last_delivery()
-            drain(self._spark, writer)
-
-    def _stage(self, deliveries: int) -> str:
-        """Write all extracts split at the same days, and return the name of their folder."""
-        day = "unix_date(CAST(loaded_at AS DATE))"
-        fractions = [number / deliveries for number in range(1, deliveries + 1)]
-        leading = self._sources[next(iter(self.inboxes))]
-        last_days = leading.select(F.percentile_approx(F.expr(day), fractions, 100)).first()[0]
-        delivery = " + ".join(["0", *(f"int({day} > {last})" for last in (last_days or [])[:-1])])
-        staged = f"staged-{uuid.uuid4().hex[:8]}"
-
-        def write(name: str) -> None:
-            rows = self._sources[name].withColumn("delivery", F.expr(delivery))
-            rows.write.partitionBy("delivery").parquet(f"{self._folder.path}/{staged}/{name}")
-
-        concurrently(self._spark, *(partial(write, name) for name in self.inboxes))
-        return staged
+        """Refuse a first backfill of a table that is stored already, as it would double rows."""
+        if not self.is_live and table.exists() and not self._backfill.names():
+            raise ValueError(f"{table.path} was not written by this backfill")
+
+    def streams(self) -> list[DataFrame]:
+        spark = self._warehouse.spark
+        return [read_arrivals(spark, folder, name) for name, folder in self.folders.items()]
+
+    def arrivals(self, sources: Sources) -> ArrivalLog:
+        """How far the extracts have been backfilled."""
+        return ArrivalLog(self._warehouse, self._job, sources.open(*self.folders))
+
+    def catch_up(self, writer: DataStreamWriter, sources: Sources, slices: int) -> None:
+        """Run `writer` over all input that it has not yet processed.
+
+        A backfill passes the extracts' new rows in about `slices` spans of `loaded_at`, oldest
+        first, which bounds the size of a batch and of the stream's state.
+        """
+        spark = self._warehouse.spark
+        if not self.is_live:
+            log = self.arrivals(sources)
+            loads = log.loads(log.even_cutoffs(slices))
+            for number, load in enumerate(loads, 1):
+                added = [self._add(*part, number) for part in zip(self.folders, load, strict=True)]
+                if any(added) and number < len(loads):
+                    drain(spark, writer)
+        drain(spark, writer)
+
+    def _add(self, name: str, rows: DataFrame, number: int) -> bool:
+        """Make a slice appear whole in its table's folder, unless it is there already."""
+        folder, entry = Folder(rows.sparkSession, self.folders[name]), f"slice-{number}"
+        if folder.holds(entry):
+            return False
+        draft = Folder(rows.sparkSession, f"{self._backfill.path}/draft-{uuid.uuid4().hex[:8]}")
+        rows.write.parquet(f"{draft.path}/{entry}")
+        draft.move(entry, folder)
+        return True

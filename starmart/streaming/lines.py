@@ -9,17 +9,20 @@ from pyspark.sql.streaming import DataStreamWriter
 from starmart.functions.measures import TOTAL, count_rows, total
 from starmart.operators.frames import join_null_safe
 from starmart.plans.facts import HAS_LINE_KEY, RETURNED
+from starmart.session import temporary_table
 from starmart.sources.extracts import LINE, Extracts, Sources
 from starmart.sources.specs import Layout, TableSpec
 from starmart.sources.tables import Batch
 from starmart.sources.warehouse import Warehouse
-from starmart.streaming.feeds import DEFAULT_DELIVERIES, Replay, saving_progress
+from starmart.streaming.feeds import DEFAULT_SLICES, Feeds, saving_progress
 
 DISTINCT_LINES = TableSpec(
     name="distinct_lines",
     description="Each order line once, however often it was delivered",
     columns=LINE,
-    layout=Layout("receipt_year", "year(l_receiptdate)"),
+    layout=Layout(
+        "receipt_month", "year(l_receiptdate) * 100 + month(l_receiptdate)", clustered=True
+    ),
 )
 
 LOAD_WINDOWS = TableSpec(
@@ -41,14 +44,18 @@ def distinct_lines_writer(warehouse: Warehouse, lines: DataFrame) -> DataStreamW
     """Appends each streamed line to a table when it is first seen.
 
     Copies may arrive years apart, so streaming state would have to hold every line for good. The
-    table is the memory instead: a batch is checked against just the partitions it falls into.
+    table is the memory instead. Of the months that a batch falls into, only the rows that share a
+    hash with one of its lines are compared with it.
     """
     table = warehouse.table(DISTINCT_LINES).create_if_absent()
+    digest = F.xxhash64(*LINE)
 
     def append_unseen(batch: DataFrame, number: int) -> None:
-        seen = table.read(table.partitions_of(batch))
-        unseen = join_null_safe(batch.distinct(), seen, list(LINE), "left_anti")
-        table.append(unseen, Batch(DISTINCT_LINES.name, number))
+        with temporary_table(batch.select(digest.alias("digest")).distinct()) as digests:
+            stored = table.read(table.partitions_of(batch))
+            seen = stored.join(digests, digest == F.col("digest"), "left_semi")
+            unseen = join_null_safe(batch.distinct(), seen, list(LINE), "left_anti")
+            table.append(unseen, Batch(DISTINCT_LINES.name, number))
 
     writer = saving_progress(lines.select(*LINE), warehouse, DISTINCT_LINES.name)
     return writer.foreachBatch(append_unseen)
@@ -77,6 +84,7 @@ def load_monitor_writer(
         figures = (F.sum(name).alias(name) for name in all_days.columns if name != "day")
         windows = all_days.withColumn("window_start", starts).groupBy("window_start")
         table.overwrite(windows.agg(*figures))
+        warehouse.discard_superseded()
 
     writer = saving_progress(days, warehouse, LOAD_WINDOWS.name)
     return writer.outputMode("complete").foreachBatch(publish)
@@ -86,12 +94,14 @@ def stream_line_dedup(
     spark: SparkSession,
     source: Extracts,
     target: str | None = None,
-    deliveries: int = DEFAULT_DELIVERIES,
+    inbox: str | None = None,
+    slices: int = DEFAULT_SLICES,
 ) -> DataFrame:
-    """Replay the order lines as a stream, and return them without redeliveries."""
+    """Stream the order lines, and return them without redeliveries."""
     with Warehouse(spark, target).run() as warehouse:
-        replay = Replay(warehouse, DISTINCT_LINES.name, Sources.at(spark, source), ["src_lineitem"])
-        replay.through(distinct_lines_writer(warehouse, replay.stream("src_lineitem")), deliveries)
+        feeds = Feeds(warehouse, DISTINCT_LINES.name, inbox, "src_lineitem")
+        writer = distinct_lines_writer(warehouse, *feeds.streams())
+        feeds.catch_up(writer, Sources.at(spark, source), slices)
     return warehouse.read(DISTINCT_LINES)
 
 
@@ -99,10 +109,12 @@ def stream_load_monitor(
     spark: SparkSession,
     source: Extracts,
     target: str | None = None,
-    deliveries: int = DEFAULT_DELIVERIES,
+    inbox: str | None = None,
+    slices: int = DEFAULT_SLICES,
 ) -> DataFrame:
-    """Replay the order lines as a stream, and return the figures of every sliding week."""
+    """Stream the order lines, and return the figures of every sliding week."""
     with Warehouse(spark, target).run() as warehouse:
-        replay = Replay(warehouse, LOAD_WINDOWS.name, Sources.at(spark, source), ["src_lineitem"])
-        replay.through(load_monitor_writer(warehouse, replay.stream("src_lineitem")), deliveries)
+        feeds = Feeds(warehouse, LOAD_WINDOWS.name, inbox, "src_lineitem")
+        writer = load_monitor_writer(warehouse, *feeds.streams())
+        feeds.catch_up(writer, Sources.at(spark, source), slices)
     return warehouse.read(LOAD_WINDOWS)

@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starmart.functions.keys import or_unknown
 from starmart.functions.measures import MONEY
-from starmart.operators.frequencies import heavy_values
 from starmart.plans.facts import HAS_LINE_KEY
 from starmart.sources.extracts import Extracts, Sources
 from starmart.sources.files import Folder
 from starmart.sources.specs import TableSpec
 from starmart.sources.tables import Batch
 from starmart.sources.warehouse import Warehouse
-from starmart.streaming.feeds import DEFAULT_DELIVERIES, Replay, saving_progress
+from starmart.streaming.feeds import DEFAULT_SLICES, Feeds, drain, saving_progress
 
 MATCHED_LINES = TableSpec(
     name="matched_lines",
@@ -33,15 +30,18 @@ MATCHED_LINES = TableSpec(
     required=("order_num", "line_item_num"),
 )
 
-# An order is hot from this share of all lines, so there are at most a hundred such orders.
-HOT_ORDER_SHARE = 0.01
-HOT_ORDER_SALTS = 64
+SALTS_FILE = "_salts.json"
+CLOSED_FILE = "_closed.json"
 
 # Watermarks need a zoned timestamp and start in 1970, so event time counts from an earlier origin.
 EVENT_TIME = "timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1800-01-01', loaded_at))"
 END_OF_TIME = "TIMESTAMP_NTZ'2200-01-01'"
 
 
+class FeedsClosedError(RuntimeError):
+    """Rows are offered to a match whose streams have been declared ended."""
+
+
 def order_match_writer(
     warehouse: Warehouse,
     lines: DataFrame,
@@ -49,26 +49,30 @@ def order_match_writer(
     days_before: int = 90,
     days_after: int = 7,
     disorder: str = "1 day",
-    hot_orders: Collection[int] = (),
+    salts: int = 8,
     spread_by: str = "_metadata.row_index",
+    is_closing: bool = False,
 ) -> DataStreamWriter:
     """Pairs each line with the headers loaded from `days_before` to `days_after` it.
 
     A line without any is written once both streams have moved past its waiting period, when
     Spark also forgets it. Rows may trail their stream by up to `disorder`.
 
-    The lines of `hot_orders` go to many state partitions, chosen by `spread_by`. That expression
-    must repeat on a retry; the default, a line's place in its file, also parts exact copies. As
-    saved state depends on the hot orders, those given at the first start hold for good.
+    Any order may turn hot, so the lines of every order are spread over `salts` state partitions,
+    and its header is copied to each. `spread_by` chooses among them and must repeat on a retry;
+    the default, a line's place in its file, also parts exact copies. As saved state depends on
+    `salts`, the number given at the first start holds for good.
+
+    After `close_feeds` any row would be dropped as late, so only a writer that `is_closing` is
+    still given out.
     """
     table = warehouse.table(MATCHED_LINES).create_if_absent()
-    settings = Folder(warehouse.spark, table.path)
-    if not settings.holds("_hot_orders.json"):
-        settings.create_json("_hot_orders.json", sorted(hot_orders))
-    hot = ", ".join(map(str, settings.read_json("_hot_orders.json"))) or "NULL"
-
-    def salts(order_key: str) -> str:
-        return f"IF({order_key} IN ({hot}), {HOT_ORDER_SALTS}L, 1L)"
+    if not is_closing:
+        _require_open(warehouse)
+    notes = _notes(warehouse)
+    if not notes.holds(SALTS_FILE):
+        notes.create_json(SALTS_FILE, salts)
+    salts = notes.read_json(SALTS_FILE)
 
     waiting_lines = lines.filter(HAS_LINE_KEY).selectExpr(
         "l_orderkey AS order_num",
@@ -76,14 +80,14 @@ def order_match_writer(
         "l_extendedprice AS gross_sales",
         "loaded_at AS line_loaded_at",
         f"{EVENT_TIME} AS line_time",
-        f"pmod(xxhash64({spread_by}), {salts('l_orderkey')}) AS salt",
+        f"pmod(xxhash64({spread_by}), {salts}) AS salt",
     )
     waiting_headers = headers.filter("o_orderkey IS NOT NULL").selectExpr(
         "o_orderkey",
         "o_custkey",
         "loaded_at AS header_loaded_at",
         f"{EVENT_TIME} AS header_time",
-        f"explode(sequence(0, {salts('o_orderkey')} - 1)) AS header_salt",
+        f"explode(sequence(0, {salts - 1}L)) AS header_salt",
     )
     # Days added to a zoned time can gain or lose an hour, so those bounds only limit the state.
     condition = f"""
@@ -107,12 +111,15 @@ def order_match_writer(
     return saving_progress(matched, warehouse, MATCHED_LINES.name).foreachBatch(append)
 
 
-def close_feeds(spark: SparkSession, line_inbox: str, header_inbox: str) -> None:
+def close_feeds(warehouse: Warehouse, line_inbox: str, header_inbox: str) -> None:
     """Signal that both streams have ended, so that their last lines stop waiting.
 
     Spark only moves a watermark when it sees a later row. The two end markers have negative keys
     that match nothing, and no watermark ever passes them, so they never reach the output.
     """
+    spark, notes = warehouse.spark, _notes(warehouse)
+    if not notes.holds(CLOSED_FILE):
+        notes.create_json(CLOSED_FILE, True)
     markers = {
         line_inbox: ["-1L AS l_orderkey", "0 AS l_linenumber"],
         header_inbox: ["-2L AS o_orderkey"],
@@ -126,18 +133,33 @@ def stream_order_line_match(
     spark: SparkSession,
     source: Extracts,
     target: str | None = None,
-    deliveries: int = DEFAULT_DELIVERIES,
+    inbox: str | None = None,
+    slices: int = DEFAULT_SLICES,
+    keep_open: bool = False,
 ) -> DataFrame:
-    """Replay lines and headers as two streams, and return each line with the headers it met."""
+    """Stream lines and headers, and return each line with the headers that it met in time.
+
+    A backfill ends the streams for good, which releases the lines still waiting. One that is to
+    be continued, by another backfill or from an inbox, must `keep_open`.
+    """
     sources = Sources.at(spark, source)
-    heavy = heavy_values(sources["src_lineitem"], ["l_orderkey"], HOT_ORDER_SHARE).collect()
     with Warehouse(spark, target).run() as warehouse:
-        replay = Replay(warehouse, MATCHED_LINES.name, sources, ["src_lineitem", "src_orders"])
-        writer = order_match_writer(
-            warehouse,
-            replay.stream("src_lineitem"),
-            replay.stream("src_orders"),
-            hot_orders=[order.key_value for order in heavy],
-        )
-        replay.through(writer, deliveries, lambda: close_feeds(spark, *replay.inboxes.values()))
+        feeds = Feeds(warehouse, MATCHED_LINES.name, inbox, "src_lineitem", "src_orders")
+        is_closing = not (feeds.is_live or keep_open)
+        if is_closing and feeds.arrivals(sources).new_rows:
+            _require_open(warehouse)
+        writer = order_match_writer(warehouse, *feeds.streams(), is_closing=is_closing)
+        feeds.catch_up(writer, sources, slices)
+        if is_closing:
+            close_feeds(warehouse, *feeds.folders.values())
+            drain(spark, writer)
     return warehouse.read(MATCHED_LINES)
+
+
+def _notes(warehouse: Warehouse) -> Folder:
+    return Folder(warehouse.spark, warehouse.table(MATCHED_LINES).path)
+
+
+def _require_open(warehouse: Warehouse) -> None:
+    if _notes(warehouse).holds(CLOSED_FILE):
+        raise FeedsClosedError(f"the streams of {_notes(warehouse).path} have ended for good")

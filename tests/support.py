@@ -4,19 +4,28 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
 from unittest import mock
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from starmart.definitions import sql_definition
 from starmart.sources.files import Folder
 from starmart.sources.specs import TableSpec
 
+# The Spark types that each of DuckDB's may stand for; it widens sums and date parts by itself.
+SPARK_TYPES = {
+    **dict.fromkeys(["INTEGER", "BIGINT", "HUGEINT"], ("int", "bigint")),
+    "VARCHAR": ("string",),
+    "TIMESTAMP": ("timestamp_ntz",),
+    **{name.upper(): (name,) for name in ("boolean", "date", "decimal", "double")},
+}
+
 
 def data_folder(scale: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
@@ -69,6 +78,31 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def watching_writes(inspect: Callable[[str], None]) -> Iterator[None]:
+    """Show `inspect` the plan of every frame that is written or checkpointed."""
+    write, checkpoint = DataFrameWriter.parquet, ClassicDataFrame.checkpoint
+
+    def watched_write(writer: DataFrameWriter, path: str) -> None:
+        inspect(physical_plan(writer._df))
+        write(writer, path)
+
+    def watched_checkpoint(frame: DataFrame) -> DataFrame:
+        inspect(physical_plan(frame))
+        return checkpoint(frame)
+
+    with (
+        mock.patch.object(DataFrameWriter, "parquet", watched_write),
+        mock.patch.object(ClassicDataFrame, "checkpoint", watched_checkpoint),
+    ):
+        yield
+
+
+def rewritten_partitions(before: DataFrame, after: DataFrame) -> set[str]:
+    """The names of the folders whose files differ between two readings of a table."""
+    return {Path(file).parent.name for file in set(before.inputFiles()) ^ set(after.inputFiles())}
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns), strict=True))
 
@@ -90,6 +124,9 @@ def assert_matches_sql(frame: DataFrame, sql: str, source: str) -> None:
         result = database.execute(sql)
         columns = [column[0] for column in result.description]
         assert frame.columns == columns, f"{frame.columns} != {columns}"
+        for (name, got), (_, wanted, *_) in zip(frame.dtypes, result.description, strict=True):
+            allowed = SPARK_TYPES[str(wanted).partition("(")[0]]
+            assert got.partition("(")[0] in allowed, f"{name} is {got}, not {wanted}"
         assert_rows(frame, result.fetchall())
 
 

@@ -13,13 +13,14 @@ import starmart
 from starmart.cli import find_jobs
 from starmart.definitions import sql_definition
 from starmart.plans.jobs import sales_facts_conformed, warehouse_build
-from tests.support import assert_matches_definition, data_folder, physical_plan
+from tests.support import assert_matches_definition, data_folder, physical_plan, watching_writes
 
 JOBS = find_jobs()
 STATED = {path.stem for path in Path(starmart.__file__).parent.glob("*/sql/*.sql")}
 DEFINITIONS = {name: name for name in JOBS if name in STATED} | {
     "stream_sales_facts": "sales_facts",
     "stream_daily_snapshot": "daily_sales_snapshot",
+    "stream_monthly_snapshot": "monthly_sales_snapshot",
     "stream_customers_history": "customers_history_dim",
     "warehouse_incremental_refresh": "warehouse_build_after_changes",
 }
@@ -40,12 +41,18 @@ JOBS_BY_INPUT = {
         "customer_rfm_scores",
         "frequent_part_sets",
         "stream_daily_snapshot",
+        "order_total_allocation",
+        "sales_adjustment_ledger",
     ],
 }
 CASES = [(name, kind) for kind, names in JOBS_BY_INPUT.items() for name in names]
 UNSCALABLE_NODES = ("Cartesian", "NestedLoop", "BatchEvalPython")
 
 
+def assert_scalable(plan: str) -> None:
+    assert not [node for node in UNSCALABLE_NODES if node in plan]
+
+
 @pytest.fixture(scope="module")
 def comparisons(request, spark, messy, empty, tmp_path_factory) -> Iterator[dict[tuple, Future]]:
     """The selected cases, run several at a time, as one small job leaves most cores idle."""
@@ -61,14 +68,14 @@ def comparisons(request, spark, messy, empty, tmp_path_factory) -> Iterator[dict
         source, extracts = folders[kind]
         result = JOBS[name](spark, source)
         assert_matches_definition(result, DEFINITIONS[name], extracts)
-        plan = physical_plan(result)
-        assert not [node for node in UNSCALABLE_NODES if node in plan]
+        assert_scalable(physical_plan(result))
 
     tests = [test for test in request.session.items if "comparisons" in test.fixturenames]
     selected = [test.callspec.params["case"] for test in tests]
     pool = ThreadPoolExecutor(4)
-    yield {case: pool.submit(compare, *case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    with watching_writes(assert_scalable):
+        yield {case: pool.submit(compare, *case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("case", CASES, ids=" on ".join)

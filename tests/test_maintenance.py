@@ -2,29 +2,47 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 
-from starmart.maintenance.loads import LOAD_LOG, append_load, sales_facts_append_loads
+from starmart.maintenance.loads import (
+    LOAD_LOG,
+    LOADED_HEADERS,
+    LOADED_LINES,
+    append_load,
+    sales_facts_append_loads,
+)
 from starmart.maintenance.members import (
     MergedDimension,
     customer_surrogate_keys,
     customers_dim_pending_members,
 )
-from starmart.maintenance.refresh import customers_dim_refresh
+from starmart.maintenance.refresh import customers_dim_refresh, warehouse_refresh
 from starmart.maintenance.restatement import (
-    MONTHLY_BY_MONTH,
     monthly_snapshot_backfill,
     sales_facts_merge,
     warehouse_incremental_refresh,
 )
+from starmart.operators.calendars import Calendar
 from starmart.plans.dimensions import describe_parts
-from starmart.plans.jobs import parts_dim, sales_facts
-from starmart.plans.model import PARTS_DIM, SALES_FACTS, TABLES
+from starmart.plans.jobs import parts_dim, sales_facts, warehouse_build
+from starmart.plans.model import FACT_TABLES, MONTHLY_SNAPSHOT, PARTS_DIM, SALES_FACTS, TABLES
 from starmart.quality.quarantine import REJECTED_RECORDS, line_files_load
+from starmart.quality.reconciliation import layer_reconciliation
 from starmart.sources.extracts import Sources
 from starmart.sources.warehouse import Warehouse
 from tests.samples import change, header, line, write_sources
-from tests.support import Outage, assert_matches_definition, assert_rows, failing_commit, query
+from tests.support import (
+    Outage,
+    assert_matches_definition,
+    assert_rows,
+    failing_commit,
+    query,
+    rewritten_partitions,
+)
+
+ONE_YEAR = Calendar.of_years(1996, 1996)
 
 
 def test_a_refresh_overwrites_adds_and_removes_members(spark, example):
@@ -71,21 +89,54 @@ def test_surrogate_keys_are_dense_ordered_by_load_and_stable(spark, messy, targe
     assert_rows(customer_surrogate_keys(spark, messy, target), keys)
 
 
-def test_a_merge_leaves_untouched_years_unwritten(spark, tmp_path, target):
+def test_a_merge_leaves_other_months_unwritten(spark, tmp_path, target):
     source = write_sources(
         tmp_path / "source",
         src_orders=[header(1), header(2)],
-        src_lineitem=[line(1, 1, l_receiptdate="1993-05-05"), line(2, 1), line(3, 1)],
+        src_lineitem=[line(1, 1, l_receiptdate="1996-05-05"), line(2, 1), line(3, 1)],
         cdc_orders=[
             change(1, "D", "1997-01-01", header(2)),
             change(2, "I", "1997-01-01", header(3)),
         ],
     )
-    sales_facts(spark, source, target)
-    table = Warehouse(spark, target).table(SALES_FACTS)
-    untouched = table.read([1993]).inputFiles()
+    warehouse_build(spark, source, target, ONE_YEAR)
+    read = Warehouse(spark, target).read
+    before = [read(spec) for spec in FACT_TABLES]
     assert_rows(sales_facts_merge(spark, source, target).select("order_num"), [(1,), (3,)])
-    assert untouched and table.read([1993]).inputFiles() == untouched
+    for spec, rows in zip(FACT_TABLES, before, strict=True):
+        assert rewritten_partitions(rows, read(spec)) == {"receipt_month=199602"}
+
+
+def test_feeds_merged_in_parts_equal_one_merge_and_a_repeat_writes_nothing(spark, messy, target):
+    sources, read = Sources.at(spark, messy), Warehouse(spark, target).read
+    warehouse_build(spark, sources, target, partition_by="year")
+    for part in (2, 0, 1):
+        feeds = {
+            name: sources[name].filter(f"change_id % 3 = {part}")
+            for name in ("cdc_lineitem", "cdc_orders")
+        }
+        sales_facts_merge(spark, sources.replacing(**feeds), target)
+    merged = [read(spec) for spec in FACT_TABLES]
+    sales_facts_merge(spark, sources, target)
+    for spec, rows in zip(FACT_TABLES, merged, strict=True):
+        assert_matches_definition(rows, f"{spec.name}_after_changes", messy)
+        assert not rewritten_partitions(rows, read(spec))
+
+
+def test_a_merge_remembers_a_refresh_and_starts_afresh_after_a_rebuild(spark, tmp_path, target):
+    def feed(number: int, price: int) -> str:
+        return write_sources(
+            tmp_path / str(number),
+            src_orders=[header(1)],
+            src_lineitem=[line(1, 1), line(1, 2)],
+            cdc_lineitem=[change(number, "U", "1997-01-01", line(1, number, price=price))],
+        )
+
+    first, second = feed(1, 99), feed(2, 77)
+    warehouse_refresh(spark, first, target, ONE_YEAR)
+    assert_rows(sales_facts_merge(spark, second, target).select("gross_sales"), [(99,), (77,)])
+    sales_facts(spark, second, target)
+    assert_rows(sales_facts_merge(spark, second, target).select("gross_sales"), [(10,), (77,)])
 
 
 def test_a_stopped_incremental_refresh_is_finished_by_repeating_it(spark, messy, target):
@@ -103,11 +154,39 @@ def test_a_stopped_incremental_refresh_is_finished_by_repeating_it(spark, messy,
 
 
 def test_a_backfill_rewrites_only_its_months(spark, messy, target):
+    warehouse_build(spark, messy, target)
+    built = Warehouse(spark, target).read(MONTHLY_SNAPSHOT)
     first = monthly_snapshot_backfill(spark, messy, target)
-    second = monthly_snapshot_backfill(spark, messy, target)
-    assert_rows(second, first)
-    restated = Warehouse(spark, target).table(MONTHLY_BY_MONTH).read(range(199701, 199707))
-    assert set(second.inputFiles()) - set(first.inputFiles()) == set(restated.inputFiles())
+    assert_rows(monthly_snapshot_backfill(spark, messy, target), first)
+    months = {f"receipt_month={month}" for month in range(199701, 199707)}
+    assert rewritten_partitions(built, first) == months
+
+
+def test_reconciliation_shows_a_faulty_snapshot_builder(spark, example, monkeypatch):
+    monkeypatch.setattr("starmart.plans.facts.sum_per_day", lambda entries: entries.limit(0))
+    march = layer_reconciliation(spark, example).filter("receipt_month_key = 199603")
+    assert_rows(march.select("fact_gross", "daily_gross", "monthly_gross"), [(10, 0, 0)])
+
+
+def test_later_runs_load_what_has_arrived_since_despite_compaction(spark, messy, target):
+    sources, warehouse = Sources.at(spark, messy), Warehouse(spark, target)
+
+    def arrived_before(year: int) -> Sources:
+        return Sources(spark, lambda name: sources[name].filter(f"year(loaded_at) < {year}"))
+
+    sales_facts_append_loads(spark, arrived_before(1997), target, [date(1995, 1, 1)])
+    for spec in (LOADED_HEADERS, LOADED_LINES, SALES_FACTS):
+        warehouse.table(spec).compact(most_folders=0)
+    sales_facts_append_loads(spark, arrived_before(1998), target, [date(1995, 1, 1)])
+    log = sales_facts_append_loads(spark, sources, target, [date(1995, 1, 1), date(1998, 6, 1)])
+    assert log.count() == 5
+    assert_matches_definition(warehouse.read(SALES_FACTS), "sales_facts", messy)
+
+    with pytest.raises(ValueError, match="inside a load"):
+        sales_facts_append_loads(spark, sources, target, [date(1996, 1, 1)])
+    backdated = sources["src_orders"].union(sources["src_orders"].limit(1))
+    with pytest.raises(ValueError, match="earlier rows were added"):
+        sales_facts_append_loads(spark, sources.replacing(src_orders=backdated), target, [])
 
 
 def test_a_stopped_load_appends_nothing_twice(spark, messy, target):

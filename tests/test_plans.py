@@ -9,14 +9,17 @@ from pyspark.sql import DataFrame
 
 from starmart.operators.changes import apply_changes
 from starmart.operators.components import links_by_shared_key
+from starmart.plans import jobs
 from starmart.plans.star import DerivedStar
+from starmart.quality import checks
 from starmart.quality.quarantine import dropped_lines
+from starmart.quality.reconciliation import layer_reconciliation
 from starmart.reports.customers import top_customers_per_nation
 from starmart.reports.fulfillment import order_fulfillment_snapshot
-from starmart.reports.sales import sales_by_region
+from starmart.reports.sales import sales_by_calendar_day, sales_by_region
 from starmart.session import materialize, scratch_folder, settings
 from starmart.sources.extracts import Sources
-from tests.support import data_folder, physical_plan
+from tests.support import data_folder, physical_plan, watching_writes
 
 
 @pytest.fixture
@@ -70,8 +73,30 @@ def test_scans_read_only_the_needed_columns_and_rows(spark, run_plan):
 
 def test_the_calendar_is_joined_without_a_shuffle(spark, run_plan):
     star = DerivedStar(Sources.at(spark, data_folder("sf0.001")))
-    shuffled_joins = re.findall(r"SortMergeJoin\S* \[(\w+)", run_plan(star.daily_sales_snapshot))
-    assert set(shuffled_joins) == {"l_orderkey"}
+    plans = []
+    with watching_writes(plans.append):
+        plans.append(run_plan(star.daily_sales_snapshot))
+    assert set(re.findall(r"SortMergeJoin\S* \[(\w+)", "".join(plans))) == {"l_orderkey"}
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        checks.check_not_null,
+        checks.check_primary_keys,
+        checks.check_foreign_keys,
+        layer_reconciliation,
+        jobs.daily_sales_snapshot,
+        jobs.monthly_sales_snapshot,
+        jobs.yearly_sales_snapshot,
+        sales_by_calendar_day,
+    ],
+)
+def test_lines_and_orders_are_joined_once(spark, example, job):
+    plans = []
+    with watching_writes(plans.append):
+        plans.append(physical_plan(job(spark, example)))
+    assert len(re.findall(r"Join \[l_orderkey#\w+\], \[o_orderkey", "".join(plans))) == 1
 
 
 def test_growing_dimensions_are_not_broadcast_unchecked(spark, run_plan):

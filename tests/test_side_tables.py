@@ -44,6 +44,7 @@ def test_superseded_deliveries_are_kept_with_their_number_of_copies(spark, tmp_p
     stored = Warehouse(spark, target).read
     lines, headers = stored(quarantine.SUPERSEDED_LINES), stored(quarantine.SUPERSEDED_HEADERS)
     assert_rows(facts.select("customer_key", "gross_sales"), [(5, 9), (5, 10)])
+    assert "sales_facts" not in Warehouse(spark, target).names()
     assert_rows(headers.select("o_custkey", "copies"), [(7, 2)])
     assert_rows(lines.select("l_extendedprice", "copies"), [(3, 1), (9, 1)])
 
@@ -58,13 +59,18 @@ def test_a_rejected_record_keeps_its_file_and_text(spark, tmp_path, target):
 
 
 def test_an_export_has_a_folder_per_year_and_replaces_the_last(spark, example, tmp_path, target):
+    export = Path(target, "sales_wide")
+
     def folders(source: str) -> set[str]:
-        files = sales_wide_export(spark, source, target).inputFiles()
-        return {Path(file).parent.name for file in files}
+        exported = sales_wide_export(spark, source, target)
+        assert_matches_definition(spark.read.parquet(str(export)), "sales_wide_export", source)
+        assert_rows(exported, query(source, f"FROM '{export}/**/*.parquet'"))
+        return {folder.name for folder in export.iterdir() if folder.is_dir()}
 
     tables = example_tables() | {"src_lineitem": [line(100, 1, l_receiptdate="1997-01-01")]}
     assert folders(example) == {"receipt_year=-1", "receipt_year=1996"}
     assert folders(write_sources(tmp_path / "later", **tables)) == {"receipt_year=1997"}
+    assert len(Warehouse(spark, target).unused_folders()) == 1
 
 
 def test_sampled_facts_are_stored_with_their_weight(spark, messy, target):

@@ -10,7 +10,13 @@ from pyspark.errors import StreamingQueryException
 
 from starmart.maintenance.history import CUSTOMERS_HISTORY
 from starmart.plans.dimensions import date_members
-from starmart.plans.model import CUSTOMERS_DIM, DAILY_SNAPSHOT, DEFAULT_CALENDAR, SALES_FACTS
+from starmart.plans.model import (
+    CUSTOMERS_DIM,
+    DAILY_SNAPSHOT,
+    DEFAULT_CALENDAR,
+    MONTHLY_SNAPSHOT,
+    SALES_FACTS,
+)
 from starmart.sources.extracts import Sources
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming import customers, facts, lines, matching
@@ -46,22 +52,23 @@ def test_a_batch_that_is_stored_but_not_acknowledged_counts_once(
     spark, messy, target, job, spec, definition
 ):
     with failing_commit(spec, number=2, when="after"), pytest.raises(StreamingQueryException):
-        job(spark, messy, target, deliveries=2)
+        job(spark, messy, target, slices=2)
     assert_matches_definition(job(spark, messy, target), definition, messy)
 
 
-def test_a_replay_refuses_a_fact_that_it_would_double(spark, example, target):
+def test_a_backfill_refuses_a_fact_that_it_would_double(spark, example, target):
     Warehouse(spark, target).table(SALES_FACTS).create_if_absent()
-    with pytest.raises(ValueError, match="not written by this replay"):
+    with pytest.raises(ValueError, match="not written by this backfill"):
         facts.stream_sales_facts(spark, example, target)
 
 
 def test_a_sale_that_looks_like_a_zero_row_stays(spark, example, tmp_path, target):
     warehouse, inbox = Warehouse(spark, target), Inbox(spark, tmp_path, "src_lineitem")
     headers, days = Sources.at(spark, example)["src_orders"], date_members(spark, DEFAULT_CALENDAR)
-    writer = facts.daily_snapshot_writer(warehouse, inbox.stream, headers, days)
+    writer = facts.snapshots_writer(warehouse, inbox.stream, headers, days)
     inbox.deliver(line(200, 1, part=None, price=0, l_quantity=0))
     drain(spark, writer)
+    warehouse.table(facts.DAYS_WITH_UNKNOWN_SALES).compact(most_folders=0)
     inbox.deliver(line(100, 1), line(100, 2, l_receiptdate="1996-02-28"))
     drain(spark, writer)
     both_days = warehouse.read(DAILY_SNAPSHOT).filter("receipt_date_key IN (19960228, 19960229)")
@@ -94,9 +101,7 @@ def test_late_changes_split_and_join_stored_versions(spark, example, tmp_path, t
 def test_the_waiting_period_includes_both_ends_and_then_expires(spark, tmp_path, target):
     warehouse = Warehouse(spark, target)
     line_inbox, header_inbox = (Inbox(spark, tmp_path, n) for n in ("src_lineitem", "src_orders"))
-    writer = matching.order_match_writer(
-        warehouse, line_inbox.stream, header_inbox.stream, hot_orders=[3]
-    )
+    writer = matching.order_match_writer(warehouse, line_inbox.stream, header_inbox.stream)
     now, tick = datetime(1996, 4, 3), timedelta(microseconds=1)
     opens, closes, later = now - timedelta(90), now + timedelta(7), now + timedelta(30)
     header_inbox.deliver(header(1, 11, loaded_at=opens - tick), header(2, 22, loaded_at=opens))
@@ -111,3 +116,38 @@ def test_the_waiting_period_includes_both_ends_and_then_expires(spark, tmp_path,
     drain(spark, writer)
     matched = warehouse.read(matching.MATCHED_LINES).select("order_num", "customer_key")
     assert_rows(matched, [(1, -1), (2, 22), (3, 33), (4, -1)])
+
+
+def test_both_snapshots_take_up_new_lines_and_survive_a_stop_between_them(spark, messy, target):
+    sources = Sources.at(spark, messy)
+    early = sources.replacing(src_lineitem=sources["src_lineitem"].filter("year(loaded_at) < 1998"))
+    with failing_commit(MONTHLY_SNAPSHOT, number=2), pytest.raises(StreamingQueryException):
+        facts.stream_monthly_snapshot(spark, early, target, slices=1, partition_by="year")
+    monthly = facts.stream_monthly_snapshot(spark, sources, target, slices=1)
+    assert_matches_definition(monthly, "monthly_sales_snapshot", messy)
+    daily = Warehouse(spark, target).read(DAILY_SNAPSHOT)
+    assert_matches_definition(daily, "daily_sales_snapshot", messy)
+
+
+def test_an_open_backfill_goes_live_and_spreads_an_order_that_turns_hot(
+    spark, example, tmp_path, target
+):
+    matching.stream_order_line_match(spark, example, target, slices=1, keep_open=True)
+    live = {"loaded_at": "1996-03-02T12:00"}
+    Inbox(spark, tmp_path, "src_orders").deliver(header(7, 77, **live))
+    Inbox(spark, tmp_path, "src_lineitem").deliver(*[line(7, 1, **live)] * 200)
+    matched = matching.stream_order_line_match(spark, example, target, inbox=str(tmp_path))
+    assert_rows(matched.filter("order_num = 7").groupBy("customer_key").count(), [(77, 200)])
+    state = spark.read.load(f"{target}/_streams/matched_lines", "statestore", joinSide="left")
+    held = state.filter("value.order_num = 7").groupBy("partition_id").count().collect()
+    assert len(held) > 2 and max(count for _, count in held) < 100
+
+
+def test_ended_streams_refuse_more_rows(spark, example, messy, tmp_path, target):
+    sources = Sources.at(spark, example)
+    matching.stream_order_line_match(spark, sources, target, slices=1)
+    with pytest.raises(matching.FeedsClosedError):
+        matching.stream_order_line_match(spark, sources, target, inbox=str(tmp_path))
+    later = Sources.at(spark, messy)["src_lineitem"].filter("year(loaded_at) > 1996")
+    with pytest.raises(matching.FeedsClosedError):
+        matching.stream_order_line_match(spark, sources.replacing(src_lineitem=later), target)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
@@ -13,7 +14,8 @@ from starmart.sources.delimited import parse_records
 from starmart.sources.files import Folder
 from starmart.sources.specs import Layout, TableSpec
 from starmart.sources.tables import Batch, MissingTableError, Table
-from tests.support import assert_rows
+from starmart.sources.warehouse import Warehouse
+from tests.support import assert_rows, physical_plan
 
 SPEC = TableSpec(
     name="stock",
@@ -24,8 +26,13 @@ SPEC = TableSpec(
 
 
 @pytest.fixture
-def table(spark, target) -> Table:
-    return Table(spark, target, SPEC)
+def warehouse(spark, target) -> Warehouse:
+    return Warehouse(spark, target)
+
+
+@pytest.fixture
+def table(warehouse) -> Table:
+    return warehouse.table(SPEC)
 
 
 @pytest.fixture
@@ -63,17 +70,37 @@ def test_a_batch_is_taken_once_per_writer(table, stock):
     for writer, number in [("east", 0), ("east", 1), ("east", 1), ("east", 0), ("west", 0)]:
         table.append(stock((number, writer)), Batch(writer, number))
     assert_rows(table.read(), [(0, "east"), (1, "east"), (0, "west")])
-    assert_rows(table.read(batches=[1]), [(1, "east")])
 
 
-def test_a_merge_rewrites_only_the_partitions_that_it_touches(table, stock):
+def test_a_merge_rewrites_only_the_partitions_that_it_touches(warehouse, table, stock):
     table.overwrite(stock((1, "a"), (11, "b"), (12, "c"), (21, "d")))
     untouched = table.read([0]).inputFiles()
     changed = stock((11, "B"), (31, "E"))
     table.merge(changed.union(stock((21, None))).select("key"), changed)
     assert_rows(table.read(), [(1, "a"), (11, "B"), (12, "c"), (31, "E")])
     assert table.read([0]).inputFiles() == untouched
-    assert [folder.rpartition("/")[2] for folder in table.unused_folders()] == ["tens=1", "tens=2"]
+    unused = warehouse.unused_folders()
+    assert [folder.rpartition("/")[2] for folder in unused] == ["tens=1", "tens=2"]
+
+
+def test_a_job_discards_its_own_superseded_copies_and_no_others(spark, warehouse, table, stock):
+    Warehouse(spark, warehouse.location).table(SPEC).overwrite(stock((1, "from another job")))
+    states = []
+    for label in "abcde":
+        states.append(table.overwrite(stock((1, label))))
+        warehouse.discard_superseded(earlier_states=1)
+    assert [folder.split("-")[-2] for folder in warehouse.unused_folders()] == ["1", "5"]
+    assert_rows(states[-2].union(states[-1]), [(1, "d"), (1, "e")])
+
+
+def test_a_filter_on_the_partition_column_skips_folders(spark, warehouse, table, stock):
+    namespace = warehouse.create_namespace()
+    table.overwrite(stock((1, "a"), (11, "b"), (21, "c")))
+    table.merge(stock((11, None)).select("key"), stock((11, "B")))
+    for rows in (warehouse.read_partitioned(SPEC), spark.table(f"{namespace}.stock_partitioned")):
+        wanted = rows.filter("tens > 0")
+        assert re.search(r"PartitionFilters: \[[^\]]*tens#\d+ > 0", physical_plan(wanted))
+        assert_rows(wanted, [(11, "B", 1), (21, "c", 2)])
 
 
 def test_compaction_keeps_the_rows_and_remembers_the_batches(table, stock):
@@ -81,7 +108,7 @@ def test_compaction_keeps_the_rows_and_remembers_the_batches(table, stock):
         table.append(stock((number, "a")), Batch("east", number))
     table.compact(most_folders=2)
     table.append(stock((2, "a")), Batch("east", 2))
-    assert len(table.last_commit().segments) == 1
+    assert len(table.last_commit().folders) == 1
     assert_rows(table.read(), [(0, "a"), (1, "a"), (2, "a")])
 
 

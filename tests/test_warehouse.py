@@ -227,12 +227,13 @@ def test_one_run_per_target_at_a_time(spark, example, target):
     assert jobs.parts_dim(spark, example, target).count() == 3
 
 
-def test_a_target_keeps_its_partitioning_by_month(spark, example, target):
+@pytest.mark.parametrize(("period", "partitions"), [(None, [199603]), ("day", [199603, 19960301])])
+def test_a_target_keeps_its_partitioning(spark, example, target, period, partitions):
     spring = Calendar(date(1996, 2, 1), date(1996, 3, 31))
-    jobs.warehouse_build(spark, example, target, spring, partition_by="month")
+    jobs.warehouse_build(spark, example, target, spring, partition_by=period)
     jobs.facts_build(spark, example, target)
     for spec in FACT_TABLES:
-        march = Warehouse(spark, target).table(spec).read([199603])
+        march = Warehouse(spark, target).table(spec).read(partitions)
         assert_rows(march.selectExpr("sum(net_sales)"), [(Decimal("10.80"),)])
 
 
@@ -254,3 +255,10 @@ def test_conforming_floats_and_timestamps(spark):
     assert [row.gross_sales for row in rows] == [*money("0.13 -0.13 1.01 2.68"), *[None] * 3, 9e15]
     assert [row.net_sales for row in rows] == [*money("0.26 -0.26 2.02 5.36"), *[None] * 4]
     assert {row[-4:] for row in rows} == {(-1, -1, -1, 19960229)}
+
+
+def test_added_years_with_sales_get_partitions_of_their_own(spark, example, target):
+    jobs.calendar_extension(spark, example, target, Calendar.of_years(1996, 1996))
+    daily = Warehouse(spark, target).table(DAILY_SNAPSHOT)
+    assert_rows(daily.read([199901]).selectExpr("count(*)", "sum(gross_sales)"), [(31, 40)])
+    assert_rows(daily.read([0]).filter("receipt_date_key > 0 AND gross_sales <> 0"), [])
