@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MIN_PHONE_DIGITS = 7
+CAPITAL_WORD = r"(?<![\p{L}\p{M}])\p{Lu}+(?![\p{L}\p{M}])"
 COMBINING_ACCENTS = "[\u0300-\u036f]"
 
 
@@ -23,7 +24,7 @@ def plain_text(text: str) -> Column:
     return F.nullif(F.trim(F.regexp_replace(lowered, " +", " ")), F.lit(""))
 
 
-def folded_text(text: str) -> Column:
+def folded_text(text: Column | str) -> Column:
     """Text of any script without case, accents or surplus spacing; null if nothing is left."""
 
     # Spark has no built-in function for Unicode normalization.
@@ -36,12 +37,20 @@ def folded_text(text: str) -> Column:
     return fold(text)
 
 
-def typo_keys(text: str) -> Column:
+def initials(name: str) -> Column:
+    """The words in capitals, such as AB in AB Ltd, of a name that is not in capitals throughout."""
+    words = F.regexp_extract_all(name, F.lit(CAPITAL_WORD), 0)
+    return F.when(F.col(name) != F.upper(name), F.array_join(words, " "))
+
+
+def typo_keys(text: str, exact_words: str = "NULL") -> Column:
     """Hashes of a text as it is, first, and with each one of its characters left out.
 
-    Two texts share a key if they are equal but for one character that was added, dropped,
-    replaced or moved.
+    Two texts of any length share a key if they are equal but for one character that was added,
+    dropped, replaced or moved. No character is left out of the space-separated `exact_words`.
     """
-    without = f"xxhash64(overlay({text} PLACING '' FROM at FOR 1))"
-    variants = f"transform(sequence(1, length({text})), at -> {without})"
+    without = f"overlay({text} PLACING '' FROM at FOR 1)"
+    spares = f"forall(split({exact_words}, ' '), word -> contains({without}, word)) IS NOT FALSE"
+    places = f"filter(sequence(1, length({text})), at -> {spares})"
+    variants = f"transform({places}, at -> xxhash64({without}))"
     return F.expr(f"array_union(array(xxhash64({text})), {variants})")

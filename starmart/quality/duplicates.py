@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import count_rows
-from starmart.functions.text import folded_text, phone_digits, plain_text, typo_keys
+from starmart.functions.text import folded_text, initials, phone_digits, plain_text, typo_keys
 from starmart.operators.components import connected_components, links_by_shared_key
 from starmart.operators.frames import splittable
 from starmart.plans.dimensions import describe_customers
@@ -61,11 +61,13 @@ def match_with_typos(accounts: DataFrame) -> DataFrame:
 
     Two accounts match if their names are at most one typo apart, and they either have the same
     phone or addresses at most one typo apart. Case, accents and spacing do not count as typos.
+    Other initials mean another firm.
     """
     forms = materialize(
         accounts.withColumnRenamed("key", "node").withColumns(
             {
                 "name_form": folded_text("name"),
+                "initials_form": folded_text(initials("name")),
                 "address_form": folded_text("address"),
                 "phone_form": phone_digits("phone"),
             }
@@ -145,7 +147,7 @@ def _namesakes(forms: DataFrame) -> DataFrame:
     named = forms.filter("name_form IS NOT NULL").select(
         "node",
         F.xxhash64("name_form").alias("whole_name"),
-        F.explode(typo_keys("name_form")).alias("name_key"),
+        F.explode(typo_keys("name_form", "initials_form")).alias("name_key"),
     )
     # Most names resemble no other, and equal names need only their first key to meet.
     joins_variants = "min(whole_name) < max(whole_name)"

@@ -32,10 +32,12 @@ def test_golden_records(spark, tmp_path, target):
         (10, "AC Ltd", "9 Mill Lane", None, None),
         (11, "", " ", None, "n/a"),
         (12, None, " ", None, "n/a"),
+        (13, "山川商事", "港町一丁目", None, None),
+        (14, "山河商事", "港町一丁", None, None),
     )
     source = write_sources(tmp_path, **example_tables() | {"src_customer": accounts})
     found = customer_golden_records(spark, source, target)
-    masters = [1, 1, 1, 1, 5, 6, 7, 7, 9, 10, 11, 12]
+    masters = [1, 1, 1, 1, 5, 6, 7, 7, 9, 10, 11, 12, 13, 13]
     assert_rows(Warehouse(spark, target).read(ACCOUNT_CROSSWALK), enumerate(masters, 1))
     assert_rows(
         found.filter("key IN (1, 2, 6, 11)"),
