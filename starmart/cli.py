@@ -44,10 +44,10 @@ OPTIONS = {
 }
 
 
-def find_jobs() -> dict[str, Job]:
+def find_jobs(packages: Sequence[str] = JOB_PACKAGES) -> dict[str, Job]:
     """All jobs by name. A job is a public function of `(spark, source, ...)` to a DataFrame."""
     jobs = {}
-    for name in JOB_PACKAGES:
+    for name in packages:
         package = importlib.import_module(f"starmart.{name}")
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             jobs.update(inspect.getmembers(importlib.import_module(found.name), _is_job))
@@ -92,8 +92,8 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("--output", help="write the result to this new Parquet folder")
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = find_jobs()
+def main(arguments: Sequence[str] | None = None, packages: Sequence[str] = JOB_PACKAGES) -> None:
+    jobs = find_jobs(packages)
     options = vars(build_parser(jobs).parse_args(arguments))
     command = options.pop("command")
     spark = get_session(f"starmart {command}")
