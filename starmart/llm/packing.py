@@ -22,13 +22,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starmart.llm.arrays import binary_array, expand_ranges, flat_bytes, offsets_of, text_blocks
+from starmart.llm.arrays import (
+    binary_array,
+    expand_ranges,
+    flat_bytes,
+    offsets_of,
+    run_starts,
+    text_blocks,
+    whole_groups,
+)
 from starmart.llm.corpus import KEY, Corpus
 
 ID_TYPE = np.dtype("<u4")
 CACHED_WORDS = 2**19
 WINDOW_BITS = 32
-PIECES = "doc_id bigint, start bigint, doc_tokens bigint, token_ids binary"
+PARTS = "array<struct<skipped: bigint, length: bigint, window: bigint, offset: bigint>>"
 
 
 def pack_documents(
@@ -57,16 +65,34 @@ def pack_documents(
         F.make_valid_utf8(corpus.text).cast("binary").alias("text"),
     ).mapInArrow(
         partial(_pieces, definition=definition, capacity=capacity, end_id=end_id),
-        f"lot bigint, {PIECES}",
+        "lot bigint, doc_id bigint, start bigint, doc_tokens bigint, token_ids binary",
     )
 
-    def pack(pool: pa.Table) -> pa.Table:
-        return _pack_pool(pool, capacity, max_padding)
+    def place(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        named = (pa.record_batch(list(batch), names=["pool", "length"]) for batch in batches)
+        for batch in whole_groups(named, "pool"):
+            starts = run_starts(batch["pool"].to_numpy())
+            for lengths in np.split(batch["length"].to_numpy(), starts[1:]):
+                yield plan_pool(lengths, capacity, max_padding)
 
+    # Only lengths go to Python; the ids wait in the JVM and are cut there.
+    width = ID_TYPE.itemsize
+    parts = F.arrow_udf(place, PARTS).asNondeterministic()
     return (
         pieces.withColumn("pool", F.pmod(F.xxhash64("lot", "start"), F.lit(pools)))
-        .groupBy("pool")
-        .applyInArrow(pack, f"{PIECES}, length bigint, sequence_id bigint, offset bigint")
+        .repartition("pool")
+        .sortWithinPartitions("pool", "lot", "start")
+        .withColumn("parts", parts("pool", F.expr(f"length(token_ids) DIV {width}")))
+        .select("*", F.inline("parts"))
+        .selectExpr(
+            "doc_id",
+            "start + skipped AS start",
+            "doc_tokens",
+            f"substring(token_ids, int(skipped * {width} + 1), int(length * {width})) AS token_ids",
+            "length",
+            f"shiftleft(pool, {WINDOW_BITS}) + window AS sequence_id",
+            "offset",
+        )
     )
 
 
@@ -121,57 +147,42 @@ def _pieces(
             lots.append(lot ^ seen[lot])
             seen[lot] += 1
         ids = pa.array([encoder.encode(text) + end for text in block["text"].to_pylist()])
-        whole = {
-            "lot": lots,
-            "doc_id": block["doc_id"],
-            "start": np.zeros(len(block), np.int64),
-            "doc_tokens": _lengths(ids),
-            "token_ids": ids,
-        }
-        yield _cut(pa.record_batch(whole), capacity)
-
-
-def _lengths(ids: pa.Array) -> np.ndarray:
-    return np.diff(flat_bytes(ids)[1]) // ID_TYPE.itemsize
-
-
-def _cut(pieces: pa.RecordBatch, limit: int) -> pa.RecordBatch:
-    """Cut pieces after every `limit` tokens."""
-    data, offsets = flat_bytes(pieces["token_ids"])
-    parts = -(-_lengths(pieces["token_ids"]) // limit)
-    rows = np.repeat(np.arange(len(pieces)), parts)
-    skipped = expand_ranges(np.zeros_like(parts), parts) * limit
-    cuts = np.append(offsets[rows] + skipped * ID_TYPE.itemsize, len(data))
-    changed = {
-        "start": pieces["start"].to_numpy()[rows] + skipped,
-        "token_ids": binary_array(data, cuts),
-    }
-    return pa.record_batch(
-        {
-            name: changed[name] if name in changed else pieces[name].take(rows)
-            for name in pieces.column_names
-        }
-    )
-
-
-def _pack_pool(pool: pa.Table, capacity: int, max_padding: float) -> pa.Table:
-    ordered = pool.sort_by([("lot", "ascending"), ("start", "ascending")])
-    pieces = ordered.drop_columns(["lot", "pool"]).combine_chunks().to_batches()[0]
-    lengths, limit = _lengths(pieces["token_ids"]), capacity
-    most = math.ceil(lengths.sum() / (capacity * (1 - max_padding)))
+        data, offsets = flat_bytes(ids)
+        tokens = np.diff(offsets) // ID_TYPE.itemsize
+        rows, starts, lengths = _cut(tokens, capacity)
+        yield pa.record_batch(
+            {
+                "lot": np.array(lots)[rows],
+                "doc_id": block["doc_id"].take(rows),
+                "start": starts,
+                "doc_tokens": tokens[rows],
+                "token_ids": binary_array(data.view(ID_TYPE), offsets_of(lengths)),
+            }
+        )
+
+
+def _cut(lengths: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut items after every `limit` tokens: each part's item, its start there, and its length."""
+    counts = -(-lengths // limit)
+    items = np.repeat(np.arange(len(lengths)), counts)
+    starts = expand_ranges(np.zeros_like(counts), counts) * limit
+    return items, starts, np.minimum(lengths[items] - starts, limit)
+
+
+def plan_pool(pieces: np.ndarray, capacity: int, max_padding: float) -> pa.Array:
+    """For pieces of these lengths, the `PARTS` that each is placed in; mostly there is one."""
+    most, limit = math.ceil(pieces.sum() / (capacity * (1 - max_padding))), capacity
+    items, skipped, lengths = _cut(pieces, limit)
     while (windows := fill_windows(lengths.tolist(), capacity, most)) is None:
         limit = (limit + 1) // 2
-        pieces = _cut(pieces, limit)
-        lengths = _lengths(pieces["token_ids"])
-    order, counts = np.concatenate(windows), list(map(len, windows))
-    before = offsets_of(lengths[order])[:-1]
-    first_sequence = pool["pool"][0].as_py() << WINDOW_BITS
-    return (
-        pa.table(pieces.take(order))
-        .append_column("length", [lengths[order]])
-        .append_column("sequence_id", [first_sequence + np.repeat(range(len(windows)), counts)])
-        .append_column("offset", [before - np.repeat(before[offsets_of(counts)[:-1]], counts)])
+        items, skipped, lengths = _cut(pieces, limit)
+    window_of, offset_of = np.empty((2, len(lengths)), np.int64)
+    for window, members in enumerate(windows):
+        window_of[members], offset_of[members] = window, offsets_of(lengths[members])[:-1]
+    parts = pa.StructArray.from_arrays(
+        [skipped, lengths, window_of, offset_of], ["skipped", "length", "window", "offset"]
     )
+    return pa.ListArray.from_arrays(offsets_of(np.bincount(items)).astype(np.int32), parts)
 
 
 def fill_windows(lengths: Sequence[int], capacity: int, most: int) -> list[list[int]] | None:
