@@ -9,18 +9,21 @@ from __future__ import annotations
 
 import heapq
 import math
+import struct
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache, partial
 from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from starmart.llm.arrays import (
     binary_array,
@@ -35,6 +38,10 @@ from starmart.llm.corpus import KEY, Corpus
 
 ID_TYPE = np.dtype("<u4")
 CACHED_WORDS = 2**19
+BLOCK_BYTES = 2**22
+# The cased letters of ASCII and Latin-1, which Unicode normalization leaves as they are.
+PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(128), *range(192, 256)])))
+PLAIN_WORD = f"^(?P<letters>[{PLAIN_LETTERS}]+)(?P<rest>(?:[[:punct:]].*)?)$"
 WINDOW_BITS = 32
 PARTS = "array<struct<skipped: bigint, length: bigint, window: bigint, offset: bigint>>"
 
@@ -62,7 +69,7 @@ def pack_documents(
     pieces = corpus.rows.select(
         F.col("doc_id").cast("bigint"),
         F.xxhash64(*KEY).alias("lot"),
-        F.make_valid_utf8(corpus.text).cast("binary").alias("text"),
+        F.make_valid_utf8(corpus.text).alias("text"),
     ).mapInArrow(
         partial(_pieces, definition=definition, capacity=capacity, end_id=end_id),
         "lot bigint, doc_id bigint, start bigint, doc_tokens bigint, token_ids binary",
@@ -111,22 +118,53 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 4096, pad_id: int = 0)
 
 
 class TextEncoder:
-    """Encodes texts to packed ids. If the tokenizer drops white space, words are cached."""
+    """Encodes texts to packed ids, through caches of words if the tokenizer allows that.
+
+    It does if it drops white space, lowers case and ends a word at punctuation, which a probe
+    shows. A run of plain letters then goes straight to its model; any other tokenizer gets the
+    whole texts.
+    """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._word_ids = lru_cache(CACHED_WORDS)(self._ids)
-        probe = b" One,\ttwo  3\r\nit's\x0b\x0cend "
-        self._is_wordwise = self._ids(probe) == b"".join(map(self._ids, probe.split()))
+        self._merge = self._tokenizer.model.tokenize
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self._spelling = {ord(letter): as_bytes(letter)[0][0] for letter in PLAIN_LETTERS}
+        self._cached_letters = lru_cache(CACHED_WORDS)(self._letter_ids)
+        self._cached_others = lru_cache(CACHED_WORDS // 8)(self._ids)
+        probe = pa.array([f" One,\ttwo  3\r\nit's\x0b\x0c{PLAIN_LETTERS}... end "])
+        self._is_wordwise = self._by_word(probe) == _per_distinct(probe, self._ids)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        return self._by_word(texts) if self._is_wordwise else _per_distinct(texts, self._ids)
+
+    def _by_word(self, texts: pa.Array) -> pa.Array:
+        lists = pc.ascii_split_whitespace(texts)
+        words = lists.flatten().dictionary_encode()
+        letters, rest = pc.extract_regex(words.dictionary, PLAIN_WORD).flatten()
+        ids = pc.binary_join_element_wise(
+            _per_distinct(pc.utf8_lower(letters).fill_null(""), self._cached_letters),
+            _per_distinct(pc.coalesce(rest, words.dictionary), self._cached_others),
+            b"",
+        )
+        data, offsets = flat_bytes(ids.take(words.indices))
+        return binary_array(data, offsets[lists.offsets.to_numpy()])
+
+    def _ids(self, text: str) -> bytes:
+        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _letter_ids(self, letters: str) -> bytes:
+        ids = [token.id for token in self._merge(letters.translate(self._spelling))]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
-    def _ids(self, text: bytes) -> bytes:
-        ids = self._tokenizer.encode(text.decode(), add_special_tokens=False).ids
-        return np.array(ids, ID_TYPE).tobytes()
 
-    def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self._word_ids, text.split())) if self._is_wordwise else self._ids(text)
+def _per_distinct(strings: pa.Array, convert: Callable[[str], bytes]) -> pa.Array:
+    coded = strings.dictionary_encode()
+    converted = list(map(convert, coded.dictionary.to_numpy(zero_copy_only=False)))
+    return pa.array(converted, pa.binary()).take(coded.indices)
 
 
 @lru_cache(1)
@@ -141,12 +179,12 @@ def _pieces(
     """Tokenize and cut. Repeats of a row draw different lots, which spreads them over the pools."""
     encoder, end = _encoder(definition.value), np.array(end_id, ID_TYPE).tobytes()
     seen: Counter[int] = Counter()
-    for block in text_blocks(batches):
+    for block in text_blocks(batches, BLOCK_BYTES):
         lots = []
         for lot in block["lot"].to_pylist():
             lots.append(lot ^ seen[lot])
             seen[lot] += 1
-        ids = pa.array([encoder.encode(text) + end for text in block["text"].to_pylist()])
+        ids = pc.binary_join_element_wise(encoder.encode(block["text"]), end, b"")
         data, offsets = flat_bytes(ids)
         tokens = np.diff(offsets) // ID_TYPE.itemsize
         rows, starts, lengths = _cut(tokens, capacity)

@@ -2,15 +2,18 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from starmart.llm.jobs import WORD_TOKENIZER, tokenizer_file
 from starmart.llm.packing import (
+    TextEncoder,
     assemble_sequences,
     fill_windows,
     multiway_differencing,
@@ -38,6 +41,22 @@ def test_every_item_is_placed_once_within_capacity(lengths):
     assert all(0 < sum(lengths[item] for item in window) <= 20 for window in windows)
 
 
+def test_cached_words_give_the_ids_of_the_library():
+    path = tokenizer_file(WORD_TOKENIZER)
+    encoder, tokenizer = TextEncoder(Path(path).read_text("utf-8")), Tokenizer.from_file(path)
+    bits = [*"aAJsÉÿßΣİ.,'=1_ \n\x1c\xa0\u030c\u0338漢", "the", "'ll", "<|endoftext|>"]
+    assert encoder._is_wordwise
+
+    @settings(max_examples=1000, deadline=None)
+    @given(st.lists(st.lists(st.sampled_from(bits)).map("".join) | st.text(), min_size=1))
+    def agree(texts):
+        found = [np.frombuffer(ids, "<u4") for ids in encoder.encode(pa.array(texts)).to_pylist()]
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert list(map(list, found)) == expected
+
+    agree()
+
+
 def assert_packed(pieces, rows, name, capacity):
     """Each id of each row is in one piece, and sequences are gapless. Returns the sequences."""
     tokenizer, expected, found = Tokenizer.from_file(tokenizer_file(name)), Counter(), Counter()
