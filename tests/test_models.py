@@ -177,5 +177,5 @@ def test_a_customers_sixth_and_later_parts_shape_their_list(spark):
     baskets |= {50: [*staples, *garden[1:]], 51: [*staples, *kitchen[1:]]}
     bought = [(buyer, part) for buyer, parts in baskets.items() for part in parts]
     facts = spark.createDataFrame(bought, "customer_key bigint, part_key bigint")
-    lists = recommend(facts, top=1, tastes=2).filter("customer_key >= 50")
+    lists = recommend(facts, top=1).filter("customer_key >= 50")
     assert_rows(lists.select("customer_key", "part_key"), [(50, 100), (51, 200)])
