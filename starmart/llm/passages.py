@@ -40,6 +40,7 @@ from starmart.operators.frames import union_all
 
 MAX_SLOTS = 64
 FAN_OUT = 4
+NARROW_CELL = 8
 HASHED_BYTES = 8
 ANCHOR_BLOCK_BYTES = 2**16
 BLOCKS_PER_SUMMARY = 256
@@ -127,7 +128,7 @@ def _with_spans(corpus: Corpus, min_bytes: int, group_limit: int) -> DataFrame:
         union_all(_bounded_groups(segments, min_bytes, slots, group_limit))
         .repartition("group")
         .sortWithinPartitions("group", *KEY, "start")
-        .mapInArrow(partial(_first_runs, min_bytes=min_bytes), RUNS)
+        .mapInArrow(partial(_first_runs, min_bytes=min_bytes, slots=slots), RUNS)
         .groupBy(*KEY)
         .agg(F.collect_list(F.struct("start", "windows")).alias("firsts"))
     )
@@ -208,12 +209,17 @@ def _anchors(block: pa.RecordBatch, min_bytes: int, slots: int) -> np.ndarray:
     starts, windows, rows = cuts[:-1][is_whole], np.diff(cuts)[is_whole], rows[is_whole]
 
     at = least[starts] & (2**32 - 1)
-    last = min_bytes - slots + 1 - HASHED_BYTES
-    anchor = np.zeros(len(at), np.uint64)
-    for offset in (*range(0, last, HASHED_BYTES), last):
-        anchor = mix(anchor + words[at + offset])
+    anchor = _hash_stretches(data, at, min_bytes - slots + 1)
     runs = _pack_runs(starts - offsets[rows], slots - 1 - (at - starts), windows)
-    return np.stack([anchor.view(np.int64), *(block[name].to_numpy()[rows] for name in KEY), runs])
+    return np.stack([anchor, *(block[name].to_numpy()[rows] for name in KEY), runs])
+
+
+def _hash_stretches(data: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    words, last = sliding_values(data, "<u8"), size - HASHED_BYTES
+    hashes = np.zeros(len(starts), np.uint64)
+    for offset in (*range(0, last, HASHED_BYTES), last):
+        hashes = mix(hashes + words[starts + offset])
+    return hashes.view(np.int64)
 
 
 def _cut_segments(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -267,15 +273,16 @@ def _bounded_groups(
     yield from _bounded_groups(narrower, min_bytes, width, limit)
 
 
-def _first_runs(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+def _first_runs(
+    batches: Iterator[pa.RecordBatch], min_bytes: int, slots: int
+) -> Iterator[pa.RecordBatch]:
     """The runs of windows that occur nowhere earlier, from segments sorted by group and place."""
     for batch in whole_groups(batches, "group"):
-        sizes = np.diff(run_starts(batch["group"].to_numpy()), append=len(batch))
-        is_alone = np.repeat(sizes == 1, sizes)
+        has_partner = _shares_a_cell(batch, min_bytes, min(slots, NARROW_CELL))
+        alone, shared = batch.filter(~has_partner), batch.filter(has_partner)
         # The windows of one segment differ in their slots, so none repeats another.
-        alone, shared = batch.filter(is_alone), batch.filter(~is_alone)
         yield _runs(alone, 0, np.diff(flat_bytes(alone["text"])[1]) - min_bytes + 1)
-        edges = offsets_of(sizes[sizes > 1])
+        edges = np.append(run_starts(shared["group"].to_numpy()), len(shared))
         for groups in bounded_slices(flat_bytes(shared["text"])[1][edges], SUFFIX_ARRAY_BYTES):
             block = shared[edges[groups.start] : edges[groups.stop]]
             data, offsets = flat_bytes(block["text"])
@@ -284,6 +291,18 @@ def _first_runs(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[p
             yield _runs(block.take(rows), starts - offsets[rows], ends - starts)
 
 
+def _shares_a_cell(segments: pa.RecordBatch, min_bytes: int, width: int) -> np.ndarray:
+    """Which segments would still meet another if their groups were divided down to `width`."""
+    data, offsets = flat_bytes(segments["text"])
+    slot = segments["slot"].to_numpy()
+    counts = (slot + np.diff(offsets) - min_bytes) // width - slot // width + 1
+    rows, cells = np.repeat(np.arange(len(segments)), counts), expand_ranges(slot // width, counts)
+    covered = offsets[rows] + (cells + 1) * width - 1 - slot[rows]
+    keys = _hash_stretches(data, covered, min_bytes - width + 1) + cells
+    _, key_of, uses = np.unique(keys, return_inverse=True, return_counts=True)
+    return np.logical_or.reduceat(uses[key_of] > 1, offsets_of(counts)[:-1])
+
+
 def first_windows(data: np.ndarray, offsets: np.ndarray, min_bytes: int) -> np.ndarray:
     """Mark where a window starts, within one of the delimited texts, that equals no earlier one."""
     room = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
