@@ -9,6 +9,10 @@ from starmart.session import apply_defaults, scratch_table, settings, ship_libra
 
 KEY = ["id", "tie"]
 LAST_ID = 2**63 - 1
+SPARING_DISK = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 class Corpus:
@@ -76,6 +80,5 @@ def settle(rows: DataFrame) -> DataFrame:
 
     Later steps survive lost executors, and a job needs local disk for one step at a time.
     """
-    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with settings(rows.sparkSession, cleanup):
+    with settings(rows.sparkSession, SPARING_DISK):
         return scratch_table(rows)
