@@ -91,18 +91,20 @@ class Warehouse:
         Those of the last `earlier_states` stay for readers still at work. Folders that other jobs
         wrote are never deleted; `unused_folders` lists them.
         """
-        for name, written in self._written.items():
+        for name, written in list(self._written.items()):
+            # Taken first, so that what another stream commits meanwhile is never a candidate.
+            candidates = set(written)
             table = self.table(TableSpec(name, {}))
             states = map(table.last_commit, range(earlier_states + 1))
             needed = {folder for state in states for folder in state.folders}
             needed_writes = set(map(_write_of, needed))
             dropped = {
                 folder if _write_of(folder) in needed_writes else _write_of(folder)
-                for folder in written - needed
+                for folder in candidates - needed
             }
             for folder in dropped:
                 self._root.delete(f"{name}/{folder}")
-            written &= needed
+            written -= candidates - needed
 
     @contextmanager
     def run(self) -> Iterator[Warehouse]:

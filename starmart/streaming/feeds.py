@@ -18,6 +18,7 @@ from starmart.sources.tables import Table
 from starmart.sources.warehouse import Warehouse
 
 DEFAULT_SLICES = 3
+LIVE_FILE = "live.json"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -63,7 +64,8 @@ class Feeds:
     """A streaming job's input: a live `inbox`, or else a backfill from the extracts.
 
     Both have a folder per source table and share the job's saved progress, so a job can be
-    backfilled first and fed live afterwards.
+    backfilled first and fed live afterwards. The other way round is refused, since an extract may
+    by then hold rows that came through the inbox.
     """
 
     def __init__(self, warehouse: Warehouse, job: str, inbox: str | None, *names: str) -> None:
@@ -93,7 +95,12 @@ class Feeds:
         first, which bounds the size of a batch and of the stream's state.
         """
         spark = self._warehouse.spark
-        if not self.is_live:
+        if self._backfill.holds(LIVE_FILE):
+            if not self.is_live:
+                raise ValueError(f"{self._job} is fed from an inbox and takes no further backfill")
+        elif self.is_live:
+            self._backfill.create_json(LIVE_FILE, True)
+        else:
             log = self.arrivals(sources)
             loads = log.loads(log.even_cutoffs(slices))
             for number, load in enumerate(loads, 1):

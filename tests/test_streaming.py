@@ -51,7 +51,8 @@ class Inbox:
 def test_a_batch_that_is_stored_but_not_acknowledged_counts_once(
     spark, messy, target, job, spec, definition
 ):
-    with failing_commit(spec, number=2, when="after"), pytest.raises(StreamingQueryException):
+    stopped = pytest.raises(StreamingQueryException, match="Outage")
+    with failing_commit(spec, number=2, when="after"), stopped:
         job(spark, messy, target, slices=2)
     assert_matches_definition(job(spark, messy, target), definition, messy)
 
@@ -141,6 +142,8 @@ def test_an_open_backfill_goes_live_and_spreads_an_order_that_turns_hot(
     state = spark.read.load(f"{target}/_streams/matched_lines", "statestore", joinSide="left")
     held = state.filter("value.order_num = 7").groupBy("partition_id").count().collect()
     assert len(held) > 2 and max(count for _, count in held) < 100
+    with pytest.raises(ValueError, match="no further backfill"):
+        matching.stream_order_line_match(spark, example, target, keep_open=True)
 
 
 def test_ended_streams_refuse_more_rows(spark, example, messy, tmp_path, target):
