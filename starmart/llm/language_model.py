@@ -11,6 +11,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pandas as pd
@@ -19,18 +20,12 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import (
-    expand_ranges,
-    flat_bytes,
-    run_starts,
-    sliding_values,
-    text_blocks,
-    whole_groups,
-)
+from starmart.llm.arrays import expand_ranges, flat_bytes, run_starts, sliding_values, text_blocks
 from starmart.llm.context_tree import code_lengths
 from starmart.llm.corpus import KEY, Corpus, settle
 
 END = b"\n"
+PART_BYTES = 2**20
 SCORES = "id bigint, tie bigint, n_words bigint, n_known bigint, log_counts double, n_bytes bigint"
 
 
@@ -118,40 +113,33 @@ def byte_grams(texts: pa.Array, depth: int) -> np.ndarray:
 
 def _block_usage(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
     """Each block's distinct words and grams, with their counts in its training texts."""
-    for batch in whole_groups(batches, "block"):
-        starts = run_starts(batch["block"].to_numpy())
-        for start, size in zip(starts, np.diff(starts, append=len(batch)), strict=True):
-            block = batch.slice(start, size)
-            words, (grams, counts) = _word_counts(block), _gram_counts(block, depth)
-            yield pa.record_batch(
-                {
-                    "block": pa.repeat(block["block"][0], len(words) + len(grams)),
-                    "word": pa.array([*words, *[None] * len(grams)], pa.binary()),
-                    "gram": pa.concat_arrays([pa.nulls(len(words), pa.int64()), pa.array(grams)]),
-                    "count": np.concatenate([np.fromiter(words.values(), np.int64), counts]),
-                }
-            )
-
-
-def _word_counts(block: pa.RecordBatch) -> dict[bytes, int]:
-    counts: Counter[bytes] = Counter()
-    held_out: set[bytes] = set()
-    for text, is_training in zip(block["text"], block["is_training"].to_pylist(), strict=True):
-        (counts if is_training else held_out).update(text.as_py().split())
-    counts.update(dict.fromkeys(held_out.difference(counts), 0))
-    return counts
-
-
-def _gram_counts(block: pa.RecordBatch, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    found = []
-    for part in text_blocks([block], 2**20):
-        is_training = part["is_training"].to_numpy(zero_copy_only=False)
-        for weight, texts in enumerate(map(part["text"].filter, (~is_training, is_training))):
-            grams, counts = np.unique(byte_grams(texts, depth), return_counts=True)
-            found.append(np.stack([grams, counts * weight]))
-    grams, counts = np.hstack(found)
-    positions, distinct = pd.factorize(grams)
-    return distinct, np.bincount(positions, counts).astype(np.int64)
+    for block, parts in groupby(_block_parts(batches), lambda part: part["block"][0]):
+        words: Counter[bytes] = Counter()
+        grams, counts = np.empty((2, 0), np.int64)
+        for part in parts:
+            is_training = part["is_training"].to_numpy(zero_copy_only=False)
+            held_out, training = map(part["text"].filter, (~is_training, is_training))
+            words.update(flat_bytes(training)[0].tobytes().split())
+            words.update(dict.fromkeys(flat_bytes(held_out)[0].tobytes().split(), 0))
+            seen, times = np.unique(byte_grams(training, depth), return_counts=True)
+            positions, grams = pd.factorize(np.hstack([grams, seen, byte_grams(held_out, depth)]))
+            weights = np.hstack([counts, times])
+            counts = np.bincount(positions[: len(weights)], weights, len(grams)).astype(np.int64)
+        yield pa.record_batch(
+            {
+                "block": pa.repeat(block, len(words) + len(grams)),
+                "word": pa.array([*words, *[None] * len(grams)], pa.binary()),
+                "gram": pa.concat_arrays([pa.nulls(len(words), pa.int64()), pa.array(grams)]),
+                "count": np.concatenate([np.fromiter(words.values(), np.int64), counts]),
+            }
+        )
+
+
+def _block_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Small runs of rows, none of which spans two blocks."""
+    for part in text_blocks(batches, PART_BYTES):
+        for start, stop in pairwise([*run_starts(part["block"].to_numpy()), len(part)]):
+            yield part[start:stop]
 
 
 def _score_block(texts: pa.Table, known: pa.Table, depth: int) -> pa.Table:
