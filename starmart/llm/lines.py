@@ -36,7 +36,7 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     if its text is null or blank. A column `n_chars` follows the edits.
     """
     corpus = Corpus(docs)
-    rows = _rewritten(corpus, max_edits).filter("size(removed) = 0 OR size(kept) > 0")
+    rows = _rewritten(corpus, max_edits).filter("size(kept) > 0 OR size(removed) = 0")
     return corpus.restore_edited(rows, F.size("removed") > 0)
 
 
@@ -76,8 +76,9 @@ def _rewritten(corpus: Corpus, max_edits: int) -> DataFrame:
             )
         )
         kept = kept.join(settle(_near_repeats(texts, max_edits)), PLACE, "left_anti")
-    worded = F.filter(
-        F.sequence(F.lit(0), F.size("lines") - 1), lambda at: F.get("lines", at).rlike(HAS_WORD)
+    # A pushed-down filter inlines `lines`, so looking into it per line would split the text anew.
+    worded = F.array_compact(
+        F.transform("lines", lambda line, at: F.when(line.rlike(HAS_WORD), at))
     )
     remaining = "transform(array_except(sequence(0, size(lines) - 1), removed), at -> lines[at])"
     return (

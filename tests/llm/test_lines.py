@@ -70,3 +70,8 @@ def test_long_lines_chains_and_emptied_documents(spark):
     assert_rows(
         remove_repeated_lines(frame(spark, rows)), [rows[0], (2, "\nown line"), *rows[3:]]
     )
+
+
+def test_a_document_of_very_many_lines(spark):
+    rows = [(1, "first line\nsecond one\n" * 100_000), (2, "second one\n" * 100_000)]
+    assert_rows(remove_repeated_lines(frame(spark, rows)), [(1, "first line\nsecond one\n")])
