@@ -217,7 +217,7 @@ def monthly_snapshot_backfill(
     in_range = month_key("l_receiptdate").between(first_month, last_month)
     facts = fact_rows(changed["src_lineitem"].filter(in_range), changed["src_orders"])
     days = date_members(spark, calendar).filter(month_key("date").between(first_month, last_month))
-    restated = monthly_rows(on_calendar(snapshot_entries(facts), days))
+    restated = monthly_rows(daily_rows(facts, days))
     with Warehouse(spark, target).run() as warehouse:
         monthly = warehouse.table(MONTHLY_SNAPSHOT)
         monthly.create_if_absent(lambda: DerivedStar(sources, calendar).monthly_sales_snapshot)

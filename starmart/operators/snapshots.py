@@ -46,6 +46,40 @@ def fill_calendar(
     return inside.select(period, *members, *measures).unionByName(zeros)
 
 
+def sum_on_calendar(
+    rows: DataFrame,
+    calendar_dim: DataFrame,
+    period: str,
+    members: Sequence[str],
+    measures: Sequence[str],
+) -> DataFrame:
+    """`fill_calendar` and `sum_by_grain` together, in one pass over `rows` and one shuffle.
+
+    The calendar offers a zero row for each period, and every row sends a veto to the zero row of
+    its own. A task combines its vetoes ahead of the shuffle, so it adds at most a row per period.
+    """
+    offer, veto, entry = range(3)
+    periods = calendar_dim.selectExpr(f"key AS {period}")
+    entries_and_vetoes = (
+        rows.join(F.broadcast(periods), period, "left_semi")
+        .selectExpr("*", f"explode(array({entry}, {veto})) AS _role")
+        .selectExpr(
+            period,
+            *(f"IF(_role = {entry}, {name}, {UNKNOWN_KEY}) AS {name}" for name in members),
+            *(f"IF(_role = {entry}, {name}, NULL) AS {name}" for name in measures),
+            "_role",
+        )
+    )
+    offers = zero_rows(periods, members, measures).withColumn("_role", F.lit(offer))
+    return (
+        entries_and_vetoes.unionByName(offers)
+        .groupBy(period, *members)
+        .agg(*totals(*measures), F.max("_role").alias("_role"))
+        .filter(f"_role <> {veto}")
+        .drop("_role")
+    )
+
+
 def roll_up(
     snapshot: DataFrame,
     period: str,

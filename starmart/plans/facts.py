@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.keys import date_key, or_unknown
 from starmart.functions.measures import flag, net_sales
-from starmart.operators.snapshots import fill_calendar, roll_up, sum_by_grain
+from starmart.operators.snapshots import fill_calendar, roll_up, sum_by_grain, sum_on_calendar
 from starmart.plans.model import (
     DAILY_SNAPSHOT,
     DATE_ROLES,
@@ -93,8 +93,9 @@ def sum_per_day(entries: DataFrame) -> DataFrame:
 
 def daily_rows(facts: DataFrame, date_dim: DataFrame) -> DataFrame:
     """The daily snapshot. Facts received on a day that `date_dim` lacks are left out."""
-    days = on_calendar(sum_per_day(snapshot_entries(facts)), date_dim)
-    return days.select(*DAILY_SNAPSHOT.columns)
+    entries = snapshot_entries(facts)
+    days = sum_on_calendar(entries, date_dim, "receipt_date_key", MEMBERS, SNAPSHOT_MEASURES)
+    return conform(days, DAILY_SNAPSHOT.columns)
 
 
 def monthly_rows(daily: DataFrame) -> DataFrame:

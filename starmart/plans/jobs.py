@@ -201,8 +201,6 @@ def daily_sales_snapshot(
 ) -> DataFrame:
     """Store sales per receipt day, customer and part, with a zero row for each empty day."""
     star = open_star(spark, source, calendar)
-    if isinstance(star, DerivedStar):
-        return store(star.daily_sales_snapshot, DAILY_SNAPSHOT, target)
     return store(daily_rows(star.sales_facts, star.date_dim), DAILY_SNAPSHOT, target)
 
 

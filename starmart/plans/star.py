@@ -63,9 +63,7 @@ class DerivedStar:
 
     @cached_property
     def daily_sales_snapshot(self) -> DataFrame:
-        # Filling the calendar reads the sums twice.
-        sums = scratch_table(facts.sum_per_day(self.daily_sales))
-        return facts.on_calendar(sums, self.date_dim).select(sums.columns)
+        return facts.daily_rows(self.sales_facts, self.date_dim)
 
     @cached_property
     def monthly_sales_snapshot(self) -> DataFrame:
@@ -73,12 +71,16 @@ class DerivedStar:
 
 
 class StagedStar(DerivedStar):
-    """A derived star for jobs that read the fact as well as its snapshots: it is stored first."""
+    """A derived star for jobs that read all fact tables: those that feed another are stored."""
 
     @cached_property
     def sales_facts(self) -> DataFrame:
         return scratch_table(DerivedStar(self.sources).sales_facts)
 
+    @cached_property
+    def daily_sales_snapshot(self) -> DataFrame:
+        return scratch_table(facts.daily_rows(self.sales_facts, self.date_dim))
+
 
 class StoredStar:
     """The tables of a built warehouse, under the same names as in `DerivedStar`."""

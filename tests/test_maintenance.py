@@ -163,7 +163,7 @@ def test_a_backfill_rewrites_only_its_months(spark, messy, target):
 
 
 def test_reconciliation_shows_a_faulty_snapshot_builder(spark, example, monkeypatch):
-    monkeypatch.setattr("starmart.plans.facts.sum_per_day", lambda entries: entries.limit(0))
+    monkeypatch.setattr("starmart.plans.facts.sum_on_calendar", lambda rows, *_: rows.limit(0))
     march = layer_reconciliation(spark, example).filter("receipt_month_key = 199603")
     assert_rows(march.select("fact_gross", "daily_gross", "monthly_gross"), [(10, 0, 0)])
 

@@ -14,6 +14,7 @@ from starmart.operators.constraints import keep_one_per_key, repeated_keys
 from starmart.operators.history import value_as_of, versions
 from starmart.operators.itemsets import Baskets, frequent_items, frequent_sets
 from starmart.operators.ordered import SLICE, quantile_scores, scan, slice_in_order
+from starmart.operators.snapshots import sum_on_calendar
 from starmart.operators.star import date_role, lookup, star_query
 from starmart.plans.star import open_star
 from tests.support import assert_rows, query, rows_of
@@ -184,3 +185,16 @@ def test_star_query_over_several_dimensions_and_roles(spark, messy):
         FROM described_sales GROUP BY ALL"""
     found = star_query(star.sales_facts, lookups, by, ["gross_sales"], count_as="lines")
     assert_rows(rows_of(found), query(messy, expected, "described_sales"))
+
+
+def test_only_periods_without_rows_get_a_zero_row(spark):
+    calendar = spark.createDataFrame([(day,) for day in range(1, 7)], "key bigint")
+    rows = [(1, 7, 2)] * 50
+    rows += [(2, -1, 5), (2, -1, -5), (3, 7, None), (4, -1, 3), (4, 8, 1), (9, 7, 1)]
+    sales = spark.createDataFrame(rows, "day bigint, member bigint, amount int")
+    assert_rows(
+        sum_on_calendar(sales, calendar, "day", ["member"], ["amount"]).selectExpr(
+            "day", "member", "int(amount)"
+        ),
+        [(1, 7, 100), (2, -1, 0), (3, 7, 0), (4, -1, 3), (4, 8, 1), (5, -1, 0), (6, -1, 0)],
+    )

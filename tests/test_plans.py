@@ -16,6 +16,8 @@ from starmart.quality.quarantine import dropped_lines
 from starmart.quality.reconciliation import layer_reconciliation
 from starmart.reports.customers import top_customers_per_nation
 from starmart.reports.fulfillment import order_fulfillment_snapshot
+from starmart.reports.parts import return_rates
+from starmart.reports.periods import sales_year_over_year
 from starmart.reports.sales import sales_by_calendar_day, sales_by_region
 from starmart.session import materialize, scratch_folder, settings
 from starmart.sources.extracts import Sources
@@ -89,7 +91,9 @@ def test_the_calendar_is_joined_without_a_shuffle(spark, run_plan):
         jobs.daily_sales_snapshot,
         jobs.monthly_sales_snapshot,
         jobs.yearly_sales_snapshot,
+        return_rates,
         sales_by_calendar_day,
+        sales_year_over_year,
     ],
 )
 def test_lines_and_orders_are_joined_once(spark, example, job):
@@ -99,6 +103,14 @@ def test_lines_and_orders_are_joined_once(spark, example, job):
     assert len(re.findall(r"Join \[l_orderkey#\w+\], \[o_orderkey", "".join(plans))) == 1
 
 
+@pytest.mark.parametrize("job", [jobs.daily_sales_snapshot, jobs.monthly_sales_snapshot])
+def test_a_snapshot_is_written_without_an_intermediate_table(spark, example, job):
+    plans = []
+    with watching_writes(plans.append):
+        job(spark, example)
+    assert len(plans) == 1
+
+
 def test_growing_dimensions_are_not_broadcast_unchecked(spark, run_plan):
     assert "Broadcast" not in run_plan(sales_by_region(spark, data_folder("sf0.001")))
 
