@@ -179,12 +179,13 @@ class Warehouse:
         views = {spec.name: _contents_as_sql(table, with_partition=False)}
         if table.last_commit().layout:
             views[f"{spec.name}_partitioned"] = _contents_as_sql(table, with_partition=True)
-        for name, query in views.items():
-            self.spark.sql(
-                f"CREATE OR REPLACE VIEW {namespace}.{name} COMMENT {_sql_text(spec.description)}"
-                f" TBLPROPERTIES (primary_key = {_sql_text(json.dumps(spec.primary_key))},"
-                f" foreign_keys = {_sql_text(json.dumps(dict(spec.foreign_keys)))}) AS {query}"
-            )
+        statements = (
+            f"CREATE OR REPLACE VIEW {namespace}.{name} COMMENT {_sql_text(spec.description)}"
+            f" TBLPROPERTIES (primary_key = {_sql_text(json.dumps(spec.primary_key))},"
+            f" foreign_keys = {_sql_text(json.dumps(dict(spec.foreign_keys)))}) AS {query}"
+            for name, query in views.items()
+        )
+        concurrently(self.spark, *(partial(self.spark.sql, one) for one in statements))
 
     def read_partitioned(self, spec: TableSpec) -> DataFrame:
         """A table with its partition column, on which a filter skips whole folders."""
