@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.keys import parent_period
+from starmart.functions.measures import total
 from starmart.operators.frames import splittable
 from starmart.operators.history import versions
 from starmart.plans.facts import FACT_HEADER, fact_rows
@@ -78,6 +80,45 @@ def facts_as_of(original_facts: DataFrame, entries: DataFrame, instant: datetime
     )
 
 
+def reported_months(original_facts: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each receipt month's totals before any change, and after every quarter that adjusted it.
+
+    `quarter_end` is null for the unchanged fact. Both sides are summed first, so the running
+    totals see one row per month and quarter.
+    """
+    quarter_end = "last_day(add_months(trunc(CAST(changed_at AS DATE), 'quarter'), 2))"
+    movements = (
+        original_facts.withColumn("copies", F.lit(1))
+        .unionByName(entries, allowMissingColumns=True)
+        .groupBy(
+            parent_period("receipt_date_key").alias("receipt_month_key"),
+            F.expr(quarter_end).alias("quarter_end"),
+        )
+        .agg(
+            F.sum("copies").alias("fact_change"),
+            total("copies * net_sales").alias("net_sales_change"),
+        )
+    )
+    so_far = Window.partitionBy("receipt_month_key").orderBy(F.asc_nulls_first("quarter_end"))
+    return movements.select(
+        "*",
+        F.sum("fact_change").over(so_far).alias("fact_count"),
+        F.sum("net_sales_change").over(so_far).alias("net_sales"),
+    )
+
+
+def sales_as_reported(
+    spark: SparkSession, source: Extracts, target: str | None = None
+) -> DataFrame:
+    """Monthly net sales as they stood at each quarter's end, to explain a restated report.
+
+    It reads the ledger that `sales_adjustment_ledger` stored at `target`, or else derives it.
+    """
+    sources = Sources.at(spark, source)
+    entries = Warehouse(spark, target).read(ADJUSTMENTS) if target else adjustment_entries(sources)
+    return reported_months(DerivedStar(sources).sales_facts, entries)
+
+
 def sales_adjustment_ledger(
     spark: SparkSession, source: Extracts, target: str | None = None
 ) -> DataFrame:

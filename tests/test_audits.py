@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, time
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from starmart.maintenance.adjustments import facts_as_of, sales_adjustment_ledger
+from starmart.maintenance.adjustments import (
+    facts_as_of,
+    sales_adjustment_ledger,
+    sales_as_reported,
+)
 from starmart.maintenance.erasure import (
     CUSTOMER_TABLES,
     ErasureIncompleteWarning,
@@ -163,3 +167,24 @@ def test_a_stopped_erasure_is_finished_and_names_what_it_may_not_delete(spark, e
     assert_rows(affected, [(DAILY_SNAPSHOT.name,)])
     read = Warehouse(spark, target).read
     assert_rows(read(DAILY_SNAPSHOT), daily_rows(read(SALES_FACTS), read(DATE_DIM)))
+
+
+def test_reported_months_equal_the_fact_at_a_quarters_end(spark, messy, target):
+    entries = sales_adjustment_ledger(spark, messy, target)
+    reported = sales_as_reported(spark, messy, target)
+    ends = sorted({row.quarter_end for row in reported.collect()} - {None})
+    end = ends[len(ends) // 2]
+    standing = (
+        reported.filter(f"quarter_end IS NULL OR quarter_end <= DATE'{end}'")
+        .orderBy("quarter_end")
+        .collect()
+    )
+    latest = {row.receipt_month_key: (row.fact_count, row.net_sales) for row in standing}
+
+    original = Warehouse(spark, target).read(SALES_FACTS)
+    expected = dict.fromkeys(latest, (0, 0))
+    for fact in facts_as_of(original, entries, datetime.combine(end, time.max)).collect():
+        month = fact.receipt_date_key // 100
+        count, net = expected[month]
+        expected[month] = count + fact.copies, net + fact.copies * (fact.net_sales or 0)
+    assert latest == expected
