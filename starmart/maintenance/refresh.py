@@ -7,13 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.maintenance.merged_changes import FACT_SOURCES, MergedChanges
 from starmart.operators.calendars import Calendar
 from starmart.operators.changes import apply_changes, count_differences, member_outcomes
-from starmart.operators.frames import union_all
+from starmart.operators.frames import sieve, splittable, union_all
 from starmart.plans.model import CUSTOMERS_DIM, DEFAULT_CALENDAR, TABLES
 from starmart.plans.stages import build_if_absent, build_warehouse
 from starmart.plans.star import DerivedStar
 from starmart.sources.extracts import FEEDS, Extracts, Sources
+from starmart.sources.tables import Commit, Table
 from starmart.sources.warehouse import Warehouse
 
+# As much Parquet as Spark gives one reading task by default.
+TASK_BYTES = 128 * 2**20
+
 
 def with_changes(sources: Sources) -> Sources:
     """The sources as they are once every extract's change feed is applied."""
@@ -22,11 +26,26 @@ def with_changes(sources: Sources) -> Sources:
         if name not in FEEDS:
             return sources[name]
         feed, key = FEEDS[name]
-        return apply_changes(sources[name], sources[feed], key)
+        named, others = sieve(sources[name], sources[feed].select(*key))
+        return others.unionByName(apply_changes(named, sources[feed], key))
 
     return Sources(sources.spark, read)
 
 
+def differences_since(table: Table, earlier: Commit, task_bytes: int = TASK_BYTES) -> DataFrame:
+    """`count_differences` between an earlier state of a stored table and its present one.
+
+    Equal rows share a partition, so each is compared by itself. Only partitions of more than
+    `task_bytes`, and tables that have no partitions, are shuffled for that.
+    """
+    counts = union_all(
+        # Spark would run a union of single tasks as one task.
+        splittable(count_differences(before, after, bool(earlier.layout) and size <= task_bytes))
+        for before, after, size in table.sections_since(earlier)
+    )
+    return counts.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in counts.columns))
+
+
 def warehouse_refresh(
     spark: SparkSession,
     source: Extracts,
@@ -37,16 +56,15 @@ def warehouse_refresh(
     sources = Sources.at(spark, source)
     warehouse = Warehouse(spark, target)
     before = build_if_absent(warehouse, sources, calendar)
+    earlier = {table: table.last_commit() for table in map(warehouse.table, TABLES)}
     build_warehouse(warehouse, with_changes(sources), before.calendar)
     with warehouse.run():
         for extract in FACT_SOURCES:
             merged = MergedChanges(warehouse, extract)
             merged.record(merged.news(sources))
     return union_all(
-        count_differences(before[spec.name], warehouse.read(spec)).selectExpr(
-            f"'{spec.name}' AS table_name", "*"
-        )
-        for spec in TABLES
+        differences_since(table, commit).selectExpr(f"'{table.spec.name}' AS table_name", "*")
+        for table, commit in earlier.items()
     )
 
 

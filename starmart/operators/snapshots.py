@@ -8,14 +8,38 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.keys import UNKNOWN_KEY, parent_period
-from starmart.functions.measures import totals
+from starmart.functions.measures import MONEY, totals
 
 
-def sum_by_grain(rows: DataFrame, grain: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """One row per value of the grain, with exact sums that are 0 rather than null."""
+def sum_by_grain(
+    rows: DataFrame, grain: Sequence[str], measures: Sequence[str], clustered: bool = False
+) -> DataFrame:
+    """One row per value of the grain, with exact sums that are 0 rather than null.
+
+    If `clustered`, each task sums one range of the grain, so the sums can be stored by its first
+    column without a second shuffle. That suits stored rows with few to a group: they are read
+    twice, to find even ranges, and are not combined ahead of the shuffle.
+    """
+    if clustered:
+        rows = _in_ranges(rows, grain, measures)
     return rows.groupBy(*grain).agg(*totals(*measures))
 
 
+def _in_ranges(rows: DataFrame, grain: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """A decimal of over 18 digits takes thrice the room, so only rows that need one carry it."""
+    narrow = {name: f"try_cast({name} AS {MONEY})" for name in measures}
+    fits = " AND ".join(f"{name} <=> {value}" for name, value in narrow.items())
+    return (
+        rows.selectExpr(
+            *grain,
+            *(f"{value} AS {name}" for name, value in narrow.items()),
+            f"IF({fits}, NULL, struct({', '.join(measures)})) AS _wide",
+        )
+        .repartitionByRange(*grain)
+        .selectExpr(*grain, *(f"coalesce(_wide.{name}, {name}) AS {name}" for name in measures))
+    )
+
+
 def zero_rows(periods: DataFrame, members: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """For each period, a row of zero measures that refers to the unknown members."""
     return periods.selectExpr(
@@ -86,10 +110,11 @@ def roll_up(
     coarser_period: str,
     members: Sequence[str],
     measures: Sequence[str],
+    clustered: bool = False,
 ) -> DataFrame:
     """Sum a snapshot from days to months, or from months to years."""
     relabelled = snapshot.withColumn(coarser_period, parent_period(period))
-    return sum_by_grain(relabelled, [coarser_period, *members], measures)
+    return sum_by_grain(relabelled, [coarser_period, *members], measures, clustered)
 
 
 def add_empty_periods(sums: DataFrame, series: str, period: str, periods: Column) -> DataFrame:

@@ -85,22 +85,29 @@ def on_calendar(entries: DataFrame, date_dim: DataFrame) -> DataFrame:
     return fill_calendar(entries, date_dim, "receipt_date_key", MEMBERS, SNAPSHOT_MEASURES)
 
 
-def sum_per_day(entries: DataFrame) -> DataFrame:
+def sum_per_day(entries: DataFrame, clustered: bool = False) -> DataFrame:
     """Snapshot entries summed to one row per receipt day, customer and part."""
-    sums = sum_by_grain(entries, DAILY_SNAPSHOT.primary_key, SNAPSHOT_MEASURES)
+    sums = sum_by_grain(entries, DAILY_SNAPSHOT.primary_key, SNAPSHOT_MEASURES, clustered)
     return conform(sums, DAILY_SNAPSHOT.columns)
 
 
-def daily_rows(facts: DataFrame, date_dim: DataFrame) -> DataFrame:
-    """The daily snapshot. Facts received on a day that `date_dim` lacks are left out."""
+def daily_rows(facts: DataFrame, date_dim: DataFrame, clustered: bool = False) -> DataFrame:
+    """The daily snapshot. Facts received on a day that `date_dim` lacks are left out.
+
+    Rows that are `clustered` by day take several passes over `facts`, which should be stored.
+    """
     entries = snapshot_entries(facts)
+    if clustered:
+        return sum_per_day(on_calendar(entries, date_dim), clustered)
     days = sum_on_calendar(entries, date_dim, "receipt_date_key", MEMBERS, SNAPSHOT_MEASURES)
     return conform(days, DAILY_SNAPSHOT.columns)
 
 
-def monthly_rows(daily: DataFrame) -> DataFrame:
+def monthly_rows(daily: DataFrame, clustered: bool = False) -> DataFrame:
     """The monthly snapshot, from the daily snapshot or from entries that add up to it."""
-    months = roll_up(daily, "receipt_date_key", "receipt_month_key", MEMBERS, SNAPSHOT_MEASURES)
+    months = roll_up(
+        daily, "receipt_date_key", "receipt_month_key", MEMBERS, SNAPSHOT_MEASURES, clustered
+    )
     return conform(months, MONTHLY_SNAPSHOT.columns)
 
 

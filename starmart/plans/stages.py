@@ -52,18 +52,20 @@ def build_facts(warehouse: Warehouse, sources: Sources, partition_by: str | None
     """Replace the fact, then each snapshot from its stored upstream table.
 
     `partition_by` is `year`, `month` or `day`; by default the tables stay as they are, and new ones
-    go by month. Years save a shuffle per table here, but make later merges rewrite far more.
+    go by month. Years save a shuffle of the fact here, but make later merges rewrite far more.
     Raises `MissingTableError` before writing anything if `date_dim` is not stored.
     """
 
-    def write(spec: TableSpec, key: str, rows: DataFrame) -> DataFrame:
+    def write(spec: TableSpec, key: str, rows: DataFrame, clustered: bool = False) -> DataFrame:
         layout = receipt_layout(key, partition_by) if partition_by else None
-        return warehouse.table(spec).overwrite(rows, layout)
+        return warehouse.table(spec).overwrite(rows, layout, clustered)
 
     date_dim = warehouse.read(DATE_DIM)
     facts = write(SALES_FACTS, "receipt_date_key", DerivedStar(sources).sales_facts)
-    daily = write(DAILY_SNAPSHOT, "receipt_date_key", daily_rows(facts, date_dim))
-    write(MONTHLY_SNAPSHOT, "receipt_month_key", monthly_rows(daily))
+    days = daily_rows(facts, date_dim, clustered=True)
+    daily = write(DAILY_SNAPSHOT, "receipt_date_key", days, clustered=True)
+    months = monthly_rows(daily, clustered=True)
+    write(MONTHLY_SNAPSHOT, "receipt_month_key", months, clustered=True)
 
 
 def build_warehouse(

@@ -6,12 +6,13 @@ import math
 import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from decimal import Decimal
 from pathlib import Path
 from unittest import mock
 
 import duckdb
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from starmart.definitions import sql_definition
@@ -98,6 +99,33 @@ def watching_writes(inspect: Callable[[str], None]) -> Iterator[None]:
         yield
 
 
+@dataclass
+class Work:
+    """The rows that some jobs shuffled, and the mean task's rows in the fullest stage after one."""
+
+    shuffled: int = 0
+    task_rows: float = 0
+
+
+@contextmanager
+def counting_work(spark: SparkSession) -> Iterator[Work]:
+    """On leaving, fill in the work of all stages that ran meanwhile."""
+    context, work = spark.sparkContext, Work()
+
+    def next_stage() -> int:
+        return context._jsc.sc().dagScheduler().nextStageId()
+
+    first = next_stage()
+    yield work
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    for number in range(first, next_stage()):
+        if context.statusTracker().getStageInfo(number):
+            stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+            work.shuffled += stage.shuffleWriteRecords()
+            per_task = stage.shuffleReadRecords() / max(stage.numCompleteTasks(), 1)
+            work.task_rows = max(work.task_rows, per_task)
+
+
 def rewritten_partitions(before: DataFrame, after: DataFrame) -> set[str]:
     """The names of the folders whose files differ between two readings of a table."""
     return {Path(file).parent.name for file in set(before.inputFiles()) ^ set(after.inputFiles())}
