@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmart.functions.keys import UNKNOWN_KEY, month_key, parent_period
 from starmart.maintenance.members import DEFAULT_BUCKETS
@@ -14,7 +13,7 @@ from starmart.maintenance.merged_changes import FACT_SOURCES, MergedChanges
 from starmart.maintenance.refresh import with_changes
 from starmart.operators.calendars import Calendar
 from starmart.operators.changes import apply_changes
-from starmart.operators.frames import splittable, union_all
+from starmart.operators.frames import union_all, with_keys, without_keys
 from starmart.plans.dimensions import date_members
 from starmart.plans.facts import (
     daily_rows,
@@ -57,24 +56,23 @@ class Revision:
         found = concurrently(warehouse.spark, *(partial(one.news, sources) for one in records))
         news = dict(zip(records, found, strict=True))
         named = (rows.selectExpr(f"{one.key[0]} AS order_num") for one, rows in news.items())
-        orders = splittable(union_all(named).distinct())
+        orders = scratch_table(union_all(named).distinct())
 
         def current(extract: str, record: MergedChanges) -> DataFrame:
-            is_touched = F.col(record.key[0]) == F.col("order_num")
-            rows = sources[extract].join(orders, is_touched, "left_semi")
-            changes = record.stored(orders).join(orders, is_touched, "left_semi")
-            columns = FACT_SOURCES[extract]
-            return apply_changes(rows.select(*columns), changes.union(news[record]), record.key)
+            touched = orders.toDF(record.key[0])
+            rows = with_keys(sources[extract].select(*FACT_SOURCES[extract]), touched)
+            changes = record.stored(orders).join(touched, touched.columns, "left_semi")
+            return apply_changes(rows, changes.unionByName(news[record]), record.key)
 
         return cls(news, orders, materialize(fact_rows(*map(current, FACT_SOURCES, records))))
 
     def affected(self, facts: DataFrame) -> DataFrame:
         """The touched orders' facts, both as they are in `facts` and as they become."""
-        return facts.join(self.orders, "order_num", "left_semi").unionByName(self.facts)
+        return with_keys(facts, self.orders).unionByName(self.facts)
 
     def applied_to(self, facts: DataFrame) -> DataFrame:
         """All facts after the revision."""
-        return facts.join(self.orders, "order_num", "left_anti").unionByName(self.facts)
+        return without_keys(facts, self.orders).unionByName(self.facts)
 
 
 def apply_revision(warehouse: Warehouse, revision: Revision, calendar: Calendar) -> DataFrame:
@@ -111,7 +109,7 @@ def touched_groups(affected: DataFrame) -> DataFrame:
 def _restate_days(daily: Table, groups: DataFrame, facts: DataFrame, date_dim: DataFrame) -> None:
     """Sum some groups again from the facts. Unlike adding differences, this can be repeated."""
     entries = on_calendar(snapshot_entries(facts), date_dim)
-    daily.merge(groups, sum_per_day(entries.join(groups, groups.columns, "left_semi")))
+    daily.merge(groups, sum_per_day(with_keys(entries, groups)))
 
 
 def restate_months(monthly: Table, day_groups: DataFrame, daily: Table) -> None:
@@ -121,7 +119,7 @@ def restate_months(monthly: Table, day_groups: DataFrame, daily: Table) -> None:
     days = f"IF({MONTH} < 0, array({MONTH}), sequence({MONTH} * 100 + 1, {MONTH} * 100 + 31))"
     all_days = groups.select(MONTH).distinct().selectExpr(f"explode({days}) AS receipt_date_key")
     stored = daily.read(daily.partitions_of(all_days)).withColumn(MONTH, month)
-    monthly.merge(groups, monthly_rows(stored.join(groups, groups.columns, "left_semi")))
+    monthly.merge(groups, monthly_rows(with_keys(stored, groups), clustered=True), clustered=True)
 
 
 def sales_facts_merge(

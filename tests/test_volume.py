@@ -6,10 +6,11 @@ from decimal import Decimal
 
 import pytest
 
-from starmart.maintenance import refresh
+from starmart.maintenance import refresh, restatement
 from starmart.operators import frames
 from starmart.operators.calendars import Calendar
 from starmart.operators.snapshots import sum_by_grain
+from starmart.plans import jobs
 from starmart.sources.specs import Layout, TableSpec
 from starmart.sources.warehouse import Warehouse
 from tests.samples import change, header, line, write_sources
@@ -75,3 +76,13 @@ def test_states_are_compared_by_partition_if_their_layouts_agree(spark, target,
     assert_rows(frames.union_all(after), later)
     for task_bytes in (0, refresh.TASK_BYTES):
         assert_rows(refresh.differences_since(table, earlier, task_bytes), [(60, 65, 20, 15)])
+
+
+def test_an_incremental_refresh_shuffles_no_untouched_rows(
+    spark, many_lines, target, like_a_cluster
+):
+    jobs.warehouse_build(spark, many_lines, target, ONE_YEAR)
+    with counting_work(spark) as work:
+        tables = restatement.warehouse_incremental_refresh(spark, many_lines, target)
+    assert ("sales_facts", LINES - 10) in rows_of(tables.select("table_name", "row_count"))
+    assert work.shuffled < LINES / 10
