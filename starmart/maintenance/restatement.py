@@ -13,7 +13,7 @@ from starmart.maintenance.merged_changes import FACT_SOURCES, MergedChanges
 from starmart.maintenance.refresh import with_changes
 from starmart.operators.calendars import Calendar
 from starmart.operators.changes import apply_changes
-from starmart.operators.frames import union_all, with_keys, without_keys
+from starmart.operators.frames import sieve, union_all, with_keys, without_keys
 from starmart.plans.dimensions import date_members
 from starmart.plans.facts import (
     daily_rows,
@@ -161,20 +161,21 @@ def daily_snapshot_incremental(
         daily = warehouse.table(DAILY_SNAPSHOT)
 
         def first_rows() -> DataFrame:
-            return daily_rows(_stored_facts(warehouse, sources), date_members(spark, calendar))
+            facts = _stored_facts(warehouse, sources)
+            return daily_rows(facts, date_members(spark, calendar), clustered=True)
 
         before, revision = concurrently(
             spark,
-            lambda: daily.create_if_absent(first_rows).read(),
+            lambda: daily.create_if_absent(first_rows, clustered=True).read(),
             lambda: Revision.of(warehouse, sources, buckets),
         )
         _stored_facts(warehouse, sources)
         groups = apply_revision(warehouse, revision, calendar)
-    after, grain = daily.read(), groups.columns
-    old, new = (rows.join(groups, grain, "left_semi") for rows in (before, after))
-    restated = new.join(old, new.columns, "left_anti").selectExpr(*grain, "true AS is_restated")
-    flagged = after.join(restated, grain, "left").fillna(False, "is_restated")
-    return flagged.select(*after.columns, "is_restated")
+    old, _ = sieve(before, groups)
+    new, untouched = sieve(daily.read(), groups)
+    compared = new.join(old.selectExpr("*", "true AS was_held"), new.columns, "left")
+    flagged = compared.selectExpr(*new.columns, "was_held IS NULL AS is_restated")
+    return flagged.unionByName(untouched.selectExpr("*", "false AS is_restated"))
 
 
 def warehouse_incremental_refresh(

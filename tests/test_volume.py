@@ -86,3 +86,13 @@ def test_an_incremental_refresh_shuffles_no_untouched_rows(
         tables = restatement.warehouse_incremental_refresh(spark, many_lines, target)
     assert ("sales_facts", LINES - 10) in rows_of(tables.select("table_name", "row_count"))
     assert work.shuffled < LINES / 10
+
+
+def test_restated_rows_are_marked_without_shuffling_the_snapshot(
+    spark, many_lines, target, like_a_cluster
+):
+    snapshot = restatement.daily_snapshot_incremental(spark, many_lines, target, ONE_YEAR)
+    with counting_work(spark) as work:
+        rows = rows_of(snapshot.select("gross_sales", "is_restated"))
+    assert [sales for sales, is_restated in rows if is_restated] == [99]
+    assert work.shuffled < LINES / 10
