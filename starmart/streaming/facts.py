@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from starmart.functions.keys import UNKNOWN_KEY
 from starmart.maintenance.restatement import restate_months, touched_groups
 from starmart.operators.calendars import Calendar
+from starmart.operators.frames import with_keys
 from starmart.operators.snapshots import zero_rows
 from starmart.plans.dimensions import date_members
 from starmart.plans.facts import fact_rows, monthly_rows, snapshot_entries, sum_per_day
@@ -68,7 +69,6 @@ def snapshots_writer(
     The monthly snapshot is kept in step if it is stored, and `with_monthly` starts it. A batch
     rewrites the partitions that it touches, so a large new snapshot should be `partition_by` day.
     """
-    grain = list(DAILY_SNAPSHOT.primary_key)
     calendar_days = date_dim.selectExpr(f"key AS {DAY}")
     daily, monthly = map(warehouse.table, (DAILY_SNAPSHOT, MONTHLY_SNAPSHOT))
     if not daily.exists():
@@ -85,13 +85,13 @@ def snapshots_writer(
             unknown_days.append(new_days)
         partitions = daily.partitions_of(groups)
         sold_before = (
-            daily.read(partitions)
-            .join(groups, grain, "left_semi")
+            with_keys(daily.read(partitions), groups)
             .join(F.broadcast(unknown_days.read().withColumn("is_sale", F.lit(True))), DAY, "left")
             .filter(f"is_sale OR NOT ({LOOKS_EMPTY})")
             .drop("is_sale")
         )
-        daily.merge(groups, sum_per_day(sold_before.unionByName(entries)), partitions, batch)
+        sums = sum_per_day(sold_before.unionByName(entries), clustered=True)
+        daily.merge(groups, sums, partitions, batch, clustered=True)
 
     def upsert(rows: DataFrame, number: int) -> None:
         entries = snapshot_entries(fact_rows(rows, headers))

@@ -13,7 +13,8 @@ from starmart.operators.snapshots import sum_by_grain
 from starmart.plans import jobs
 from starmart.sources.specs import Layout, TableSpec
 from starmart.sources.warehouse import Warehouse
-from tests.samples import change, header, line, write_sources
+from starmart.streaming.facts import stream_monthly_snapshot
+from tests.samples import change, header, line, write_sources, write_table
 from tests.support import assert_rows, counting_work, rows_of
 
 ONE_YEAR = Calendar.of_years(1996, 1996)
@@ -96,3 +97,14 @@ def test_restated_rows_are_marked_without_shuffling_the_snapshot(
         rows = rows_of(snapshot.select("gross_sales", "is_restated"))
     assert [sales for sales, is_restated in rows if is_restated] == [99]
     assert work.shuffled < LINES / 10
+
+
+def test_a_late_line_does_not_shuffle_the_stored_snapshots(
+    spark, many_lines, tmp_path, target, like_a_cluster
+):
+    stream_monthly_snapshot(spark, many_lines, target, slices=1, calendar=ONE_YEAR)
+    write_table(tmp_path / "src_lineitem/late.parquet", "src_lineitem", [line(1, 99, part=1)])
+    with counting_work(spark) as work:
+        months = stream_monthly_snapshot(spark, many_lines, target, str(tmp_path), 1, ONE_YEAR)
+    assert_rows(months.filter("part_key = 1").select("gross_sales"), [(20,)])
+    assert work.shuffled < ORDERS + LINES / 10
