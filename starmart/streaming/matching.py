@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starmart.functions.keys import or_unknown
 from starmart.functions.measures import MONEY
+from starmart.operators.frequencies import heavy_values
 from starmart.plans.facts import HAS_LINE_KEY
 from starmart.sources.extracts import Extracts, Sources
 from starmart.sources.files import Folder
 from starmart.sources.specs import TableSpec
 from starmart.sources.tables import Batch
 from starmart.sources.warehouse import Warehouse
-from starmart.streaming.feeds import DEFAULT_SLICES, Feeds, drain, saving_progress
+from starmart.streaming.feeds import DEFAULT_SLICES, Feeds, saving_progress
 
 MATCHED_LINES = TableSpec(
     name="matched_lines",
@@ -31,8 +35,13 @@ MATCHED_LINES = TableSpec(
 )
 
 SALTS_FILE = "_salts.json"
+HOT_ORDERS_FILE = "_hot_orders.json"
 CLOSED_FILE = "_closed.json"
 
+HOT_SHARE = 0.001
+# Spark holds all rows of a batch in its state before it forgets any.
+MOST_SLICE_ROWS = 12_000_000
+
 # Watermarks need a zoned timestamp and start in 1970, so event time counts from an earlier origin.
 EVENT_TIME = "timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1800-01-01', loaded_at))"
 END_OF_TIME = "TIMESTAMP_NTZ'2200-01-01'"
@@ -52,6 +61,7 @@ def order_match_writer(
     salts: int = 8,
     spread_by: str = "_metadata.row_index",
     is_closing: bool = False,
+    hot_orders: Sequence[int] | None = None,
 ) -> DataStreamWriter:
     """Pairs each line with the headers loaded from `days_before` to `days_after` it.
 
@@ -60,8 +70,9 @@ def order_match_writer(
 
     Any order may turn hot, so the lines of every order are spread over `salts` state partitions,
     and its header is copied to each. `spread_by` chooses among them and must repeat on a retry;
-    the default, a line's place in its file, also parts exact copies. As saved state depends on
-    `salts`, the number given at the first start holds for good.
+    the default, a line's place in its file, also parts exact copies. Where the `hot_orders` are
+    known ahead, only they are spread, and any other header is held once. As saved state depends
+    on `salts` and `hot_orders`, those given at the first start hold for good.
 
     After `close_feeds` any row would be dropped as late, so only a writer that `is_closing` is
     still given out.
@@ -72,7 +83,8 @@ def order_match_writer(
     notes = _notes(warehouse)
     if not notes.holds(SALTS_FILE):
         notes.create_json(SALTS_FILE, salts)
-    salts = notes.read_json(SALTS_FILE)
+        if hot_orders is not None:
+            notes.create_json(HOT_ORDERS_FILE, list(hot_orders))
 
     waiting_lines = lines.filter(HAS_LINE_KEY).selectExpr(
         "l_orderkey AS order_num",
@@ -80,14 +92,14 @@ def order_match_writer(
         "l_extendedprice AS gross_sales",
         "loaded_at AS line_loaded_at",
         f"{EVENT_TIME} AS line_time",
-        f"pmod(xxhash64({spread_by}), {salts}) AS salt",
+        f"pmod(xxhash64({spread_by}), {_salts_of('l_orderkey', notes)}) AS salt",
     )
     waiting_headers = headers.filter("o_orderkey IS NOT NULL").selectExpr(
         "o_orderkey",
         "o_custkey",
         "loaded_at AS header_loaded_at",
         f"{EVENT_TIME} AS header_time",
-        f"explode(sequence(0, {salts - 1}L)) AS header_salt",
+        f"explode(sequence(0, {_salts_of('o_orderkey', notes)} - 1L)) AS header_salt",
     )
     # Days added to a zoned time can gain or lose an hour, so those bounds only limit the state.
     condition = f"""
@@ -111,6 +123,21 @@ def order_match_writer(
     return saving_progress(matched, warehouse, MATCHED_LINES.name).foreachBatch(append)
 
 
+def _salts_of(order: str, notes: Folder) -> str:
+    """SQL for the number of state partitions that an order is spread over."""
+    salts = notes.read_json(SALTS_FILE)
+    if not notes.holds(HOT_ORDERS_FILE):
+        return str(salts)
+    listed = ", ".join(f"{key}L" for key in notes.read_json(HOT_ORDERS_FILE))
+    return f"IF({order} IN ({listed}), {salts}, 1)" if listed else "1"
+
+
+def _hot_orders(lines: DataFrame) -> list[int]:
+    """The orders with at least `HOT_SHARE` of all lines, so no more than its inverse."""
+    heavy = heavy_values(lines, ["l_orderkey"], HOT_SHARE)
+    return sorted(order for (order,) in heavy.select("key_value").collect())
+
+
 def close_feeds(warehouse: Warehouse, line_inbox: str, header_inbox: str) -> None:
     """Signal that both streams have ended, so that their last lines stop waiting.
 
@@ -148,11 +175,13 @@ def stream_order_line_match(
         is_closing = not (feeds.is_live or keep_open)
         if is_closing and feeds.arrivals(sources).new_rows:
             _require_open(warehouse)
-        writer = order_match_writer(warehouse, *feeds.streams(), is_closing=is_closing)
-        feeds.catch_up(writer, sources, slices)
-        if is_closing:
-            close_feeds(warehouse, *feeds.folders.values())
-            drain(spark, writer)
+        # Streams that end with this backfill have no further lines that could turn an order hot.
+        hot_orders = _hot_orders(sources["src_lineitem"]) if is_closing else None
+        writer = order_match_writer(
+            warehouse, *feeds.streams(), is_closing=is_closing, hot_orders=hot_orders
+        )
+        close = partial(close_feeds, warehouse, *feeds.folders.values()) if is_closing else None
+        feeds.catch_up(writer, sources, slices, MOST_SLICE_ROWS, close)
     return warehouse.read(MATCHED_LINES)
 
 

@@ -21,7 +21,7 @@ from starmart.sources.extracts import Sources
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming import customers, facts, lines, matching
 from starmart.streaming.feeds import drain, read_arrivals
-from tests.samples import change, header, line, write_table
+from tests.samples import change, header, line, write_sources, write_table
 from tests.support import assert_matches_definition, assert_rows, failing_commit
 
 
@@ -154,3 +154,29 @@ def test_ended_streams_refuse_more_rows(spark, example, messy, tmp_path, target)
     later = Sources.at(spark, messy)["src_lineitem"].filter("year(loaded_at) > 1996")
     with pytest.raises(matching.FeedsClosedError):
         matching.stream_order_line_match(spark, sources.replacing(src_lineitem=later), target)
+
+
+def test_a_final_backfill_copies_only_the_headers_of_hot_orders(spark, tmp_path, target):
+    source = write_sources(
+        tmp_path / "source",
+        src_orders=[header(order) for order in range(2_000)],
+        src_lineitem=[*(line(order, 1) for order in range(2_000)), *[line(7, 2)] * 200],
+    )
+    matched = matching.stream_order_line_match(spark, source, target, slices=1)
+    assert_matches_definition(matched, "stream_order_line_match", source)
+    saved = f"{target}/_streams/matched_lines"
+    headers = spark.read.load(saved, "statestore", joinSide="right", batchId=0)
+    assert_rows(headers.groupBy("value.o_orderkey").count().filter("count > 1"), [(7, 8)])
+
+
+def test_a_large_backfill_is_matched_in_more_slices(spark, tmp_path, target, monkeypatch):
+    days = [{"loaded_at": datetime(1996, 1, 1) + timedelta(n // 10)} for n in range(2_000)]
+    source = write_sources(
+        tmp_path / "source",
+        src_orders=[header(n * 7 % 2_000, **day) for n, day in enumerate(days)],
+        src_lineitem=[line(n, 1, **day) for n, day in enumerate(days)],
+    )
+    monkeypatch.setattr(matching, "MOST_SLICE_ROWS", 2_000)
+    matched = matching.stream_order_line_match(spark, source, target, slices=1)
+    assert_matches_definition(matched, "stream_order_line_match", source)
+    assert len(list(Path(target).glob("_backfills/*/src_lineitem/slice-*"))) == 2
