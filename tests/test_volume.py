@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from starmart import session
 from starmart.maintenance import refresh, restatement
 from starmart.operators import frames
 from starmart.operators.calendars import Calendar
@@ -108,3 +109,32 @@ def test_a_late_line_does_not_shuffle_the_stored_snapshots(
         months = stream_monthly_snapshot(spark, many_lines, target, str(tmp_path), 1, ONE_YEAR)
     assert_rows(months.filter("part_key = 1").select("gross_sales"), [(20,)])
     assert work.shuffled < ORDERS + LINES / 10
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.daily_sales_snapshot,
+    ],
+)
+def test_the_rows_of_a_task_do_not_follow_a_fixed_number_of_partitions(
+    spark, many_lines, monkeypatch, job
+):
+    monkeypatch.setattr(session, "INPUT_BYTES_PER_PARTITION", 10_000, raising=False)
+    scaled_down = spark.newSession()
+    scaled_down.conf.set("spark.sql.shuffle.partitions", "2")
+    scaled_down.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    scaled_down.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    scaled_down.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k")
+    with counting_work(scaled_down) as work:
+        rows_of(job(scaled_down, many_lines))
+    assert 0 < work.task_rows < LINES / 4
+
+
+def test_tasks_aim_at_a_modest_size_unless_the_owner_chose_one(spark):
+    name, fresh = "spark.sql.adaptive.advisoryPartitionSizeInBytes", spark.newSession()
+    session.apply_defaults(fresh)
+    assert fresh.conf.get(name) == "16m"
+    fresh.conf.set(name, "99m")
+    session.apply_defaults(fresh)
+    assert fresh.conf.get(name) == "99m"
