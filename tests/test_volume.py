@@ -12,6 +12,7 @@ from starmart.operators import frames
 from starmart.operators.calendars import Calendar
 from starmart.operators.snapshots import sum_by_grain
 from starmart.plans import jobs
+from starmart.reports.sales import sales_by_attributes
 from starmart.sources.specs import Layout, TableSpec
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming.facts import stream_monthly_snapshot
@@ -115,6 +116,7 @@ def test_a_late_line_does_not_shuffle_the_stored_snapshots(
     "job",
     [
         jobs.daily_sales_snapshot,
+        sales_by_attributes,
     ],
 )
 def test_the_rows_of_a_task_do_not_follow_a_fixed_number_of_partitions(
