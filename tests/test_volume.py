@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from starmart import session
-from starmart.maintenance import refresh, restatement
+from starmart.maintenance import adjustments, refresh, restatement
 from starmart.operators import frames
 from starmart.operators.calendars import Calendar
 from starmart.operators.snapshots import sum_by_grain
@@ -117,6 +117,7 @@ def test_a_late_line_does_not_shuffle_the_stored_snapshots(
     [
         jobs.daily_sales_snapshot,
         sales_by_attributes,
+        adjustments.sales_as_reported,
     ],
 )
 def test_the_rows_of_a_task_do_not_follow_a_fixed_number_of_partitions(
