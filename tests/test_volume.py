@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from starmart import session
-from starmart.maintenance import adjustments, refresh, restatement
+from starmart.maintenance import adjustments, erasure, refresh, restatement
 from starmart.operators import frames
 from starmart.operators.calendars import Calendar
 from starmart.operators.snapshots import sum_by_grain
@@ -141,3 +141,11 @@ def test_tasks_aim_at_a_modest_size_unless_the_owner_chose_one(spark):
     fresh.conf.set(name, "99m")
     session.apply_defaults(fresh)
     assert fresh.conf.get(name) == "99m"
+
+
+def test_a_build_and_an_erasure_shuffle_a_line_seven_times(spark, many_lines):
+    with counting_work(spark) as work:
+        tables = erasure.customer_erasure(spark, many_lines, calendar=ONE_YEAR)
+    assert ("sales_facts", 10) in rows_of(tables.select("table_name", "unknown_rows"))
+    # The few headers are broadcast here, which saves one of the seven.
+    assert work.shuffled < 6.5 * LINES
