@@ -119,6 +119,7 @@ def test_a_late_line_does_not_shuffle_the_stored_snapshots(
         sales_by_attributes,
         adjustments.sales_as_reported,
         jobs.monthly_sales_snapshot,
+        restatement.monthly_snapshot_backfill,
     ],
 )
 def test_the_rows_of_a_task_do_not_follow_a_fixed_number_of_partitions(
