@@ -101,10 +101,14 @@ def watching_writes(inspect: Callable[[str], None]) -> Iterator[None]:
 
 @dataclass
 class Work:
-    """The rows that some jobs shuffled, and the mean task's rows in the fullest stage after one."""
+    """The rows that some jobs shuffled, and the mean task's rows in the fullest stage after one.
+
+    `fullest_task` has the most rows that any single task read from shuffles.
+    """
 
     shuffled: int = 0
     task_rows: float = 0
+    fullest_task: int = 0
 
 
 @contextmanager
@@ -115,6 +119,11 @@ def counting_work(spark: SparkSession) -> Iterator[Work]:
     def next_stage() -> int:
         return context._jsc.sc().dagScheduler().nextStageId()
 
+    def rows_by_task(stage: int, attempt: int) -> Iterator[int]:
+        tasks = context._jsc.sc().statusStore().taskList(stage, attempt, 2**31 - 1).iterator()
+        while tasks.hasNext():
+            yield tasks.next().taskMetrics().get().shuffleReadMetrics().recordsRead()
+
     first = next_stage()
     yield work
     context._jsc.sc().listenerBus().waitUntilEmpty()
@@ -124,6 +133,8 @@ def counting_work(spark: SparkSession) -> Iterator[Work]:
             work.shuffled += stage.shuffleWriteRecords()
             per_task = stage.shuffleReadRecords() / max(stage.numCompleteTasks(), 1)
             work.task_rows = max(work.task_rows, per_task)
+            if stage.shuffleReadRecords() > work.fullest_task:
+                work.fullest_task = max(work.fullest_task, *rows_by_task(number, stage.attemptId()))
 
 
 def rewritten_partitions(before: DataFrame, after: DataFrame) -> set[str]:

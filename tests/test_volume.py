@@ -5,6 +5,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import SparkSession
 
 from starmart import session
 from starmart.maintenance import adjustments, erasure, refresh, restatement
@@ -13,14 +14,16 @@ from starmart.operators.calendars import Calendar
 from starmart.operators.snapshots import sum_by_grain
 from starmart.plans import jobs
 from starmart.reports.sales import sales_by_attributes
+from starmart.sources.extracts import SCHEMAS
 from starmart.sources.specs import Layout, TableSpec
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming.facts import stream_monthly_snapshot
 from tests.samples import change, header, line, write_sources, write_table
-from tests.support import assert_rows, counting_work, rows_of
+from tests.support import assert_matches_definition, assert_rows, counting_work, rows_of
 
 ONE_YEAR = Calendar.of_years(1996, 1996)
 ORDERS, LINES = 2_000, 20_000
+HOT_LINES = 8_000
 
 
 @pytest.fixture(scope="module")
@@ -137,6 +140,55 @@ def test_the_rows_of_a_task_do_not_follow_a_fixed_number_of_partitions(
     assert 0 < work.task_rows < LINES / 4
 
 
+@pytest.fixture(scope="module")
+def hot_order(tmp_path_factory) -> str:
+    """Made-up sources in which one order, and so one customer, has nearly all lines."""
+    folder = tmp_path_factory.mktemp("hot_order")
+    orders = [0] * HOT_LINES + [*range(1, 100)]
+    lines = [
+        line(order, n, part=n, price=n**3, l_receiptdate="1997-02-03")
+        for n, order in enumerate(orders)
+    ]
+    for file in range(8):
+        write_table(folder / f"src_lineitem.parquet/{file}.parquet", "src_lineitem", lines[file::8])
+    others = {
+        "src_orders": [header(order, order) for order in range(100)],
+        "cdc_lineitem": [change(1, "D", "1997-03-01", line(0, 1))],
+    }
+    for name in SCHEMAS.keys() - {"src_lineitem"}:
+        write_table(folder / f"{name}.parquet", name, others.get(name, []))
+    return str(folder)
+
+
+@pytest.fixture
+def in_miniature(spark) -> SparkSession:
+    """A session with the jobs' sizes for tasks and hot keys, but a byte for each kilobyte."""
+    small = spark.newSession()
+    session.apply_defaults(small)
+    kilobytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsKb
+    for name in (
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes",
+    ):
+        small.conf.set(name, kilobytes(small.conf.get(name)))
+    small.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    small.conf.set("spark.sql.files.minPartitionNum", "8")
+    return small
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        sales_by_attributes,
+    ],
+)
+def test_no_task_takes_all_rows_of_a_hot_order_or_customer(in_miniature, hot_order, job):
+    with counting_work(in_miniature) as work:
+        assert_matches_definition(job(in_miniature, hot_order), job.__name__, hot_order)
+    assert 0 < work.fullest_task < HOT_LINES * 0.6
+
+
 def test_tasks_aim_at_a_modest_size_unless_the_owner_chose_one(spark):
     name, fresh = "spark.sql.adaptive.advisoryPartitionSizeInBytes", spark.newSession()
     session.apply_defaults(fresh)
