@@ -63,7 +63,8 @@ def _states(
     first_changes = feed.groupBy(*key).agg(F.min("changed_at").alias("valid_to"))
     original = touched.join(splittable(first_changes), list(key), "left")
     changed = versions(feed.withColumn("row_key", F.struct(*key)), "row_key", rows.columns)
-    return changed.unionByName(original, allowMissingColumns=True).selectExpr(
+    # If the feed adds no state, Spark drops the union, and the rest is still grouped by the key.
+    return splittable(changed.unionByName(original, allowMissingColumns=True)).selectExpr(
         *rows.columns, f"valid_from AS {side}_from", f"valid_to AS {side}_to"
     )
 
