@@ -14,7 +14,7 @@ from starmart.functions.measures import count_rows, total
 from starmart.maintenance.history import CUSTOMERS_HISTORY, all_states, customer_versions
 from starmart.operators.calendars import Calendar
 from starmart.operators.changes import IS_PRESENT, last_changes
-from starmart.operators.frames import union_all
+from starmart.operators.frames import sieve, union_all, with_keys
 from starmart.operators.snapshots import sum_by_grain
 from starmart.plans.model import (
     CUSTOMERS_DIM,
@@ -25,7 +25,7 @@ from starmart.plans.model import (
     TABLES,
 )
 from starmart.plans.stages import build_if_absent
-from starmart.session import concurrently, scratch_table
+from starmart.session import concurrently, scratch_table, settings
 from starmart.sources.extracts import Extracts, Sources
 from starmart.sources.specs import TableSpec
 from starmart.sources.tables import Table
@@ -46,7 +46,10 @@ def erase_customers(warehouse: Warehouse, customers: DataFrame) -> None:
     the target, are left to its owner and named in an `ErasureIncompleteWarning`.
     """
     erasures = (partial(_erase, warehouse.table(spec), customers) for spec in CUSTOMER_TABLES)
-    concurrently(warehouse.spark, *erasures)
+    # The tasks that copy stored rows also sort them, so each reads no more than a shuffle gives it.
+    task_size = warehouse.spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    with settings(warehouse.spark, {"spark.sql.files.maxPartitionBytes": task_size}):
+        concurrently(warehouse.spark, *erasures)
     warehouse.discard_superseded(earlier_states=0)
     handled = {spec.name for spec in (*TABLES, CUSTOMERS_HISTORY)}
     others = [f"{warehouse.location}/{name}" for name in warehouse.names() if name not in handled]
@@ -60,21 +63,23 @@ def _customer_column(spec: TableSpec) -> str:
 
 
 def _erase(table: Table, customers: DataFrame) -> None:
+    """Exchange the customers' rows; those of all others are copied without a shuffle."""
     key = _customer_column(table.spec)
     erased = customers.toDF(key).filter(known(key))
-    partitions = table.partitions_of(table.read().join(erased, key, "left_semi"))
+    partitions = table.partitions_of(with_keys(table.read(), erased))
     if not partitions:
         return
     stored = table.read(partitions)
-    rows = stored.join(erased, key, "left_anti")
-    anonymous = stored.join(erased, key, "left_semi").withColumn(key, F.lit(UNKNOWN_KEY))
+    anonymous = with_keys(stored, erased).withColumn(key, F.lit(UNKNOWN_KEY))
     if table.spec == SALES_FACTS:
-        rows = rows.unionByName(anonymous)
+        table.merge(erased, anonymous, partitions)
     elif table.spec in FACT_TABLES:
         unknown = stored.filter(~known(key)).unionByName(anonymous)
         merged = sum_by_grain(unknown, table.spec.primary_key, SNAPSHOT_MEASURES)
-        rows = rows.filter(known(key)).unionByName(merged)
-    table.overwrite_partitions(rows, partitions)
+        unknown_key = table.spark.range(UNKNOWN_KEY, UNKNOWN_KEY + 1, numPartitions=1)
+        table.merge(erased.union(unknown_key), merged, partitions)
+    else:
+        table.merge(erased, stored.limit(0), partitions)
 
 
 def customer_erasure(
@@ -112,15 +117,13 @@ def customer_erasure(
 
 
 def _rows_before(warehouse: Warehouse, spec: TableSpec, customers: DataFrame) -> DataFrame:
-    is_erased = F.col(_customer_column(spec)) == F.col("erased")
-    return (
-        warehouse.read(spec)
-        .join(customers.toDF("erased"), is_erased, "left")
-        .select(
-            F.lit(spec.name).alias("table_name"),
-            count_rows().alias("rows_before"),
-            F.count("erased").alias("rows_affected"),
-        )
+    key = _customer_column(spec)
+    candidates, others = sieve(warehouse.read(spec), customers.toDF(key))
+    matched = candidates.join(customers.toDF("erased"), F.col(key) == F.col("erased"), "left")
+    return union_all([matched, others]).select(
+        F.lit(spec.name).alias("table_name"),
+        count_rows().alias("rows_before"),
+        F.count("erased").alias("rows_affected"),
     )
 
 

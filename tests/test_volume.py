@@ -205,3 +205,11 @@ def test_a_build_and_an_erasure_shuffle_a_line_seven_times(spark, many_lines):
     assert ("sales_facts", 10) in rows_of(tables.select("table_name", "unknown_rows"))
     # The few headers are broadcast here, which saves one of the seven.
     assert work.shuffled < 6.5 * LINES
+
+
+def test_an_erasure_shuffles_no_rows_of_other_customers(spark, many_lines, target, like_a_cluster):
+    jobs.warehouse_build(spark, many_lines, target, ONE_YEAR)
+    with counting_work(spark) as work, pytest.warns(erasure.ErasureIncompleteWarning):
+        tables = rows_of(erasure.customer_erasure(spark, many_lines, target))
+    assert ("sales_facts", LINES, 10, LINES, 10, 100, 10 * LINES) in tables
+    assert work.shuffled < LINES / 10
