@@ -77,15 +77,19 @@ def sum_on_calendar(
     members: Sequence[str],
     measures: Sequence[str],
 ) -> DataFrame:
-    """`fill_calendar` and `sum_by_grain` together, in one pass over `rows` and one shuffle.
+    """`fill_calendar` and `sum_by_grain` together, in one pass over `rows`.
 
     The calendar offers a zero row for each period, and every row sends a veto to the zero row of
-    its own. A task combines its vetoes ahead of the shuffle, so it adds at most a row per period.
+    its own. A task combines its vetoes before it sends them, so it adds at most a row per period.
+
+    A summing task holds all of its groups, and most groups are a single row. So the rows are first
+    dealt to tasks of even size, however many a file or a join has put into one.
     """
     offer, veto, entry = range(3)
     periods = calendar_dim.selectExpr(f"key AS {period}")
     entries_and_vetoes = (
         rows.join(F.broadcast(periods), period, "left_semi")
+        .hint("rebalance", period, *members)
         .selectExpr("*", f"explode(array({entry}, {veto})) AS _role")
         .selectExpr(
             period,

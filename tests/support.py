@@ -103,12 +103,14 @@ def watching_writes(inspect: Callable[[str], None]) -> Iterator[None]:
 class Work:
     """The rows that some jobs shuffled, and the mean task's rows in the fullest stage after one.
 
-    `fullest_task` has the most rows that any single task read from shuffles.
+    `fullest_task` has the most rows that any single task read from shuffles, and `task_memory` the
+    most bytes that one held to sort, join and sum.
     """
 
     shuffled: int = 0
     task_rows: float = 0
     fullest_task: int = 0
+    task_memory: float = 0
 
 
 @contextmanager
@@ -124,6 +126,12 @@ def counting_work(spark: SparkSession) -> Iterator[Work]:
         while tasks.hasNext():
             yield tasks.next().taskMetrics().get().shuffleReadMetrics().recordsRead()
 
+    def most_memory(stage: int, attempt: int) -> float:
+        top = context._gateway.new_array(context._jvm.double, 1)
+        top[0] = 1.0
+        summary = context._jsc.sc().statusStore().taskSummary(stage, attempt, top)
+        return summary.get().peakExecutionMemory().head() if summary.isDefined() else 0
+
     first = next_stage()
     yield work
     context._jsc.sc().listenerBus().waitUntilEmpty()
@@ -135,6 +143,8 @@ def counting_work(spark: SparkSession) -> Iterator[Work]:
             work.task_rows = max(work.task_rows, per_task)
             if stage.shuffleReadRecords() > work.fullest_task:
                 work.fullest_task = max(work.fullest_task, *rows_by_task(number, stage.attemptId()))
+            if stage.peakExecutionMemory() > work.task_memory:
+                work.task_memory = max(work.task_memory, most_memory(number, stage.attemptId()))
 
 
 def rewritten_partitions(before: DataFrame, after: DataFrame) -> set[str]:

@@ -24,6 +24,9 @@ from tests.support import assert_matches_definition, assert_rows, counting_work,
 ONE_YEAR = Calendar.of_years(1996, 1996)
 ORDERS, LINES = 2_000, 20_000
 HOT_LINES = 8_000
+FILE_LINES = 60_000
+# The sums of one group take more bytes than this; a line waiting to be shuffled, about half.
+GROUP_BYTES = 200
 
 
 @pytest.fixture(scope="module")
@@ -193,6 +196,46 @@ def test_no_task_takes_all_rows_of_a_hot_order_or_customer(in_miniature, hot_ord
     assert 0 < work.fullest_task < HOT_LINES * 0.6
 
 
+@pytest.fixture(scope="module")
+def one_large_file(tmp_path_factory) -> str:
+    """Made-up sources with few headers, and a file of lines that are each a group of their own."""
+    folder = tmp_path_factory.mktemp("one_large_file")
+    tables = {
+        "src_orders": [header(order, order) for order in range(100)],
+        "src_lineitem": [
+            line(n % 100, n, part=n, l_receiptdate="1997-02-03") for n in range(FILE_LINES)
+        ],
+        "cdc_lineitem": [change(1, "D", "1997-03-01", line(1, 1))],
+    }
+    for name in SCHEMAS:
+        write_table(folder / f"{name}.parquet", name, tables.get(name, []))
+    return str(folder)
+
+
+@pytest.fixture
+def small_tasks(spark) -> SparkSession:
+    """A session whose shuffles give a task a few thousand rows, and that broadcasts few headers."""
+    small = spark.newSession()
+    small.conf.set("spark.sql.shuffle.partitions", "32")
+    small.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    small.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    return small
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.daily_sales_snapshot,
+        jobs.monthly_sales_snapshot,
+    ],
+)
+def test_no_task_holds_the_sums_of_a_whole_file(small_tasks, one_large_file, job):
+    with counting_work(small_tasks) as work:
+        snapshot = job(small_tasks, one_large_file)
+    assert_matches_definition(snapshot, job.__name__, one_large_file)
+    assert 0 < work.task_memory < GROUP_BYTES * FILE_LINES
+
+
 def test_tasks_aim_at_a_modest_size_unless_the_owner_chose_one(spark):
     name, fresh = "spark.sql.adaptive.advisoryPartitionSizeInBytes", spark.newSession()
     session.apply_defaults(fresh)
