@@ -111,7 +111,9 @@ def monthly_rows(daily: DataFrame, clustered: bool = False) -> DataFrame:
     return conform(months, MONTHLY_SNAPSHOT.columns)
 
 
-def yearly_rows(monthly: DataFrame) -> DataFrame:
+def yearly_rows(monthly: DataFrame, clustered: bool = False) -> DataFrame:
     """The yearly snapshot, from the monthly snapshot or from entries that add up to it."""
-    years = roll_up(monthly, "receipt_month_key", "receipt_year_key", MEMBERS, SNAPSHOT_MEASURES)
+    years = roll_up(
+        monthly, "receipt_month_key", "receipt_year_key", MEMBERS, SNAPSHOT_MEASURES, clustered
+    )
     return conform(years, YEARLY_SNAPSHOT.columns)

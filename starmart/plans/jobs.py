@@ -43,7 +43,7 @@ from starmart.plans.stages import (
     extend_calendar,
     set_up,
 )
-from starmart.plans.star import DerivedStar, StarSource, open_star
+from starmart.plans.star import DerivedStar, StarSource, StoredStar, open_star
 from starmart.sources.extracts import Extracts, Sources, read_parquet
 from starmart.sources.specs import TableSpec
 from starmart.sources.warehouse import Warehouse, store
@@ -212,15 +212,19 @@ def monthly_sales_snapshot(
 ) -> DataFrame:
     """Store sales per receipt month, customer and part, rolled up from the days."""
     star = open_star(spark, source, calendar)
-    return store(monthly_rows(star.daily_sales_snapshot), MONTHLY_SNAPSHOT, target)
+    is_stored = isinstance(star, StoredStar)
+    months = monthly_rows(star.daily_sales_snapshot, clustered=is_stored)
+    return store(months, MONTHLY_SNAPSHOT, target, clustered=is_stored)
 
 
 def yearly_sales_snapshot(
     spark: SparkSession, source: StarSource, target: str | None = None
 ) -> DataFrame:
     """Store sales per receipt year, customer and part, rolled up from the months."""
-    months = open_star(spark, source).monthly_sales_snapshot
-    return store(yearly_rows(months), YEARLY_SNAPSHOT, target)
+    star = open_star(spark, source)
+    is_stored = isinstance(star, StoredStar)
+    years = yearly_rows(star.monthly_sales_snapshot, clustered=is_stored)
+    return store(years, YEARLY_SNAPSHOT, target, clustered=is_stored)
 
 
 def sales_facts_conformed(spark: SparkSession, source: str) -> DataFrame:

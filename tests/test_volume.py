@@ -228,6 +228,7 @@ def small_tasks(spark) -> SparkSession:
         jobs.daily_sales_snapshot,
         jobs.monthly_sales_snapshot,
         restatement.monthly_snapshot_backfill,
+        jobs.yearly_sales_snapshot,
     ],
 )
 def test_no_task_holds_the_sums_of_a_whole_file(small_tasks, one_large_file, job):
@@ -237,6 +238,23 @@ def test_no_task_holds_the_sums_of_a_whole_file(small_tasks, one_large_file, job
     assert 0 < work.task_memory < GROUP_BYTES * FILE_LINES
 
 
+@pytest.fixture(scope="module")
+def one_large_month(spark, one_large_file, tmp_path_factory) -> str:
+    """A built warehouse in which one file of each snapshot holds all sales."""
+    folder, large = str(tmp_path_factory.mktemp("one_large_month")), spark.newSession()
+    large.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    jobs.warehouse_build(large, one_large_file, folder)
+    return folder
+
+
+@pytest.mark.parametrize("job", [jobs.monthly_sales_snapshot, jobs.yearly_sales_snapshot])
+def test_no_task_rolls_up_a_whole_stored_file(small_tasks, one_large_file, one_large_month, job):
+    with counting_work(small_tasks) as work:
+        snapshot = job(small_tasks, one_large_month)
+    assert_matches_definition(snapshot, job.__name__, one_large_file)
+    assert 0 < work.task_memory < GROUP_BYTES * FILE_LINES
+
+
 def test_tasks_aim_at_a_modest_size_unless_the_owner_chose_one(spark):
     name, fresh = "spark.sql.adaptive.advisoryPartitionSizeInBytes", spark.newSession()
     session.apply_defaults(fresh)
