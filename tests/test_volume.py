@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -14,7 +15,7 @@ from starmart.operators.calendars import Calendar
 from starmart.operators.snapshots import sum_by_grain
 from starmart.plans import jobs
 from starmart.reports.sales import sales_by_attributes
-from starmart.sources.extracts import SCHEMAS
+from starmart.sources.extracts import SCHEMAS, Sources
 from starmart.sources.specs import Layout, TableSpec
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming.facts import stream_monthly_snapshot
@@ -255,6 +256,52 @@ def test_no_task_rolls_up_a_whole_stored_file(small_tasks, one_large_file, one_l
     assert 0 < work.task_memory < GROUP_BYTES * FILE_LINES
 
 
+def files_of_lines(folder: Path, files: int) -> str:
+    """Made-up sources with `LINES` lines in each file, and each line a group of its own."""
+    for file in range(files):
+        numbers = range(file * LINES, (file + 1) * LINES)
+        lines = [line(n % 100, n, part=n, l_receiptdate="1997-02-03") for n in numbers]
+        write_table(folder / f"src_lineitem.parquet/{file}.parquet", "src_lineitem", lines)
+    others = {
+        "src_orders": [header(order, order) for order in range(100)],
+        "cdc_lineitem": [change(1, "D", "1997-03-01", line(1, 1))],
+    }
+    for name in SCHEMAS.keys() - {"src_lineitem"}:
+        write_table(folder / f"{name}.parquet", name, others.get(name, []))
+    return str(folder)
+
+
+@pytest.fixture
+def full_reads(small_tasks, empty) -> SparkSession:
+    """A session that fills its reading tasks, as a large input does, at 1/128 of the jobs' size."""
+    Sources.at(small_tasks, empty)
+    as_bytes = small_tasks._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"):
+        small_tasks.conf.set(name, as_bytes(small_tasks.conf.get(name)) // 128)
+    small_tasks.conf.set("spark.sql.files.minPartitionNum", "1")
+    return small_tasks
+
+
+def test_a_backfill_of_five_times_the_lines_needs_no_larger_tasks(full_reads, tmp_path):
+    def task_memory(files: int) -> float:
+        source = files_of_lines(tmp_path / str(files), files)
+        with counting_work(full_reads) as work:
+            snapshot = restatement.monthly_snapshot_backfill(full_reads, source)
+        assert_matches_definition(snapshot, "monthly_snapshot_backfill", source)
+        return work.task_memory
+
+    assert 0 < task_memory(5) < 1.5 * task_memory(1)
+
+
+def test_extracts_are_read_in_modest_splits_unless_the_owner_chose_a_size(spark, empty):
+    name, fresh = "spark.sql.files.maxPartitionBytes", spark.newSession()
+    Sources.at(fresh, empty)
+    assert fresh.conf.get(name) == "32m"
+    fresh.conf.set(name, "99m")
+    Sources.at(fresh, empty)
+    assert fresh.conf.get(name) == "99m"
+
+
 def test_tasks_aim_at_a_modest_size_unless_the_owner_chose_one(spark):
     name, fresh = "spark.sql.adaptive.advisoryPartitionSizeInBytes", spark.newSession()
     session.apply_defaults(fresh)
